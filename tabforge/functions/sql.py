@@ -14,7 +14,8 @@ _TEXT_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 def quote(name: str) -> str:
     """A column name that may hold spaces, dots or backticks, as an identifier."""
-    return "`" + name.replace("`", "``") + "`"
+    # Identifiers have no escapes, so "${" is broken up by a variable that expands to nothing.
+    return "`" + name.replace("`", "``").replace("${", "$${tabforge.nothing}{") + "`"
 
 
 def literal(value: str | float | bool | None) -> str:

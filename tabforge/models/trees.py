@@ -135,7 +135,15 @@ def _forest(settings: dict, shared: dict) -> tuple[RandomForestRegressor, dict[s
 
 def _boosting(settings: dict, shared: dict) -> tuple[GBTRegressor, dict[str, str]]:
     """Takes the settings that it understands out of ``settings``."""
+    notes = {"learning_rate": "not applied to the first tree"}
     feature_share = float(settings.pop("colsample_bytree", 1.0))
+    if feature_share < 1:
+        notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
+    # MLlib fills every level, so a leaf limit can only act through the depth that it takes.
+    leaf_depth = math.ceil(math.log2(settings.pop("num_leaves", 2**DEEPEST)))
+    if leaf_depth < shared["maxDepth"]:
+        shared = shared | {"maxDepth": leaf_depth}
+        notes["num_leaves"] = f"rounded up to {2**leaf_depth}, as full trees of depth {leaf_depth}"
     estimator = GBTRegressor(
         maxIter=settings.pop("n_estimators", 100),
         # MLlib fits each tree to twice the residual, so half the step is the same learning rate.
@@ -146,9 +154,6 @@ def _boosting(settings: dict, shared: dict) -> tuple[GBTRegressor, dict[str, str
         checkpointInterval=5,
         **shared,
     )
-    notes = {"learning_rate": "not applied to the first tree"}
-    if feature_share < 1:
-        notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
     return estimator, notes
 
 

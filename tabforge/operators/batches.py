@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tabforge.frames import summarize
 
@@ -12,6 +13,17 @@ from tabforge.frames import summarize
 MAX_UNMERGED_NUMBERS = 2_000_000
 
 
+def map_batches(
+    frame: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for any column names. It fails on a name with a dot unless that is hidden."""
+    names = frame.columns
+    plain = frame.toDF(*(f"column_{position}" for position in range(len(names))))
+    return plain.mapInArrow(lambda parts: transform(p.rename_columns(names) for p in parts), schema)
+
+
 def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Some columns of a batch as a rows-by-columns matrix of doubles; null becomes NaN."""
     matrix = np.empty((batch.num_rows, len(columns)))
@@ -45,7 +57,7 @@ def sum_over_rows(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
 
-    partials = frame.mapInArrow(add_up, "cell bigint, amount double")
+    partials = map_batches(frame, add_up, "cell bigint, amount double")
     if n_partitions * size > MAX_UNMERGED_NUMBERS:
         partials = summarize(partials, ["cell"], amount="sum(amount)")
     found = partials.toArrow()

@@ -19,7 +19,7 @@ from tabforge.frames import extend, project, summarize
 from tabforge.functions.cells import is_finite
 from tabforge.functions.sql import double, quote
 from tabforge.models.solvers import bayesian_ridge
-from tabforge.operators.batches import to_matrix
+from tabforge.operators.batches import map_batches, to_matrix
 from tabforge.operators.counts import finite_values, melt
 from tabforge.operators.moments import Moments, grouped_moments, moments
 
@@ -55,7 +55,7 @@ class ChainedImputer:
                 arrays.update({name: filled[:, self.columns.index(name)] for name in targets})
                 yield pa.record_batch(arrays)
 
-        return frame.mapInArrow(fill_batches, frame.schema)
+        return map_batches(frame, fill_batches, frame.schema)
 
     def replay(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """The filled matrix at the start and after each regression. It is updated in place."""
@@ -176,6 +176,6 @@ def _largest_changes(frame: DataFrame, imputer: ChainedImputer, sweep_length: in
             change = np.abs(np.diff(ends, axis=0)).sum(axis=2).max(axis=1, initial=0.0)
             yield pa.record_batch({"sweep": np.arange(len(change)), "change": change})
 
-    changes = frame.mapInArrow(measure, "sweep bigint, change double")
+    changes = map_batches(frame, measure, "sweep bigint, change double")
     largest = collect_summary(summarize(changes, ["sweep"], change="max(change)"), "sweeps")
     return np.array([row.change for row in sorted(largest)])

@@ -95,6 +95,8 @@ def load_recipe(path: str | Path) -> Recipe:
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _yaml, ".yml": _yaml}
     if path.suffix not in parsers:
         raise RecipeError(f"{path} is not one of {', '.join(parsers)}")
+    if not path.is_file():
+        raise RecipeError(f"there is no file {path}")
     return parse_recipe(parsers[path.suffix](path.read_text(encoding="utf-8")))
 
 

@@ -1,5 +1,7 @@
 """A landing folder on a file system, read as one raw table per CSV or Parquet entry."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tabforge.errors import MissingInputError, ValidationError
@@ -14,8 +16,10 @@ from tabforge.sources.storage import Folder
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
-def read_landing_folder(folder: Folder, multi_line: bool = True) -> dict[str, DataFrame]:
-    """Every ``.csv`` and ``.parquet`` entry as a table with that name as its one source.
+def read_landing_folder(
+    folder: Folder, only: Collection[str] = (), multi_line: bool = True
+) -> dict[str, DataFrame]:
+    """Every ``.csv`` and ``.parquet`` entry, or ``only`` some, each as a table of one source.
 
     An entry may be a folder of part files. Row ids count from 1 through the entries in the order
     of their names, and through each in file order, however Spark divides the reading.
@@ -25,8 +29,9 @@ def read_landing_folder(folder: Folder, multi_line: bool = True) -> dict[str, Da
         for name in folder.names()
         if name.lower().endswith((".csv", ".parquet")) and not name.startswith((".", "_"))
     ]
+    names = [name for name in names if name in only or not only]
     if not names:
-        raise MissingInputError(f"{folder.path} holds no CSV or Parquet file")
+        raise MissingInputError(f"{folder.path} holds no CSV or Parquet file to read")
 
     scans = map_in_parallel(folder.spark, lambda name: _scan(folder, name, multi_line), names)
     splits = stack(
