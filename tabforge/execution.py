@@ -1,5 +1,6 @@
 """How jobs use the cluster: the shared folder, checkpoints, bounded collects and concurrency."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -9,7 +10,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.errors import SummaryTooLargeError, TabforgeError
 
@@ -46,6 +48,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_counted(frame: DataFrame, per_row: str = "1") -> tuple[DataFrame, int]:
+    """:func:`materialize`, and from the same job the number of rows or the sum of ``per_row``."""
+    return store_counted(frame, materialize, per_row)
+
+
+def store_counted(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], per_row: str = "1"
+) -> tuple[DataFrame, int]:
+    """The result of ``store(frame)``, and the sum of ``per_row`` over the rows that it stored."""
+    observation = Observation()
+    stored = store(frame.observe(observation, F.expr(f"coalesce(sum({per_row}), 0) AS total")))
+    return stored, observation.get["total"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in executor memory for the passes of an iterative fit."""
@@ -78,6 +94,12 @@ def map_in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list
     return in_parallel(spark, *(lambda item=item: job(item) for item in items))
 
 
+def partitions_for(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
+    """Partitions of at most ``most`` rows; more to fill idle cores, while each gets ``fewest``."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest))
+    return max(1, to_fill_cores, math.ceil(n_rows / most))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle whose output is cheap to move but expensive to process."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

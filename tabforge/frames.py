@@ -47,6 +47,22 @@ def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def compute_once(frame: DataFrame, keep: Iterable[str], /, **columns: str) -> DataFrame:
+    """:func:`project` for costly expressions that a filter follows.
+
+    Spark pushes a filter through a projection by copying the expressions into it, and then
+    evaluates them twice. It cannot push one through a generator.
+    """
+    generated = f"stack(1, {', '.join(columns.values())}) AS ({', '.join(map(quote, columns))})"
+    return frame.selectExpr(*map(quote, keep), generated)
+
+
+def extreme_value(frame: DataFrame, column: str, smallest: bool = False) -> object:
+    """A column's greatest value, or its smallest, without a shuffle; None if there are no rows."""
+    values = frame.select(quote(column)).orderBy(quote(column), ascending=smallest)
+    return next((row[0] for row in values.take(1)), None)
+
+
 def summarize(frame: DataFrame, keys: Iterable[str] = (), /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute named SQL aggregates."""
     return frame.groupBy(*map(quote, keys)).agg(*map(F.expr, _aliased(measures)))

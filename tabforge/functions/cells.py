@@ -1,20 +1,24 @@
 """What a cell means: missing, a number, a join key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
-from tabforge.functions.sql import is_in, literal
+from tabforge.functions.sql import is_in, literal, quote
 
 # Spark's own cast also takes "12D", "01014F" and "0x1p3", which would turn ids into numbers.
 _NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
 _SHORT_DIGITS = r"\A\d{1,18}+\z"
-_NUMBER_PARTS = r"\A\s*[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?"
+_ZERO = r"(?i)\A\s*+[+-]?+(?:0++\.?+0*+|\.0++)(?:e[+-]?+\d++)?+\s*+\z"
+_UP_TO_19_SIGNIFICANT = rf"\A(?={_NUMBER})\s*+[+-]?+[0.]*+[1-9](?:\.?+\d){{0,18}}+[0.]*+(?!\d)"
+_WHOLE_DECIMAL = r"\A(-?[1-9]\d*)\.0+\z"
 
 
 def is_number(text: str) -> str:
     """Whether the text is a decimal number or an infinity, outer white space aside."""
-    return f"({text} RLIKE {literal(_NUMBER)})"
+    # Digits, signs and spaces sort before ":", so most words are ruled out without the pattern.
+    plausible = f"{text} < ':' OR startswith({text}, 'i') OR startswith({text}, 'I')"
+    return f"(({plausible}) AND {text} RLIKE {literal(_NUMBER)})"
 
 
 def number(text: str) -> str:
@@ -27,9 +31,14 @@ def is_finite(value: str) -> str:
     return f"coalesce(abs({value}) < double('inf'), FALSE)"
 
 
-def finite(value: str) -> str:
-    """The double if it is finite, else null."""
-    return f"CASE WHEN {is_finite(value)} THEN {value} END"
+def finite(value: str, otherwise: str = "NULL") -> str:
+    """The double if it is finite."""
+    return f"if(abs({value}) < double('inf'), {value}, {otherwise})"
+
+
+def finite_number(text: str) -> str:
+    """The text as a finite double, else null. The remainder trick parses it only once."""
+    return f"nanvl(({number(text)}) % double('inf'), NULL)"
 
 
 def without(text: str, tokens: Iterable[str]) -> str:
@@ -56,31 +65,35 @@ def as_number(cell: str, kind: DataType) -> str:
 def integer_key(cell: str) -> str:
     """The cell as an exact 64-bit join key: "0010021" and "10021.0" agree, "10021F" is null.
 
-    A number is whole if its last non-zero digit lies left of the point once the exponent is
-    applied. Judging that on the digits keeps ids beyond 2^53 and tiny fractions exact.
+    A 64-bit integer has at most 19 significant digits, and a decimal holds any such number from 1
+    upwards exactly. So ids beyond 2^53 keep their last digit, and no fraction is rounded away.
     """
     text = f"string({cell})"
-    whole, fraction, exponent = (
-        f"regexp_extract({text}, {literal(_NUMBER_PARTS)}, {group})" for group in (1, 2, 3)
-    )
-    digits = f"concat({whole}, {fraction})"
-    last_non_zero = f"length(trim(TRAILING '0' FROM {digits}))"
-    point = f"length({whole}) + coalesce(double(nullif({exponent}, '')), 0)"
+    spelled_out = f"string(try_cast({text} AS DECIMAL(38, 19)))"
+    whole_part = f"regexp_extract({spelled_out}, {literal(_WHOLE_DECIMAL)})"
     return f"""CASE
         WHEN {text} RLIKE {literal(_SHORT_DIGITS)} THEN bigint({text})
-        WHEN NOT {is_number(text)} OR {digits} = '' THEN NULL
-        WHEN {last_non_zero} = 0 THEN 0L
-        WHEN {last_non_zero} <= {point} THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)
+        WHEN {text} RLIKE {literal(_UP_TO_19_SIGNIFICANT)} THEN try_cast({whole_part} AS BIGINT)
+        WHEN {text} RLIKE {literal(_ZERO)} THEN 0L
     END"""
 
 
-def fingerprint(cells: Sequence[str]) -> tuple[str, str]:
-    """Two 64-bit hashes that together stand for a whole row, at 16 bytes per shuffled row.
+def fingerprint(columns: Mapping[str, DataType]) -> tuple[str, str]:
+    """Two 64-bit hashes that together stand for a row's cells, at 16 bytes per shuffled row.
 
-    ``xxhash64`` skips nulls, so each cell goes in with a flag that keeps (a, null) from (null, a).
+    NaN equals null. ``xxhash64`` skips nulls, which would confuse (a, null) with (null, a), so
+    they are replaced: by NaN, by a byte that no UTF-8 text holds, or else by a flag.
     """
-    flagged = "".join(f", isnull({cell}), {cell}" for cell in cells)
-    return f"xxhash64(1{flagged})", f"xxhash64(2{flagged})"
+
+    def hashable(cell: str, kind: DataType) -> str:
+        if isinstance(kind, StringType):
+            return f"coalesce({cell}, string(X'FF'))"
+        if isinstance(kind, (DoubleType, FloatType)):
+            return f"coalesce({cell}, double('nan'))"
+        return f"isnull({cell}), {cell}"
+
+    cells = "".join(f", {hashable(quote(name), kind)}" for name, kind in columns.items())
+    return f"xxhash64(1{cells})", f"xxhash64(2{cells})"
 
 
 def uniform_draw(seed: int, *cells: str) -> str:

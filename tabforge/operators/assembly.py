@@ -13,7 +13,16 @@ from pyspark.sql.types import NumericType
 
 from tabforge.errors import MissingInputError, RecipeError
 from tabforge.execution import collect_summary, map_in_parallel
-from tabforge.frames import ROW_ID, SPLIT, column_types, extend, project, stack, summarize
+from tabforge.frames import (
+    ROW_ID,
+    SPLIT,
+    column_types,
+    compute_once,
+    extend,
+    project,
+    stack,
+    summarize,
+)
 from tabforge.functions.cells import as_number, integer_key
 from tabforge.functions.sql import is_in, literal, quote
 from tabforge.operators.dedup import first_per_key
@@ -21,6 +30,7 @@ from tabforge.operators.dedup import first_per_key
 MAX_PIVOT_COLUMNS = 10_000
 # Up to this width, one filtered aggregate per column beats Spark's pivot, which shuffles twice.
 NARROW_PIVOT_COLUMNS = 48
+_FIRST_LOOK_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -103,9 +113,10 @@ def spine_rows(frame: DataFrame, spine: Spine) -> DataFrame:
 def measure_cells(frame: DataFrame, pivot: Pivot, keys: Sequence[str]) -> DataFrame:
     """The usable rows of a long source as ``keys``, row id, measure and numeric value."""
     stored = f"string({quote(pivot.measure_column)})"
-    cells = project(
+    cells = compute_once(
         frame.where(f"contains({stored}, {literal(pivot.measure_filter)})"),
-        [*keys, ROW_ID],
+        [ROW_ID],
+        **{key: quote(key) for key in keys},
         measure=f"replace({stored}, {literal(pivot.strip_suffix)}, '')",
         value=as_number(quote(pivot.value_column), column_types(frame)[pivot.value_column]),
     )
@@ -192,16 +203,22 @@ class _Side:
             self.columns = {name: name for name in frame.columns if name not in (ROW_ID, key)}
         elif {role.measure_column, role.value_column} <= set(frame.columns):
             self.rows = measure_cells(frame, role, [key])
-            distinct = self.rows.select("measure").distinct()
-            found = {row[0] for row in collect_summary(distinct, "measures", MAX_PIVOT_COLUMNS)}
+            found = _measures_present(self.rows.select("measure"), set(role.columns))
             self.columns = {name: role.columns.get(name, name) for name in sorted(found)}
 
     def one_row_per_key(self, columns: Mapping[str, str]) -> DataFrame:
         if isinstance(self.role, Pivot):
             return pivot_first(self.rows, [self.key], columns)
-        keyed = self.rows.where(f"{quote(self.key)} IS NOT NULL")
         wanted = {name: quote(origin) for origin, name in columns.items()}
-        return first_per_key(project(keyed, [ROW_ID, self.key], **wanted), [self.key]).drop(ROW_ID)
+        rows = project(self.rows, [ROW_ID, self.key], **wanted)
+        return first_per_key(rows, [self.key]).drop(ROW_ID)
+
+
+def _measures_present(measures: DataFrame, declared: set[str]) -> set[str]:
+    """If every declared measure turns up among the first rows, the rest need not be read."""
+    if declared and declared == {row[0] for row in measures.take(_FIRST_LOOK_ROWS)}:
+        return declared
+    return {row[0] for row in collect_summary(measures.distinct(), "measures", MAX_PIVOT_COLUMNS)}
 
 
 class _ColumnNames:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tabforge.execution import collect_summary, materialize
+from tabforge.execution import collect_summary, materialize_counted
 from tabforge.frames import (
     ROW_ID,
     SOURCE,
@@ -127,13 +127,14 @@ def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
     drops_by_name = is_in("column_name", sorted(filter(rules.drops_by_name, names)))
 
     def read_text(name: str) -> str:
-        text = without(f"string({quote(name)})", rules.sentinel_values)
+        text = f"string({quote(name)})"
         if rules.keeps_gaps(name) or rules.drops_by_name(name):
             # Nothing will be filled, so two stand-ins replace what may be a value per row.
-            return f"CASE WHEN {is_number(text)} THEN '0' WHEN isnotnull({text}) THEN '' END"
-        return text
+            is_present = f"isnotnull({without(text, rules.sentinel_values)})"
+            return f"if({is_present}, if({is_number(text)}, '0', ''), NULL)"
+        return without(text, rules.sentinel_values)
 
-    counts = materialize(cell_counts(tables, read_text))
+    counts, n_counts = materialize_counted(cell_counts(tables, read_text))
     columns = summarize(
         counts,
         COLUMN_KEYS,
@@ -143,7 +144,7 @@ def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
         n_numbers="sum(if(number IS NULL, 0, n))",
         commonest="min_by(text, struct(-n, text)) FILTER (WHERE text IS NOT NULL)",
     )
-    medians = quantiles(counts, COLUMN_KEYS, {"median": 0.5}, value="number")
+    medians = quantiles(counts, COLUMN_KEYS, {"median": 0.5}, "number", n_counts)
     columns = columns.join(medians, list(COLUMN_KEYS), "left")
     columns = extend(
         columns, is_numeric=f"NOT is_text OR 2 * n_numbers > n_non_null AND NOT {protected}"

@@ -24,6 +24,9 @@ from tabforge.functions.sql import array, pick, quote
 
 COLUMN_KEYS = (TABLE, SOURCE, "column_name")
 
+# ``stack`` spares copying every cell into an array, but Spark compiles it only up to this size.
+_MAX_COMPILED_STACK = 50
+
 
 def finite_values(columns: Iterable[str]) -> dict[str, str]:
     """Expressions by name that read numeric columns as doubles, null unless finite."""
@@ -62,8 +65,12 @@ def column_pairs(frame: DataFrame, cells: str, keep: Sequence[str]) -> DataFrame
 
 
 def _explode(frame: DataFrame, values: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    cells = f"posexplode({array(values.values())}) AS (position, value)"
-    return frame.selectExpr(*map(quote, keep), cells)
+    if len(values) <= _MAX_COMPILED_STACK:
+        numbered = ", ".join(f"{position}, {sql}" for position, sql in enumerate(values.values()))
+        cells = f"stack({len(values)}, {numbered})"
+    else:
+        cells = f"posexplode({array(values.values())})"
+    return frame.selectExpr(*map(quote, keep), f"{cells} AS (position, value)")
 
 
 def _table_counts(table: DataFrame, read_text: Callable[[str], str]) -> DataFrame:

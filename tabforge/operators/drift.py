@@ -52,7 +52,7 @@ def compare_sides(
         baseline=f"sum(if(is_baseline AND value IS NOT NULL, {weight}, 0))",
         current=f"sum(if(NOT is_baseline AND value IS NOT NULL, {weight}, 0))",
     )
-    statistics = _statistics(materialize(paired), keys)
+    statistics = _statistics(paired, keys)
     tests = [test] if test else [name for name in DRIFT_RULES if name in statistics.columns]
     chosen = literal(test) if test else _FITTING_TEST
     named = extend(statistics, test_name=f"if(n_baseline > 0 AND n_current > 0, {chosen}, NULL)")
@@ -84,7 +84,8 @@ def drift_between_runs(
     roles = []
     for run, baseline in zip(runs, runs[:1] + runs):
         roles += [(baseline, run, baseline, True), (run, run, baseline, False)]
-    schema = f"origin string, {quote(run_column)} string, baseline_run_id string, is_baseline boolean"
+    schema = f"""origin string, {quote(run_column)} string, baseline_run_id string,
+        is_baseline boolean"""
 
     values = {name: f"if({counts_if}, {sql}, NULL)" for name, sql in finite_values(columns).items()}
     counts = value_counts(frame, values, [run_column]).withColumnRenamed(run_column, "origin")

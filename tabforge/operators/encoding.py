@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tabforge.execution import materialize
 from tabforge.frames import ROW_ID, extend, project, stack
 from tabforge.functions.sql import literal, quote
 from tabforge.operators.counts import value_counts
@@ -77,7 +76,7 @@ def fit_encoder(frame: DataFrame, strategies: Mapping[str, str], by: Sequence[st
         counts = value_counts(frame, counted, by).where("value IS NOT NULL")
         parts.append(project(counts, keys, category="value", code="n"))
     if ranked:
-        distinct = materialize(extend(value_counts(frame, ranked, by), n="1L"))
+        distinct = extend(value_counts(frame, ranked, by), n="1L")
         places = running_totals(distinct, keys, "value", ["n"])
         parts.append(project(places, keys, category="value", code="n_through - 1"))
     return Encoder(strategies, tuple(by), Lookup.of(stack(parts)) if parts else None)

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 
 from tabforge.errors import RecipeError, ValidationError
-from tabforge.execution import collect_summary, in_parallel, materialize
+from tabforge.execution import collect_summary, in_parallel, materialize_counted
 from tabforge.frames import (
     ROW_ID,
     SPLIT,
@@ -83,17 +83,18 @@ class FeatureTransform:
         Other columns pass through. ``count_as`` adds each row's number of filled predictors.
         """
         encoded = self.encoder.apply(rows)
-        types = column_types(encoded)
+        types, numeric = column_types(encoded), numeric_columns(encoded)
         numbers = {
             name: as_number(quote(name), types[name]) if name in types else double(None)
             for name in self.predictors
+            if name not in numeric
         }
         filled = fill_gaps(extend(encoded, **numbers), self.medians, count_as)
         return standardize(filled, self.scales)
 
     def matrix(self, rows: DataFrame) -> DataFrame:
         """The labelled rows as row id, predictors and, last, the transformed target."""
-        label = f"coalesce({finite(quote(self.target))}, {double(self.target_median)})"
+        label = finite(quote(self.target), double(self.target_median))
         label = self.boxcox.transform(label) if self.boxcox else label
         prepared = self.prepare(labelled_rows(rows, self.target))
         return project(prepared, [ROW_ID, *self.predictors], **{self.target: label})
@@ -187,9 +188,9 @@ def fit_transform(table: DataFrame, target: str, rules: FeatureRules) -> Feature
 def _screen(rows: DataFrame, target: str, threshold: float) -> tuple[dict, dict]:
     """The medians of the usable columns, target included, and why each other one is dropped."""
     numeric = numeric_columns(rows)
-    counts = materialize(number_counts(rows, numeric))
+    counts, n_counts = materialize_counted(number_counts(rows, numeric))
     verdicts = dominant_values(counts, threshold).select("column_name", "kept")
-    summary = finite_medians(counts).join(verdicts, "column_name")
+    summary = finite_medians(counts, n_counts).join(verdicts, "column_name")
     found = {row.column_name: row for row in collect_summary(summary, "columns")}
 
     medians, dropped = {}, {}

@@ -76,7 +76,8 @@ def rules_of_recipe(rule_sets: DataFrame, recipe: str, sentinels: Sequence[str])
     """A recipe's rule sets from the table, in the form that a run takes."""
     own = rule_sets.where(f"recipe = {literal(recipe)}")
     rows = sorted(collect_summary(own, "rule sets"), key=lambda row: row.rule_id)
-    fallback = next((_rule_set(row) for row in rows if row.file_pattern is None), RuleSet(min_rows=0))
+    fallbacks = (_rule_set(row) for row in rows if row.file_pattern is None)
+    fallback = next(fallbacks, RuleSet(min_rows=0))
     per_file = tuple(_rule_set(row) for row in rows if row.file_pattern is not None)
     return ValidationRules(
         **vars(fallback), sentinel_values=tuple(sentinels), per_file_schemas=per_file

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType
 
-from tabforge.execution import materialize
+from tabforge.execution import materialize, materialize_counted
 from tabforge.frames import column_types, extend, project, summarize
 from tabforge.functions.sql import quote, sum_of
 
@@ -26,14 +26,14 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute a table once and measure it."""
-        return cls.of_stored(materialize(table))
+        stored, size = materialize_counted(table, _row_bytes(table))
+        return cls(stored, size <= BROADCAST_BYTES)
 
     @classmethod
     def of_stored(cls, table: DataFrame) -> "Lookup":
         """Measure a table that is cheap to read again."""
-        cells = (_cell_bytes(quote(name), kind) for name, kind in column_types(table).items())
-        size = summarize(table, size=f"sum(32L + {sum_of(cells)})").first().size
-        return cls(table, (size or 0) <= BROADCAST_BYTES)
+        size = summarize(table, size=f"coalesce(sum({_row_bytes(table)}), 0)").first().size
+        return cls(table, size <= BROADCAST_BYTES)
 
     def narrowed(self, select: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup after a filter or projection, which cannot make it larger."""
@@ -46,6 +46,12 @@ class Lookup:
         return _salted_join(rows, self.table, keys, spread_by)
 
 
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for what a row takes in a hash table."""
+    cells = (_cell_bytes(quote(name), kind) for name, kind in column_types(table).items())
+    return f"32L + {sum_of(cells)}"
+
+
 def _cell_bytes(cell: str, kind: DataType) -> str:
     if isinstance(kind, NumericType):
         return "8"

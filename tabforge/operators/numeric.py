@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tabforge.execution import collect_summary, materialize
+from tabforge.execution import collect_summary
 from tabforge.frames import extend, summarize
 from tabforge.functions.cells import finite, is_finite
 from tabforge.functions.sql import double, quote, sum_of
@@ -24,7 +24,7 @@ class Scale:
         """SQL for the standardized cell: 0 in a constant column, null unless finite."""
         centred = f"({cell} - {double(self.mean)})"
         scaled = f"{centred} / {double(self.deviation)}" if self.deviation else "0D"
-        return f"CASE WHEN {is_finite(cell)} THEN {scaled} END"
+        return f"if({is_finite(cell)}, {scaled}, NULL)"
 
 
 def number_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -46,14 +46,15 @@ def dominant_values(counts: DataFrame, threshold: float, by: Sequence[str] = ())
     return extend(shares, kept=f"top_share < {double(threshold)}")
 
 
-def finite_medians(counts: DataFrame) -> DataFrame:
-    """The exact median of each column's finite values, from materialized value counts."""
-    return quantiles(counts.where(is_finite("value")), ["column_name"], {"median": 0.5})
+def finite_medians(counts: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The exact median of each column's finite values. Materialized counts pass their size."""
+    values = counts.where(is_finite("value"))
+    return quantiles(values, ["column_name"], {"median": 0.5}, max_rows=max_rows)
 
 
 def fit_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The finite median by column. A column without any finite value has no entry."""
-    medians = finite_medians(materialize(number_counts(frame, columns)))
+    medians = finite_medians(number_counts(frame, columns))
     found = dict(collect_summary(medians, "columns"))
     return {name: found[name] for name in columns if name in found}
 
@@ -62,10 +63,7 @@ def fill_gaps(
     frame: DataFrame, fills: Mapping[str, float], count_as: str | None = None
 ) -> DataFrame:
     """Replace null, NaN and infinite cells. ``count_as`` adds each row's number of fills."""
-    columns = {
-        name: f"coalesce({finite(f'double({quote(name)})')}, {double(fill)})"
-        for name, fill in fills.items()
-    }
+    columns = {name: finite(f"double({quote(name)})", double(fill)) for name, fill in fills.items()}
     if count_as:
         columns[count_as] = sum_of(f"int(NOT {is_finite(quote(name))})" for name in fills)
     return extend(frame, **columns)

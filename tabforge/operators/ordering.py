@@ -1,78 +1,100 @@
 """Exact running totals and quantiles for groups of any size.
 
 A window over a group, like Spark's exact ``percentile``, puts the whole group in one task. Here
-that happens only after a count has shown the table to be small. Larger tables are cut into
+that happens only after a count has shown every group to be small. Otherwise the table is cut into
 ordered slices that are summed independently and then shifted by the totals of earlier slices.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabforge.execution import materialize, task_count
+from tabforge.execution import materialize, materialize_counted, partitions_for
 from tabforge.frames import extend, project, summarize
-from tabforge.functions.sql import all_of, double, quote
+from tabforge.functions.sql import any_of, double, quote
+from tabforge.operators.lookup import Lookup
 
 ROWS_PER_SLICE = 500_000
+_MIN_ROWS_PER_TASK = 15_000
 
 
 def running_totals(
-    table: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
+    table: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    weights: Sequence[str],
+    max_rows: int | None = None,
+    needs_slice: str = "TRUE",
 ) -> DataFrame:
     """Accumulate ``weights`` along the column ``order`` within each group of ``keys``.
 
     Adds ``<weight>_through`` (up to and including the row), ``<weight>_total`` (the whole group)
-    and ``previous`` (the preceding row's ``order``). The table is read more than once, so pass a
-    materialized one. It should hold value counts: equal values of a group share a slice.
-    """
-    n_rows = table.count()
-    if n_rows <= ROWS_PER_SLICE:
-        return extend(table, **_window_sums(keys, order, weights, previous=order))
+    and ``previous`` (the preceding row's ``order``). The table should hold value counts, because
+    equal values of a group share a slice.
 
-    n_slices = max(task_count(table.sparkSession), math.ceil(n_rows / ROWS_PER_SLICE))
-    ranged = table.repartitionByRange(n_slices, *map(quote, [*keys, order]))
+    The table is materialized here, unless the caller has done so and passes ``max_rows``, a bound
+    on its size. ``needs_slice`` is SQL over a whole slice's weights and totals; the rows of a
+    slice that fails it may be left out.
+    """
+    if max_rows is None:
+        table, max_rows = materialize_counted(table)
+    n_tasks = partitions_for(table.sparkSession, max_rows, _MIN_ROWS_PER_TASK, ROWS_PER_SLICE)
+    if max_rows <= ROWS_PER_SLICE or _has_small_groups(table, keys):
+        grouped = table.repartition(n_tasks, *map(quote, keys))
+        return extend(grouped, **_window_sums(keys, order, weights, previous=order))
+
+    ranged = table.repartitionByRange(n_tasks, *map(quote, [*keys, order]))
     # Range bounds come from a sample, so the slices are pinned before two plans rely on them.
     sliced = materialize(extend(ranged, slice_no="spark_partition_id()"))
+    slice_id = f"struct(slice_no, {', '.join(map(quote, keys))})"
 
-    slice_keys = ["slice_no", *keys]
     sums = {weight: f"sum({quote(weight)})" for weight in weights}
-    slices = summarize(sliced, slice_keys, last_value=f"max({quote(order)})", **sums)
+    slices = summarize(sliced, ["slice_no", *keys], last_value=f"max({quote(order)})", **sums)
     slices = extend(slices, **_window_sums(keys, "slice_no", weights, previous="last_value"))
+    needed = Lookup.of(project(slices.where(needs_slice), slice_id=slice_id, slice="struct(*)"))
+    rows = needed.attach(extend(sliced, slice_id=slice_id), ["slice_id"], spread_by=[order])
 
-    within = extend(sliced, **_window_sums(slice_keys, order, weights, previous=order))
-    same_slice = all_of(f"{quote(key)} <=> slice.{quote(key)}" for key in slice_keys)
-    joined = within.join(slices.selectExpr("struct(*) AS slice"), F.expr(same_slice))
+    rows = rows.where("slice IS NOT NULL").repartition(2 * n_tasks, "slice_no", *map(quote, keys))
+    within = extend(rows, **_window_sums(["slice_no", *keys], order, weights, previous=order))
     shifted = {"previous": "coalesce(previous, slice.previous)"}
     for weight in weights:
         through, total = quote(f"{weight}_through"), quote(f"{weight}_total")
         shifted[f"{weight}_through"] = f"{through} + (slice.{through} - slice.{quote(weight)})"
         shifted[f"{weight}_total"] = f"slice.{total}"
-    return extend(joined, **shifted).drop("slice")
+    return extend(within, **shifted).drop("slice", "slice_id", "slice_no")
 
 
 def quantiles(
-    counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float], value: str = "value"
+    counts: DataFrame,
+    keys: Sequence[str],
+    levels: Mapping[str, float],
+    value: str = "value",
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles from materialized value counts, one column each.
+    """Exact, linearly interpolated quantiles from value counts, one column each.
 
-    Null values are ignored, and a group without any value has no row.
+    Null values are ignored, and a group without any value has no row. Of a large group, only the
+    slices that hold a wanted rank are sorted. ``max_rows`` is as in :func:`running_totals`.
     """
     values = project(counts.where(f"{quote(value)} IS NOT NULL"), [*keys, "n"], value=quote(value))
-    neighbours, interpolated = {}, {}
+    holds_rank, neighbours, interpolated = [], {}, {}
     for name, level in levels.items():
         rank = f"((n_total - 1) * {double(level)})"
         below, above, share = f"{name}_below", f"{name}_above", f"({rank} - floor({rank}))"
+        holds_rank.append(f"n_through > floor({rank}) AND n_through - n <= ceil({rank})")
         neighbours[below] = f"min(value) FILTER (WHERE n_through > floor({rank}))"
         neighbours[above] = f"min(value) FILTER (WHERE n_through > ceil({rank}))"
         between = f"nanvl({below} * (1 - {share}) + {above} * {share}, NULL)"
         interpolated[name] = f"if({below} = {above}, {below}, {between})"
-    ranked = running_totals(values, keys, "value", ["n"])
+    ranked = running_totals(values, keys, "value", ["n"], max_rows, any_of(holds_rank))
     bracketed = summarize(ranked, keys, n_total="max(n_total)", **neighbours)
     return project(bracketed, keys, **interpolated)
 
 
+def _has_small_groups(table: DataFrame, keys: Sequence[str]) -> bool:
+    return summarize(table, keys, size="count(*)").where(f"size > {ROWS_PER_SLICE}").isEmpty()
+
+
 def _window_sums(
     keys: Sequence[str], order: str, weights: Sequence[str], previous: str
 ) -> dict[str, str]:

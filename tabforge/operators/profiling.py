@@ -8,23 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabforge.execution import materialize
-from tabforge.frames import (
-    ROW_ID,
-    SOURCE,
-    TABLE,
-    Tables,
-    data_columns,
-    extend,
-    project,
-    stack_tables,
-    summarize,
-)
-from tabforge.functions.cells import fingerprint, finite, is_finite, present
-from tabforge.functions.sql import array, double, literal, quote, sum_of
-from tabforge.operators.counts import COLUMN_KEYS, finite_values, melt
+from tabforge.execution import materialize_counted
+from tabforge.frames import ROW_ID, SOURCE, TABLE, data_columns, extend, project, summarize
+from tabforge.functions.cells import fingerprint, finite, is_finite
+from tabforge.functions.sql import array, double, literal, quote
+from tabforge.operators.counts import COLUMN_KEYS, finite_values, melt, value_counts
 from tabforge.operators.lookup import Lookup
-from tabforge.operators.numeric import number_counts
 from tabforge.operators.ordering import quantiles
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -70,21 +59,22 @@ def column_statistics(counts: DataFrame) -> DataFrame:
     ).drop("count_variance", "n_numbers")
 
 
-def approximate_distinct(tables: Tables, relative_error: float = 0.01) -> DataFrame:
-    """Per source and column, a HyperLogLog++ estimate of the distinct values.
+def approximate_distinct(table: DataFrame, precision_bits: int = 14) -> DataFrame:
+    """Per source and column, a HyperLogLog estimate of the distinct values, to about 1%.
 
     Only one fixed-size sketch per column and task is shuffled, however many values there are.
     """
-    cells = {
-        table_name: melt(table, {n: f"string({quote(n)})" for n in data_columns(table)}, [SOURCE])
-        for table_name, table in tables.items()
-    }
-    return summarize(
-        stack_tables(cells),
-        COLUMN_KEYS,
-        n_values="count(value)",
-        approx_distinct=f"approx_count_distinct(value, {double(relative_error)})",
-    )
+
+    def estimate(name: str) -> str:
+        cell = quote(name)
+        # Hashing first makes empty text count, which a sketch of texts would skip.
+        sketch = f"hll_sketch_agg(if({cell} IS NULL, NULL, xxhash64({cell})), {precision_bits})"
+        # A sketch's own estimate depends on the order of the rows; that of a union does not.
+        return f"""struct({literal(name)} AS column_name, count({cell}) AS n_values,
+            hll_sketch_estimate(hll_union({sketch}, {sketch})) AS approx_distinct)"""
+
+    sources = summarize(table, [SOURCE], estimates=array(map(estimate, data_columns(table))))
+    return sources.selectExpr(SOURCE, "inline(estimates)")
 
 
 def top_values(counts: DataFrame, size: int = 10) -> DataFrame:
@@ -158,11 +148,12 @@ def numeric_shape(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -
 def numeric_statistics(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """:func:`numeric_shape` with exact percentiles, their iqr and the median absolute deviation."""
     keys = [*by, "column_name"]
-    counts = materialize(number_counts(frame, columns, by).where(is_finite("value")))
-    percentiles = Lookup.of(quantiles(counts, keys, PERCENTILES))
+    counts, n_counts = materialize_counted(value_counts(frame, finite_values(columns), by))
+    percentiles = Lookup.of(quantiles(counts, keys, PERCENTILES, max_rows=n_counts))
     centred = percentiles.attach(counts, keys, spread_by=["value"])
-    distances = materialize(project(centred, [*keys, "n"], value="abs(value - p50)"))
-    spread = percentiles.table.join(quantiles(distances, keys, {"mad": 0.5}), keys)
+    distances = extend(centred, value="abs(value - p50)")
+    deviations = quantiles(distances, keys, {"mad": 0.5}, max_rows=n_counts)
+    spread = percentiles.table.join(deviations, keys)
     return extend(numeric_shape(frame, columns, by).join(spread, keys, "left"), iqr="p75 - p25")
 
 
@@ -183,11 +174,33 @@ def approximate_percentiles(
     return extend(sketched, **named).drop("estimates")
 
 
-def bin_number(value: str, low: str, high: str, n_bins: int) -> str:
-    """SQL for a value's equal-width bin. The largest is in the last bin, a constant in bin 0."""
-    place = f"nanvl(({n_bins} * ({value} - {low})) / ({high} - {low}), {n_bins})"
-    return f"""CASE WHEN {value} IS NULL THEN NULL WHEN {high} = {low} THEN 0
-        ELSE int(least({place}, {n_bins - 1})) END"""
+def equal_width_bins(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str], n_bins: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with each finite value replaced by its bin, and each column's low and high.
+
+    The largest value falls in the last bin, and a constant in bin 0.
+    """
+    values = finite_values(columns)
+    ends = {}
+    for i, value in enumerate(values.values()):
+        ends |= {f"_low_{i}": f"min({value})", f"_high_{i}": f"max({value})"}
+        ends[f"_width_{i}"] = f"coalesce(nullif(max({value}) - min({value}), 0), double('inf'))"
+    ranges = Lookup.of(summarize(frame, by, **ends))
+
+    def bin_of(i: int, cell: str) -> str:
+        place = f"least(({n_bins} * ({cell} - _low_{i})) / _width_{i}, {n_bins - 1})"
+        return f"if({is_finite(cell)}, floor({place}), NULL)"
+
+    bins = {name: bin_of(i, f"double({quote(name)})") for i, name in enumerate(columns)}
+    listed = array(
+        f"struct({literal(name)} AS column_name, _low_{i} AS low, _high_{i} AS high)"
+        for i, name in enumerate(columns)
+    )
+    return (
+        project(ranges.attach(frame, by, spread_by=[ROW_ID]), by, **bins),
+        ranges.table.selectExpr(*map(quote, by), f"inline({listed})").where("low IS NOT NULL"),
+    )
 
 
 def histograms(
@@ -195,35 +208,35 @@ def histograms(
 ) -> DataFrame:
     """Counts of each column's finite values in equal-width bins, empty bins included."""
     keys = [*by, "column_name"]
-    cells = melt(frame, finite_values(columns), [*by, ROW_ID]).where("value IS NOT NULL")
-    ranges = Lookup.of(summarize(cells, keys, low="min(value)", high="max(value)"))
-    binned = extend(
-        ranges.attach(cells, keys, spread_by=[ROW_ID]),
-        bin_no=bin_number("value", "low", "high", n_bins),
-    )
-    bins = extend(ranges.table, bin_no=f"explode(sequence(0, if(high > low, {n_bins - 1}, 0)))")
-    filled = summarize(binned, [*keys, "bin_no"], n_values="count(*)")
+    binned, ranges = equal_width_bins(frame, columns, by, n_bins)
+    filled = value_counts(binned, {name: quote(name) for name in columns}, by)
+    bins = extend(ranges, value=f"explode(sequence(0L, if(high > low, {n_bins - 1}, 0)))")
     return project(
-        bins.join(filled, [*keys, "bin_no"], "left"),
-        [*keys, "bin_no"],
-        bin_start=f"low + bin_no * (high - low) / {n_bins}",
-        n_values="coalesce(n_values, 0)",
+        bins.join(filled, [*keys, "value"], "left"),
+        keys,
+        bin_no="int(value)",
+        bin_start=f"low + value * (high - low) / {n_bins}",
+        n_values="coalesce(n, 0)",
     )
 
 
-def source_overview(table: DataFrame) -> DataFrame:
-    """Per source: its shape, missing cells, wholly empty columns and repeated rows."""
-    cells = _present_cells(table)
-    shape = summarize(
-        table,
-        [SOURCE],
-        n_rows="count(*)",
-        n_columns=str(len(cells)),
-        n_missing_cells=sum_of(f"count(*) - count({cell})" for cell in cells),
-        n_empty_columns=sum_of(f"int(count({cell}) = 0)" for cell in cells),
+def repeated_row_counts(table: DataFrame) -> DataFrame:
+    """Per source, the number of rows that repeat an earlier one in every data column."""
+    return summarize(_row_groups(table), [SOURCE], n_repeated_rows="sum(n_copies - 1)")
+
+
+def source_overview(columns: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each source's shape and gaps from :func:`column_statistics`, beside its repeated rows."""
+    shapes = summarize(
+        columns,
+        [TABLE, SOURCE],
+        n_rows="max(n_rows)",
+        n_columns="int(count(*))",
+        n_missing_cells="sum(n_missing)",
+        missing_share="sum(n_missing) / sum(n_rows)",
+        n_empty_columns="int(count_if(n_values = 0))",
     )
-    repeats = summarize(_row_groups(table), [SOURCE], n_repeated_rows="sum(n_copies - 1)")
-    return extend(shape.join(repeats, SOURCE), missing_share="n_missing_cells / n_rows / n_columns")
+    return shapes.join(repeats, [TABLE, SOURCE])
 
 
 def most_repeated_rows(table: DataFrame, size: int = 10) -> DataFrame:
@@ -260,12 +273,8 @@ def alerts(
     return project(columns, keys, alert=f"explode(array_compact({raised}))")
 
 
-def _present_cells(table: DataFrame) -> list[str]:
-    return [present(quote(name), kind) for name, kind in data_columns(table).items()]
-
-
 def _row_groups(table: DataFrame) -> DataFrame:
-    high, low = fingerprint(_present_cells(table))
+    high, low = fingerprint(data_columns(table))
     return summarize(
         project(table, [SOURCE, ROW_ID], high=high, low=low),
         [SOURCE, "high", "low"],

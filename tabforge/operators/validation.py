@@ -139,7 +139,7 @@ def validate_features(
         for name in wanted
         if name not in numeric
     ]
-    high, low = fingerprint(list(values.values()))
+    high, low = fingerprint({name: types[name] for name in values})
     is_train = f"{SPLIT} = 'train'"
     rows = project(
         matrix,

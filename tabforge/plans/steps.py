@@ -133,7 +133,8 @@ def evaluate_run(
         (trained.recipe, trained.run_id, spec.name, i, model_folder(trained.folder, spec.name).path)
         for i, spec in enumerate(trained.specs, start=1)
     ]
-    schema = "recipe string, run_id string, model_name string, model_position int, model_path string"
+    schema = """recipe string, run_id string, model_name string, model_position int,
+        model_path string"""
     predictions = extend(
         trained.predictions, recipe=literal(trained.recipe), run_id=literal(trained.run_id)
     )
@@ -143,7 +144,9 @@ def evaluate_run(
     verdicts = register_passing(gate(scores, {trained.recipe: thresholds}), registry)
     rows = sorted(collect_summary(verdicts, "models"), key=lambda row: row.model_position)
     passed = [row for row in rows if row.status == "registered"]
-    compared = {} if benchmark is None else _against_production(passed, trained, registry, benchmark)
+    compared = {}
+    if benchmark is not None:
+        compared = _against_production(passed, trained, registry, benchmark)
     return {
         "recipe": trained.recipe,
         "run_id": trained.run_id,

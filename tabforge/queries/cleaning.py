@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.frames import ROW_ID, SOURCE, align, extend, local_table, project, stack
 from tabforge.functions.cells import is_finite
-from tabforge.functions.sql import all_of, literal
+from tabforge.functions.sql import array, literal
 from tabforge.operators.cleaning import column_decisions, fit_cleaning, without_dropped_names
 from tabforge.operators.counts import COLUMN_KEYS, melt
 from tabforge.operators.dedup import first_per_key
@@ -64,10 +64,12 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     imputer = fit_chained_imputer(genes, domain.MEASUREMENTS)
     if not imputer.columns:
         return local_table(spark, [], "row_id bigint, column_name string, imputed_value double")
-    observed = {f"has_{name}": is_finite(name) for name in imputer.columns}
-    incomplete = genes.where(f"NOT {all_of(observed.values())}")
-    filled = imputer.apply(project(incomplete, [ROW_ID, *imputer.columns], **observed))
-    cells = melt(filled, {n: f"if(has_{n}, NULL, {n})" for n in imputer.columns}, [ROW_ID])
+    flagged = project(
+        genes, [ROW_ID, *imputer.columns], observed=array(map(is_finite, imputer.columns))
+    )
+    filled = imputer.apply(flagged.where("array_contains(observed, FALSE)"))
+    fills = {name: f"if(observed[{i}], NULL, {name})" for i, name in enumerate(imputer.columns)}
+    cells = melt(filled, fills, [ROW_ID])
     return cells.where("value IS NOT NULL").withColumnRenamed("value", "imputed_value")
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.execution import work_folder
-from tabforge.frames import SOURCE, SPLIT, summarize
+from tabforge.frames import SOURCE, SPLIT, extreme_value
 from tabforge.functions.sql import is_in, literal
 from tabforge.operators.moments import complete_rows
 from tabforge.operators.validation import Bounds, RuleSet, ValidationRules
@@ -42,6 +42,7 @@ MEASUREMENTS = (
 GENE_NUMBERS = (*MEASUREMENTS, GENE.target)
 
 RELEASE_TABLES = ("readmissions", "survey_answers", "care_measures", "hospitals")
+CLINICAL_TABLES = ("readmissions", "survey_answers")
 RAW_TABLES = (*RELEASE_TABLES, "gene_expression")
 
 # The sources of the lagged recipe, and the table that holds each.
@@ -148,7 +149,7 @@ def latest_run_id(feature_rows: DataFrame, before: str | None = None) -> str | N
     """The greatest run id, or the greatest below ``before``; None if there is none."""
     if before is not None:
         feature_rows = feature_rows.where(f"run_id < {literal(before)}")
-    return summarize(feature_rows.select("run_id").distinct(), latest="max(run_id)").first().latest
+    return extreme_value(feature_rows, "run_id")
 
 
 def run_rows(feature_rows: DataFrame, run_id: str | None, split: str | None = None) -> DataFrame:

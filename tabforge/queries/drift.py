@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.execution import materialize
-from tabforge.frames import SOURCE, SPLIT, extend, project, summarize
-from tabforge.functions.cells import finite, number, utc_day, without
+from tabforge.frames import SOURCE, SPLIT, extend, extreme_value, project, summarize
+from tabforge.functions.cells import finite_number, utc_day, without
 from tabforge.functions.sql import is_in, literal
 from tabforge.operators.counts import finite_values, melt, value_counts
 from tabforge.operators.drift import compare_sides, distances_from_baseline, drift_between_runs
@@ -27,7 +27,7 @@ def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
         _two_releases(read_table(spark, data_dir, "care_measures")),
         ["file_name", "is_baseline"],
         measure_id=without("measure_id", SENTINELS),
-        value=finite(number("score")),
+        value=finite_number("score"),
     )
     keys = ["file_name", "measure_id"]
     tested = compare_sides(scores.where("measure_id IS NOT NULL"), keys, "ks")
@@ -63,7 +63,7 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric column of each gene batch has moved from the first batch."""
     genes = read_table(spark, data_dir, "gene_expression")
-    first = literal(summarize(genes.select(SOURCE).distinct(), name=f"min({SOURCE})").first()[0])
+    first = literal(extreme_value(genes, SOURCE, smallest=True))
     values = finite_values(domain.GENE_NUMBERS)
     baseline = value_counts(genes.where(f"{SOURCE} = {first}"), values)
     others = value_counts(genes.where(f"{SOURCE} != {first}"), values, [SOURCE])
@@ -74,13 +74,11 @@ def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's valid scoring inputs lie from the latest training data."""
     parsed = parse_requests(read_table(spark, data_dir, "score_requests"), REQUEST_FIELDS)
-    inputs = project(
-        parsed, ["request_id"], request_day=utc_day("received_at"), **feature_columns(REQUEST_FIELDS)
-    )
-    values = finite_values(REQUEST_FIELDS)
-    daily = value_counts(inputs.distinct(), values, ["request_day"]).where("value IS NOT NULL")
-    baseline = value_counts(domain.latest_run(spark, data_dir, "train"), values)
-    tested = distances_from_baseline(baseline, daily, "request_day")
+    inputs = project(parsed, ["request_id", "features"], request_day=utc_day("received_at"))
+    daily = value_counts(inputs.distinct(), feature_columns(REQUEST_FIELDS), ["request_day"])
+    training = domain.latest_run(spark, data_dir, "train")
+    baseline = value_counts(training, finite_values(REQUEST_FIELDS))
+    tested = distances_from_baseline(baseline, daily.where("value IS NOT NULL"), "request_day")
     return tested.selectExpr("request_day", "column_name AS feature", *_SIZES, *_VERDICT)
 
 

@@ -111,7 +111,8 @@ def retrain_against_production(spark: SparkSession, data_dir: str) -> DataFrame:
         return steps.evaluate_run(trained, CLINICAL.evaluation, registry, benchmark)
 
     def has_drifted() -> bool | None:
-        column = dataset_drift(previous, domain.run_rows(rows, run_id, "train"), VALUE_COLUMNS).first()
+        current = domain.run_rows(rows, run_id, "train")
+        column = dataset_drift(previous, current, VALUE_COLUMNS).first()
         return column and column.dataset_drift
 
     report, drift_detected = in_parallel(spark, retrain, has_drifted)

@@ -66,7 +66,8 @@ def encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     release = one_source(hospitals, "2024/hospitals.csv")
     encoder = fit_encoder(release, dict.fromkeys(columns, "frequency"))
     encoder.save(output_folder(spark, "frequency-encoder"))
-    return project(encoder.apply(hospitals), [ROW_ID], **{f"{name}_count": name for name in columns})
+    counts = {f"{name}_count": name for name in columns}
+    return project(encoder.apply(hospitals), [ROW_ID], **counts)
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,8 @@ def fill_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     unusable = [name for name in GENE_NUMBERS if name not in medians]
     if unusable:
         logger.warning("dropped for having no finite value: %s", ", ".join(unusable))
-    output_folder(spark, "median-fill").write_json("fill", {"medians": medians, "dropped": unusable})
+    report = {"medians": medians, "dropped": unusable}
+    output_folder(spark, "median-fill").write_json("report", report)
     filled = numeric.fill_gaps(genes, medians, count_as="n_filled")
     return extend(filled, **dict.fromkeys(unusable, double(None)))
 
@@ -167,5 +169,6 @@ def _feature_cells(
     matrix, result = write_features(features, folder)
     folder.write_json("manifest", result.facts)
     columns = [*features.transform.predictors, recipe.target]
-    cells = melt(matrix, {renamed.get(name, name): quote(name) for name in columns}, [ROW_ID, SPLIT])
+    values = {renamed.get(name, name): quote(name) for name in columns}
+    cells = melt(matrix, values, [ROW_ID, SPLIT])
     return cells.selectExpr(ROW_ID, "column_name", "value AS cell_value", SPLIT)

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.execution import materialize
-from tabforge.frames import SOURCE, TABLE, extend, project, stack_tables
+from tabforge.frames import SOURCE, TABLE, compute_once, stack_tables
 from tabforge.functions.cells import number, without
 from tabforge.operators import association, profiling
 from tabforge.operators.counts import COLUMN_KEYS, cell_counts
 from tabforge.operators.profile_report import profile_sections, write_profiles
 from tabforge.queries import domain
-from tabforge.queries.domain import GENE_NUMBERS, RAW_TABLES, RELEASE_TABLES, read_table, read_tables
+from tabforge.queries.domain import (
+    GENE_NUMBERS,
+    RAW_TABLES,
+    RELEASE_TABLES,
+    read_table,
+    read_tables,
+)
 from tabforge.sources.storage import today
 
 DIRECTORY_CATEGORIES = (
@@ -28,8 +34,7 @@ def profile_raw_sources(spark: SparkSession, data_dir: str, full: bool = False)
     """Write a report for every raw source, and return the overview of each."""
     sections = profile_sections(read_tables(spark, data_dir, RAW_TABLES), full)
     write_profiles(sections, domain.output_folder(spark, "profiles").partition("run_id", today()))
-    gaps = ["n_missing_cells", "missing_share", "n_empty_columns"]
-    return sections["overview"].select(TABLE, SOURCE, "n_rows", "n_columns", *gaps, "n_repeated_rows")
+    return sections["overview"]
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,8 @@ def profile_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of every release column's number of distinct values."""
-    return profiling.approximate_distinct(read_tables(spark, data_dir, RELEASE_TABLES))
+    tables = read_tables(spark, data_dir, RELEASE_TABLES)
+    return stack_tables({name: profiling.approximate_distinct(t) for name, t in tables.items()})
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +79,9 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of every quality measure in every source."""
-    scores = project(
-        read_table(spark, data_dir, "care_measures"),
-        [SOURCE],
-        measure_id=without("measure_id", domain.SENTINELS),
-        score=number("score"),
-    ).where("measure_id IS NOT NULL")
+    rows = read_table(spark, data_dir, "care_measures")
+    named = rows.where(f"{without('measure_id', domain.SENTINELS)} IS NOT NULL")
+    scores = compute_once(named, [SOURCE, "measure_id"], score=number("score"))
     return profiling.approximate_percentiles(scores, "score", [SOURCE, "measure_id"])
 
 
@@ -124,8 +127,9 @@ def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspicious columns of the directory and the gene batches."""
     tables = read_tables(spark, data_dir, ["hospitals", "gene_expression"])
+    genes = tables["gene_expression"]
     shapes, correlations = (
-        extend(profile(tables["gene_expression"], GENE_NUMBERS, [SOURCE]), table_name="'gene_expression'")
+        stack_tables({"gene_expression": profile(genes, GENE_NUMBERS, [SOURCE])})
         for profile in (profiling.numeric_shape, association.spearman)
     )
     return profiling.alerts(profiling.column_statistics(cell_counts(tables)), shapes, correlations)

@@ -14,7 +14,7 @@ from tabforge.queries.sql_parts import (
 
 _COLUMN = "table_name, source_file, column_name"
 _VALUE_COUNTS = f"(SELECT {_COLUMN}, value, count(*) AS n FROM {RELEASE_CELLS} GROUP BY ALL)"
-_GENE_VALUES = f"(SELECT source_file, row_id, column_name, {finite('value')} AS x FROM {GENE_CELLS})"
+_GENE_VALUES = f"(SELECT * EXCLUDE (value), {finite('value')} AS x FROM {GENE_CELLS})"
 _WHOLE_ROWS = f"""(SELECT table_name, source_file, row_id, list(value ORDER BY column_name) AS cells
     FROM {RAW_CELLS} GROUP BY ALL)"""
 

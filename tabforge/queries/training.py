@@ -45,7 +45,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     for model in _fit_and_save(spark, data_dir, "random_forest", "gbm"):
         ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
         rows += [(model.spec.name, *item, place) for place, item in enumerate(ranked, start=1)]
-    return local_table(spark, rows, "model_name string, feature string, importance double, place int")
+    schema = "model_name string, feature string, importance double, place int"
+    return local_table(spark, rows, schema)
 
 
 def train_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def train_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_folder(spark, "models")
     matrix = latest_run(spark, data_dir)
     predictions = train_and_predict(CLINICAL.models, matrix, FEATURES, TARGET, folder)
-    metrics = (folder / "metrics").write_table(regression_metrics(predictions, ["model_name", SPLIT]))
+    metrics = regression_metrics(predictions, ["model_name", SPLIT])
+    metrics = (folder / "metrics").write_table(metrics)
     shape = ["n_rows", f"{len(FEATURES)} AS n_features"]
     return metrics.selectExpr("model_name", SPLIT, *shape, "mse", "rmse", "r2")
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tabforge.errors import MissingInputError, ValidationError
-from tabforge.execution import map_in_parallel, materialize
+from tabforge.execution import map_in_parallel
 from tabforge.frames import ROW_ID, SOURCE, extend, project, stack, summarize
 from tabforge.functions.sql import literal
 from tabforge.operators.lookup import Lookup
@@ -37,7 +37,7 @@ def read_landing_folder(
     splits = stack(
         summarize(scan, ["_split"], n="count(*)", first="min(_place)") for scan in scans
     )
-    ordered = running_totals(materialize(extend(splits, whole="0")), ["whole"], "_split", ["n"])
+    ordered = running_totals(extend(splits, whole="0"), ["whole"], "_split", ["n"])
     offsets = Lookup.of(project(ordered, ["_split"], _offset="n_through - n - first + 1"))
 
     def numbered(scan: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
 
     def move_to(self, target: "Folder") -> None:
-        """Rename this folder to a path that is still free."""
+        """Rename this file or folder to a path that is still free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
@@ -101,18 +101,17 @@ class Folder:
 
     def write_json(self, name: str, document: object) -> None:
         """Store ``<name>.json``. It appears by a rename, so nobody reads half a document."""
-        draft = (self / f".{name}.{uuid.uuid4().hex}")._hadoop_path
-        stream = self._file_system.create(draft)
+        draft = self / f".{name}.{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._hadoop_path)
         try:
             stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
         finally:
             stream.close()
-        hadoop = self._java("org.apache.hadoop.fs.FileContext")
-        rename = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = hadoop.getFileContext(self._file_system.getUri(), self._file_system.getConf())
-        context.rename(draft, (self / f"{name}.json")._hadoop_path, options)
+        file = self / f"{name}.json"
+        if file.exists():
+            draft._replace(file)
+        else:
+            draft.move_to(file)
 
     def read_json(self, name: str) -> dict | None:
         """The document ``<name>.json``, or None if there is none."""
@@ -132,6 +131,15 @@ class Folder:
             raise MissingInputError(f"{self.path} has no {name}.json")
         return document
 
+    def _replace(self, target: "Folder") -> None:
+        """Rename this file over another in one step, which only ``FileContext`` offers."""
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+        context.rename(self._hadoop_path, target._hadoop_path, options)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -20,7 +20,7 @@ def replay(
     table: DataFrame,
     start: Callable[[DataFrame], StreamingQuery],
     folder: Folder,
-    n_batches: int = 4,
+    n_batches: int = 3,
     restart_after: int = 2,
 ) -> None:
     """Deal all rows at random into batches and stream them, stopping and restarting on the way."""

@@ -80,19 +80,36 @@ class Dataset:
 def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
     """Copy the tables in shuffled order, with nulls, strange values and repeated rows mixed in."""
     random = np.random.default_rng(seed)
+    # One bad cell spoils a whole example or model, so these tables get fewer.
+    shares = {"feature_rows": 0.01, "logged_predictions": 0.004}
+    # Rows with one id have to stay copies of each other.
+    shares |= {"score_requests": 0, "stage_changes": 0}
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
-        if name in RAW_TABLES:
-            _roughen(rows, list(table.schema)[2:], 0.06, random)
-        elif name == "feature_rows":
-            _roughen(rows, list(table.schema)[3:], 0.01, random)
-        elif name == "logged_predictions":
-            _roughen(rows, list(table.schema)[-3:], 0.004, random)
+        _roughen(rows, _value_fields(name, table), shares.get(name, 0.06), random)
         random.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 
 
+def write_sparse_copy(source: Path, target: Path, n_rows: int, blank: bool = False) -> None:
+    """Copy only the first rows of each source or table; ``blank`` also nulls their values."""
+    for name in SCHEMAS:
+        table = pq.read_table(source / f"{name}.parquet")
+        sources = {}
+        for row in table.to_pylist():
+            sources.setdefault(row.get("source_file"), []).append(row)
+        nulls = dict.fromkeys(field.name for field in _value_fields(name, table) if blank)
+        rows = [row | nulls for rows in sources.values() for row in rows[:n_rows]]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
+
+
+def _value_fields(name: str, table: pa.Table) -> list[pa.Field]:
+    """The columns that may hold anything. In every table they come last."""
+    first = {"feature_rows": 3, "logged_predictions": 6, "score_requests": 2, "stage_changes": 3}
+    return list(table.schema)[2 if name in RAW_TABLES else first.get(name, table.num_columns) :]
+
+
 def _roughen(rows: list[dict], fields: list[pa.Field], share: float, random) -> None:
     for field in fields:
         strange = STRANGE_TEXTS if field.type == pa.string() else STRANGE_NUMBERS

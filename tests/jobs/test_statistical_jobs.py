@@ -110,7 +110,8 @@ def test_the_exploration_report_agrees_with_its_parts(data):
         assert row == pytest.approx([*headline, components.cumulative_ratio[enough]])
     assert report.target_mean.is_monotonic_increasing
     assert list(report.performance) == ["high_performance"] + ["low_performance"] * (best.k - 1)
-    assert report.cluster_size @ report.target_mean == pytest.approx(data.complete_rows()[TARGET].sum())
+    target_sum = data.complete_rows()[TARGET].sum()
+    assert report.cluster_size @ report.target_mean == pytest.approx(target_sum)
 
 
 def test_tissue_silhouettes(data):
@@ -125,7 +126,8 @@ def test_tissue_silhouettes(data):
 
 
 def test_bootstrap_intervals(data):
-    tested = data.table("logged_predictions").query("split_name == 'test'").groupby(list(MODEL_KEYS))
+    predictions = data.table("logged_predictions")
+    tested = predictions.query("split_name == 'test'").groupby(list(MODEL_KEYS))
     intervals = data.frame(evaluation.bootstrap_rmse_interval, list(MODEL_KEYS))
     assert intervals.n_rows.to_dict() == tested.size().to_dict()
     for model, rows in tested:
@@ -144,7 +146,8 @@ def test_candidates_face_the_highest_production_version(data):
     duels = data.frame(evaluation.challenger_check, ["model_name", "candidate_version_no"])
     assert len(duels) == len(staged)
     for candidate in staged:
-        duel, rival = duels.loc[candidate.model_name, candidate.version_no], rivals[candidate.model_name]
+        duel = duels.loc[candidate.model_name, candidate.version_no]
+        rival = rivals[candidate.model_name]
         assert (duel.production_version_no, duel.n_rows) == (rival.version_no, len(benchmark))
         assert duel.is_regression == (duel.candidate_low > duel.production_high)
         for side, version in (("candidate", candidate), ("production", rival)):
@@ -153,20 +156,23 @@ def test_candidates_face_the_highest_production_version(data):
 
 
 def test_retrained_models_are_registered_and_compared(data):
-    train, test, benchmark = data.complete_rows(), data.complete_rows("test"), data.complete_rows(run=-2)
+    train, test = data.complete_rows(), data.complete_rows("test")
+    benchmark = data.complete_rows(run=-2)
     versions = data.table("model_versions").query("recipe == 'clinical'").sort_values("version_no")
     models = data.frame(evaluation.retrain_against_production, "model_name")
     latest_drift = data.frame(drift.drift_report).sort_values("run_id").dataset_drift.iloc[-1]
     assert set(models.drift_detected) == {latest_drift}
     for name, penalties in brute_force.clinical_penalties(len(train)).items():
-        weights, intercept = brute_force.linear_fit(train[list(FEATURES)], train[TARGET], *penalties)
+        x, y = train[list(FEATURES)], train[TARGET]
+        weights, intercept = brute_force.linear_fit(x, y, *penalties)
         test_rmse, candidate_rmse = (
             np.sqrt(np.mean((rows[TARGET] - rows[list(FEATURES)] @ weights - intercept) ** 2))
             for rows in (test, benchmark)
         )
         model, known = models.loc[name], versions[versions.model_name == name]
         assert model.test_rmse == pytest.approx(test_rmse)
-        assert (model.status, model.version_no) == ("registered", max(known.version_no, default=0) + 1)
+        assert model.status == "registered"
+        assert model.version_no == max(known.version_no, default=0) + 1
         live = known[known.stage == "Production"]
         if live.empty:
             assert model[["candidate_rmse", "production_rmse", "is_regression"]].isna().all()

@@ -49,7 +49,11 @@ def test_a_pivot_takes_each_first_number(spine, table, monkeypatch, narrow_limit
     ]
     wide = assembly.assemble({"target": spine, "long": table(LONG_SCHEMA, answers)}, STRATEGY).table
     assert wide.columns == ["row_id", "entity_key", "measure", "state", "No. 1", "Quiet"]
-    assert rows_of(wide, "row_id", "No. 1", "Quiet") == [(2, 80, None), (4, None, 70), (5, None, None)]
+    assert rows_of(wide, "row_id", "No. 1", "Quiet") == [
+        (2, 80, None),
+        (4, None, 70),
+        (5, None, None),
+    ]
 
 
 def test_clashing_columns_are_discarded_and_null_keys_match_nothing(spine, table):

@@ -79,10 +79,12 @@ def test_the_first_row_is_kept_whole_however_rows_are_stored(table):
 
 def test_sources_are_stored_apart_and_heavy_losses_flagged(table, folder):
     rows = [("../a", "1")] * 2 + [("b", word) for word in "vwxyy"]
-    result = write_cleaned({"t": table("source_file string, x string", rows)}, CleaningRules(), folder)
+    tables = {"t": table("source_file string, x string", rows)}
+    result = write_cleaned(tables, CleaningRules(), folder)
     assert [source["heavy_row_loss"] for source in result.facts["sources"]] == [True, False]
     stored = [output.folder.read_table() for output in result.outputs]
-    assert [(dict(rows.dtypes)["x"], rows.count()) for rows in stored] == [("double", 1), ("string", 4)]
+    assert [dict(source.dtypes)["x"] for source in stored] == ["double", "string"]
+    assert [source.count() for source in stored] == [o.n_rows for o in result.outputs] == [1, 4]
 
 
 @pytest.fixture

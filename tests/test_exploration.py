@@ -41,7 +41,8 @@ def test_planted_segments_are_found_and_numbered_by_target(table, folder):
 @pytest.mark.parametrize("n_distinct, n_segments", [(2, 0), (3, 3)])
 def test_there_are_no_more_segments_than_distinct_points(table, folder, n_distinct, n_segments):
     rows = [(i, i * i, i) for i in range(n_distinct)] * 6
-    found = exploration.explore(table("a double, b double, y double", rows), ["a", "b"], "y", folder)
+    frame = table("a double, b double, y double", rows)
+    found = exploration.explore(frame, ["a", "b"], "y", folder)
     assert len(found.segments) == n_segments
 
 
@@ -89,7 +90,8 @@ def test_components_and_ranks_with_twins_and_constants(table):
 
 def test_profiles_of_constant_short_and_empty_columns(table):
     rows = [("s", 0.1, x, math.inf) for x in (1.0, 2.0, None, math.nan)]
-    frame, columns = table("part string, same double, two double, none double", rows), ["none", "same", "two"]
+    frame = table("part string, same double, two double, none double", rows)
+    columns = ["none", "same", "two"]
     shapes = profiling.numeric_statistics(frame, columns, ["part"])
     assert rows_of(shapes, "column_name", "p50", "mad", "skew", "excess_kurtosis") == [
         ("none", None, None, None, None),
@@ -107,7 +109,8 @@ def test_profiles_of_constant_short_and_empty_columns(table):
 
 def test_cramers_v_runs_from_exactly_zero_to_one(table):
     rows = [("s", a, b, a) for a in "xyz" for b in "ppq"]
-    pairs = association.cramers_v(table("part string, a string, b string, c string", rows), "abc", ["part"])
+    frame = table("part string, a string, b string, c string", rows)
+    pairs = association.cramers_v(frame, ["a", "b", "c"], ["part"])
     assert [v for *_, v in rows_of(pairs, "column_a", "column_b", "cramers_v")] == [0, 1, 0]
 
 
@@ -124,13 +127,17 @@ def test_a_full_report_types_columns_per_source(table, folder):
         """overview columns top_values numeric alerts histograms text spearman interactions
         cramers_v missing_together repeated_rows""".split()
     )
-    assert {line["column_name"] for line in first if line.get("alert") == "correlated"} == {"n", "square"}
+    correlated = {line["column_name"] for line in first if line.get("alert") == "correlated"}
+    assert correlated == {"n", "square"}
     assert [line["column_name"] for line in second if line["section"] == "numeric"] == ["square"]
 
 
 @pytest.mark.parametrize(
     "n_rows, tests",
-    [(1000, ["z", "chi_square", "ks"]), (1001, ["jensen_shannon", "jensen_shannon", "wasserstein"])],
+    [
+        (1000, ["z", "chi_square", "ks"]),
+        (1001, ["jensen_shannon", "jensen_shannon", "wasserstein"]),
+    ],
 )
 @pytest.mark.parametrize("has_moved", [False, True])
 def test_the_drift_test_depends_on_size_and_distinct_values(spark, n_rows, tests, has_moved):
@@ -140,14 +147,17 @@ def test_the_drift_test_depends_on_size_and_distinct_values(spark, n_rows, tests
 
     current = sample("if(id % 7 < 3, 0, id)" if has_moved else "id")
     report = dataset_drift(sample("id"), current, current.columns)
-    found = [row[1:] for row in rows_of(report, "column_name", "test_name", "drifted", "dataset_drift")]
+    verdicts = rows_of(report, "column_name", "test_name", "drifted", "dataset_drift")
+    found = [row[1:] for row in verdicts]
     assert found == [(test, has_moved, has_moved) for test in tests] + [(None, None, has_moved)]
 
 
 def test_a_run_without_training_rows_still_is_the_next_runs_baseline(table):
-    frame = table("run string, keep boolean, x double", [("1", True, 1), ("2", False, 1), ("3", True, 1)])
+    rows = [("1", True, 1), ("2", False, 1), ("3", True, 1)]
+    frame = table("run string, keep boolean, x double", rows)
     report = drift_between_runs(frame, ["x"], "run", counts_if="keep")
-    assert rows_of(report, "run", "baseline_run_id", "n_baseline", "n_current", "dataset_drift") == [
+    shown = "run", "baseline_run_id", "n_baseline", "n_current", "dataset_drift"
+    assert rows_of(report, *shown) == [
         ("1", "1", 1, 1, False),
         ("2", "1", 1, 0, None),
         ("3", "2", 0, 1, None),

@@ -47,14 +47,15 @@ def test_join_keys_are_exact(evaluate):
         "9223372036854775807.0": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    keyless = ["9223372036854775808", "1.5", "1." + "0" * 50 + "1", "1e-99999999999", "1e9999999999"]
+    keyless = [str(2**63), "1.5", "1." + "0" * 50 + "1", "1e-30", "1e-99999999999", "1e9999999999"]
     expected = keys | dict.fromkeys([*keyless, "inf", "01014F", "", None])
     assert evaluate(cells.integer_key("x"), "x string", expected) == list(expected.values())
     assert evaluate(cells.integer_key("x"), "x double", [10001.0, 1.2e10]) == [10001, 12 * 10**9]
 
 
 def test_literals_and_names_survive_any_content(table):
-    values = [*STRANGE_TEXTS, "a`b.c", "${env:PATH}", 5e-324, -1.7976931348623157e308, -(2**63), True]
+    extremes = [5e-324, -1.7976931348623157e308, -(2**63)]
+    values = [*STRANGE_TEXTS, "a`b.c", "${env:PATH}", *extremes, True]
     names = [f"column {value}{position}" for position, value in enumerate(values)]
     frame = extend(table("x int", [(1,)]), **dict(zip(names, map(literal, values))))
     selected = project(frame, **{name: quote(name) for name in names})
@@ -84,7 +85,7 @@ def test_boxcox_round_trips(evaluate):
 
 
 def test_the_inverse_is_null_outside_its_domain(evaluate):
-    rows = [(0.95, -0.3), (0.95, None), (2.0, -0.5), (5.0, -0.5), (1e3, 0.0), (NAN, None), (1.0, INF)]
+    rows = [(0.95, -0.3), (0.95, None), (2, -0.5), (5, -0.5), (1e3, 0), (NAN, None), (1, INF)]
     undone = evaluate(inverse_boxcox("x", "p"), "x double, p double", rows)
     assert undone == [pytest.approx(3.059472), 0.95, None, None, None, None, None]
 

@@ -88,7 +88,8 @@ def test_encoders_with_many_categories_and_a_hot_one(large, table):
 
 def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_shared(large, table, capsys):
     codes = lookup.Lookup.of(table("key int", [(0,), (1,)]).withColumnRenamed("row_id", "code"))
-    joined = codes.attach(table("key int", [(0,)] * 200 + [(1,), (2,), (None,)]), ["key"], ["row_id"])
+    rows = table("key int", zip([0] * 200 + [1, 2, None]))
+    joined = codes.attach(rows, ["key"], spread_by=["row_id"])
     assert [code for _, code in rows_of(joined, "row_id", "code")] == [1] * 200 + [2, None, None]
     joined.explain()
     join = next(line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line)

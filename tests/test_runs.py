@@ -152,7 +152,8 @@ def test_run_promote_retrain_and_score_from_the_command_line(spark, folder, tmp_
     assert second.previous("drift").facts("drift")["is_baseline"]
     report = second.zone("reports").read_json("evaluation")
     ridge, flat = report["models"]
-    assert (report["champion"], report["drift_detected"], flat["status"]) == ("ridge", True, "rejected")
+    assert (report["champion"], flat["status"]) == ("ridge", "rejected")
+    assert report["drift_detected"] is True
     assert ridge["version_no"] == 2 and ridge["production"]["is_regression"]
 
     assert command("score --landing ./new --model ridge --output ./scores") == 0

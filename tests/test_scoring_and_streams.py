@@ -1,4 +1,4 @@
-"""The request contract, and streams that meet late, repeated and redelivered rows."""
+"""Request parsing and scoring, and streams that meet late, repeated and redelivered rows."""
 
 from datetime import datetime, timezone
 
@@ -34,13 +34,14 @@ def models(spark):
     ]
     schema = """model_name string, version_no int, stage string, boxcox_lambda double,
         intercept double, weights struct<a double, b double>"""
-    return load_serving_models(extend(local_table(spark, versions, schema), recipe="'r'"), "r", FIELDS)
+    versions = extend(local_table(spark, versions, schema), recipe="'r'")
+    return load_serving_models(versions, "r", FIELDS)
 
 
 @pytest.fixture
 def requests(spark):
     schema = "request_id bigint, received_at timestamp, model_name string, payload string"
-    return lambda *rows: local_table(spark, [(row[0], day(row[0]), *row[1:]) for row in rows], schema)
+    return lambda *rows: local_table(spark, [(i, day(i), *rest) for i, *rest in rows], schema)
 
 
 def test_payloads_are_held_to_strict_json(table):
@@ -57,7 +58,8 @@ def test_payloads_are_held_to_strict_json(table):
     malformed += [GOOD + tail for tail in (" x", GOOD, f",{GOOD}", "]}", f",{GOOD}]}}")]
     malformed += [f'{{"a": {value}, "b": 2}}' for value in ("NaN", "01", "1,", "[1,,2]", '"\\x"')]
 
-    parsed = parse_requests(table("payload string", zip([*valid, *bad_a, "{}", *malformed])), FIELDS)
+    payloads = [*valid, *bad_a, "{}", *malformed]
+    parsed = parse_requests(table("payload string", zip(payloads)), FIELDS)
     assert [row[2:] for row in rows_of(parsed)] == [
         *[("valid", [], [2.0, 1.0])] * len(valid),
         *[("bad_fields", ["a"], None)] * len(bad_a),
@@ -97,7 +99,7 @@ def test_a_request_appears_once_across_batches_and_retries(requests, models, fol
 def test_a_late_row_replaces_only_values_from_later_rows(table, folder):
     pivot = Pivot("", "question", "value", columns={"A": "a", "B": "b"})
     job = PivotStream(folder, JoinStrategy("id", Spine("")), pivot)
-    answers = [("s", "01", "A", "x"), ("s", "1", "A", "2"), ("s", "1.0", "A", "3"), ("s", "1", "B", "4")]
+    answers = list(zip("ssss", ["01", "1", "1.0", "1"], "AAAB", "x234"))
     rows = table("source_file string, id string, question string, value string", answers * 2)
     for batch_id, ids in ((0, "3, 4"), (1, "1, 2, 8"), (1, "1, 2, 8")):
         job.handle(rows.where(f"row_id IN ({ids})"), batch_id)
@@ -116,8 +118,12 @@ def test_batches_wait_beside_a_large_table_until_a_rewrite_is_due(table, folder,
 
 
 def test_a_redelivered_batch_doubles_no_file(table, folder):
-    schema = "drop_id bigint, run_id string, file_name string, arrived_at timestamp, file_bytes binary"
-    rows = [(1, "r", "a.csv", day(9), b"abc"), (1, "r", "b.csv", day(1), b"d"), (2, "r", "x", day(2), b"")]
+    schema = "drop_id int, run_id string, file_name string, arrived_at timestamp, file_bytes binary"
+    rows = [
+        (1, "r", "a.csv", day(9), b"abc"),
+        (1, "r", "b.csv", day(1), b"d"),
+        (2, "r", "notes.txt", day(2), b""),
+    ]
     files, job = table(schema, rows).withColumnRenamed("row_id", "file_id"), IngestStream(folder)
     for batch_id, chosen in ((0, "file_id = 1"), (1, "file_id > 1"), (1, "file_id > 1")):
         job.handle(files.where(chosen), batch_id)

@@ -53,7 +53,11 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, table, fil
 
 def test_one_lettered_id_keeps_its_column_text(table):
     frame = table("id string, n string, empty string", [("001", "1", None), ("01014F", None, None)])
-    assert [kind for _, kind in infer_numbers(frame).dtypes] == ["bigint", "string", "double", "double"]
+    assert infer_numbers(frame).dtypes[1:] == [
+        ("id", "string"),
+        ("n", "double"),
+        ("empty", "double"),
+    ]
 
 
 def test_unreadable_files_are_reported_with_their_problem(files):
@@ -68,7 +72,8 @@ def test_unreadable_files_are_reported_with_their_problem(files):
         b"a,a\n1,2": "bad header",
         b'a,""\n1,2': "bad header",
     }
-    broken = [("x.csv", content) for content in problems] + [("x.parquet", parquet_bytes(a=[1])[:-9])]
+    broken = [("x.csv", content) for content in problems]
+    broken.append(("x.parquet", parquet_bytes(a=[1])[:-9]))
     blocks = landing_records.decode_files(files(*broken))
     found = rows_of(blocks, "file_id", "problem", "records")
     assert [row[1:] for row in found] == [(p, []) for p in [*problems.values(), "corrupt Parquet"]]
@@ -78,7 +83,8 @@ def test_a_file_is_typed_and_numbered_across_its_blocks(files, monkeypatch):
     monkeypatch.setattr(landing_records, "BLOCK_RECORDS", 2)
     content = '﻿id,"No. of\nbeds"\r\n\r\n01,"1"\n02\n""\n\n04, 4\n05F,NA'.encode()
     blocks = materialize(landing_records.decode_csv(files(("x.CSV", content), ("y.csv", b"a\n"))))
-    cells = rows_of(landing_records.typed_cells(blocks), "column_name", "record_no", "cell_number", "cell_text")
+    typed = landing_records.typed_cells(blocks)
+    cells = rows_of(typed, "column_name", "record_no", "cell_number", "cell_text")
     assert [row[2] for row in cells[:5]] == [1, None, None, 4, None]
     assert [row[3] for row in cells[5:]] == ["01", "02", None, "04", "05F"]
 

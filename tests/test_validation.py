@@ -73,7 +73,11 @@ def test_landing_files_are_routed_and_counted(spark, table):
     bounds = [("v", 0.0, None), ("v", 2.0, 5.0), ("absent", 0.0, 1.0)]
     rule_sets = local_table(
         spark,
-        [(1, "r", None, 2, [], []), (3, "r", "a", 0, [], []), (2, "r", "ab", 1, ["k", "z", "z"], bounds)],
+        [
+            (1, "r", None, 2, [], []),
+            (3, "r", "a", 0, [], []),
+            (2, "r", "ab", 1, ["k", "z", "z"], bounds),
+        ],
         SCHEMAS["validation_rules"],
     )
     # Made up for the test: the last file is deliberately broken.
