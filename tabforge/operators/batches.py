@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tabforge.errors import SummaryTooLargeError
 from tabforge.frames import summarize
 
 # Up to this many numbers from all tasks together are added without a further shuffle.
@@ -24,7 +25,7 @@ def map_batches(
     return plain.mapInArrow(lambda parts: transform(p.rename_columns(names) for p in parts), schema)
 
 
-def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+def to_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """Some columns of a batch as a rows-by-columns matrix of doubles; null becomes NaN."""
     matrix = np.empty((batch.num_rows, len(columns)))
     for position, name in enumerate(columns):
@@ -32,6 +33,14 @@ def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     return matrix
 
 
+def collect_matrix(frame: DataFrame, what: str, limit: int) -> np.ndarray:
+    """A sample of numeric rows as a matrix; an error if it has more than ``limit`` rows."""
+    rows = frame.limit(limit + 1).toArrow()
+    if rows.num_rows > limit:
+        raise SummaryTooLargeError(f"more than {limit:,} {what}")
+    return to_matrix(rows, frame.columns)
+
+
 def blocks(matrix: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
     """A matrix in runs of rows, to keep intermediate arrays within the processor's cache."""
     return (matrix[start : start + n_rows] for start in range(0, len(matrix), n_rows))

@@ -4,21 +4,24 @@ All five are read off one table of distinct values with their count on either si
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabforge.execution import collect_summary, materialize
+from tabforge.execution import collect_summary, in_parallel, materialize, materialize_counted
 from tabforge.frames import extend, local_table, numeric_columns, project, stack, summarize
 from tabforge.functions.probability import chi_square_tail
 from tabforge.functions.sql import literal, quote
 from tabforge.operators.counts import finite_values, value_counts
 from tabforge.operators.ordering import running_totals
+from tabforge.operators.wasserstein import wasserstein_by_merging
 
 SMALL_BASELINE = 1000
 MAX_DISCRETE_VALUES = 5
 MIN_DEVIATION = 0.001
 MAX_COMPARISONS = 10_000
+MAX_COPIED_VALUES = 2_000_000
 
 # When each test reports drift: at the 0.05 level for the first three, by distance for the others.
 DRIFT_RULES = {
@@ -95,16 +98,36 @@ def drift_between_runs(
 
 
 def distances_from_baseline(baseline: DataFrame, current: DataFrame, group: str) -> DataFrame:
-    """The Wasserstein test of every ``group`` of current value counts against one baseline's."""
-    current = materialize(current)
-    tested = current.select(quote(group), "column_name").distinct()
-    rows = collect_summary(tested, "compared columns")
-    tested = local_table(current.sparkSession, rows, tested.schema.toDDL())
+    """The Wasserstein test of every ``group`` of current value counts against one baseline's.
+
+    While that stays small, each group simply gets its own copy of the baseline's counts.
+    """
+    spark = current.sparkSession
+
+    def count_groups() -> tuple[DataFrame, list[Row]]:
+        counts = materialize(current)
+        tested = counts.select(quote(group), "column_name").distinct()
+        return counts, tested.take(MAX_COMPARISONS + 1)
+
+    (baseline, n_values), (current, tested) = in_parallel(
+        spark, partial(materialize_counted, baseline), count_groups
+    )
+    n_copied = n_values * len({row[0] for row in tested})
+    if len(tested) > MAX_COMPARISONS or n_copied > MAX_COPIED_VALUES:
+        merged = wasserstein_by_merging(baseline, current, group)
+        scaled = extend(merged, statistic=_scaled_distance("distance", "deviation"))
+        return extend(scaled, drifted=DRIFT_RULES["wasserstein"])
+
+    tested = local_table(spark, tested, current.select(quote(group), "column_name").schema.toDDL())
     copies = extend(baseline.join(F.broadcast(tested), "column_name"), is_baseline="TRUE")
     sides = stack([copies, extend(current, is_baseline="FALSE")])
     return compare_sides(sides, [group, "column_name"], "wasserstein", weight="n")
 
 
+def _scaled_distance(distance: str, deviation: str) -> str:
+    return f"{distance} / greatest({deviation}, {literal(MIN_DEVIATION)})"
+
+
 def _statistics(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every statistic that the value type allows. Spark prunes those that are not selected."""
     is_numeric = "value" in numeric_columns(paired)
@@ -138,7 +161,7 @@ def _statistics(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
         deviation = "sqrt(sum(p * pow(value - try_divide(mass_total, baseline_total), 2)))"
         measures["ks"] = "max(abs(gap_below))"
         measures["distance"] = f"if(sum(baseline) > 0 AND sum(current) > 0, {area}, NULL)"
-        measures["wasserstein"] = f"{area} / greatest({deviation}, {literal(MIN_DEVIATION)})"
+        measures["wasserstein"] = _scaled_distance(area, deviation)
     return summarize(shares, keys, **measures)
 
 

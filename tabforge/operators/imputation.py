@@ -65,7 +65,8 @@ class ChainedImputer:
         yield filled
         for step in self.regressions:
             rows = gaps[step.position]
-            filled[rows, step.position] = filled[rows] @ step.weights + step.intercept
+            # Unlike a matrix product, this gives equal rows equal bits, so copies stay copies.
+            filled[rows, step.position] = (filled[rows] * step.weights).sum(axis=1) + step.intercept
             yield filled
 
 

@@ -1,11 +1,20 @@
 """Cleaning the hospital releases and filling the gene measurements."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.execution import map_in_parallel
 from tabforge.frames import ROW_ID, SOURCE, align, extend, local_table, project, stack
 from tabforge.functions.cells import is_finite
 from tabforge.functions.sql import array, literal
-from tabforge.operators.cleaning import column_decisions, fit_cleaning, without_dropped_names
+from tabforge.operators.cleaning import (
+    CleaningRules,
+    SourcePlan,
+    column_decisions,
+    fit_cleaning,
+    without_dropped_names,
+)
 from tabforge.operators.counts import COLUMN_KEYS, melt
 from tabforge.operators.dedup import first_per_key
 from tabforge.operators.imputation import fit_chained_imputer
@@ -73,11 +82,21 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.where("value IS NOT NULL").withColumnRenamed("value", "imputed_value")
 
 
-def _cleaned_rows(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
+def clean_genes_iteratively(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gene batch cleaned with chained regressions in place of medians."""
+    rules = replace(domain.GENE.cleaning, impute_strategy="iterative")
+    schema = f"gene_id string, tissue string, {domain.typed(domain.GENE_NUMBERS)}"
+    return _cleaned_rows(spark, data_dir, "gene_expression", schema, rules)
+
+
+def _cleaned_rows(
+    spark: SparkSession, data_dir: str, name: str, columns: str, rules: CleaningRules = RULES
+) -> DataFrame:
     schema = f"row_id bigint, source_file string, {columns}"
-    tables = without_dropped_names(read_tables(spark, data_dir, [name]), RULES)
-    sources = [
-        align(extend(plan.clean(tables), source_file=literal(plan.source_file)), schema)
-        for plan in fit_cleaning(tables, RULES)
-    ]
+    tables = without_dropped_names(read_tables(spark, data_dir, [name]), rules)
+
+    def cleaned(plan: SourcePlan) -> DataFrame:
+        return align(extend(plan.clean(tables), source_file=literal(plan.source_file)), schema)
+
+    sources = map_in_parallel(spark, cleaned, fit_cleaning(tables, rules))
     return stack(sources) if sources else local_table(spark, [], schema)

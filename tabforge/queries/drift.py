@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.execution import materialize
-from tabforge.frames import SOURCE, SPLIT, extend, extreme_value, project, summarize
+from tabforge.frames import (
+    SOURCE,
+    SPLIT,
+    extend,
+    extreme_value,
+    local_table,
+    project,
+    stack,
+    summarize,
+)
 from tabforge.functions.cells import finite_number, utc_day, without
 from tabforge.functions.sql import is_in, literal
 from tabforge.operators.counts import finite_values, melt, value_counts
@@ -114,4 +123,6 @@ def _directory_drift(
 ) -> DataFrame:
     hospitals = _two_releases(read_table(spark, data_dir, "hospitals"), "hospitals.csv")
     cells = melt(hospitals, {name: without(name, SENTINELS) for name in columns}, ["is_baseline"])
-    return compare_sides(cells, ["column_name"], test)
+    # An empty cell per column gives it a row in the result even if neither release is there.
+    empty_cells = local_table(spark, zip(columns), "column_name string")
+    return compare_sides(stack([cells, empty_cells]), ["column_name"], test)

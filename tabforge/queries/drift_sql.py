@@ -9,6 +9,7 @@ from tabforge.queries.sql_parts import (
     melted,
     number,
     real,
+    texts,
 )
 
 KS_DISTANCES = f"""
@@ -42,7 +43,8 @@ SELECT column_name, count(x) FILTER (is_old) AS n_baseline,
         ELSE (avg(hit) FILTER (is_old) - avg(hit) FILTER (NOT is_old))
             / sqrt(avg(hit) * (1 - avg(hit)) * (1 / n_baseline + 1 / n_current)) END AS statistic,
     abs(statistic) > 1.959964 AS drifted
-FROM cells GROUP BY column_name
+FROM (SELECT unnest([{texts(_FLAGS)}]) AS column_name) LEFT JOIN cells USING (column_name)
+GROUP BY column_name
 """
 
 RATING_DISTANCES = f"""

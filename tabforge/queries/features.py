@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, astuple
+from dataclasses import asdict, astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.errors import MissingInputError
 from tabforge.execution import materialize
 from tabforge.frames import (
     ROW_ID,
@@ -25,7 +26,7 @@ from tabforge.operators.boxcox import fit_boxcox, fit_boxcox_by
 from tabforge.operators.collinearity import inflation_factors, prune_collinear
 from tabforge.operators.counts import melt
 from tabforge.operators.encoding import fit_encoder
-from tabforge.operators.features import labelled_rows
+from tabforge.operators.features import fit_transform, labelled_rows
 from tabforge.operators.moments import moments
 from tabforge.operators.splitting import fit_split
 from tabforge.plans.recipe import Recipe
@@ -55,8 +56,19 @@ def engineer_lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gene batches cleaned, stacked, scaled and split, as one row per cell."""
-    stacked = assemble_raw(domain.read_tables(spark, data_dir, ["gene_expression"]), GENE).table
-    return _feature_cells(materialize(stacked), GENE, output_folder(spark, "gene-features"), {})
+    stacked = _stacked_genes(spark, data_dir)
+    return _feature_cells(stacked, GENE, output_folder(spark, "gene-features"), {})
+
+
+def explain_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gene predictors survive screening and collinearity pruning, and why the others go."""
+    rules = replace(GENE.features, vif_threshold=VIF_LIMIT)
+    fitted = fit_transform(_stacked_genes(spark, data_dir), GENE.target, rules)
+    rows = [{"column_name": name, "decision": why} for name, why in fitted.dropped.items()]
+    for name, median in fitted.medians.items():
+        rows.append((name, "kept", median, *astuple(fitted.scales[name])))
+    schema = "column_name string, decision string, median double, mean double, deviation double"
+    return local_table(spark, rows, schema)
 
 
 def encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +174,15 @@ def _genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gene_expression")
 
 
+def _stacked_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    genes = _genes(spark, data_dir)
+    try:
+        return materialize(assemble_raw({"gene_expression": genes}, GENE).table)
+    except MissingInputError:
+        logger.warning("there is no gene batch, so the matrix is empty")
+        return genes.select(ROW_ID, *GENE_NUMBERS)
+
+
 def _feature_cells(
     assembled: DataFrame, recipe: Recipe, folder: Folder, renamed: Mapping[str, str]
 ) -> DataFrame:

@@ -56,6 +56,13 @@ def union_gene_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend(rows, **{name: number(name) for name in GENE_FILE_NUMBERS.values()})
 
 
+def list_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV and Parquet landing files that cannot be read, and why, for their senders."""
+    files = read_table(spark, data_dir, "landing_files")
+    blocks = landing_records.decode_files(files, ["drop_id", "file_name"])
+    return landing_records.unreadable_files(materialize(blocks.drop("records", "header")))
+
+
 def stage_lagged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lagged recipe's six sources, and say what became of every source."""
     tables = read_tables(spark, data_dir, domain.RELEASE_TABLES)

@@ -8,7 +8,7 @@ import pytest
 from tabforge.frames import local_table
 from tabforge.session import build_session
 from tabforge.sources.storage import Folder
-from tests.datasets import Dataset, write_rough_copy
+from tests.datasets import Dataset, write_blank_copy, write_rough_copy
 
 
 def pytest_addoption(parser):
@@ -58,6 +58,14 @@ def rough(spark, tmp_path_factory):
     return Dataset(spark, path)
 
 
+@pytest.fixture(scope="session")
+def blank(spark, tmp_path_factory):
+    """Three rows per source or table, in which every value that may be null is."""
+    path = tmp_path_factory.mktemp("blank")
+    write_blank_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", path, n_rows=3)
+    return Dataset(spark, path)
+
+
 @pytest.fixture(scope="session", params=["given", "rough"])
 def data(request):
     return request.getfixturevalue(request.param)

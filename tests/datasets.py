@@ -92,14 +92,14 @@ def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 
 
-def write_sparse_copy(source: Path, target: Path, n_rows: int, blank: bool = False) -> None:
-    """Copy only the first rows of each source or table; ``blank`` also nulls their values."""
+def write_blank_copy(source: Path, target: Path, n_rows: int) -> None:
+    """Copy only the first rows of each source or table, with all their values null."""
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
         sources = {}
         for row in table.to_pylist():
             sources.setdefault(row.get("source_file"), []).append(row)
-        nulls = dict.fromkeys(field.name for field in _value_fields(name, table) if blank)
+        nulls = dict.fromkeys(field.name for field in _value_fields(name, table))
         rows = [row | nulls for rows in sources.values() for row in rows[:n_rows]]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 

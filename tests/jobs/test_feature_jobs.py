@@ -22,6 +22,8 @@ def started(data):
         features.engineer_gene_features,
         scoring.score_new_release,
         cleaning.impute_iterative,
+        cleaning.clean_genes_iteratively,
+        features.explain_gene_features,
         features.boxcox_fit,
         features.boxcox_transform_target,
     )
@@ -62,15 +64,53 @@ def test_lagged_features(data):
     assert_matrix(data.frame(features.engineer_lagged_features), expected, 0.8)
 
 
-def test_gene_features(data):
-    batches = []
+def gene_batches(data):
+    """Each batch without its sparse measurements, and the names of the others."""
     for _, batch in data.table("gene_expression").set_index("row_id").groupby("source_file"):
         kept = [name for name in MEASUREMENTS if batch[name].isna().mean() <= 0.5]
+        yield batch[["gene_id", "tissue", *kept, "expression_level"]], kept
+
+
+def gene_features(data) -> FittedFeatures:
+    batches = []
+    for batch, kept in gene_batches(data):
         fills = {name: batch[name].mode()[0] for name in ("gene_id", "tissue")}
-        fills |= batch[kept].median().to_dict()
-        batches.append(batch[[*fills, "expression_level"]].fillna(fills).drop_duplicates())
-    expected = FittedFeatures(pd.concat(batches), "expression_level", boxcox=False).matrix
-    assert_matrix(data.frame(features.engineer_gene_features), expected, 0.8)
+        batches.append(batch.fillna(fills | batch[kept].median().to_dict()).drop_duplicates())
+    return FittedFeatures(pd.concat(batches), "expression_level", boxcox=False)
+
+
+def test_gene_features(data):
+    assert_matrix(data.frame(features.engineer_gene_features), gene_features(data).matrix, 0.8)
+
+
+def test_every_dropped_gene_predictor_has_its_reason(data):
+    fitted = gene_features(data)
+    expected = dict.fromkeys(MEASUREMENTS, "nearly constant")
+    remaining = fitted.matrix[fitted.predictors] * fitted.deviations + fitted.means
+    remaining = remaining[fitted.predictors]
+    while max((factors := brute_force.inflation_factors(remaining)).values()) > 5:
+        worst = max(factors, key=factors.get)
+        expected[worst], remaining = "collinear", remaining.drop(columns=worst)
+    found = data.frame(features.explain_gene_features, "column_name")
+    assert found.decision.to_dict() == expected | dict.fromkeys(remaining, "kept")
+    for name in remaining:
+        state = fitted.medians[name], fitted.means[name], fitted.deviations[name]
+        assert tuple(found.loc[name][1:]) == pytest.approx(state)
+
+
+def test_iterative_cleaning_fills_each_batch_from_its_own_rows(data):
+    cleaned = data.frame(cleaning.clean_genes_iteratively, "row_id")
+    for batch, kept in gene_batches(data):
+        values = batch[kept].where(np.isfinite(batch[kept]))
+        distinct = batch.assign(**values).drop_duplicates()
+        found = cleaned[cleaned.index.isin(batch.index)]
+        assert found.expression_level.equals(distinct.expression_level)
+        assert found[kept].where(values.notna()).equals(distinct[kept])
+        assert np.isfinite(found[kept]).all(axis=None)
+        if len(batch) >= 1000:
+            filled = brute_force.chained_least_squares(values.to_numpy())
+            errors = found[kept] - pd.DataFrame(filled, *values.axes)
+            assert ((errors**2).sum() <= values.isna().sum() * (0.25 * values.std()) ** 2).all()
 
 
 def test_a_new_release_is_scored_with_the_old_state(data):

@@ -107,6 +107,19 @@ def test_profiles_of_constant_short_and_empty_columns(table):
     ]
 
 
+def test_distinct_estimates_ignore_row_order_and_count_empty_text(spark):
+    sizes = {"few": 45, "some": 1600, "many": 30_000}
+    columns = (f"string(id % {size}) AS {name}" for name, size in sizes.items())
+    constants = "'s' AS source_file", "'' AS blank", "string(NULL) AS none"
+    frame = spark.range(0, 40_000, 1, 1).selectExpr(*constants, *columns)
+    first, *others = (
+        dict(rows_of(profiling.approximate_distinct(rows), "column_name", "approx_distinct"))
+        for rows in (frame, frame.sortWithinPartitions("few"), frame.repartition(40))
+    )
+    assert first == pytest.approx(sizes | {"blank": 1, "none": 0}, rel=0.03)
+    assert others == [first, first]
+
+
 def test_cramers_v_runs_from_exactly_zero_to_one(table):
     rows = [("s", a, b, a) for a in "xyz" for b in "ppq"]
     frame = table("part string, a string, b string, c string", rows)

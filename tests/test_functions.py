@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql.types import StringType
 
 from tabforge.frames import extend, project
 from tabforge.functions import cells
@@ -68,7 +69,8 @@ def test_a_sum_of_thousands_of_terms_can_be_planned(evaluate):
 
 def test_fingerprints_tell_where_a_null_is(evaluate):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None)]
-    hashes = evaluate(cells.fingerprint(["x", "y"])[0], "x string, y string", rows)
+    first_half, _ = cells.fingerprint({"x": StringType(), "y": StringType()})
+    hashes = evaluate(first_half, "x string, y string", rows)
     assert len(set(hashes)) == 4 and hashes[0] == hashes[-1]
 
 

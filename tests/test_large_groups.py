@@ -9,8 +9,8 @@ import pytest
 
 from tabforge import execution
 from tabforge.errors import SummaryTooLargeError
-from tabforge.operators import association, batches, lookup, ordering, profiling, splitting
-from tabforge.operators.drift import compare_sides
+from tabforge.operators import association, batches, drift, lookup, ordering, profiling, splitting
+from tabforge.operators.counts import finite_values, value_counts
 from tabforge.operators.encoding import fit_encoder
 from tests import brute_force
 from tests.compare import rows_of
@@ -72,11 +72,32 @@ def test_rank_correlations(large, rows, skewed):
 @pytest.mark.parametrize("test", ["ks", "wasserstein"])
 def test_distribution_distances(large, rows, skewed, test):
     cells = rows.selectExpr("0 AS whole", "y AS value", "part = 'hot' AS is_baseline")
-    found = compare_sides(cells, ["whole"], test).first()
+    found = drift.compare_sides(cells, ["whole"], test).first()
     sides = (skewed.y[skewed.part == part] for part in ("hot", "cold"))
     assert found.statistic == pytest.approx(brute_force.drift(*sides, test)[1])
 
 
+@pytest.mark.parametrize("max_copied", [drift.MAX_COPIED_VALUES, 0])
+def test_many_groups_against_one_baseline(table, skewed, monkeypatch, max_copied):
+    monkeypatch.setattr(drift, "MAX_COPIED_VALUES", max_copied)
+    known = skewed.y.round(1)
+    groups = {"same": known, "shifted": known + 3, "other": skewed.x.dropna(), "one": [-999.0]}
+    rows = [(name, x, 1.0) for name, xs in groups.items() for x in xs] + [("empty", None, 1.0)]
+    values = finite_values(["x", "unseen"])
+    baseline = value_counts(table("x double, unseen double", [(x, None) for x in known]), values)
+    current = value_counts(table("name string, x double, unseen double", rows), values, ["name"])
+
+    tested = drift.distances_from_baseline(baseline, current, "name").collect()
+    assert len(tested) == 10
+    for found in tested:
+        assert found.n_baseline == (len(known) if found.column_name == "x" else 0)
+        if found.column_name == "unseen" or found.name == "empty":
+            assert (found.distance, found.statistic, found.drifted) == (None, None, None)
+        else:
+            _, statistic, drifted = brute_force.drift(known, groups[found.name], "wasserstein")
+            assert (found.statistic, found.drifted) == (pytest.approx(statistic), drifted)
+
+
 def test_encoders_with_many_categories_and_a_hot_one(large, table):
     names = ["hot"] * 150 + [str(i) for i in range(100)] + [None] * 50
     frame = table("counted string, ranked string", zip(names, names))

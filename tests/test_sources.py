@@ -40,7 +40,8 @@ def parquet_bytes(**columns) -> bytes:
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, table, files, folder):
     # Made up for the test: random runs of the characters that CSV treats specially.
     draw = random.Random(0)
-    texts = ["".join(draw.choices('",\\\r\n #é﻿\t', k=draw.randint(1, 5))) for _ in range(900)]
+    special = '",\\\r\n #é\ufeff\t\0'
+    texts = ["".join(draw.choices(special, k=draw.randint(1, 5))) for _ in range(900)]
     frame = table("a string, b string", zip(texts, [None, *texts])).select("a", "row_id", "b")
     write_csv(frame.coalesce(1), folder.path)
     assert rows_of(read_csv(spark, folder.path, frame.schema, line_end="\n")) == rows_of(frame)
@@ -81,7 +82,7 @@ def test_unreadable_files_are_reported_with_their_problem(files):
 
 def test_a_file_is_typed_and_numbered_across_its_blocks(files, monkeypatch):
     monkeypatch.setattr(landing_records, "BLOCK_RECORDS", 2)
-    content = '﻿id,"No. of\nbeds"\r\n\r\n01,"1"\n02\n""\n\n04, 4\n05F,NA'.encode()
+    content = '\ufeffid,"No. of\nbeds"\r\n\r\n01,"1"\n02\n""\n\n04, 4\n05F,NA'.encode()
     blocks = materialize(landing_records.decode_csv(files(("x.CSV", content), ("y.csv", b"a\n"))))
     typed = landing_records.typed_cells(blocks)
     cells = rows_of(typed, "column_name", "record_no", "cell_number", "cell_text")
