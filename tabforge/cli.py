@@ -9,12 +9,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tabforge.errors import TabforgeError
-from tabforge.frames import Tables
+from tabforge.frames import ROW_ID, Tables
 from tabforge.operators.versions import STAGES, mark_serving
 from tabforge.plans.recipe import Recipe, builtin_recipe, load_recipe
 from tabforge.plans.run import Run
 from tabforge.plans.runner import model_summary, run_recipe
-from tabforge.plans.serving import score_raw
+from tabforge.plans.serving import Scorer
+from tabforge.plans.steps import assemble_raw
 from tabforge.session import build_session
 from tabforge.sources.landing_folder import read_landing_folder
 from tabforge.sources.storage import Folder, today
@@ -28,8 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabforge").setLevel(logging.INFO)
     try:
-        is_file = Path(options.recipe).suffix
-        recipe = load_recipe(options.recipe) if is_file else builtin_recipe(options.recipe)
+        recipe = _find_recipe(options.recipe)
         spark = SparkSession.getActiveSession() or build_session()
         run = Run(Folder(spark, options.workspace), recipe, options.run_id)
         return options.command(run, options)
@@ -38,6 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _find_recipe(name: str) -> Recipe:
+    path = Path(name)
+    return load_recipe(path) if path.suffix or path.is_dir() else builtin_recipe(name)
+
+
 def _run(run: Run, options: argparse.Namespace) -> int:
     is_ingested = run.manifest("ingest") and not options.start_over
     tables = {} if is_ingested else _landing(run.spark, run.recipe, options)
@@ -48,7 +53,7 @@ def _run(run: Run, options: argparse.Namespace) -> int:
     return 0
 
 
-def _models(run: Run, options: argparse.Namespace) -> int:
+def _models(run: Run, _: argparse.Namespace) -> int:
     versions = mark_serving(run.registry.versions()).orderBy("model_name", "version_no")
     shown = ["model_name", "version_no", "stage", "is_serving", "run_id", "test_rmse", "test_r2"]
     versions.select(*shown).show(_SHOWN_ROWS, truncate=False)
@@ -63,8 +68,11 @@ def _promote(run: Run, options: argparse.Namespace) -> int:
 def _score(run: Run, options: argparse.Namespace) -> int:
     if Folder(run.spark, options.output).exists():
         raise TabforgeError(f"{options.output} exists already")
-    tables = _landing(run.spark, run.recipe, options)
-    score_raw(tables, run.recipe, run.registry, options.model).write.parquet(options.output)
+    recipe = run.recipe
+    scorer = Scorer.serving(run.registry, recipe.name, options.model)
+    assembled = assemble_raw(_landing(run.spark, recipe, options), recipe).table
+    keys = [recipe.join_strategy.key_column] if recipe.join_strategy else []
+    scorer.score_rows(assembled, [ROW_ID, *keys]).write.parquet(options.output)
     return 0
 
 
@@ -75,7 +83,7 @@ def _landing(spark: SparkSession, recipe: Recipe, options: argparse.Namespace) -
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("recipe", help="a TOML, JSON or YAML file, or a built-in recipe's name")
+    shared.add_argument("recipe", help="a recipe file or folder, or a built-in recipe's name")
     shared.add_argument("--workspace", required=True, help="where runs, models and reports live")
     shared.set_defaults(run_id=today())
     landing = argparse.ArgumentParser(add_help=False)

@@ -4,7 +4,7 @@ Every source is reduced to one row per key before it is joined. That takes the s
 joins, and they reuse the partitioning of those aggregates, so each source is shuffled once.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from tabforge.errors import MissingInputError, RecipeError
 from tabforge.execution import collect_summary, map_in_parallel
 from tabforge.frames import (
     ROW_ID,
+    SOURCE,
     SPLIT,
     column_types,
     compute_once,
@@ -24,7 +25,7 @@ from tabforge.frames import (
     summarize,
 )
 from tabforge.functions.cells import as_number, integer_key
-from tabforge.functions.sql import is_in, literal, quote
+from tabforge.functions.sql import array, is_in, literal, quote
 from tabforge.operators.dedup import first_per_key
 
 MAX_PIVOT_COLUMNS = 10_000
@@ -138,6 +139,30 @@ def pivot_first(cells: DataFrame, keys: Sequence[str], columns: Mapping[str, str
     return summarize(cells, keys, **firsts)
 
 
+def pivot_each_source(cells: DataFrame, key: str) -> DataFrame:
+    """:func:`pivot_first` for sources with different measures, all in one shuffle.
+
+    measure_ids lists the measures found in the row's source, sorted, and scores their values.
+    """
+    distinct = cells.select(SOURCE, "measure").distinct()
+    measures, columns = {}, {}
+    for source, measure in sorted(collect_summary(distinct, "measures", MAX_PIVOT_COLUMNS)):
+        measures.setdefault(source, []).append(measure)
+        columns.setdefault(measure, f"score_{len(columns)}")
+
+    def listed(element: Callable[[str], str], kind: str) -> str:
+        cases = (f"WHEN {literal(s)} THEN {array(map(element, m))}" for s, m in measures.items())
+        chosen = f"CASE {SOURCE} {' '.join(cases)} END" if measures else "NULL"
+        return f"CAST({chosen} AS ARRAY<{kind}>)"
+
+    return project(
+        pivot_first(cells, [SOURCE, key], columns) if columns else cells,
+        [SOURCE, key],
+        measure_ids=listed(literal, "STRING"),
+        scores=listed(columns.get, "DOUBLE"),
+    )
+
+
 def assemble(sources: Mapping[str, DataFrame], strategy: JoinStrategy) -> Assembly:
     """Left-join all sides, in the order of their names, onto the spine's first row per key.
 

@@ -72,9 +72,10 @@ def _salted_join(
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         marked = extend(frame, _key_hash=key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return extend(marked, _salt=salt).drop("_key_hash", "_salts")
+        return extend(marked, _salt=salt).drop("_salts")
 
     row_hash = f"xxhash64({', '.join(map(quote, spread_by))})"
     dealt = salted(rows, f"pmod({row_hash}, coalesce(_salts, 1))")
     copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    joined = dealt.join(copied.hint("merge"), ["_key_hash", *keys, "_salt"], "left")
+    return joined.drop("_key_hash", "_salt")

@@ -17,6 +17,7 @@ from tabforge.operators.cleaning import CleaningRules
 from tabforge.operators.evaluation import Thresholds
 from tabforge.operators.features import FeatureRules
 from tabforge.operators.validation import ValidationRules
+from tabforge.plans.recipe_folder import sectioned_settings
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,11 @@ def parse_recipe(settings: Mapping[str, Any]) -> Recipe:
 
 
 def load_recipe(path: str | Path) -> Recipe:
-    """A recipe from a TOML, JSON or YAML file. YAML needs PyYAML."""
+    """A recipe from a TOML, JSON or YAML file, or a folder of YAML files. YAML needs PyYAML."""
     path = Path(path)
+    if path.is_dir():
+        texts = (file.read_text(encoding="utf-8") for file in sorted(path.glob("*.yaml")))
+        return parse_recipe(sectioned_settings(map(_yaml, texts), path.resolve().name))
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _yaml, ".yml": _yaml}
     if path.suffix not in parsers:
         raise RecipeError(f"{path} is not one of {', '.join(parsers)}")

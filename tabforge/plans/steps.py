@@ -13,7 +13,12 @@ from tabforge.functions.sql import is_in, literal
 from tabforge.models.catalog import fit_models, load_version, model_folder, predict_all
 from tabforge.models.spec import ModelSpec
 from tabforge.operators.assembly import Assembly, assemble, union_sources
-from tabforge.operators.cleaning import CleaningRules, SourcePlan, fit_cleaning
+from tabforge.operators.cleaning import (
+    CleaningRules,
+    SourcePlan,
+    fit_cleaning,
+    without_dropped_names,
+)
 from tabforge.operators.evaluation import MODEL_KEYS, Thresholds, duels, gate, model_scores
 from tabforge.operators.features import FeatureSet, engineer_features
 from tabforge.operators.moments import complete_rows
@@ -51,6 +56,19 @@ def combine_sources(sources: Mapping[str, DataFrame], recipe: Recipe) -> Assembl
     return Assembly(table, assembly.discarded, assembly.renamed)
 
 
+def assemble_raw(tables: Tables, recipe: Recipe) -> Assembly:
+    """Clean and combine raw tables as a run would, without storing anything in between."""
+    rules = recipe.cleaning
+    narrowed = without_dropped_names(tables, rules)
+    # A join keeps only each key's first row, so dropping whole-row copies first changes nothing.
+    keeps_copies = recipe.join_strategy is not None and not rules.duplicates_subset
+    sources = {
+        plan.source_file: plan.fill(narrowed) if keeps_copies else plan.clean(narrowed)
+        for plan in fit_cleaning(narrowed, rules)
+    }
+    return combine_sources(sources, recipe)
+
+
 def recipe_features(assembled: DataFrame, recipe: Recipe) -> FeatureSet:
     """Fit a recipe's features on its stored, assembled table. The join key is no predictor."""
     if recipe.join_strategy:

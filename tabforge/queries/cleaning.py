@@ -37,7 +37,7 @@ def clean_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every hospital source cleaned to the interim zone, and report what changed."""
     folder = output_folder(spark, "interim").partition("run_id", today())
     result = write_cleaned(read_tables(spark, data_dir, RELEASE_TABLES), RULES, folder)
-    folder.write_json("manifest", result.facts)
+    folder.write_json("manifest", result.manifest(folder))
     schema = """table_name string, source_file string, rows_before bigint, rows_after bigint,
         columns_before int, columns_after int, sparse_dropped array<string>,
         pattern_dropped array<string>, cells_filled bigint"""

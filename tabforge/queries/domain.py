@@ -1,6 +1,7 @@
 """The hospital and gene tables: their schemas, their rules, and the row sets that jobs share."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tabforge.operators.validation import Bounds, RuleSet, ValidationRules
 from tabforge.plans.recipe import builtin_recipe
 from tabforge.sources.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 CLINICAL = builtin_recipe("clinical")
 LAGGED = builtin_recipe("lagged")
 GENE = builtin_recipe("gene")
@@ -42,7 +45,6 @@ MEASUREMENTS = (
 GENE_NUMBERS = (*MEASUREMENTS, GENE.target)
 
 RELEASE_TABLES = ("readmissions", "survey_answers", "care_measures", "hospitals")
-CLINICAL_TABLES = ("readmissions", "survey_answers")
 RAW_TABLES = (*RELEASE_TABLES, "gene_expression")
 
 # The sources of the lagged recipe, and the table that holds each.
@@ -132,17 +134,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str], sources: Iterable[str] | None = None
+def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Raw tables by name."""
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def read_sources(
+    spark: SparkSession, data_dir: str, sources: Mapping[str, str]
 ) -> dict[str, DataFrame]:
-    """Raw tables by name, with all their sources or only the named ones."""
-    wanted = "TRUE" if sources is None else is_in(SOURCE, sources)
-    return {name: read_table(spark, data_dir, name).where(wanted) for name in names}
+    """Raw tables with only some of their sources. ``sources`` maps each to its table."""
+    return {
+        name: table.where(is_in(SOURCE, (source for source in sources if sources[source] == name)))
+        for name, table in read_tables(spark, data_dir, dict.fromkeys(sources.values())).items()
+    }
+
+
+def clinical_sources(year: int = 2024) -> dict[str, str]:
+    """The two sources that the clinical recipe takes from a release, and their tables."""
+    return {f"{year}/readmissions.csv": "readmissions", f"{year}/survey.csv": "survey_answers"}
 
 
 def output_folder(spark: SparkSession, job: str) -> Folder:
     """A new folder on shared storage for what one job writes."""
-    return Folder(spark, work_folder(spark, job))
+    folder = Folder(spark, work_folder(spark, job))
+    logger.info("writing to %s", folder.path)
+    return folder
 
 
 def latest_run_id(feature_rows: DataFrame, before: str | None = None) -> str | None:

@@ -30,8 +30,7 @@ from tabforge.operators.features import fit_transform, labelled_rows
 from tabforge.operators.moments import moments
 from tabforge.operators.splitting import fit_split
 from tabforge.plans.recipe import Recipe
-from tabforge.plans.serving import assemble_raw
-from tabforge.plans.steps import recipe_features, write_features
+from tabforge.plans.steps import assemble_raw, recipe_features, write_features
 from tabforge.queries import assembly, domain
 from tabforge.queries.domain import GENE, GENE_NUMBERS, MEASUREMENTS, output_folder, read_table
 from tabforge.sources.storage import Folder
@@ -188,7 +187,7 @@ def _feature_cells(
 ) -> DataFrame:
     features = recipe_features(assembled, recipe)
     matrix, result = write_features(features, folder)
-    folder.write_json("manifest", result.facts)
+    folder.write_json("manifest", result.manifest(folder))
     columns = [*features.transform.predictors, recipe.target]
     values = {renamed.get(name, name): quote(name) for name in columns}
     cells = melt(matrix, values, [ROW_ID, SPLIT])

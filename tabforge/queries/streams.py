@@ -1,9 +1,11 @@
 """The streaming jobs, fed with a whole table in several batches and restarted on the way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.frames import SOURCE, conform, local_table, summarize
-from tabforge.operators.scoring import load_serving_models
+from tabforge.operators.scoring import load_serving_models, score_requests
 from tabforge.queries import domain
 from tabforge.queries.domain import REQUEST_FIELDS, output_folder, read_table
 from tabforge.queries.scoring import SCORE_COLUMNS
@@ -58,7 +60,8 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests as a stream, and return everything written, scored or rejected."""
     versions = read_table(spark, data_dir, "model_versions")
     models = load_serving_models(versions, domain.CLINICAL.name, REQUEST_FIELDS)
-    job = ScoringStream(output_folder(spark, "scoring-stream"), models, REQUEST_FIELDS)
+    score = partial(score_requests, models=models, fields=REQUEST_FIELDS)
+    job = ScoringStream(output_folder(spark, "scoring-stream"), score)
     replay(read_table(spark, data_dir, "score_requests"), job.start, job.folder)
     return job.results().select(*SCORE_COLUMNS)
 

@@ -1,6 +1,6 @@
 """Scoring requests as they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from tabforge.frames import conform, extend, summarize
 from tabforge.functions.sql import literal
-from tabforge.operators.lookup import Lookup
-from tabforge.operators.scoring import score_requests
 from tabforge.sources.storage import Folder
 from tabforge.sources.zones import replace_partitions
 from tabforge.streaming.upsert import start_batches
@@ -24,14 +22,15 @@ _SCHEMA = """request_id bigint, received_at timestamp, received_micros bigint, m
 class ScoringStream:
     """Appends each request once to ``results``, under outcome=scored or outcome=rejected.
 
-    The ``models`` are pinned before the stream starts. A watermark would drop late requests, and
-    state without one would grow for ever, so copies are recognised by looking at what is stored.
-    Copies share their received_at, which lets Parquet skip all but the batch's own time span.
+    ``score`` is the batch scoring function, with its models loaded before the stream starts.
+
+    A watermark would drop late requests, and state without one would grow for ever, so copies are
+    recognised by looking at what is stored. They share their received_at, which lets Parquet skip
+    all but the batch's own time span.
     """
 
     folder: Folder
-    models: Lookup
-    fields: Sequence[str]
+    score: Callable[[DataFrame], DataFrame]
 
     def start(self, requests: DataFrame) -> StreamingQuery:
         """Start or continue on a stream of requests."""
@@ -44,8 +43,7 @@ class ScoringStream:
         earlier = self.results().where(
             f"batch < {batch_id} AND received_micros BETWEEN {literal(first)} AND {literal(last)}"
         )
-        scored = score_requests(requests, self.models, self.fields)
-        fresh = scored.join(earlier.select("request_id"), "request_id", "left_anti")
+        fresh = self.score(requests).join(earlier.select("request_id"), "request_id", "left_anti")
         # Spark writes timestamps to Parquet without the statistics that skipping needs.
         rows = conform(extend(fresh, received_micros=micros, batch=literal(batch_id)), _SCHEMA)
         replace_partitions(rows, self.folder / "results", "outcome", "batch")

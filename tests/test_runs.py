@@ -11,9 +11,12 @@ from tabforge.cli import main
 from tabforge.errors import MissingInputError, RecipeError, ValidationError
 from tabforge.operators.evaluation import Thresholds
 from tabforge.plans import stages
-from tabforge.plans.recipe import builtin_recipe, load_recipe, parse_recipe
+from tabforge.plans.recipe import StageOptions, builtin_recipe, load_recipe, parse_recipe
 from tabforge.plans.run import Run
 from tabforge.plans.runner import STAGE_ORDER, run_recipe
+from tabforge.plans.serving import Scorer
+from tabforge.streaming.replay import replay
+from tabforge.streaming.scoring import ScoringStream
 from tests import brute_force
 from tests.compare import rows_of
 
@@ -58,6 +61,35 @@ def test_a_recipe_can_extend_a_built_in_one():
     assert own.cleaning.label_columns == ()
 
 
+def test_a_recipe_can_be_a_folder_of_yaml_files(tmp_path):
+    files = {
+        "problem": """
+            target: {name: Ratio, type: continuous}
+            validation: {required_columns: [Site ID], sentinel_values: [Not Available]}
+            unsupervised: {clustering: {max_k: 3}}
+            benchmark: {enabled: true}""",
+        "preparation": """
+            protect_columns: [Site ID, Score]
+            duplicates_subset: null
+            encoding: {State: frequency}
+            boxcox_target: true
+            join_strategy:
+              enabled: true
+              id_column: Site ID
+              spine: {file_pattern: ratios}
+              pivots: [{file_pattern: scores, measure_column: Measure, value_column: Score}]""",
+        "training": YAML_RECIPE[YAML_RECIPE.index("evaluation") :],
+        "schedule": "{schedule: weekly, tasks: {enabled: {drift_report: false}}}",
+    }
+    (tmp_path / "sites").mkdir()
+    for name, text in files.items():
+        (tmp_path / "sites" / f"{name}.yaml").write_text(text)
+    (tmp_path / "single.yaml").write_text(YAML_RECIPE)
+    options = StageOptions(benchmark=True, drift=False, max_k=3)
+    expected = replace(load_recipe(tmp_path / "single.yaml"), stages=options)
+    assert load_recipe(tmp_path / "sites") == expected
+
+
 @pytest.mark.parametrize(
     "change, message",
     [
@@ -118,6 +150,25 @@ def test_too_few_training_rows_train_nothing(tables, folder):
     assert run.manifest("train") is None
 
 
+def test_a_registered_tree_model_scores_a_stream_of_requests(tables, table, folder):
+    forest = {"name": "forest", "type": "random_forest", "hyperparameters": {"n_estimators": 3}}
+    run = Run(folder, parse_recipe(PLAIN | {"models": [forest]}), "1")
+    run_recipe(run, tables)
+    scorer = Scorer.serving(run.registry, "plain", "forest")
+    payloads = table("payload string", [('{"x": -1}',), ('{"x": "1"}',), ('{"y": 1}',)])
+    requests = payloads.selectExpr("row_id AS request_id", "now() AS received_at", "payload")
+    job = ScoringStream(folder / "stream", scorer.score_requests)
+    replay(requests, job.start, job.folder)
+
+    scale = scorer.transform.scales["x"]
+    low, high = (2 * (scale.mean + z * scale.deviation) + 1 for z in (-1, 1))
+    assert rows_of(job.results(), "request_id", "status", "stage", "prediction") == [
+        (1, "scored", "Staging", pytest.approx(low, abs=10)),
+        (2, "scored", "Staging", pytest.approx(high, abs=10)),
+        (3, "invalid", None, None),
+    ]
+
+
 def land(path, mean: float, slope: float) -> pd.DataFrame:
     """Write a delivery of two files, and return the encoded wide table that they stand for."""
     scores = np.random.default_rng(round(mean)).normal(mean, 5, size=(160, 2))

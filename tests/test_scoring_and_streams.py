@@ -88,7 +88,7 @@ def test_each_request_is_scored_once_or_rejected_with_a_reason(requests, models)
 
 
 def test_a_request_appears_once_across_batches_and_retries(requests, models, folder):
-    job = ScoringStream(folder, models, FIELDS)
+    job = ScoringStream(folder, lambda batch: score_requests(batch, models, FIELDS))
     job.handle(requests((20, "plain", GOOD), (21, "plain", "")), 0)
     for _ in range(2):
         job.handle(requests((20, "plain", GOOD), (21, "plain", ""), (1, "plain", GOOD)), 1)

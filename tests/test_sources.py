@@ -43,10 +43,11 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, table, fil
     special = '",\\\r\n #é\ufeff\t\0'
     texts = ["".join(draw.choices(special, k=draw.randint(1, 5))) for _ in range(900)]
     frame = table("a string, b string", zip(texts, [None, *texts])).select("a", "row_id", "b")
-    write_csv(frame.coalesce(1), folder.path)
-    assert rows_of(read_csv(spark, folder.path, frame.schema, line_end="\n")) == rows_of(frame)
+    path = (folder / "export").path
+    write_csv(frame.coalesce(1), path)
+    assert rows_of(read_csv(spark, path, frame.schema, line_end="\n")) == rows_of(frame)
 
-    (content,) = (file.read_bytes() for file in Path(folder.path).glob("*.csv"))
+    (content,) = (file.read_bytes() for file in Path(path).glob("*.csv"))
     assert parse_csv(content)["a"] == texts
     (block,) = landing_records.decode_csv(files(("x.csv", content))).collect()
     assert [record[0] for record in block.records] == texts
