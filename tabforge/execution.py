@@ -98,9 +98,3 @@ def partitions_for(spark: SparkSession, n_rows: int, fewest: int, most: int) ->
     """Partitions of at most ``most`` rows; more to fill idle cores, while each gets ``fewest``."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest))
     return max(1, to_fill_cores, math.ceil(n_rows / most))
-
-
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose output is cheap to move but expensive to process."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)

@@ -48,14 +48,14 @@ def blocks(matrix: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
 
 def sum_over_rows(
     frame: DataFrame,
-    n_partitions: int,
     partial_sum: Callable[[np.ndarray], np.ndarray],
     shape: tuple[int, ...],
+    n_partitions: int | None = None,
 ) -> np.ndarray:
     """Add up ``partial_sum(matrix)``, an array of a fixed shape, over all batches of a frame.
 
-    Each task sends one array. With many tasks, Spark merges them cell by cell first, so what is
-    collected does not grow with the cluster.
+    Each task sends one array. Unless ``n_partitions`` shows them to be few, Spark merges them cell
+    by cell first, so what is collected does not grow with the data.
     """
     columns, size = frame.columns, int(np.prod(shape))
 
@@ -67,7 +67,7 @@ def sum_over_rows(
         yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
 
     partials = map_batches(frame, add_up, "cell bigint, amount double")
-    if n_partitions * size > MAX_UNMERGED_NUMBERS:
+    if n_partitions is None or n_partitions * size > MAX_UNMERGED_NUMBERS:
         partials = summarize(partials, ["cell"], amount="sum(amount)")
     found = partials.toArrow()
     return np.bincount(found["cell"].to_numpy(), found["amount"].to_numpy(), size).reshape(shape)

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabforge.errors import SummaryTooLargeError
 from tabforge.execution import collect_summary
 from tabforge.frames import extend, project, summarize
 from tabforge.functions.cells import is_finite
@@ -135,11 +134,11 @@ class _PatternMoments:
             for name, mean in zip(start.columns, start.means)
         }
         rows = project(frame, _pattern=f"concat({flags})", **filled)
-        limit = MAX_PATTERN_NUMBERS // len(start.columns)
-        try:
-            return cls(grouped_moments(rows, start.columns, "_pattern", limit))
-        except SummaryTooLargeError:
+        width = len(start.columns)
+        most = MAX_PATTERN_NUMBERS // width**2
+        if 2**width > most and len(rows.select("_pattern").distinct().take(most + 1)) > most:
             return None
+        return cls(grouped_moments(rows, start.columns, "_pattern", most * width))
 
     def where_observed(self, position: int) -> Moments:
         """The pooled moments of the rows in which a column was observed."""

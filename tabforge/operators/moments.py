@@ -15,9 +15,12 @@ from tabforge.execution import MAX_SUMMARY_ROWS, collect_summary
 from tabforge.frames import project, summarize
 from tabforge.functions.cells import is_finite
 from tabforge.functions.sql import all_of, array, quote
+from tabforge.operators.batches import sum_over_rows
 
 # Eigenvalues of a correlation matrix below this share of the largest are rounding noise.
 RANK_TOLERANCE = 1e-13
+# Beyond this width, matrix products in NumPy repay the cost of moving the rows to Python.
+MAX_SQL_COLUMNS = 20
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,8 @@ def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of finite columns, or None without rows."""
+    if len(columns) > MAX_SQL_COLUMNS:
+        return _by_matrix_products(frame, columns)
     return grouped_moments(frame, columns, group="0").get(0)
 
 
@@ -93,6 +98,25 @@ def split_spectrum(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return values[real], vectors[:, real], vectors[:, ~real]
 
 
+def _by_matrix_products(frame: DataFrame, columns: Sequence[str]) -> Moments | None:
+    """Sums are taken about one of the rows, so that large means cost no precision."""
+    rows = project(frame, **{name: f"double({quote(name)})" for name in columns})
+    some_row = rows.first()
+    if some_row is None:
+        return None
+    origin = np.array(some_row)
+
+    def products(values: np.ndarray) -> np.ndarray:
+        lifted = np.column_stack([np.ones(len(values)), values - origin])
+        return lifted.T @ lifted
+
+    sums = sum_over_rows(rows, products, (len(columns) + 1, len(columns) + 1))
+    n_rows = int(sums[0, 0])
+    offset = sums[0, 1:] / n_rows
+    covariance = sums[1:, 1:] / n_rows - np.outer(offset, offset)
+    return Moments(tuple(columns), n_rows, origin + offset, covariance)
+
+
 def _from_rows(columns: Sequence[str], rows: list) -> Moments:
     rows = sorted(rows, key=lambda row: row.position)
     covariance = np.array([row.covariance for row in rows])

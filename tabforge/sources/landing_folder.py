@@ -10,7 +10,7 @@ from tabforge.frames import ROW_ID, SOURCE, extend, project, stack, summarize
 from tabforge.functions.sql import literal
 from tabforge.operators.lookup import Lookup
 from tabforge.operators.ordering import running_totals
-from tabforge.sources.csv_files import read_csv
+from tabforge.sources.csv_files import infer_numbers, read_csv
 from tabforge.sources.storage import Folder
 
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
@@ -51,7 +51,7 @@ def _scan(folder: Folder, name: str, multi_line: bool) -> DataFrame:
     """An entry's rows, with the file split they came from and a counter that rises within it."""
     path = (folder / name.translate(_GLOB_ESCAPES)).path
     if name.lower().endswith(".csv"):
-        rows = read_csv(folder.spark, path, multi_line=multi_line)
+        rows = infer_numbers(read_csv(folder.spark, path, multi_line=multi_line))
     else:
         rows = folder.spark.read.parquet(path)
     reserved = [column for column in rows.columns if column.lower() in (ROW_ID, SOURCE)]

@@ -9,7 +9,7 @@ import pytest
 
 from tabforge import execution
 from tabforge.errors import SummaryTooLargeError
-from tabforge.operators import association, batches, drift, lookup, ordering, profiling, splitting
+from tabforge.operators import association, drift, lookup, moments, ordering, profiling, splitting
 from tabforge.operators.counts import finite_values, value_counts
 from tabforge.operators.encoding import fit_encoder
 from tests import brute_force
@@ -125,10 +125,16 @@ def test_the_split_cut_is_found_through_several_histograms(spark, monkeypatch):
     assert splitting.fit_split(ids.repartition(7), 0.7, seed=3) == direct
 
 
-def test_partial_sums_of_many_tasks_are_merged_by_spark(spark, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_UNMERGED_NUMBERS", 0)
-    frame = spark.range(0, 100, 1, 6).selectExpr("id AS `a.b`", "0 AS zero")
-    assert list(batches.sum_over_rows(frame, 6, lambda rows: rows.sum(axis=0), (2,))) == [4950, 0]
+@pytest.mark.parametrize("max_sql_columns", [moments.MAX_SQL_COLUMNS, 0])
+def test_moments_keep_their_precision_beside_large_means(table, monkeypatch, max_sql_columns):
+    monkeypatch.setattr(moments, "MAX_SQL_COLUMNS", max_sql_columns)
+    values = np.random.default_rng(0).normal(size=(200, 3)) * [1, 1e-6, 0] + [1e7, 0, 0.1]
+    frame = table("far double, `tiny.1` double, same double", values.tolist()).repartition(6)
+    found = moments.moments(frame, frame.columns[1:])
+    assert (found.n_rows, found.deviation[2]) == (200, 0)
+    assert found.mean == pytest.approx(values.mean(axis=0), rel=1e-12)
+    assert found.covariance[:2, :2] == pytest.approx(np.cov(values.T[:2], ddof=0), rel=1e-6, abs=0)
+    assert moments.moments(frame.limit(0), frame.columns[1:]) is None
 
 
 def test_a_summary_that_outgrows_its_bound_is_an_error_not_a_sample(spark):

@@ -54,12 +54,10 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, table, fil
 
 
 def test_one_lettered_id_keeps_its_column_text(table):
-    frame = table("id string, n string, empty string", [("001", "1", None), ("01014F", None, None)])
-    assert infer_numbers(frame).dtypes[1:] == [
-        ("id", "string"),
-        ("n", "double"),
-        ("empty", "double"),
-    ]
+    rows = [("001", str(2**53 + 1), "1", None), ("01014F", None, "inf", None)]
+    frame = infer_numbers(table("id string, whole string, real string, empty string", rows))
+    assert [kind for _, kind in frame.dtypes[1:]] == ["string", "bigint", "double", "double"]
+    assert frame.first().whole == 2**53 + 1
 
 
 def test_unreadable_files_are_reported_with_their_problem(files):
