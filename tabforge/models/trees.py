@@ -23,7 +23,7 @@ from tabforge.sources.storage import Folder
 # MLlib grows trees level by level at a cost that doubles with each, so "no limit" is not offered.
 DEFAULT_DEPTH = 10
 DEEPEST = 30
-FIRST_PARTITION_ROWS = 1_000
+FIRST_PARTITION_ROWS = 400
 MAX_NUMBERS_PER_TASK = 8_000_000
 
 _MODEL_CLASSES = {"random_forest": RandomForestRegressionModel, "gbm": GBTRegressionModel}
@@ -82,10 +82,10 @@ class TreeTrainingSet:
         cls, rows: DataFrame, features: Sequence[str], target: str, n_rows: int, target_mean: float
     ) -> "TreeTrainingSet":
         """Lay out finite training rows."""
-        # Each task sends histograms of a fixed size per level, so tasks grow with the square root
-        # of the rows, until their memory sets the pace.
+        # Each task sends large histograms per level however few rows it has, so the number of
+        # tasks grows only slowly, until their memory sets the pace.
         n_partitions = max(
-            round(math.sqrt(n_rows / FIRST_PARTITION_ROWS)),
+            round(math.cbrt(n_rows / FIRST_PARTITION_ROWS)),
             math.ceil(n_rows * (len(features) + 1) / MAX_NUMBERS_PER_TASK),
         )
         laid_out = rows.repartition(n_partitions, ROW_ID).sortWithinPartitions(ROW_ID)

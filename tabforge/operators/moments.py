@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from tabforge.execution import MAX_SUMMARY_ROWS, collect_summary
 from tabforge.frames import project, summarize
-from tabforge.functions.cells import is_finite
 from tabforge.functions.sql import all_of, array, quote
 from tabforge.operators.batches import sum_over_rows
 
@@ -50,7 +49,7 @@ class Moments:
 
 def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which every one of the columns is finite."""
-    return frame.where(all_of(is_finite(quote(name)) for name in columns))
+    return frame.where(all_of(f"abs({quote(name)}) < double('inf')" for name in columns))
 
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments | None:

@@ -72,7 +72,7 @@ def failure_counts(table: DataFrame, rules: ValidationRules) -> DataFrame:
     The counts of two parts of a table add up to those of the whole. Each source also has a
     'min_rows' row, which :func:`verdicts` decides.
     """
-    checks = _checks(table, rules)
+    table, checks = _prepare_checks(table, rules)
     findings = [
         _finding(check.set_no, check.rule_name, check.column_name, f"count_if({check.fails})")
         for check in checks
@@ -110,7 +110,8 @@ def raise_on_failures(report: DataFrame) -> None:
 
 def failure_cases(table: DataFrame, rules: ValidationRules) -> DataFrame:
     """Every cell that breaks a rule, with its place, stored text and offending number."""
-    checks = _checks(table, rules) or [_Check(0, "", "", "FALSE")]
+    table, checks = _prepare_checks(table, rules)
+    checks = checks or [_Check(0, "", "", "FALSE")]
     broken = [f"{rules.route()} = {check.set_no} AND {check.fails}" for check in checks]
     cases = array(
         f"""struct({condition} AS is_broken, {literal(check.column_name)} AS column_name,
@@ -182,15 +183,18 @@ def _finding(set_no: int, rule_name: str, column_name: str, n_failed: str) -> st
         {literal(column_name)} AS column_name, {n_failed} AS n_failed)"""
 
 
-def _checks(table: DataFrame, rules: ValidationRules) -> list[_Check]:
-    """A required column that is absent fails in every row; a bounded one may be absent."""
+def _prepare_checks(table: DataFrame, rules: ValidationRules) -> tuple[DataFrame, list[_Check]]:
+    """The table with its bounded columns parsed beside the originals, and the checks on it.
+
+    A required column that is absent fails in every row; a bounded one may be absent.
+    """
     types = column_types(table)
     cells = {n: present(quote(n), kind, rules.sentinel_values) for n, kind in types.items()}
 
     def raw(name: str) -> str:
         return quote(name) if isinstance(types.get(name), StringType) else "string(NULL)"
 
-    checks = []
+    checks, parsed = [], {}
     for set_no, rule_set in enumerate(rules.rule_sets):
         for name in dict.fromkeys(rule_set.required_columns):
             missing = f"isnull({cells.get(name, 'NULL')})"
@@ -198,9 +202,10 @@ def _checks(table: DataFrame, rules: ValidationRules) -> list[_Check]:
         for name, bounds in rule_set.numeric_bounds.items():
             if name not in types:
                 continue
-            value = as_number(cells[name], types[name])
+            parsed[f"{name} as number"] = as_number(cells[name], types[name])
+            value = quote(f"{name} as number")
             unparsed = f"(isnotnull({cells[name]}) AND isnull({value}))"
             outside = f"({value} < {double(bounds.min)} OR {value} > {double(bounds.max)})"
             checks.append(_Check(set_no, "numeric", name, unparsed, raw(name)))
             checks.append(_Check(set_no, "bounds", name, outside, raw(name), value))
-    return checks
+    return extend(table, **parsed), checks

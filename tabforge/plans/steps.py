@@ -7,8 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from tabforge.errors import MissingInputError
-from tabforge.execution import collect_summary, map_in_parallel, materialize
-from tabforge.frames import SPLIT, Tables, extend, local_table, project
+from tabforge.execution import collect_summary, map_in_parallel, materialize, partitions_for
+from tabforge.frames import ROW_ID, SPLIT, Tables, extend, local_table, project
 from tabforge.functions.sql import is_in, literal
 from tabforge.models.catalog import fit_models, load_version, model_folder, predict_all
 from tabforge.models.spec import ModelSpec
@@ -108,6 +108,10 @@ def train_and_predict(
     training = matrix.where(f"{SPLIT} = 'train'")
     models = fit_models(specs, training, features, target, folder, seed)
     scored = complete_rows(matrix.where(is_in(SPLIT, ["train", "test"])), [*features, target])
+    if not all(model.spec.is_linear for model in models):
+        # Walking hundreds of trees costs far more than moving a row, so even tasks pay off.
+        n_tasks = partitions_for(folder.spark, scored.count(), fewest=10_000, most=2_000_000)
+        scored = scored.repartition(n_tasks, ROW_ID)
     return (folder / "predictions").write_table(predict_all(models, scored, target))
 
 

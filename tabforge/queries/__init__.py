@@ -1,6 +1,7 @@
 """Ready-made jobs over the hospital and gene tables.
 
-Each job takes a session and the folder that holds the tables, and returns a DataFrame. What a job
-writes goes to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same
-results in DuckDB SQL, for the tests to compare with.
+Each job takes a session and the folder that holds the tables, and returns a DataFrame. A job that
+stores data, models or reports also takes ``out_dir``; without one it writes to a new folder under
+``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests
+to compare with.
 """

@@ -33,9 +33,9 @@ def cleaning_column_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select(*COLUMN_KEYS, *evidence, "decision", "fill_number", "fill_text")
 
 
-def clean_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every hospital source cleaned to the interim zone, and report what changed."""
-    folder = output_folder(spark, "interim").partition("run_id", today())
+    folder = output_folder(spark, out_dir, "interim").partition("run_id", today())
     result = write_cleaned(read_tables(spark, data_dir, RELEASE_TABLES), RULES, folder)
     folder.write_json("manifest", result.manifest(folder))
     schema = """table_name string, source_file string, rows_before bigint, rows_after bigint,

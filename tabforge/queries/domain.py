@@ -154,9 +154,9 @@ def clinical_sources(year: int = 2024) -> dict[str, str]:
     return {f"{year}/readmissions.csv": "readmissions", f"{year}/survey.csv": "survey_answers"}
 
 
-def output_folder(spark: SparkSession, job: str) -> Folder:
-    """A new folder on shared storage for what one job writes."""
-    folder = Folder(spark, work_folder(spark, job))
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> Folder:
+    """Where a job writes: ``name`` inside ``out_dir``, or else a new folder on shared storage."""
+    folder = Folder(spark, out_dir) / name if out_dir else Folder(spark, work_folder(spark, name))
     logger.info("writing to %s", folder.path)
     return folder
 

@@ -22,6 +22,7 @@ from tabforge.operators.drift import compare_sides, distances_from_baseline, dri
 from tabforge.operators.scoring import feature_columns, parse_requests
 from tabforge.queries import domain
 from tabforge.queries.domain import REQUEST_FIELDS, SENTINELS, VALUE_COLUMNS, read_table
+from tabforge.sources.zones import replace_partitions
 
 BASELINE_RELEASE, CURRENT_RELEASE = "2024/", "2025/"
 
@@ -91,7 +92,7 @@ def request_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.selectExpr("request_day", "column_name AS feature", *_SIZES, *_VERDICT)
 
 
-def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare each run's training rows with the previous run's, and write one report per run."""
     rows, is_train = read_table(spark, data_dir, "feature_rows"), f"{SPLIT} = 'train'"
     tested = drift_between_runs(rows, VALUE_COLUMNS, "run_id", is_train)
@@ -102,8 +103,8 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = tested.join(shapes.toDF("run_id", "current_shape"), "run_id")
     reports = reports.join(shapes.toDF("baseline_run_id", "baseline_shape"), "baseline_run_id")
     reports = extend(reports, is_baseline="run_id = baseline_run_id")
-    folder = domain.output_folder(spark, "drift-reports")
-    reports.repartition("run_id").write.partitionBy("run_id").json(folder.path)
+    folder = domain.output_folder(spark, out_dir, "drift-reports")
+    replace_partitions(reports.repartition("run_id"), folder, "run_id", file_format="json")
     return tested
 
 

@@ -19,6 +19,7 @@ from tabforge.queries import domain
 from tabforge.queries.domain import CLINICAL, TARGET, VALUE_COLUMNS, output_folder, read_table
 from tabforge.sources.registry import ModelRegistry
 from tabforge.sources.storage import Folder
+from tabforge.sources.zones import replace_partitions
 
 THRESHOLDS = {recipe.name: recipe.evaluation for recipe in (CLINICAL, domain.LAGGED, domain.GENE)}
 
@@ -43,12 +44,14 @@ def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse_intervals(tested, MODEL_KEYS, {"error": "actual - predicted"}).drop("error_name")
 
 
-def evaluate_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_and_register(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Gate every logged run's models, register those that pass, and name each run's champion.
 
     Each run gets its report first. Only then are the runs that failed marked under ``outcomes``.
     """
-    folder = output_folder(spark, "evaluation")
+    folder = output_folder(spark, out_dir, "evaluation")
     scores = evaluation.model_scores(read_table(spark, data_dir, "logged_predictions"))
     judged = extend(evaluation.gate(scores, THRESHOLDS), model_path="string(NULL)")
     verdicts = materialize(steps.register_passing(judged, _registry_copy(data_dir, folder)))
@@ -56,7 +59,7 @@ def evaluate_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
     limits = [(recipe, *astuple(thresholds)) for recipe, thresholds in THRESHOLDS.items()]
     limits = local_table(spark, limits, "recipe string, min_test_r2 double, max_test_rmse double")
     reports = verdicts.join(F.broadcast(limits), "recipe", "left")
-    reports.write.partitionBy(*RUN_KEYS).json((folder / "reports").path, ignoreNullFields=False)
+    replace_partitions(reports, folder / "reports", *RUN_KEYS, file_format="json")
     (folder / "outcomes").write_table(evaluation.run_outcomes(verdicts))
     shown = ["test_rmse", "test_r2", "status", "reason", "version_no", "is_champion"]
     return verdicts.select(*MODEL_KEYS, *shown)
@@ -88,12 +91,14 @@ def challenger_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, duels, schema)
 
 
-def retrain_against_production(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_against_production(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Refit the linear models on the latest run, register them, and compare with Production.
 
     The previous run's training rows serve as the benchmark, and as the baseline for drift.
     """
-    folder = output_folder(spark, "retrain")
+    folder = output_folder(spark, out_dir, "retrain")
     rows = read_table(spark, data_dir, "feature_rows")
     run_id = domain.latest_run_id(rows)
     previous = domain.run_rows(rows, domain.latest_run_id(rows, before=run_id), "train")
@@ -125,9 +130,11 @@ def retrain_against_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, models, schema)
 
 
-def merge_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_stage_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The registry after the logged promotions and demotions, and the version each name serves."""
-    registry = _registry_copy(data_dir, output_folder(spark, "stage-changes"))
+    registry = _registry_copy(data_dir, output_folder(spark, out_dir, "stage-changes"))
     merged = registry.merge_stage_changes(read_table(spark, data_dir, "stage_changes"))
     shown = ["version_id", "recipe", "model_name", "version_no", "stage", "updated_at"]
     return mark_serving(merged.select(*shown))

@@ -31,7 +31,7 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, exploration.principal_components(spread) if spread else [], schema)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each training row's segment, of three numbered by mean target, and its distance to it."""
     rows = training_set(spark, data_dir).select(ROW_ID, *VALUE_COLUMNS)
     spread = moments(rows, FEATURES)
@@ -39,12 +39,12 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         with standardized_points(rows, spread) as points:
             clustering = fit_kmeans(points, [N_SEGMENTS])[N_SEGMENTS]
             if len(clustering.centres) == N_SEGMENTS:
-                folder = output_folder(spark, "segments")
+                folder = output_folder(spark, out_dir, "segments")
                 return exploration.write_segments(points, clustering, TARGET, folder)[0]
     return local_table(spark, [], "row_id bigint, cluster_id int, squared_distance double")
 
 
-def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_select_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inertia and silhouette for two to ten segments, and the number that scores best."""
     rows = training_set(spark, data_dir).select(ROW_ID, *FEATURES)
     schema = "k int, n_rows bigint, inertia double, silhouette double, is_best boolean"
@@ -54,7 +54,7 @@ def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     with standardized_points(rows, spread) as points:
         tried = exploration.select_k(points)
     saved = {**tried.describe(), "scales": exploration.describe_scales(points)}
-    output_folder(spark, "segment-counts").write_json("clusterings", saved)
+    output_folder(spark, out_dir, "segment-counts").write_json("clusterings", saved)
     curves = [
         (k, spread.n_rows, clustering.inertia, tried.silhouettes[k], k == tried.best_k)
         for k, clustering in tried.clusterings.items()
@@ -62,9 +62,11 @@ def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, curves, schema)
 
 
-def explore_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_training_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the exploration report, and return its segments beside its headline figures."""
-    folder = output_folder(spark, "exploration")
+    folder = output_folder(spark, out_dir, "exploration")
     found = exploration.explore(training_set(spark, data_dir), FEATURES, TARGET, folder)
     schema = """cluster_id int, cluster_size bigint, target_mean double, performance string,
         n_rows bigint, optimal_k int, best_silhouette double, pc1_variance double,

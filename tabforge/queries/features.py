@@ -40,23 +40,30 @@ logger = logging.getLogger(__name__)
 VIF_LIMIT = 5.0
 
 
-def engineer_clinical_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineer_clinical_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The clinical recipe's scaled and split matrix, as one row per cell."""
     assembled = materialize(assembly.assemble_clinical(spark, data_dir))
-    return _feature_cells(assembled, domain.CLINICAL, output_folder(spark, "clinical-features"), {})
+    folder = output_folder(spark, out_dir, "clinical-features")
+    return _feature_cells(assembled, domain.CLINICAL, folder, {})
 
 
-def engineer_lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineer_lagged_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The lagged recipe's encoded, scaled and split matrix, as one row per cell."""
-    folder = output_folder(spark, "lagged-features")
+    folder = output_folder(spark, out_dir, "lagged-features")
     assembled = assembly.write_lagged_table(spark, data_dir, folder)
     return _feature_cells(assembled.table, domain.LAGGED, folder, assembled.renamed)
 
 
-def engineer_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineer_gene_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The gene batches cleaned, stacked, scaled and split, as one row per cell."""
     stacked = _stacked_genes(spark, data_dir)
-    return _feature_cells(stacked, GENE, output_folder(spark, "gene-features"), {})
+    return _feature_cells(stacked, GENE, output_folder(spark, out_dir, "gene-features"), {})
 
 
 def explain_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +77,13 @@ def explain_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_frequency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the categories of every directory row by their counts in the 2024 release."""
     columns = ["state", "hospital_type", "hospital_ownership"]
     hospitals = read_table(spark, data_dir, "hospitals")
     release = one_source(hospitals, "2024/hospitals.csv")
     encoder = fit_encoder(release, dict.fromkeys(columns, "frequency"))
-    encoder.save(output_folder(spark, "frequency-encoder"))
+    encoder.save(output_folder(spark, out_dir, "frequency-encoder"))
     counts = {f"{name}_count": name for name in columns}
     return project(encoder.apply(hospitals), [ROW_ID], **counts)
 
@@ -95,7 +102,7 @@ def near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.dominant_values(counts, GENE.features.nzv_threshold, [SOURCE])
 
 
-def fill_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_non_finite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The gene readings with every null, NaN and infinity replaced by the column's median."""
     genes = _genes(spark, data_dir).select(ROW_ID, *GENE_NUMBERS)
     medians = numeric.fit_medians(genes, GENE_NUMBERS)
@@ -103,17 +110,17 @@ def fill_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     if unusable:
         logger.warning("dropped for having no finite value: %s", ", ".join(unusable))
     report = {"medians": medians, "dropped": unusable}
-    output_folder(spark, "median-fill").write_json("report", report)
+    output_folder(spark, out_dir, "median-fill").write_json("report", report)
     filled = numeric.fill_gaps(genes, medians, count_as="n_filled")
     return extend(filled, **dict.fromkeys(unusable, double(None)))
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The gene measurements as z-scores, with the target unchanged."""
     genes = _genes(spark, data_dir).select(ROW_ID, *GENE_NUMBERS)
     scales = numeric.fit_scales(genes, MEASUREMENTS)
     saved = {name: asdict(scale) for name, scale in scales.items()}
-    output_folder(spark, "scaler").write_json("scales", saved)
+    output_folder(spark, out_dir, "scaler").write_json("scales", saved)
     return numeric.standardize(genes, scales)
 
 

@@ -29,10 +29,12 @@ GENE_FILE_NUMBERS = {
 }
 
 
-def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_landing_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Snapshot the CSV and Parquet landing files by run, and list their sizes and checksums."""
     files = read_table(spark, data_dir, "landing_files")
-    return landing.ingest_files(files, output_folder(spark, "ingest")).drop("ingested_at")
+    return landing.ingest_files(files, output_folder(spark, out_dir, "ingest")).drop("ingested_at")
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +44,17 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.audit_drops(files, required)
 
 
-def scan_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every cell of the readable landing CSV files, typed per file and column."""
     files = read_table(spark, data_dir, "landing_files")
-    return landing_records.typed_cells(_reported(landing_records.decode_csv(files, ["file_name"])))
+    blocks = _reported(landing_records.decode_csv(files, ["file_name"]), out_dir)
+    return landing_records.typed_cells(blocks)
 
 
-def union_gene_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_gene_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack the records of all readable gene files, matching their columns by name."""
     files = read_table(spark, data_dir, "landing_files").where("recipe = 'gene'")
-    blocks = _reported(landing_records.decode_files(files, ["file_name"]))
+    blocks = _reported(landing_records.decode_files(files, ["file_name"]), out_dir)
     rows = landing_records.named_cells(blocks, ["file_id"], GENE_FILE_TEXTS | GENE_FILE_NUMBERS)
     return extend(rows, **{name: number(name) for name in GENE_FILE_NUMBERS.values()})
 
@@ -63,12 +66,14 @@ def list_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_records.unreadable_files(materialize(blocks.drop("records", "header")))
 
 
-def stage_lagged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_lagged_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Land the lagged recipe's six sources, and say what became of every source."""
     tables = read_tables(spark, data_dir, domain.RELEASE_TABLES)
     sizes, staged = source_sizes(tables), {}
     try:
-        folder = output_folder(spark, "landing")
+        folder = output_folder(spark, out_dir, "landing")
         staged = source_sizes(stage_sources(tables, domain.LAGGED_SOURCES, folder, sizes))
     except MissingInputError as error:
         logger.error("nothing was staged: %s", error)
@@ -90,18 +95,20 @@ def stage_lagged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the hospital directory as CSV, and return it as read back."""
     hospitals = read_table(spark, data_dir, "hospitals")
-    path = output_folder(spark, "hospitals-csv").path
+    path = output_folder(spark, out_dir, "hospitals-csv").path
     write_csv(hospitals, path)
     return read_csv(spark, path, hospitals.schema, line_end="\n")
 
 
-def rerun_overwrites_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_overwrites_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the feature zone by run, redo the latest run with only its complete rows, and count."""
     rows = read_table(spark, data_dir, "feature_rows")
-    zone = RunZone(output_folder(spark, "feature-zone"), rows.schema)
+    zone = RunZone(output_folder(spark, out_dir, "feature-zone"), rows.schema)
     zone.write_runs(rows)
     latest = max(zone.folder.partition_values("run_id"), default=None)
     if latest is not None:
@@ -116,7 +123,7 @@ def rerun_overwrites_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Freeze the latest training set, roll back to the one before, and read the current benchmark.
 
     The latest run then passes by again without asking for a refresh, which leaves the pointer be.
@@ -124,7 +131,7 @@ def refresh_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     training = read_table(spark, data_dir, "feature_rows").where(f"{SPLIT} = 'train'")
     newest = training.select("run_id").distinct().orderBy("run_id", ascending=False).take(2)
     visits = [(run.run_id, True) for run in newest] + [(run.run_id, False) for run in newest[:1]]
-    store = BenchmarkStore(output_folder(spark, "benchmark"))
+    store = BenchmarkStore(output_folder(spark, out_dir, "benchmark"))
     for run_id, requested in visits:
         rows = domain.run_rows(training, run_id).select(ROW_ID, *VALUE_COLUMNS)
         store.refresh(run_id, rows, requested)
@@ -135,9 +142,9 @@ def refresh_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.selectExpr(f"string({version}) AS benchmark_version", "*")
 
 
-def _reported(blocks: DataFrame) -> DataFrame:
+def _reported(blocks: DataFrame, out_dir: str | None) -> DataFrame:
     """Decode the files once, and write down those that cannot be read."""
     blocks = materialize(blocks)
     unreadable = landing_records.unreadable_files(blocks)
-    output_folder(blocks.sparkSession, "unreadable-files").write_table(unreadable)
+    output_folder(blocks.sparkSession, out_dir, "unreadable-files").write_table(unreadable)
     return blocks

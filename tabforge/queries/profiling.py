@@ -30,10 +30,13 @@ DIRECTORY_CATEGORIES = (
 _PAIR = (SOURCE, "column_a", "column_b")
 
 
-def profile_raw_sources(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
+def profile_raw_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, full: bool = False
+) -> DataFrame:
     """Write a report for every raw source, and return the overview of each."""
     sections = profile_sections(read_tables(spark, data_dir, RAW_TABLES), full)
-    write_profiles(sections, domain.output_folder(spark, "profiles").partition("run_id", today()))
+    reports = domain.output_folder(spark, out_dir, "profiles")
+    write_profiles(sections, reports.partition("run_id", today()))
     return sections["overview"]
 
 

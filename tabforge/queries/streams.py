@@ -18,19 +18,23 @@ from tabforge.streaming.validation import ValidationStream
 _ANSWER_COLUMNS = ("row_id", SOURCE, "facility_id", "question", "linear_mean_value")
 
 
-def ingest_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_landing_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Ingest the landing files as a stream, and return the summary of each drop."""
-    job = IngestStream(output_folder(spark, "ingest-stream"))
+    job = IngestStream(output_folder(spark, out_dir, "ingest-stream"))
     replay(read_table(spark, data_dir, "landing_files"), job.start, job.folder)
     schema = """drop_id bigint, n_ingested bigint, n_ignored bigint, total_bytes bigint,
         first_arrived_at timestamp, last_arrived_at timestamp"""
     return _result(spark, job.drops.read(), schema)
 
 
-def validate_survey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_survey_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Validate the patient answers as a stream, and return each source's counts and verdict."""
     rules = domain.VALIDATION_RULES["survey_answers"]
-    job = ValidationStream(output_folder(spark, "validation-stream"), rules)
+    job = ValidationStream(output_folder(spark, out_dir, "validation-stream"), rules)
     replay(_answers(spark, data_dir), job.start, job.folder)
     failures = {
         "n_null_facility": "column_name = 'facility_id'",
@@ -46,9 +50,11 @@ def validate_survey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(spark, report, schema)
 
 
-def pivot_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_upsert_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the patient answers, out of order, into a wide table of topic scores."""
-    folder = output_folder(spark, "pivot-stream")
+    folder = output_folder(spark, out_dir, "pivot-stream")
     job = PivotStream(folder, domain.FACILITY_JOIN, domain.SURVEY_PIVOT)
     replay(_answers(spark, data_dir), job.start, folder)
     topics = domain.typed(domain.TOPICS)
@@ -56,12 +62,14 @@ def pivot_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(spark, job.table.read(), schema)
 
 
-def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score the requests as a stream, and return everything written, scored or rejected."""
     versions = read_table(spark, data_dir, "model_versions")
     models = load_serving_models(versions, domain.CLINICAL.name, REQUEST_FIELDS)
     score = partial(score_requests, models=models, fields=REQUEST_FIELDS)
-    job = ScoringStream(output_folder(spark, "scoring-stream"), score)
+    job = ScoringStream(output_folder(spark, out_dir, "scoring-stream"), score)
     replay(read_table(spark, data_dir, "score_requests"), job.start, job.folder)
     return job.results().select(*SCORE_COLUMNS)
 

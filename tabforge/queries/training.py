@@ -9,49 +9,49 @@ from tabforge.plans.steps import train_and_predict
 from tabforge.queries.domain import CLINICAL, FEATURES, TARGET, latest_run, output_folder
 
 
-def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_ols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients of the least-squares baseline."""
-    return _coefficients(spark, data_dir, "ols")
+    return _coefficients(spark, data_dir, out_dir, "ols")
 
 
-def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_ridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients under a squared penalty, which steadies collinear features."""
-    return _coefficients(spark, data_dir, "ridge")
+    return _coefficients(spark, data_dir, out_dir, "ridge")
 
 
-def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_lasso(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients under an absolute penalty, which sets weak features to zero."""
-    return _coefficients(spark, data_dir, "lasso")
+    return _coefficients(spark, data_dir, out_dir, "lasso")
 
 
-def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients under a mix of the absolute and the squared penalty."""
-    return _coefficients(spark, data_dir, "elastic_net")
+    return _coefficients(spark, data_dir, out_dir, "elastic_net")
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A random forest's prediction for every train and test row."""
-    return _predictions(spark, data_dir, "random_forest")
+    return _predictions(spark, data_dir, out_dir, "random_forest")
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The boosted trees' prediction for every train and test row."""
-    return _predictions(spark, data_dir, "gbm")
+    return _predictions(spark, data_dir, out_dir, "gbm")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much the forest and the boosted trees rely on each feature."""
     rows = []
-    for model in _fit_and_save(spark, data_dir, "random_forest", "gbm"):
+    for model in _fit_and_save(spark, data_dir, out_dir, "random_forest", "gbm"):
         ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
         rows += [(model.spec.name, *item, place) for place, item in enumerate(ranked, start=1)]
     schema = "model_name string, feature string, importance double, place int"
     return local_table(spark, rows, schema)
 
 
-def train_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_model_ladder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save all six models with their predictions, and return their metrics by split."""
-    folder = output_folder(spark, "models")
+    folder = output_folder(spark, out_dir, "models")
     matrix = latest_run(spark, data_dir)
     predictions = train_and_predict(CLINICAL.models, matrix, FEATURES, TARGET, folder)
     metrics = regression_metrics(predictions, ["model_name", SPLIT])
@@ -60,20 +60,22 @@ def train_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.selectExpr("model_name", SPLIT, *shape, "mse", "rmse", "r2")
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, *names: str) -> list[Model]:
+def _fit_and_save(
+    spark: SparkSession, data_dir: str, out_dir: str | None, *names: str
+) -> list[Model]:
     specs = [CLINICAL.model(name) for name in names]
     training = latest_run(spark, data_dir, "train")
-    return fit_models(specs, training, FEATURES, TARGET, output_folder(spark, "models"))
+    return fit_models(specs, training, FEATURES, TARGET, output_folder(spark, out_dir, "models"))
 
 
-def _coefficients(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _coefficients(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     terms = []
-    for model in _fit_and_save(spark, data_dir, name):
+    for model in _fit_and_save(spark, data_dir, out_dir, name):
         terms = [*zip(model.features, model.weights), ("intercept", model.intercept)]
     return local_table(spark, terms, "term string, coefficient double")
 
 
-def _predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    matrix, folder = latest_run(spark, data_dir), output_folder(spark, "models")
+def _predictions(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    matrix, folder = latest_run(spark, data_dir), output_folder(spark, out_dir, "models")
     predictions = train_and_predict([CLINICAL.model(name)], matrix, FEATURES, TARGET, folder)
     return predictions.selectExpr(ROW_ID, SPLIT, f"actual AS {TARGET}", "predicted AS prediction")

@@ -10,11 +10,13 @@ from tabforge.sources.storage import Folder
 RUN_ID = "run_id"
 
 
-def replace_partitions(frame: DataFrame, folder: Folder, *partition_by: str) -> None:
+def replace_partitions(
+    frame: DataFrame, folder: Folder, *partition_by: str, file_format: str = "parquet"
+) -> None:
     """Write the partitions that the frame has rows for, and leave all others as they are."""
     folder.create()
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(folder.path)
+    writer.partitionBy(*partition_by).save(folder.path, file_format)
 
 
 @dataclass(frozen=True)

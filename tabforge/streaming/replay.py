@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabforge.errors import TabforgeError
 from tabforge.frames import extend
 from tabforge.sources.storage import Folder
 
@@ -25,6 +26,8 @@ def replay(
 ) -> None:
     """Deal all rows at random into batches and stream them, stopping and restarting on the way."""
     outbox, inbox = folder / "outbox", folder / "inbox"
+    if inbox.exists():
+        raise TabforgeError(f"a table has been replayed into {folder.path} already")
     dealt = extend(table, delivery=f"pmod(xxhash64(monotonically_increasing_id()), {n_batches})")
     outbox.write_table(dealt, "delivery")
     inbox.create()

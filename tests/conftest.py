@@ -45,9 +45,10 @@ def table(spark):
 
 
 @pytest.fixture(scope="session")
-def given(spark, pytestconfig):
+def given(spark, pytestconfig, tmp_path_factory):
     """The tables as they are delivered."""
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("tables"))
+    path = Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("tables")
+    return Dataset(spark, path, tmp_path_factory.mktemp("outputs"))
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +56,7 @@ def rough(spark, tmp_path_factory):
     """A small copy of the tables with many more gaps, copies and strange values."""
     path = tmp_path_factory.mktemp("rough")
     write_rough_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", path)
-    return Dataset(spark, path)
+    return Dataset(spark, path, path / "outputs")
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +64,7 @@ def blank(spark, tmp_path_factory):
     """Three rows per source or table, in which every value that may be null is."""
     path = tmp_path_factory.mktemp("blank")
     write_blank_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", path, n_rows=3)
-    return Dataset(spark, path)
+    return Dataset(spark, path, path / "outputs")
 
 
 @pytest.fixture(scope="session", params=["given", "rough"])

@@ -1,5 +1,6 @@
 """Folders of tables, seen through Spark jobs, DuckDB and pandas."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -35,10 +36,10 @@ _RUNNING = ThreadPoolExecutor(5)
 
 
 class Dataset:
-    """One folder of tables. Each job runs on it at most once."""
+    """One folder of tables. It remembers the result of each job."""
 
-    def __init__(self, spark, path: Path):
-        self.spark, self.path, self._jobs = spark, path, {}
+    def __init__(self, spark, path: Path, outputs: Path):
+        self.spark, self.path, self._outputs, self._jobs = spark, path, outputs, {}
         self._duckdb = duckdb.connect()
         for name in SCHEMAS:
             self._duckdb.execute(f"CREATE VIEW {name} AS FROM '{path / name}.parquet'")
@@ -47,7 +48,7 @@ class Dataset:
         """Begin jobs in the background."""
         for job in jobs:
             if job not in self._jobs:
-                self._jobs[job] = _RUNNING.submit(self._run, job)
+                self._jobs[job] = _RUNNING.submit(self.run, job)
 
     def result(self, job) -> pa.Table:
         self.start(job)
@@ -73,8 +74,17 @@ class Dataset:
         values = rows[list(VALUE_COLUMNS)]
         return values[np.isfinite(values).all(axis=1)]
 
-    def _run(self, job) -> pa.Table:
-        return job(self.spark, str(self.path)).toArrow()
+    def stored(self, job) -> Path:
+        """The folder that a job has written."""
+        self.result(job)
+        (folder,) = (self._outputs / job.__name__).iterdir()
+        return folder
+
+    def run(self, job) -> pa.Table:
+        """Run a job now, always into the same folder."""
+        stores = "out_dir" in inspect.signature(job).parameters
+        options = {"out_dir": str(self._outputs / job.__name__)} if stores else {}
+        return job(self.spark, str(self.path), **options).toArrow()
 
 
 def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
