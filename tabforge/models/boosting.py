@@ -1,0 +1,66 @@
+"""Gradient boosting on squared loss (Friedman, 2001), with trees grown by Spark MLlib.
+
+MLlib's own ``GBTRegressor`` adds its first tree at full weight. Slow learning never makes up for
+that tree's errors, which can cost a third of the test R² on noisy data. Here boosting starts from
+the mean and every tree is shrunk.
+
+One shrunk tree barely changes the residuals, so a few trees, each on its own sample of rows and
+features, are grown in the same passes over the data before the residuals are brought up to date.
+"""
+
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+
+from tabforge.execution import materialize
+from tabforge.frames import project
+from tabforge.functions.sql import double
+
+# By default, the learning rates of the trees that share their residuals add up to at most this.
+MAX_STEP = 0.25
+
+
+def default_trees_per_step(learning_rate: float) -> int:
+    """How many trees may be grown on the same residuals."""
+    return max(1, int(MAX_STEP / learning_rate))
+
+
+def boost(
+    grower: RandomForestRegressor,
+    centred: DataFrame,
+    n_trees: int,
+    learning_rate: float,
+    trees_per_step: int,
+) -> GBTRegressionModel:
+    """Boost ``n_trees`` trees with the grower's settings, on rows whose labels have mean 0."""
+    features, label = grower.getFeaturesCol(), grower.getLabelCol()
+    residuals, trees = centred, []
+    while len(trees) < n_trees:
+        n_new = min(trees_per_step, n_trees - len(trees))
+        # MLlib adds the partition number to the seed, so the seeds of two steps must lie far apart.
+        seed = grower.getSeed() + (len(trees) << 32)
+        grown = grower.fit(residuals, {grower.numTrees: n_new, grower.seed: seed})
+        trees += grown.trees
+        if len(trees) < n_trees:
+            step = f"{double(n_new * learning_rate)} * {grower.getPredictionCol()}"
+            left = project(grown.transform(residuals), [features], **{label: f"{label} - {step}"})
+            residuals = materialize(left)
+    ensemble = _weighted_sum(centred.sparkSession, trees, learning_rate)
+    return ensemble.setFeaturesCol(features).setPredictionCol(grower.getPredictionCol())
+
+
+def _weighted_sum(
+    spark: SparkSession, trees: list[DecisionTreeRegressionModel], weight: float
+) -> GBTRegressionModel:
+    """The trees as an ordinary MLlib model. Only its JVM class can be built from given trees."""
+    gateway = spark.sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for position, tree in enumerate(trees):
+        members[position], weights[position] = tree._java_obj, float(weight)
+    model = regression.GBTRegressionModel("boosted_trees", members, weights, trees[0].numFeatures)
+    return GBTRegressionModel(model)

@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
-    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -17,17 +16,18 @@ from pyspark.sql import functions as F
 from tabforge.execution import materialize
 from tabforge.frames import ROW_ID, extend
 from tabforge.functions.sql import array, double, quote
+from tabforge.models.boosting import boost, default_trees_per_step
 from tabforge.models.spec import ModelSpec
 from tabforge.sources.storage import Folder
 
 # MLlib grows trees level by level at a cost that doubles with each, so "no limit" is not offered.
 DEFAULT_DEPTH = 10
 DEEPEST = 30
+DEFAULT_ROW_SHARE = 0.8
 FIRST_PARTITION_ROWS = 400
 MAX_NUMBERS_PER_TASK = 8_000_000
 
 _MODEL_CLASSES = {"random_forest": RandomForestRegressionModel, "gbm": GBTRegressionModel}
-_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_output"}
 
 
 @dataclass(frozen=True)
@@ -98,18 +98,20 @@ def fit_trees(spec: ModelSpec, training: TreeTrainingSet, seed: int) -> TreeMode
     """Fit a 'random_forest' or a 'gbm'. The spec's ``random_state`` overrides ``seed``."""
     settings = {name: value for name, value in spec.hyperparameters.items() if name != "n_jobs"}
     depth = settings.pop("max_depth", None) or -1
-    shared = {
-        "maxDepth": min(depth, DEEPEST) if depth > 0 else DEFAULT_DEPTH,
-        "maxBins": settings.pop("max_bin", 32),
-        "seed": settings.pop("random_state", seed),
-        **_COLUMNS,
-    }
-    build = _forest if spec.type == "random_forest" else _boosting
-    estimator, notes = build(settings, shared)
-    if shared["maxDepth"] != depth:
-        notes["max_depth"] = f"capped at {shared['maxDepth']}"
+    grower = RandomForestRegressor(
+        featuresCol="_features",
+        labelCol="_label",
+        predictionCol="_output",
+        numTrees=settings.pop("n_estimators", 100),
+        maxDepth=min(depth, DEEPEST) if depth > 0 else DEFAULT_DEPTH,
+        maxBins=settings.pop("max_bin", 32),
+        seed=settings.pop("random_state", seed),
+    )
+    fit = _fit_forest if spec.type == "random_forest" else _fit_boosted
+    ensemble, notes = fit(grower, training.vectors, settings)
+    if grower.getMaxDepth() != depth:
+        notes["max_depth"] = f"capped at {grower.getMaxDepth()}"
     notes |= {name: "not supported" for name, value in settings.items() if value}
-    ensemble = estimator.fit(training.vectors)
     return TreeModel(spec, training.features, training.offset, notes, ensemble)
 
 
@@ -120,41 +122,41 @@ def load_ensemble(
     return _MODEL_CLASSES[spec.type].load((folder / "ensemble").path)
 
 
-def _forest(settings: dict, shared: dict) -> tuple[RandomForestRegressor, dict[str, str]]:
+def _fit_forest(
+    grower: RandomForestRegressor, vectors: DataFrame, settings: dict
+) -> tuple[RandomForestRegressionModel, dict[str, str]]:
     """Takes the settings that it understands out of ``settings``."""
-    estimator = RandomForestRegressor(
-        numTrees=settings.pop("n_estimators", 100),
+    grower.setParams(
         featureSubsetStrategy=str(settings.pop("max_features", None) or "all"),
         minInstancesPerNode=settings.pop("min_samples_leaf", 1),
         bootstrap=settings.pop("bootstrap", True),
         cacheNodeIds=True,
-        **shared,
     )
-    return estimator, {}
+    return grower.fit(vectors), {}
 
 
-def _boosting(settings: dict, shared: dict) -> tuple[GBTRegressor, dict[str, str]]:
+def _fit_boosted(
+    grower: RandomForestRegressor, vectors: DataFrame, settings: dict
+) -> tuple[GBTRegressionModel, dict[str, str]]:
     """Takes the settings that it understands out of ``settings``."""
-    notes = {"learning_rate": "not applied to the first tree"}
+    learning_rate = settings.pop("learning_rate", 0.1)
     feature_share = float(settings.pop("colsample_bytree", 1.0))
-    if feature_share < 1:
-        notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
-    # MLlib fills every level, so a leaf limit can only act through the depth that it takes.
-    leaf_depth = math.ceil(math.log2(settings.pop("num_leaves", 2**DEEPEST)))
-    if leaf_depth < shared["maxDepth"]:
-        shared = shared | {"maxDepth": leaf_depth}
-        notes["num_leaves"] = f"rounded up to {2**leaf_depth}, as full trees of depth {leaf_depth}"
-    estimator = GBTRegressor(
-        maxIter=settings.pop("n_estimators", 100),
-        # MLlib fits each tree to twice the residual, so half the step is the same learning rate.
-        stepSize=settings.pop("learning_rate", 0.1) / 2,
-        minInstancesPerNode=settings.pop("min_child_samples", 20),
-        subsamplingRate=settings.pop("subsample", 1.0),
+    row_share = settings.pop("subsample", DEFAULT_ROW_SHARE)
+    # Without any sampling, trees on the same residuals would all be the same tree.
+    at_once = default_trees_per_step(learning_rate) if min(row_share, feature_share) < 1 else 1
+    trees_per_step = settings.pop("trees_per_step", at_once)
+    grower.setParams(
         featureSubsetStrategy=str(feature_share),
-        checkpointInterval=5,
-        **shared,
+        minInstancesPerNode=settings.pop("min_child_samples", 20),
+        subsamplingRate=row_share,
+        bootstrap=False,
     )
-    return estimator, notes
+    notes = {}
+    if feature_share < 1:
+        notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
+    if trees_per_step > 1:
+        notes["n_estimators"] = f"grown {trees_per_step} at a time, each on {row_share:.0%} of rows"
+    return boost(grower, vectors, grower.getNumTrees(), learning_rate, trees_per_step), notes
 
 
 def _vector(features: Sequence[str]) -> Column:
