@@ -39,12 +39,14 @@ class CleaningRules:
     """How sources are cleaned.
 
     Protected columns lose only their sentinels. Label columns may also turn numeric, but are
-    never filled or dropped for being sparse, so that no label is invented.
+    never filled or dropped for being sparse, so that no label is invented. ``keep_columns`` are
+    filled like any other, however sparse they are.
     """
 
     sentinel_values: tuple[str, ...] = ()
     protect_columns: tuple[str, ...] = ()
     label_columns: tuple[str, ...] = ()
+    keep_columns: tuple[str, ...] = ()
     drop_column_patterns: tuple[str, ...] = ()
     duplicates_subset: tuple[str, ...] | None = None
     impute_strategy: str = "median"
@@ -124,6 +126,7 @@ def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
     names = {name for table in tables.values() for name in data_columns(table)}
     protected = is_in("column_name", rules.protect_columns)
     keeps_gaps = is_in("column_name", sorted(filter(rules.keeps_gaps, names)))
+    may_be_sparse = f"({keeps_gaps} OR {is_in('column_name', rules.keep_columns)})"
     drops_by_name = is_in("column_name", sorted(filter(rules.drops_by_name, names)))
 
     def read_text(name: str) -> str:
@@ -154,7 +157,7 @@ def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
         columns,
         null_share="n_missing / n_rows",
         decision=f"""CASE
-            WHEN n_missing / n_rows > {double(rules.max_null_share)} AND NOT {keeps_gaps}
+            WHEN n_missing / n_rows > {double(rules.max_null_share)} AND NOT {may_be_sparse}
                 THEN 'sparse'
             WHEN {drops_by_name} THEN 'pattern'
             ELSE 'kept' END""",

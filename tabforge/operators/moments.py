@@ -74,7 +74,8 @@ def grouped_moments(
         cells,
         ["group_key", "position"],
         n_rows="count(*)",
-        mean="avg(value)",
+        varies="min(value) < max(value)",
+        mean="if(min(value) < max(value), avg(value), min(value))",
         covariance=array(f"covar_pop(value, {name})" for name in values),
     )
     groups = defaultdict(list)
@@ -118,6 +119,8 @@ def _by_matrix_products(frame: DataFrame, columns: Sequence[str]) -> Moments | N
 
 def _from_rows(columns: Sequence[str], rows: list) -> Moments:
     rows = sorted(rows, key=lambda row: row.position)
-    covariance = np.array([row.covariance for row in rows])
+    # Merging the tasks' partial results can leave a trace of variance in a constant column.
+    varies = np.array([row.varies for row in rows])
+    covariance = np.array([row.covariance for row in rows]) * np.outer(varies, varies)
     mean = np.array([row.mean for row in rows])
     return Moments(tuple(columns), rows[0].n_rows, mean, (covariance + covariance.T) / 2)

@@ -38,6 +38,7 @@ def column_statistics(counts: DataFrame) -> DataFrame:
 
     chi_square compares the value counts with a uniform spread.
     """
+    frequency = f"if({_HAS_VALUE}, n, NULL)"
     columns = summarize(
         counts,
         COLUMN_KEYS,
@@ -48,7 +49,7 @@ def column_statistics(counts: DataFrame) -> DataFrame:
         n_zeros="sum(if(number = 0, n, 0))",
         n_distinct=f"count_if({_HAS_VALUE})",
         n_seen_once=f"count_if({_HAS_VALUE} AND n = 1)",
-        count_variance=f"var_pop(n) FILTER (WHERE {_HAS_VALUE})",
+        count_variance=f"var_pop({frequency}) * int(min({frequency}) < max({frequency}))",
     )
     return extend(
         columns,
@@ -129,7 +130,7 @@ def numeric_shape(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -
         n_zeros="count_if(x = 0)",
         n_negative="count_if(x < 0)",
         mean="avg(x)",
-        deviation="stddev_samp(x)",
+        deviation="stddev_samp(x) * int(min(x) < max(x))",
         min_value="min(x)",
         max_value="max(x)",
         skew="skewness(x)",

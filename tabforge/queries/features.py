@@ -44,8 +44,8 @@ def engineer_clinical_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The clinical recipe's scaled and split matrix, as one row per cell."""
-    assembled = materialize(assembly.assemble_clinical(spark, data_dir))
     folder = output_folder(spark, out_dir, "clinical-features")
+    assembled = (folder / "assembled").write_table(assembly.assemble_clinical(spark, data_dir))
     return _feature_cells(assembled, domain.CLINICAL, folder, {})
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from tabforge.errors import ValidationError
 from tabforge.models.catalog import load_model
 from tabforge.queries import (
     assembly,
@@ -21,6 +22,7 @@ from tabforge.queries import (
     scoring,
     streams,
     training,
+    validation,
 )
 from tabforge.queries.domain import FEATURES, training_set
 from tabforge.sources.registry import ModelRegistry
@@ -56,6 +58,16 @@ def test_raw_copies_have_the_digests_of_their_manifest(given, job):
     assert sorted(zip(manifest.file_id, manifest.sha256)) == expected
 
 
+@pytest.mark.parametrize(
+    "job", [validation.validate_raw_sources, validation.validate_landing_files]
+)
+def test_strict_validation_fails_only_after_writing_its_report(given, spark, tmp_path, job):
+    with pytest.raises(ValidationError):
+        job(spark, str(given.path), str(tmp_path), strict=True)
+    (report,) = tmp_path.iterdir()
+    assert len(pd.read_parquet(report)) == given.result(job).num_rows
+
+
 def test_every_source_has_a_profile(given):
     reports = list(given.stored(profiling.profile_raw_sources).glob("run_id=*/*/source_file=*"))
     assert len(reports) == given.result(profiling.profile_raw_sources).num_rows

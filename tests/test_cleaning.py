@@ -60,6 +60,12 @@ def test_protected_columns_and_labels_keep_their_gaps(clean):
     }
 
 
+def test_kept_columns_are_filled_however_sparse(clean):
+    columns = [[1, 2, 3], ["x", None, None], [None] * 3]
+    cleaned = clean("n int, rare string, empty string", columns, keep_columns=("rare", "empty"))
+    assert (cleaned["rare"], cleaned["empty"]) == (["x"] * 3, ["unknown"] * 3)
+
+
 def test_nan_is_a_gap_infinity_is_a_value_and_other_types_pass_through(clean):
     days = [date(2026, 1, 1), None, date(2026, 1, 3), date(2026, 1, 4)]
     cleaned = clean("x double, day date", [[1.0, math.inf, math.inf, math.nan], days])

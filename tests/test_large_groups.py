@@ -137,6 +137,12 @@ def test_moments_keep_their_precision_beside_large_means(table, monkeypatch, max
     assert moments.moments(frame.limit(0), frame.columns[1:]) is None
 
 
+def test_constants_have_no_variance_however_many_tasks_share_them(spark):
+    constants = [f"{value}D AS c{i}" for i, value in enumerate(np.linspace(0.1, 9.7, 16))]
+    frame = spark.range(0, 343, 1, 7).selectExpr("id", *constants)
+    assert not moments.moments(frame, frame.columns).covariance[1:].any()
+
+
 def test_a_summary_that_outgrows_its_bound_is_an_error_not_a_sample(spark):
     assert len(execution.collect_summary(spark.range(10), "things", limit=10)) == 10
     with pytest.raises(SummaryTooLargeError, match="more than 10 things"):
