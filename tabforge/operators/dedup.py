@@ -13,17 +13,16 @@ from tabforge.functions.sql import quote
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """The whole first row of each key; null keys are equal. ``count_as`` adds the group's size."""
+    """The whole first row of each key; null keys are equal. ``count_as`` adds the group's size.
+
+    Spark sorts each task's rows by the keys, which is fastest with the most varied key first.
+    """
     others = [name for name in frame.columns if name != ROW_ID and name not in keys]
     counted = {count_as: "count(*)"} if count_as else {}
     measures = {ROW_ID: f"min({ROW_ID})", **counted}
-    if not others:
-        return project(summarize(frame, keys, **measures), [*frame.columns, *counted])
-
-    # Spark sorts to aggregate a struct; leading with a hash lets it compare longs, not texts.
-    hashed = extend(frame, _key_hash=f"xxhash64({', '.join(map(quote, keys))})")
-    first = f"min_by(struct({', '.join(map(quote, others))}), {ROW_ID})"
-    groups = summarize(hashed, ["_key_hash", *keys], _first=first, **measures)
+    if others:
+        measures["_first"] = f"min_by(struct({', '.join(map(quote, others))}), {ROW_ID})"
+    groups = summarize(frame, keys, **measures)
     unpacked = extend(groups, **{name: f"_first.{quote(name)}" for name in others})
     return project(unpacked, [*frame.columns, *counted])
 

@@ -61,10 +61,10 @@ def clean_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first answer of each source, facility and question, with its number of copies."""
-    keys = [SOURCE, "facility_id", "question"]
+    keys = ["facility_id", "question"]
     answers = read_table(spark, data_dir, "survey_answers")
-    answers = answers.select(ROW_ID, *keys, "linear_mean_value", "completed_surveys")
-    return first_per_key(answers, keys, count_as="n_copies")
+    answers = answers.select(ROW_ID, SOURCE, *keys, "linear_mean_value", "completed_surveys")
+    return first_per_key(answers, [*keys, SOURCE], count_as="n_copies")
 
 
 def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:

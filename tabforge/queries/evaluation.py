@@ -18,7 +18,7 @@ from tabforge.plans import steps
 from tabforge.queries import domain
 from tabforge.queries.domain import CLINICAL, TARGET, VALUE_COLUMNS, output_folder, read_table
 from tabforge.sources.registry import ModelRegistry
-from tabforge.sources.storage import Folder
+from tabforge.sources.storage import Folder, today
 from tabforge.sources.zones import replace_partitions
 
 THRESHOLDS = {recipe.name: recipe.evaluation for recipe in (CLINICAL, domain.LAGGED, domain.GENE)}
@@ -100,18 +100,19 @@ def retrain_against_production(
     """
     folder = output_folder(spark, out_dir, "retrain")
     rows = read_table(spark, data_dir, "feature_rows")
-    run_id = domain.latest_run_id(rows)
+    run_id = domain.latest_run_id(rows) or today()
     previous = domain.run_rows(rows, domain.latest_run_id(rows, before=run_id), "train")
     specs = [spec for spec in CLINICAL.models if spec.is_linear]
 
     def retrain() -> dict:
-        matrix, models = domain.run_rows(rows, run_id), folder / "models"
+        matrix = domain.run_rows(rows, run_id)
+        models = (folder / "models").partition("run_id", run_id)
         predictions, registry = in_parallel(
             spark,
             lambda: steps.train_and_predict(specs, matrix, domain.FEATURES, TARGET, models),
             lambda: _registry_copy(data_dir, folder),
         )
-        trained = steps.TrainedRun(CLINICAL.name, run_id or "", specs, TARGET, models, predictions)
+        trained = steps.TrainedRun(CLINICAL.name, run_id, specs, TARGET, models, predictions)
         benchmark = complete_rows(previous, VALUE_COLUMNS)
         return steps.evaluate_run(trained, CLINICAL.evaluation, registry, benchmark)
 

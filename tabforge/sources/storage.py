@@ -42,6 +42,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def resolved(self) -> "Folder":
+        """The folder as a full URI, which means the same from any working directory."""
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
     @property
     def parent(self) -> "Folder":
         """The folder that holds this one."""
