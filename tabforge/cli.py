@@ -1,7 +1,9 @@
-"""The command line: run a recipe, list and promote its models, and score new files."""
+"""The command line: run a recipe, list and promote its models, score new files, run a job."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Sequence
 from pathlib import Path
@@ -29,51 +31,64 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabforge").setLevel(logging.INFO)
     try:
-        recipe = _find_recipe(options.recipe)
-        spark = SparkSession.getActiveSession() or build_session()
-        run = Run(Folder(spark, options.workspace), recipe, options.run_id)
-        return options.command(run, options)
+        options.command(SparkSession.getActiveSession() or build_session(), options)
     except TabforgeError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    return 0
 
 
-def _find_recipe(name: str) -> Recipe:
-    path = Path(name)
-    return load_recipe(path) if path.suffix or path.is_dir() else builtin_recipe(name)
-
-
-def _run(run: Run, options: argparse.Namespace) -> int:
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    run = _open_run(spark, options)
     is_ingested = run.manifest("ingest") and not options.start_over
-    tables = {} if is_ingested else _landing(run.spark, run.recipe, options)
+    tables = {} if is_ingested else _landing(spark, run.recipe, options)
     report = run_recipe(run, tables, options.refresh_benchmark, options.start_over)
     model_summary(run).show(_SHOWN_ROWS, truncate=False)
     if report["failed"]:
         raise TabforgeError(f"a model failed or none passed; see {run.zone('reports').path}")
-    return 0
 
 
-def _models(run: Run, _: argparse.Namespace) -> int:
-    versions = mark_serving(run.registry.versions()).orderBy("model_name", "version_no")
+def _models(spark: SparkSession, options: argparse.Namespace) -> None:
+    versions = mark_serving(_open_run(spark, options).registry.versions())
     shown = ["model_name", "version_no", "stage", "is_serving", "run_id", "test_rmse", "test_r2"]
-    versions.select(*shown).show(_SHOWN_ROWS, truncate=False)
-    return 0
+    versions.select(*shown).orderBy(*shown[:2]).show(_SHOWN_ROWS, truncate=False)
 
 
-def _promote(run: Run, options: argparse.Namespace) -> int:
+def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
+    run = _open_run(spark, options)
     run.registry.set_stage(run.recipe.name, options.model, options.version, options.stage)
-    return _models(run, options)
+    _models(spark, options)
 
 
-def _score(run: Run, options: argparse.Namespace) -> int:
-    if Folder(run.spark, options.output).exists():
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    if Folder(spark, options.output).exists():
         raise TabforgeError(f"{options.output} exists already")
+    run = _open_run(spark, options)
     recipe = run.recipe
     scorer = Scorer.serving(run.registry, recipe.name, options.model)
-    assembled = assemble_raw(_landing(run.spark, recipe, options), recipe).table
+    assembled = assemble_raw(_landing(spark, recipe, options), recipe).table
     keys = [recipe.join_strategy.key_column] if recipe.join_strategy else []
     scorer.score_rows(assembled, [ROW_ID, *keys]).write.parquet(options.output)
-    return 0
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    try:
+        job = pkgutil.resolve_name(f"tabforge.queries.{options.name}")
+        takes_out_dir = "out_dir" in inspect.signature(job).parameters
+    except (AttributeError, TypeError, ValueError) as error:
+        raise TabforgeError(f"there is no job {options.name}") from error
+    stored_in = {"out_dir": options.out_dir} if takes_out_dir else {}
+    result = job(spark, options.tables, **stored_in)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _open_run(spark: SparkSession, options: argparse.Namespace) -> Run:
+    path = Path(options.recipe)
+    recipe = load_recipe(path) if path.suffix or path.is_dir() else builtin_recipe(options.recipe)
+    return Run(Folder(spark, options.workspace), recipe, options.run_id)
 
 
 def _landing(spark: SparkSession, recipe: Recipe, options: argparse.Namespace) -> Tables:
@@ -116,4 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True)
     score.add_argument("--output", required=True, help="a new folder for the scores, as Parquet")
     score.set_defaults(command=_score)
+
+    job = commands.add_parser("job", help="run a ready-made job on a folder of tables")
+    job.add_argument("name", help="its module and name, such as profiling.profile_columns")
+    job.add_argument("--tables", required=True, help="the folder that holds the tables")
+    job.add_argument("--out-dir", help="where the job stores its data, models and reports")
+    job.add_argument("--output", help="a new folder for the result; else its first rows are shown")
+    job.set_defaults(command=_job)
     return parser

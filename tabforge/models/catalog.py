@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabforge.execution import map_in_parallel
-from tabforge.frames import ROW_ID, SPLIT, project, summarize
+from tabforge.frames import ROW_ID, SPLIT, project
 from tabforge.functions.sql import array, pick, quote
 from tabforge.models.linear import LinearModel, fit_linear
 from tabforge.models.spec import ModelSpec
@@ -33,14 +33,12 @@ def fit_models(
     ``folder``, each model is saved at :func:`model_folder` as soon as it is fitted.
     """
     rows = project(complete_rows(training, [*features, target]), [ROW_ID, *features, target])
-    joint = tree_rows = None
-    if any(spec.is_linear for spec in specs):
-        joint = moments(rows, [*features, target])
-    if not all(spec.is_linear for spec in specs):
-        n_rows, mean = summarize(rows, n_rows="count(*)", mean=f"avg({quote(target)})").first()
-        tree_rows = TreeTrainingSet.of(rows, features, target, n_rows, mean) if n_rows else None
-    if not (joint or tree_rows):
+    has_linear = any(spec.is_linear for spec in specs)
+    joint = moments(rows, [*features, target] if has_linear else [target])
+    if joint is None:
         return []
+    if not all(spec.is_linear for spec in specs):
+        tree_rows = TreeTrainingSet.of(rows, features, target, joint.n_rows, float(joint.mean[-1]))
 
     def fit(spec: ModelSpec) -> Model:
         model = fit_linear(spec, joint) if spec.is_linear else fit_trees(spec, tree_rows, seed)

@@ -87,7 +87,8 @@ class Assembly:
     """A wide table, and what became of names that clashed.
 
     ``discarded`` lists, by source, the columns that an earlier source already had. Spark ignores
-    case in names, so one that differs only by case gets a suffix; ``renamed`` maps it back.
+    case in names, so one that differs only by case, or equals a bookkeeping column, gets a suffix;
+    ``renamed`` maps it back.
     """
 
     table: DataFrame
@@ -184,7 +185,7 @@ def assemble(sources: Mapping[str, DataFrame], strategy: JoinStrategy) -> Assemb
         lambda name: _Side(with_key(sources[name], strategy), strategy.role(name), key),
         side_names,
     )
-    names = _ColumnNames([*wide.columns, SPLIT])
+    names = _ColumnNames(wide.columns, reserved={ROW_ID, SOURCE, SPLIT, key})
     discarded = {}
     for source, side in zip(side_names, sides):
         clashing = [name for name in side.columns.values() if name in names]
@@ -247,11 +248,11 @@ def _measures_present(measures: DataFrame, declared: set[str]) -> set[str]:
 
 
 class _ColumnNames:
-    """Hands out column names that stay distinct when case is ignored."""
+    """Hands out column names that avoid the reserved ones and stay distinct in any case."""
 
-    def __init__(self, taken: Iterable[str]) -> None:
-        self.exact = set(taken)
-        self.folded = {"", *(name.lower() for name in self.exact)}
+    def __init__(self, taken: Iterable[str], reserved: set[str]) -> None:
+        self.exact = set(taken) - reserved
+        self.folded = {"", *(name.lower() for name in self.exact | reserved)}
         self.renamed = {}
 
     def __contains__(self, name: str) -> bool:

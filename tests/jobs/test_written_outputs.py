@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from tabforge.cli import main
 from tabforge.errors import ValidationError
 from tabforge.models.catalog import load_model
 from tabforge.queries import (
@@ -68,6 +69,14 @@ def test_strict_validation_fails_only_after_writing_its_report(given, spark, tmp
     assert len(pd.read_parquet(report)) == given.result(job).num_rows
 
 
+def test_a_job_can_be_run_from_the_command_line(given, tmp_path):
+    places = "--tables", given.path, "--out-dir", tmp_path, "--output", tmp_path / "result"
+    assert main(["job", "training.fit_ols", *map(str, places)]) == 0
+    saved = document(tmp_path / "models" / "model_name=ols" / "model.json")
+    assert saved["intercept"] in set(pd.read_parquet(tmp_path / "result").coefficient)
+    assert main(["job", "training.fit_nothing", *map(str, places)]) == 1
+
+
 def test_every_source_has_a_profile(given):
     reports = list(given.stored(profiling.profile_raw_sources).glob("run_id=*/*/source_file=*"))
     assert len(reports) == given.result(profiling.profile_raw_sources).num_rows
