@@ -4,6 +4,7 @@ Nothing here deletes. A table is replaced only by Spark's own overwrite of that
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -13,13 +14,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tabforge.errors import MissingInputError
+from tabforge.errors import MissingInputError, TabforgeError
 from tabforge.frames import extend, project
 from tabforge.functions.sql import quote
 
 # What Spark percent-encodes in the name of a partition folder, and its name for empty text.
 _ESCAPED = "\"#%'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TABLE_ENTRY = re.compile(r"part-\d|[._]|[^=]+=")
 
 
 def now() -> str:
@@ -87,7 +89,13 @@ class Folder:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def write_table(self, frame: DataFrame, *partition_by: str) -> DataFrame:
-        """Store a frame as this folder's Parquet table, and return it as read from there."""
+        """Store a frame as this folder's Parquet table, and return it as read from there.
+
+        An earlier version of the table is replaced, but a folder with other content is refused.
+        """
+        foreign = [name for name in self.names() if not _TABLE_ENTRY.match(name)]
+        if foreign:
+            raise TabforgeError(f"{self.path} holds {foreign[0]}, which is not part of a table")
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path)
         return self.read_table(frame.schema, *partition_by)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tabforge.errors import MissingInputError
+from tabforge.errors import MissingInputError, TabforgeError
 from tabforge.execution import materialize
 from tabforge.sources import landing_records
 from tabforge.sources.benchmark import BenchmarkStore
@@ -155,6 +155,13 @@ def test_a_zone_keeps_any_run_id_as_text_and_inside_its_folder(table, folder):
     assert zone.read().isEmpty() and folder.names() == ["zone"]
 
 
+def test_a_table_never_overwrites_other_files(spark, folder, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(TabforgeError, match="notes.txt"):
+        folder.write_table(spark.range(1))
+    assert folder.names() == ["notes.txt"]
+
+
 def test_staging_is_all_or_nothing_and_never_doubles(table, folder, tmp_path, caplog):
     tables = {"t": table("source_file string, x int", [("y/a", None), ("y/leak", 2)])}
     with pytest.raises(MissingInputError, match="y/b, y/c"):
