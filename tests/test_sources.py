@@ -96,7 +96,7 @@ def test_long_cells_and_long_files_do_not_overflow_the_matcher(files):
     assert tuple(sizes) == (50_001, 200_000)
 
 
-def test_files_of_one_name_become_one_source_in_file_order(files, monkeypatch):
+def test_files_of_one_name_become_one_source_in_file_order(files, folder, monkeypatch):
     monkeypatch.setattr(landing_records, "BLOCK_RECORDS", 2)
     delivered = files(
         ("g.parquet", parquet_bytes(id=["NA", "b", None], x=[0.1 + 0.2, math.nan, -math.inf])),
@@ -105,7 +105,7 @@ def test_files_of_one_name_become_one_source_in_file_order(files, monkeypatch):
         ("old/h.csv", b"id\nignored"),
     )
     blocks = materialize(landing_records.decode_files(delivered, ["file_name"]))
-    tables = landing_records.source_tables(blocks)
+    tables = landing_records.source_tables(blocks, folder)
     assert rows_of(tables["h.csv"], "row_id", "id") == [(4, None)]
     assert rows_of(tables["g.parquet"], "row_id", "id", "x") == [
         (1, "NA", "0.30000000000000004"),
