@@ -111,19 +111,28 @@ class Folder:
         restored = extend(stored, **{name: f"coalesce({quote(name)}, '')" for name in texts})
         return project(restored, schema.names)
 
-    def write_json(self, name: str, document: object) -> None:
-        """Store ``<name>.json``. It appears by a rename, so nobody reads half a document."""
+    def write_bytes(self, name: str, content: bytes, replace: bool = True) -> "Folder":
+        """Store a small file and return its path. It appears by a rename, so never by halves.
+
+        Without ``replace``, a file that is already there stays, and that is an ``OSError``.
+        """
         draft = self / f".{name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path)
         try:
-            stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+            stream.write(content)
         finally:
             stream.close()
-        file = self / f"{name}.json"
-        if file.exists():
+        file = self / name
+        if replace and file.exists():
             draft._replace(file)
         else:
             draft.move_to(file)
+        return file
+
+    def write_json(self, name: str, document: object, replace: bool = True) -> None:
+        """Store ``<name>.json`` by :meth:`write_bytes`."""
+        content = json.dumps(document, indent=2, ensure_ascii=False).encode()
+        self.write_bytes(f"{name}.json", content, replace)
 
     def read_json(self, name: str) -> dict | None:
         """The document ``<name>.json``, or None if there is none."""
