@@ -85,7 +85,7 @@ def _add_unit(
 
 def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: float) -> np.ndarray:
     """What the log likelihood gains if a unit that is in no class joins each class."""
-    now, inner, sizes = _xlogx(pairs), pairs.diagonal(), pairs.sum(axis=1)
+    now, inner, sizes = _xlogx(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
     rows = (_xlogx(pairs + after) - now).sum(axis=1)
     columns = (_xlogx(pairs + before[:, None]) - now).sum(axis=0)
     counted_apart = _xlogx(inner + after) + _xlogx(inner + before) - _xlogx(inner)
