@@ -94,7 +94,7 @@ def find_overlaps(
     is no evidence and matches nothing, like a null or empty text on either side. Copies of a row
     are reported once, null ids are carried along, and other columns are ignored.
     """
-    return _overlaps(docs, benchmark, seeds).drop("key")
+    return _overlaps(docs, benchmark, seeds).distinct().drop("key")
 
 
 def drop_contaminated(
