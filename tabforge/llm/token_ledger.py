@@ -9,9 +9,11 @@ follow the manifests only, so an attempt that died leaves no trace in the totals
 """
 
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tabforge.execution import materialize
 from tabforge.frames import conform, extend, local_table, project, summarize
 from tabforge.functions.sql import is_in, literal
 from tabforge.llm.documents import text_function
-from tabforge.llm.vocabularies import load_ranks
+from tabforge.llm.vocabularies import BYTE_BPE_PATTERN, load_ranks
 from tabforge.sources.storage import Folder, now
 
 INSERT, REVISE, DELETE = ACTIONS = ("insert", "revise", "delete")
@@ -28,6 +30,9 @@ GROUP = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
 ENTRIES = f"doc_id bigint, {TOTALS}"
 
+# The pattern matcher in tiktoken overflows its stack on a million blanks in a row.
+_MAX_SPLIT_BY_TIKTOKEN = 500_000
+
 
 def count_tokens(docs: DataFrame, vocabulary: str, version: str | None = None) -> DataFrame:
     """The documents with ``n_tokens`` and ``tokenizer`` in place of their text.
@@ -36,11 +41,17 @@ def count_tokens(docs: DataFrame, vocabulary: str, version: str | None = None) -
     texts have no tokens. Columns of those two names are replaced, and all others are kept.
     """
     encoding = load_ranks(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(encoding)
+    context = docs.sparkSession.sparkContext
+    for_texts, for_pieces = map(context.broadcast, (encoding, load_ranks(vocabulary, "(?s).+")))
+
+    def length(text: str) -> int:
+        if len(text) <= _MAX_SPLIT_BY_TIKTOKEN:
+            return len(for_texts.value.encode_ordinary(text))
+        pieces = Counter(regex.findall(BYTE_BPE_PATTERN, text))
+        return sum(n * len(for_pieces.value.encode_ordinary(piece)) for piece, n in pieces.items())
 
     def lengths(texts: pa.Array) -> pa.Array:
-        encode = shared.value.encode_ordinary
-        return pa.array([len(encode(text)) for text in texts.to_pylist()])
+        return pa.array(map(length, texts.to_pylist()), pa.int64())
 
     counted = {
         "tokenizer": F.lit(version or encoding.name),
