@@ -44,14 +44,15 @@ class ToxicitySettings:
     """Training reads a sample of at most ``sample_bytes`` of whole documents for each label.
 
     Cues are the ``max_cues`` words and stems that lean most towards toxic documents, with a log
-    likelihood ratio of at least ``min_evidence``. ``penalty`` is the L1 penalty on their weights.
+    likelihood ratio of at least ``min_evidence``. ``penalty`` is the L2 penalty on the weight of
+    the weakest such cue. It falls with the square of a cue's evidence.
     """
 
     sample_bytes: int = 48 << 20
     max_cues: int = 4096
     min_evidence: float = 5.0
     penalty: float = 0.3
-    n_steps: int = 400
+    n_steps: int = 250
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,9 @@ class ToxicityModel:
         truth = summarize(labels.where("toxic IN (0, 1)"), ["doc_id"], toxic="max(toxic) = 1")
         labelled = docs.select("doc_id", "text").join(broadcast_if_small(truth), "doc_id")
         sample = materialize(bounded_sample(labelled, "toxic", settings.sample_bytes))
-        cues = _select_cues(sample, settings)
-        weights, bias, leak = _fit(_Bags.of(sample, cues), len(cues), settings)
+        cues, evidence = _select_cues(sample, settings)
+        penalties = settings.penalty * (settings.min_evidence / evidence) ** 2
+        weights, bias, leak = _fit(_Bags.of(sample, cues), penalties, settings.n_steps)
         return cls(cues[weights > 0], weights[weights > 0], bias, leak)
 
     def score(self, docs: DataFrame, min_sentence_score: float = 0.1) -> DataFrame:
@@ -144,8 +146,8 @@ class _Sentences:
         return np.divmod(np.unique(self.feature_sentences[found] * width + cue[found]), width)
 
 
-def _select_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The features that are in more toxic documents than chance explains, strongest first."""
+def _select_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are in more toxic documents than chance explains, and their evidence."""
     scanner = TermScanner()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,15 +165,15 @@ def _select_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     counts = materialize(summarize(partial, ["feature"], toxic="sum(toxic)", n="sum(n)"))
     share = summarize(counts, share="try_divide(sum(toxic), sum(n))").first().share
     if share in (None, 0, 1):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     leaning = extend(
         counts.where(f"toxic > n * {literal(share)}"),
         evidence=f"""toxic * ln(toxic / n / {literal(share)})
             + coalesce((n - toxic) * ln((n - toxic) / n / {literal(1 - share)}), 0)""",
     )
     strongest = leaning.where(F.col("evidence") >= settings.min_evidence)
-    strongest = strongest.orderBy(F.desc("evidence"), "feature").limit(settings.max_cues)
-    return strongest.toArrow()["feature"].to_numpy()
+    strongest = strongest.orderBy(F.desc("evidence"), "feature").limit(settings.max_cues).toArrow()
+    return strongest["feature"].to_numpy(), strongest["evidence"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -219,15 +221,16 @@ class _Bags:
         return np.append(by_weight, [by_bias, by_leak])
 
 
-def _fit(bags: _Bags, n_cues: int, settings: ToxicitySettings) -> tuple[np.ndarray, float, float]:
+def _fit(bags: _Bags, penalties: np.ndarray, n_steps: int) -> tuple[np.ndarray, float, float]:
     """Weights, bias and leak by resilient backpropagation, with the weights held at 0 or above."""
+    n_cues = len(penalties)
     values = np.append(np.ones(n_cues), [-6.0, -4.0])
     lowest = np.append(np.zeros(n_cues), [-12.0, -12.0])
-    highest = np.append(np.full(n_cues, 30.0), [-4.0, 2.0])
+    highest = np.append(np.full(n_cues, 30.0), [-2.0, 2.0])
     steps, previous = np.full(len(values), 0.1), np.zeros(len(values))
-    for _ in range(settings.n_steps):
+    for _ in range(n_steps):
         slopes = bags.gradient(values[:n_cues], *values[n_cues:])
-        slopes[:n_cues] += settings.penalty
+        slopes[:n_cues] += penalties * values[:n_cues]
         agreement = np.sign(slopes) * previous
         steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 0.5)
         previous = np.where(agreement < 0, 0, np.sign(slopes))
