@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tabforge.execution import map_in_parallel
 from tabforge.frames import ROW_ID, SPLIT, project
 from tabforge.functions.sql import array, pick, quote
+from tabforge.models.added import AddedModel
 from tabforge.models.linear import LinearModel, fit_linear
 from tabforge.models.spec import ModelSpec
 from tabforge.models.trees import TreeModel, TreeTrainingSet, fit_trees, load_ensemble
@@ -16,7 +17,7 @@ from tabforge.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-Model = LinearModel | TreeModel
+Model = LinearModel | TreeModel | AddedModel
 
 
 def fit_models(
@@ -37,11 +38,16 @@ def fit_models(
     joint = moments(rows, [*features, target] if has_linear else [target])
     if joint is None:
         return []
-    if not all(spec.is_linear for spec in specs):
+    if any(spec.is_trees for spec in specs):
         tree_rows = TreeTrainingSet.of(rows, features, target, joint.n_rows, float(joint.mean[-1]))
 
     def fit(spec: ModelSpec) -> Model:
-        model = fit_linear(spec, joint) if spec.is_linear else fit_trees(spec, tree_rows, seed)
+        if spec.is_linear:
+            model = fit_linear(spec, joint)
+        elif spec.is_trees:
+            model = fit_trees(spec, tree_rows, seed)
+        else:
+            model = AddedModel.fit(spec, rows, features, target)
         for setting, why in model.not_honoured.items():
             logger.warning("%s: %s is not honoured (%s)", spec.name, setting, why)
         if folder:
@@ -62,7 +68,9 @@ def load_model(folder: Folder) -> Model:
     spec = ModelSpec(**saved.pop("spec"))
     if spec.is_linear:
         return LinearModel(spec, **saved)
-    return TreeModel(spec, ensemble=load_ensemble(spec, folder), **saved)
+    if spec.is_trees:
+        return TreeModel(spec, ensemble=load_ensemble(spec, folder), **saved)
+    return AddedModel.load(spec, saved["features"], folder)
 
 
 def load_version(spark: SparkSession, version: Row) -> Model:

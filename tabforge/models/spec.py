@@ -5,9 +5,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from tabforge.errors import RecipeError
-
-LINEAR_TYPES = ("ols", "ridge", "lasso", "elastic_net")
-TREE_TYPES = ("random_forest", "gbm")
+from tabforge.extensions import LINEAR_TYPES, TREE_TYPES, added_model_types
 
 
 @dataclass(frozen=True)
@@ -19,7 +17,7 @@ class ModelSpec:
     hyperparameters: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        known = LINEAR_TYPES + TREE_TYPES
+        known = (*LINEAR_TYPES, *TREE_TYPES, *added_model_types)
         if self.type not in known:
             raise RecipeError(f"unknown model type {self.type!r}; use one of {', '.join(known)}")
 
@@ -27,3 +25,8 @@ class ModelSpec:
     def is_linear(self) -> bool:
         """Whether the model is a weighted sum of its features."""
         return self.type in LINEAR_TYPES
+
+    @property
+    def is_trees(self) -> bool:
+        """Whether the model is one of the built-in tree ensembles."""
+        return self.type in TREE_TYPES

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
+    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -16,14 +17,13 @@ from pyspark.sql import functions as F
 from tabforge.execution import materialize
 from tabforge.frames import ROW_ID, extend
 from tabforge.functions.sql import array, double, quote
-from tabforge.models.boosting import boost, default_trees_per_step
 from tabforge.models.spec import ModelSpec
 from tabforge.sources.storage import Folder
 
 # MLlib grows trees level by level at a cost that doubles with each, so "no limit" is not offered.
 DEFAULT_DEPTH = 10
 DEEPEST = 30
-DEFAULT_ROW_SHARE = 0.8
+DEFAULT_BINS = 32
 FIRST_PARTITION_ROWS = 400
 MAX_NUMBERS_PER_TASK = 8_000_000
 
@@ -45,7 +45,7 @@ class TreeModel:
 
     def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction as a column."""
-        scored = self.ensemble.transform(frame.withColumn("_features", _vector(self.features)))
+        scored = self.ensemble.transform(frame.withColumn("_features", feature_vector(self.features)))
         shifted = extend(scored, **{output: f"_output + {double(self.offset)}"})
         return shifted.drop("_features", "_output")
 
@@ -90,7 +90,7 @@ class TreeTrainingSet:
         )
         laid_out = rows.repartition(n_partitions, ROW_ID).sortWithinPartitions(ROW_ID)
         label = F.expr(f"{quote(target)} - {double(target_mean)} AS _label")
-        vectors = laid_out.select(_vector(features).alias("_features"), label)
+        vectors = laid_out.select(feature_vector(features).alias("_features"), label)
         return cls(materialize(vectors), tuple(features), target_mean)
 
 
@@ -98,19 +98,22 @@ def fit_trees(spec: ModelSpec, training: TreeTrainingSet, seed: int) -> TreeMode
     """Fit a 'random_forest' or a 'gbm'. The spec's ``random_state`` overrides ``seed``."""
     settings = {name: value for name, value in spec.hyperparameters.items() if name != "n_jobs"}
     depth = settings.pop("max_depth", None) or -1
-    grower = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_output",
-        numTrees=settings.pop("n_estimators", 100),
-        maxDepth=min(depth, DEEPEST) if depth > 0 else DEFAULT_DEPTH,
-        maxBins=settings.pop("max_bin", 32),
-        seed=settings.pop("random_state", seed),
-    )
-    fit = _fit_forest if spec.type == "random_forest" else _fit_boosted
-    ensemble, notes = fit(grower, training.vectors, settings)
-    if grower.getMaxDepth() != depth:
-        notes["max_depth"] = f"capped at {grower.getMaxDepth()}"
+    notes = {}
+    if not 0 < depth <= DEEPEST:
+        depth = DEEPEST if depth > 0 else DEFAULT_DEPTH
+        notes["max_depth"] = f"capped at {depth}"
+    if "max_bin" not in settings:
+        notes["max_bin"] = f"splits are chosen among {DEFAULT_BINS} quantiles of each feature"
+    shared = {
+        "featuresCol": "_features",
+        "labelCol": "_label",
+        "predictionCol": "_output",
+        "maxDepth": depth,
+        "maxBins": settings.pop("max_bin", DEFAULT_BINS),
+        "seed": settings.pop("random_state", seed),
+    }
+    estimator = _forest(settings) if spec.type == "random_forest" else _booster(settings, notes)
+    ensemble = estimator.setParams(**shared).fit(training.vectors)
     notes |= {name: "not supported" for name, value in settings.items() if value}
     return TreeModel(spec, training.features, training.offset, notes, ensemble)
 
@@ -122,43 +125,33 @@ def load_ensemble(
     return _MODEL_CLASSES[spec.type].load((folder / "ensemble").path)
 
 
-def _fit_forest(
-    grower: RandomForestRegressor, vectors: DataFrame, settings: dict
-) -> tuple[RandomForestRegressionModel, dict[str, str]]:
+def feature_vector(features: Sequence[str]) -> Column:
+    """The features as an ML vector. Without any, a constant stands in and models predict the mean."""
+    return array_to_vector(F.expr(array([f"double({quote(name)})" for name in features] or ["0D"])))
+
+
+def _forest(settings: dict) -> RandomForestRegressor:
     """Takes the settings that it understands out of ``settings``."""
-    grower.setParams(
+    return RandomForestRegressor(
+        numTrees=settings.pop("n_estimators", 100),
         featureSubsetStrategy=str(settings.pop("max_features", None) or "all"),
         minInstancesPerNode=settings.pop("min_samples_leaf", 1),
         bootstrap=settings.pop("bootstrap", True),
         cacheNodeIds=True,
     )
-    return grower.fit(vectors), {}
 
 
-def _fit_boosted(
-    grower: RandomForestRegressor, vectors: DataFrame, settings: dict
-) -> tuple[GBTRegressionModel, dict[str, str]]:
-    """Takes the settings that it understands out of ``settings``."""
-    learning_rate = settings.pop("learning_rate", 0.1)
+def _booster(settings: dict, notes: dict[str, str]) -> GBTRegressor:
+    """Takes the settings that it understands out of ``settings``, and notes where MLlib differs."""
     feature_share = float(settings.pop("colsample_bytree", 1.0))
-    row_share = settings.pop("subsample", DEFAULT_ROW_SHARE)
-    # Without any sampling, trees on the same residuals would all be the same tree.
-    at_once = default_trees_per_step(learning_rate) if min(row_share, feature_share) < 1 else 1
-    trees_per_step = settings.pop("trees_per_step", at_once)
-    grower.setParams(
+    notes["learning_rate"] = "the first tree has full weight; all later ones are shrunk"
+    if feature_share < 1:
+        notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
+    return GBTRegressor(
+        maxIter=settings.pop("n_estimators", 100),
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        stepSize=settings.pop("learning_rate", 0.1) / 2,
+        subsamplingRate=settings.pop("subsample", 1.0),
         featureSubsetStrategy=str(feature_share),
         minInstancesPerNode=settings.pop("min_child_samples", 20),
-        subsamplingRate=row_share,
-        bootstrap=False,
     )
-    notes = {}
-    if feature_share < 1:
-        notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
-    if trees_per_step > 1:
-        notes["n_estimators"] = f"grown {trees_per_step} at a time, each on {row_share:.0%} of rows"
-    return boost(grower, vectors, grower.getNumTrees(), learning_rate, trees_per_step), notes
-
-
-def _vector(features: Sequence[str]) -> Column:
-    """Without any feature, a constant stands in and the trees predict the mean."""
-    return array_to_vector(F.expr(array([f"double({quote(name)})" for name in features] or ["0D"])))

@@ -27,15 +27,18 @@ class Thresholds:
 
 
 class Duel(NamedTuple):
-    """A candidate and its Production rival on one benchmark, with 95% intervals."""
+    """A candidate and its Production rival on one benchmark, with 95% intervals.
+
+    The figures of a model that predicts something not finite are None.
+    """
 
     n_rows: int
-    candidate_rmse: float
-    production_rmse: float
-    candidate_low: float
-    candidate_high: float
-    production_low: float
-    production_high: float
+    candidate_rmse: float | None
+    production_rmse: float | None
+    candidate_low: float | None
+    candidate_high: float | None
+    production_low: float | None
+    production_high: float | None
     is_regression: bool
 
 
@@ -46,10 +49,13 @@ def model_scores(predictions: DataFrame) -> DataFrame:
     return train_and_test(metrics, MODEL_KEYS, **position)
 
 
-def gate(scores: DataFrame, thresholds: Mapping[str, Thresholds]) -> DataFrame:
+def gate(
+    scores: DataFrame, thresholds: Mapping[str, Thresholds], tie_decimals: int | None = None
+) -> DataFrame:
     """Add status, reason and is_champion to :func:`model_scores`. Thresholds go by recipe.
 
-    The champion is the passing model with the lowest test error, the first listed on ties.
+    The champion is the passing model with the lowest test error, the first listed on ties. With
+    ``tie_decimals``, errors that round to the same value are tied.
     """
 
     def breaks(metric: str, limit: str) -> str:
@@ -69,8 +75,9 @@ def gate(scores: DataFrame, thresholds: Mapping[str, Thresholds]) -> DataFrame:
         judged,
         status="if(reason IS NULL, 'registered', if(reason = 'metrics', 'error', 'rejected'))",
     )
+    error = "test_rmse" if tie_decimals is None else f"round(test_rmse, {tie_decimals})"
     window = f"""PARTITION BY {', '.join(RUN_KEYS)}
-        ORDER BY isnotnull(reason), round(test_rmse, 9), model_position, model_name"""
+        ORDER BY isnotnull(reason), {error}, model_position, model_name"""
     return extend(judged, is_champion=f"reason IS NULL AND row_number() OVER ({window}) = 1")
 
 
@@ -89,8 +96,8 @@ def duels(
 ) -> list[Duel | None]:
     """Score (candidate, production) pairs on a benchmark, all in one pass and on equal resamples.
 
-    A candidate is a regression only if its whole interval lies above its rival's. A pair has no
-    result if the benchmark is empty or either model predicts something that is not finite.
+    A candidate is a regression only if its whole interval lies above its rival's. An empty
+    benchmark gives no results.
     """
     if not pairs:
         return []
@@ -101,13 +108,14 @@ def duels(
             benchmark = model.predict(benchmark, columns[id(model)])
     errors = {name: f"{quote(target)} - {name}" for name in columns.values()}
     intervals = collect_summary(rmse_intervals(benchmark, [], errors), "models")
-    found = {row.error_name: row for row in intervals if row.rmse is not None}
+    found = {row.error_name: row for row in intervals}
 
     def duel(candidate: Model, production: Model) -> Duel | None:
         new, old = found.get(columns[id(candidate)]), found.get(columns[id(production)])
         if not (new and old):
             return None
         bounds = new.rmse_low, new.rmse_high, old.rmse_low, old.rmse_high
-        return Duel(new.n_rows, new.rmse, old.rmse, *bounds, new.rmse_low > old.rmse_high)
+        is_regression = None not in bounds and new.rmse_low > old.rmse_high
+        return Duel(new.n_rows, new.rmse, old.rmse, *bounds, is_regression)
 
     return [duel(*pair) for pair in pairs]

@@ -53,7 +53,7 @@ def evaluate_and_register(
     """
     folder = output_folder(spark, out_dir, "evaluation")
     scores = evaluation.model_scores(read_table(spark, data_dir, "logged_predictions"))
-    judged = extend(evaluation.gate(scores, THRESHOLDS), model_path="string(NULL)")
+    judged = extend(evaluation.gate(scores, THRESHOLDS, tie_decimals=9), model_path="string(NULL)")
     verdicts = materialize(steps.register_passing(judged, _registry_copy(data_dir, folder)))
 
     limits = [(recipe, *astuple(thresholds)) for recipe, thresholds in THRESHOLDS.items()]
