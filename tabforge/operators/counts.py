@@ -61,7 +61,9 @@ def column_pairs(frame: DataFrame, cells: str, keep: Sequence[str]) -> DataFrame
     keep = [quote(name) for name in keep]
     rows = frame.selectExpr(*keep, f"{cells} AS cells")
     firsts = rows.selectExpr("*", "posexplode_outer(cells) AS (i, a)")
-    return firsts.selectExpr(*keep, "i", "a", "posexplode_outer(cells) AS (j, b)").where("i < j")
+    later = "posexplode(slice(cells, i + 2, size(cells) - i - 1)) AS (step, b)"
+    pairs = firsts.selectExpr(*keep, "i", "a", later)
+    return pairs.selectExpr(*keep, "i", "a", "i + 1 + step AS j", "b")
 
 
 def _explode(frame: DataFrame, values: Mapping[str, str], keep: Sequence[str]) -> DataFrame:

@@ -175,3 +175,31 @@ def test_a_run_without_training_rows_still_is_the_next_runs_baseline(table):
         ("2", "1", 1, 0, None),
         ("3", "2", 0, 1, None),
     ]
+
+
+def test_centres_that_are_still_moving_are_reported(table, monkeypatch, caplog):
+    places = np.random.default_rng(0).normal(size=(200, 2))
+    with points_of(table("a double, b double", places.tolist())) as points:
+        assert kmeans.fit_kmeans(points, [4])[4].describe()["settled"]
+        monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+        assert not kmeans.fit_kmeans(points, [4])[4].describe()["settled"]
+    assert "had not settled" in caplog.text
+
+
+def test_the_full_profile_relates_text_columns_however_many_values_they_have(table):
+    rows = [("s", f"town {i % 500}", f"state {i % 5}", f"kind {i // 500}") for i in range(1000)]
+    frame = table("source_file string, town string, state string, kind string", rows)
+    pairs = profile_sections({"t": frame}, full=True)["cramers_v"]
+    strengths = {(a, b): v for a, b, v in rows_of(pairs, "column_a", "column_b", "cramers_v")}
+    expected = {("kind", "state"): 0, ("kind", "town"): 0, ("state", "town"): 1}
+    assert strengths == pytest.approx(expected)
+
+
+def test_columns_with_the_same_gaps_share_one_rank(table):
+    values = np.random.default_rng(0).integers(9, size=(60, 5)).astype(float)
+    values[:7, [1, 3]], values[50:, 4] = np.nan, np.inf
+    frame = table("a double, b double, c double, d double, e double", values.tolist())
+    assert association._gap_patterns(frame, "abcde") == (60, [0, 1, 4], [0, 1, 0, 1, 2])
+    expected = frame.toPandas().replace(np.inf, np.nan).corr("spearman")
+    pairs = rows_of(association.spearman(frame, "abcde", []), "column_a", "column_b", "spearman")
+    assert [value for *_, value in pairs] == pytest.approx([expected[a][b] for a, b, _ in pairs])
