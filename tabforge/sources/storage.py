@@ -1,14 +1,17 @@
 """Folders on any file system that Spark can reach, holding tables and small JSON documents.
 
-Nothing here deletes. A table is replaced only by Spark's own overwrite of that table's folder.
+A table is replaced only by Spark's own overwrite of that table's folder. Nothing else is deleted,
+but by :class:`OwnFolders`, which removes only what it has made itself.
 """
 
 import json
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import chain, count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +71,11 @@ class Folder:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def first_free(self) -> "Folder":
+        """This path if nothing is there yet, else the first free one of ``path-2``, ``path-3``..."""
+        numbered = (Folder(self.spark, f"{self.path.rstrip('/')}-{n}") for n in count(2))
+        return next(folder for folder in chain([self], numbered) if not folder.exists())
+
     def names(self) -> list[str]:
         """The names of the direct children, sorted; none if the folder does not exist."""
         if not self.exists():
@@ -171,3 +179,23 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolders:
+    """New folders with names of their own, which their maker may remove again."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, Folder] = {}
+
+    def make(self, parent: Folder, prefix: str) -> str:
+        """Create a folder in ``parent`` and return its name."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made[name] = parent / name
+        self._made[name].create()
+        return name
+
+    def keep_only(self, names: Collection[str]) -> None:
+        """Remove the folders that this object has made, but for those named."""
+        for name in self._made.keys() - names:
+            folder = self._made.pop(name)
+            folder._file_system.delete(folder._hadoop_path, True)

@@ -1,6 +1,7 @@
 """Ingesting landing files as they arrive."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ class IngestStream:
 
     folder: Folder
 
-    @property
+    @cached_property
     def drops(self) -> UpsertTable:
         """Per drop: files ingested and ignored, their bytes, and the first and last arrival."""
         return UpsertTable(self.folder / "drops", _merge_drops)

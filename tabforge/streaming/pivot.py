@@ -1,6 +1,7 @@
 """Keeping a pivoted table current while its long rows arrive in any order."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ class PivotStream:
         if not self.pivot.columns:
             raise RecipeError("a streamed pivot needs its columns declared")
 
-    @property
+    @cached_property
     def table(self) -> UpsertTable:
         """The wide table. n_answers counts the usable rows behind each of its rows."""
         return UpsertTable(self.folder / "wide", self._merge)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabforge.errors import TabforgeError
 from tabforge.frames import extend
 from tabforge.sources.storage import Folder
 
@@ -24,13 +23,15 @@ def replay(
     n_batches: int = 3,
     restart_after: int = 2,
 ) -> None:
-    """Deal all rows at random into batches and stream them, stopping and restarting on the way."""
+    """Deal all rows at random into batches and stream them, stopping and restarting on the way.
+
+    Replaying into the same folder again streams only the batches that were not yet finished.
+    """
     outbox, inbox = folder / "outbox", folder / "inbox"
-    if inbox.exists():
-        raise TabforgeError(f"a table has been replayed into {folder.path} already")
-    dealt = extend(table, delivery=f"pmod(xxhash64(monotonically_increasing_id()), {n_batches})")
-    outbox.write_table(dealt, "delivery")
-    inbox.create()
+    if not inbox.exists():
+        lot = f"pmod(xxhash64(monotonically_increasing_id()), {n_batches})"
+        outbox.write_table(extend(table, delivery=lot), "delivery")
+        inbox.create()
     deliveries = outbox.partition_values("delivery")
     for session in (deliveries[:restart_after], deliveries[restart_after:]):
         query = start(read_arrivals(inbox, table.schema))
@@ -38,5 +39,6 @@ def replay(
             for delivery in session:
                 outbox.partition("delivery", delivery).move_to(inbox / f"delivery-{delivery}")
                 query.processAllAvailable()
+            query.processAllAvailable()
         finally:
             query.stop()

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabforge.frames import conform, extend, summarize
+from tabforge.execution import collect_summary, in_parallel
+from tabforge.frames import conform, extend, local_table, project
 from tabforge.functions.sql import literal
 from tabforge.sources.storage import Folder
 from tabforge.sources.zones import replace_partitions
 from tabforge.streaming.upsert import start_batches
 
-_SCHEMA = """request_id bigint, received_at timestamp, received_micros bigint, model_name string,
+_SCHEMA = """request_id bigint, received_at timestamp, model_name string,
     status string, version_no int, stage string, prediction double, prediction_transformed double,
     reason string, payload string, outcome string, batch bigint"""
+_SEEN = "request_id bigint, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -25,12 +27,13 @@ class ScoringStream:
     ``score`` is the batch scoring function, with its models loaded before the stream starts.
 
     A watermark would drop late requests, and state without one would grow for ever, so copies are
-    recognised by looking at what is stored. They share their received_at, which lets Parquet skip
-    all but the batch's own time span.
+    recognised by their stored ids. Copies share their received_at, so the ids are kept by period
+    of that time, and a batch opens only the periods that it has requests of.
     """
 
     folder: Folder
     score: Callable[[DataFrame], DataFrame]
+    period_seconds: int = 24 * 60 * 60
 
     def start(self, requests: DataFrame) -> StreamingQuery:
         """Start or continue on a stream of requests."""
@@ -38,18 +41,30 @@ class ScoringStream:
 
     def handle(self, requests: DataFrame, batch_id: int) -> None:
         """Score one batch. A repeated batch overwrites its own folders."""
-        micros = "unix_micros(received_at)"
-        first, last = summarize(requests, first=f"min({micros})", last=f"max({micros})").first()
-        earlier = self.results().where(
-            f"batch < {batch_id} AND received_micros BETWEEN {literal(first)} AND {literal(last)}"
+        period = f"coalesce(unix_seconds(received_at) DIV {self.period_seconds}, 0)"
+        ids = project(requests, ["request_id"], period=period, batch=literal(batch_id))
+        earlier = self._seen_ids(ids).where(f"batch < {batch_id}").select("request_id")
+        fresh = self.score(requests).join(earlier, "request_id", "left_anti")
+        rows = conform(extend(fresh, batch=literal(batch_id)), _SCHEMA)
+        by_period = ids.hint("rebalance", "period")
+        in_parallel(
+            self.folder.spark,
+            lambda: replace_partitions(rows, self.folder / "results", "outcome", "batch"),
+            lambda: replace_partitions(by_period, self.folder / "seen", "period", "batch"),
         )
-        fresh = self.score(requests).join(earlier.select("request_id"), "request_id", "left_anti")
-        # Spark writes timestamps to Parquet without the statistics that skipping needs.
-        rows = conform(extend(fresh, received_micros=micros, batch=literal(batch_id)), _SCHEMA)
-        replace_partitions(rows, self.folder / "results", "outcome", "batch")
 
     def results(self) -> DataFrame:
         """Everything written so far, scored and rejected."""
         stored = self.folder / "results"
         stored.create()
         return stored.read_table(StructType.fromDDL(_SCHEMA))
+
+    def _seen_ids(self, ids: DataFrame) -> DataFrame:
+        """The ids stored so far for the periods of a batch."""
+        periods = collect_summary(ids.select("period").distinct(), "periods in a batch")
+        folders = ((self.folder / "seen").partition("period", row.period) for row in periods)
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return local_table(ids.sparkSession, [], _SEEN)
+        reader = ids.sparkSession.read.schema(_SEEN)
+        return reader.option("basePath", (self.folder / "seen").path).parquet(*paths)

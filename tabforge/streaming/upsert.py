@@ -1,14 +1,14 @@
 """A stored table that micro-batches are merged into, each exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabforge.frames import stack
-from tabforge.sources.storage import Folder
+from tabforge.sources.storage import Folder, OwnFolders
 
 ALWAYS_REWRITE_BYTES = 128 * 1024 * 1024
 MAX_PENDING_SHARE = 0.25
@@ -30,23 +30,29 @@ class UpsertTable:
     A small table is rewritten with every batch. Beside a large one, batches wait as parts that
     reading merges in, until they are worth a rewrite. So the cost of a batch follows its own
     size, not the table's. Each batch writes to a new folder before a pointer moves to it.
+
+    A superseded part stays for one more batch, for readers that are under way, and is then removed
+    by the object that wrote it. So only a restart leaves old parts behind.
     """
 
     folder: Folder
     merge: Callable[[DataFrame], DataFrame]
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows in. A batch that is delivered again changes nothing."""
         state = self.folder.read_json("table")
         if state and batch_id <= state["parts"][-1]["batch_id"]:
             return
-        parts = state["parts"] if state else []
+        before = parts = state["parts"] if state else []
         if parts and _is_due_for_rewrite([part["bytes"] for part in parts]):
             rows, parts = stack([rows, self._stored(state)]), []
-        target = self.folder.partition("batch", batch_id)
+        name = self._own.make(self.folder, f"batch-{batch_id}")
+        target = self.folder / name
         schema = target.write_table(self.merge(rows)).schema
-        parts.append({"batch_id": batch_id, "bytes": target.size_bytes()})
+        parts = [*parts, {"batch_id": batch_id, "name": name, "bytes": target.size_bytes()}]
         self.folder.write_json("table", {"parts": parts, "schema": schema.jsonValue()})
+        self._own.keep_only({part["name"] for part in [*before, *parts]})
 
     def read(self) -> DataFrame | None:
         """The table as of the last finished batch; None before the first."""
@@ -57,7 +63,7 @@ class UpsertTable:
         return stored if len(state["parts"]) == 1 else self.merge(stored)
 
     def _stored(self, state: dict) -> DataFrame:
-        paths = [self.folder.partition("batch", part["batch_id"]).path for part in state["parts"]]
+        paths = [(self.folder / part["name"]).path for part in state["parts"]]
         return self.folder.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
 
 

@@ -1,6 +1,7 @@
 """Validating rows as they arrive, by the same rules as a stored table."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +19,7 @@ class ValidationStream:
     folder: Folder
     rules: ValidationRules
 
-    @property
+    @cached_property
     def report(self) -> UpsertTable:
         """One row per source, rule and column, with n_rows, n_failed and passed."""
         return UpsertTable(self.folder / "report", self._merge)

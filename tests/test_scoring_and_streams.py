@@ -96,6 +96,35 @@ def test_a_request_appears_once_across_batches_and_retries(requests, models, fol
     assert stored == [(1, "scored", 1), (20, "scored", 0), (21, "rejected", 0)]
 
 
+def test_late_copies_open_only_their_own_day(requests, models, folder, monkeypatch):
+    opened, seen_ids = [], ScoringStream._seen_ids
+
+    def recording(*arguments):
+        found = seen_ids(*arguments)
+        opened.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(ScoringStream, "_seen_ids", recording)
+    job = ScoringStream(folder, lambda batch: score_requests(batch, models, FIELDS))
+    for today in range(1, 31):
+        batch = requests((today, "plain", GOOD), (max(today - 4, 1), "plain", GOOD))
+        job.handle(batch.coalesce(1), today)
+    assert rows_of(job.results(), "request_id", "batch") == [(i, i) for i in range(1, 31)]
+    assert max(opened) <= 4 and set(opened[5:]) == {1}
+
+
+def test_superseded_copies_are_removed_but_only_by_their_writer(table, folder):
+    def add_up(rows):
+        return summarize(rows, ["row_id"], n="sum(n)")
+
+    upsert.UpsertTable(folder, add_up).upsert(table("n bigint", [(1,)]), 0)
+    totals = upsert.UpsertTable(folder, add_up)
+    for batch_id in range(1, 30):
+        totals.upsert(table("n bigint", [(1,)]), batch_id)
+    copies = [name.split("-")[1] for name in folder.names() if name.startswith("batch")]
+    assert copies == ["0", "28", "29"] and rows_of(totals.read()) == [(1, 30)]
+
+
 def test_a_late_row_replaces_only_values_from_later_rows(table, folder):
     pivot = Pivot("", "question", "value", columns={"A": "a", "B": "b"})
     job = PivotStream(folder, JoinStrategy("id", Spine("")), pivot)
@@ -143,3 +172,5 @@ def test_a_replay_restarts_midway_and_the_verdict_follows_the_rows(table, folder
     replay(table("source_file string", [("s",)] * 40), start, folder)
     assert at_start[0] is None and 0 < at_start[1].n_rows < 40 and not at_start[1].passed
     assert rows_of(job.report.read(), "n_rows", "passed") == [(40, True)]
+    replay(table("source_file string", [("s",)] * 40), start, folder)
+    assert rows_of(job.report.read(), "n_rows", "passed") == [(40, True)]
