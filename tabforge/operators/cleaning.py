@@ -1,17 +1,20 @@
 """Cleaning raw sources: sentinels, types, useless columns, gaps and duplicates.
 
-One scan per table fits all of its sources. Applying a fitted plan is a projection, followed by
-one shuffle if duplicates have to go.
+One scan per table fits all of its sources. Applying the fitted plans is a projection and one
+shuffle for the duplicates, shared by all sources that end up with the same columns.
 """
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tabforge.execution import collect_summary, materialize_counted
+from tabforge.execution import collect_summary, materialize_counted, work_folder
+from tabforge.extensions import BUILT_IN_IMPUTERS, added_imputers
 from tabforge.frames import (
     ROW_ID,
     SOURCE,
@@ -20,7 +23,6 @@ from tabforge.frames import (
     data_columns,
     extend,
     numeric_columns,
-    one_source,
     project,
     summarize,
 )
@@ -30,6 +32,7 @@ from tabforge.operators.counts import COLUMN_KEYS, cell_counts
 from tabforge.operators.dedup import drop_duplicates
 from tabforge.operators.imputation import fit_chained_imputer
 from tabforge.operators.ordering import quantiles
+from tabforge.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +56,7 @@ class CleaningRules:
     max_null_share: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.impute_strategy not in ("median", "iterative"):
+        if self.impute_strategy not in (*BUILT_IN_IMPUTERS, *added_imputers):
             logger.warning("unknown impute_strategy %r: using medians", self.impute_strategy)
 
     def drops_by_name(self, column: str) -> bool:
@@ -76,12 +79,12 @@ class ColumnPlan:
     fill: float | str | None
     n_filled: int
 
-    def expression(self, sentinels: tuple[str, ...]) -> str:
-        """SQL for the cleaned cell."""
+    def typed(self, sentinels: tuple[str, ...]) -> str:
+        """SQL for the cell in its cleaned type, before its gaps are filled."""
         cell = present(quote(self.name), self.stored_type, sentinels)
         if self.is_numeric and (self.n_filled or isinstance(self.stored_type, StringType)):
-            cell = as_number(cell, self.stored_type)
-        return f"coalesce({cell}, {literal(self.fill)})" if self.n_filled else cell
+            return as_number(cell, self.stored_type)
+        return cell
 
 
 @dataclass(frozen=True)
@@ -98,30 +101,79 @@ class SourcePlan:
         """The columns that are 'kept', or dropped as 'sparse' or by 'pattern'."""
         return [column.name for column in self.columns if column.decision == decision]
 
+    @property
+    def regressed(self) -> list[str]:
+        """The columns whose gaps are filled by chained regressions."""
+        return [column.name for column in self.columns if column.n_filled and column.fill is None]
+
+    @property
+    def layout(self) -> tuple[tuple[str, str], ...]:
+        """The name and the typed cell of each kept column."""
+        kept = (column for column in self.columns if column.decision == "kept")
+        return tuple((column.name, column.typed(self.rules.sentinel_values)) for column in kept)
+
     def fill(self, tables: Tables) -> DataFrame:
         """The source typed, narrowed and filled, with its duplicates still there."""
-        kept = {
-            column.name: column.expression(self.rules.sentinel_values)
-            for column in self.columns
-            if column.decision == "kept"
-        }
-        rows = project(one_source(tables[self.table_name], self.source_file), [ROW_ID], **kept)
-        regressed = [c.name for c in self.columns if c.n_filled and c.fill is None]
-        if not regressed:
-            return rows
-        inputs = [name for name in numeric_columns(rows) if name not in self.rules.label_columns]
-        return fit_chained_imputer(rows, inputs).apply(rows, regressed)
+        return SourceGroup(tables[self.table_name], (self,)).fill().drop(SOURCE)
 
     def clean(self, tables: Tables) -> DataFrame:
         """The fully cleaned source. Duplicates are judged after filling."""
         return drop_duplicates(self.fill(tables), self.rules.duplicates_subset)
 
 
+@dataclass(frozen=True)
+class SourceGroup:
+    """Sources of one table that have the same layout, and so are cleaned by one scan."""
+
+    table: DataFrame
+    plans: tuple[SourcePlan, ...]
+
+    def fill(self) -> DataFrame:
+        """The sources typed, narrowed and each filled with its own values, with their names."""
+        first, fills = self.plans[0], defaultdict(list)
+        for plan in self.plans:
+            for column in (column for column in plan.columns if column.n_filled):
+                case = f"WHEN {literal(plan.source_file)} THEN {literal(column.fill)}"
+                fills[column.name].append(case)
+        cells = {
+            name: f"coalesce({cell}, CASE {SOURCE} {' '.join(fills[name])} END)"
+            if fills[name]
+            else cell
+            for name, cell in first.layout
+        }
+        own = self.table.where(is_in(SOURCE, [plan.source_file for plan in self.plans]))
+        rows = project(own, [ROW_ID, SOURCE], **cells)
+        if not first.regressed:
+            return rows
+        inputs = [name for name in numeric_columns(rows) if name not in first.rules.label_columns]
+        return fit_chained_imputer(rows, inputs).apply(rows, first.regressed)
+
+    def clean(self) -> DataFrame:
+        """:meth:`fill` without the duplicates within each source."""
+        return drop_duplicates(self.fill(), self.plans[0].rules.duplicates_subset, within=[SOURCE])
+
+
+def group_sources(tables: Tables, plans: Sequence[SourcePlan]) -> list[SourceGroup]:
+    """The plans by table and layout.
+
+    Chained regressions are fitted source by source, so a table that needs them is first sorted by
+    source into the shared folder. Each fit then reads only its own rows.
+    """
+    tables, groups = dict(tables), defaultdict(list)
+    for name in {plan.table_name for plan in plans if plan.regressed}:
+        spark = tables[name].sparkSession
+        tables[name] = Folder(spark, work_folder(spark, "sources")).write_table(tables[name], SOURCE)
+    for plan in plans:
+        groups[plan.table_name, plan.source_file if plan.regressed else plan.layout].append(plan)
+    return [SourceGroup(tables[name], tuple(alike)) for (name, _), alike in groups.items()]
+
+
 def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
     """Per source and column: numeric or text, kept or dropped, and the value for its gaps.
 
     Text turns numeric if over half of its non-null cells are numbers. Numeric columns are filled
-    with their exact median, text with its most frequent value, the smallest on ties.
+    with their exact median or an added imputer's value, text with its most frequent value, the
+    smallest on ties.
     """
     names = {name for table in tables.values() for name in data_columns(table)}
     protected = is_in("column_name", rules.protect_columns)
@@ -147,8 +199,12 @@ def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
         n_numbers="sum(if(number IS NULL, 0, n))",
         commonest="min_by(text, struct(-n, text)) FILTER (WHERE text IS NOT NULL)",
     )
-    medians = quantiles(counts, COLUMN_KEYS, {"median": 0.5}, "number", n_counts)
-    columns = columns.join(medians, list(COLUMN_KEYS), "left")
+    if imputer := added_imputers.get(rules.impute_strategy):
+        fill = imputer(F.col("number"), F.col("n")).cast("double")
+        fills = counts.groupBy(*COLUMN_KEYS).agg(fill.alias("fill"))
+    else:
+        fills = quantiles(counts, COLUMN_KEYS, {"fill": 0.5}, "number", n_counts)
+    columns = columns.join(fills, list(COLUMN_KEYS), "left")
     columns = extend(
         columns, is_numeric=f"NOT is_text OR 2 * n_numbers > n_non_null AND NOT {protected}"
     )
@@ -165,9 +221,9 @@ def column_decisions(tables: Tables, rules: CleaningRules) -> DataFrame:
     is_filled = f"decision = 'kept' AND NOT {keeps_gaps}"
     return extend(
         columns,
-        fill_number=f"if({is_filled} AND is_numeric, median, NULL)",
+        fill_number=f"if({is_filled} AND is_numeric, fill, NULL)",
         fill_text=f"if({is_filled} AND NOT is_numeric, coalesce(commonest, 'unknown'), NULL)",
-    ).drop("is_text", "commonest", "median")
+    ).drop("is_text", "commonest", "fill")
 
 
 def fit_cleaning(tables: Tables, rules: CleaningRules) -> list[SourcePlan]:

@@ -27,6 +27,13 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], count_as: str | None =
     return project(unpacked, [*frame.columns, *counted])
 
 
-def drop_duplicates(frame: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """The first of the rows that are equal in ``subset``, by default in all but the row id."""
-    return first_per_key(frame, subset or [name for name in frame.columns if name != ROW_ID])
+def drop_duplicates(
+    frame: DataFrame, subset: Sequence[str] | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """The first of the rows that are equal in ``subset``, by default in all but the row id.
+
+    Listed columns that the frame lacks are skipped. Rows that differ ``within`` are never equal.
+    """
+    columns = [name for name in frame.columns if name not in (ROW_ID, *within)]
+    present = [name for name in subset or () if name in columns]
+    return first_per_key(frame, [*(present or columns), *within])

@@ -3,7 +3,8 @@
 Taken literally, the method reads the data once per column and sweep. But a regression needs only
 means and covariances, and among rows that miss the same columns every fill is the same linear
 map. So one pass collects the moments of each missingness pattern and all sweeps run on those.
-Tables with too many patterns for that are read once per regression.
+With too many patterns for that, the complete rows are summed once, and only the others are kept
+and visited for each regression.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,14 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabforge.execution import collect_summary
+from tabforge.execution import collect_summary, materialize
 from tabforge.frames import extend, project, summarize
-from tabforge.functions.cells import is_finite
-from tabforge.functions.sql import double, quote
+from tabforge.functions.sql import any_of, double, quote
 from tabforge.models.solvers import bayesian_ridge
-from tabforge.operators.batches import map_batches, to_matrix
+from tabforge.operators.batches import map_batches, sum_over_rows, to_matrix
 from tabforge.operators.counts import finite_values, melt
-from tabforge.operators.moments import Moments, grouped_moments, moments
+from tabforge.operators.moments import Moments, complete_rows, grouped_moments
 
 MAX_PATTERN_NUMBERS = 2_000_000
 
@@ -56,11 +56,14 @@ class ChainedImputer:
 
         return map_batches(frame, fill_batches, frame.schema)
 
-    def replay(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """The filled matrix at the start and after each regression. It is updated in place."""
+    def replay(self, values: np.ndarray, start: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The filled matrix at the start and after each regression. It is updated in place.
+
+        Gaps begin at the column means, or at their cells in ``start``.
+        """
         missing = ~np.isfinite(values)
         gaps = [np.flatnonzero(column) for column in missing.T]
-        filled = np.where(missing, self.means, values)
+        filled = np.where(missing, self.means if start is None else start, values)
         yield filled
         for step in self.regressions:
             rows = gaps[step.position]
@@ -96,22 +99,69 @@ def fit_chained_imputer(
 
     settled = tolerance * max(row.magnitude for row in stats.values())
     patterns = _PatternMoments.collect(frame, imputer)
-    for sweep_no in range(1, max_sweeps + 1):
+    if not patterns:
+        return _sweep_rows(frame, imputer, order, max_sweeps, settled)
+    steps = []
+    for position in order * max_sweeps:
+        steps.append(_regress(patterns.where_observed(position), position))
+        patterns.fill(steps[-1])
+    # Sweeps over pattern moments cost nothing, so one look at the rows can judge them all.
+    changes = _largest_changes(frame, replace(imputer, regressions=tuple(steps)), len(order))
+    n_sweeps = 1 + np.flatnonzero(changes < settled).min(initial=max_sweeps)
+    return replace(imputer, regressions=tuple(steps[: n_sweeps * len(order)]))
+
+
+def _sweep_rows(
+    frame: DataFrame, start: ChainedImputer, order: list[int], max_sweeps: int, settled: float
+) -> ChainedImputer:
+    """Fit on the incomplete rows themselves. They carry their fills from one sweep to the next."""
+    columns, means, width = start.columns, start.means, len(start.columns)
+    shape = (width + 1, width + 1)
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        lifted = np.column_stack([np.ones(len(rows)), rows - means])
+        return lifted.T @ lifted
+
+    def where_observed(state: DataFrame, sweep: ChainedImputer, position: int) -> Moments:
+        def partial_sum(rows: np.ndarray) -> np.ndarray:
+            *_, filled = sweep.replay(*np.hsplit(rows[np.isfinite(rows[:, position])], 2))
+            return products(filled)
+
+        sums = complete + sum_over_rows(state, partial_sum, shape)
+        offset = sums[0, 1:] / sums[0, 0]
+        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(offset, offset)
+        return Moments(columns, int(sums[0, 0]), means + offset, covariance)
+
+    complete = sum_over_rows(project(complete_rows(frame, columns), columns), products, shape)
+    values = {f"value_{i}": quote(name) for i, name in enumerate(columns)}
+    fills = {f"fill_{i}": double(mean) for i, mean in enumerate(means)}
+    incomplete = frame.where(any_of(f"{cell} IS NULL" for cell in values.values()))
+    state, steps = materialize(project(incomplete, **values, **fills)), []
+    for _ in range(max_sweeps):
+        sweep = start
         for position in order:
-            if patterns:
-                step = _regress(patterns.where_observed(position), position)
-                patterns.fill(step)
-            else:
-                observed = frame.where(is_finite(quote(usable[position])))
-                step = _regress(moments(imputer.apply(observed), usable), position)
-            imputer = replace(imputer, regressions=(*imputer.regressions, step))
-        # Sweeps over pattern moments cost nothing, so one look at the rows can judge them all.
-        if not patterns or sweep_no == max_sweeps:
-            calm = np.flatnonzero(_largest_changes(frame, imputer, len(order)) < settled)
-            if calm.size:
-                needed = (calm[0] + 1) * len(order)
-                return replace(imputer, regressions=imputer.regressions[:needed])
-    return imputer
+            step = _regress(where_observed(state, sweep, position), position)
+            sweep = replace(sweep, regressions=(*sweep.regressions, step))
+        steps += sweep.regressions
+        swept = materialize(_after_sweep(state, sweep))
+        if swept.where(f"change >= {double(settled)}").isEmpty():
+            break
+        state = swept.drop("change")
+    return replace(start, regressions=tuple(steps))
+
+
+def _after_sweep(state: DataFrame, sweep: ChainedImputer) -> DataFrame:
+    """Rows of values and fills with the fills brought up to date, and their summed ``change``."""
+    names = [*state.columns, "change"]
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, fills = np.hsplit(to_matrix(batch, names[:-1]), 2)
+            *_, filled = sweep.replay(values, fills)
+            change = np.abs(filled - fills).sum(axis=1, where=np.isnan(values))
+            yield pa.record_batch([*values.T, *filled.T, change], names=names)
+
+    return map_batches(state, advance, extend(state, change="double(NULL)").schema)
 
 
 class _PatternMoments:

@@ -4,19 +4,21 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tabforge.errors import MissingInputError
 from tabforge.execution import collect_summary, map_in_parallel, materialize, partitions_for
-from tabforge.frames import ROW_ID, SPLIT, Tables, extend, local_table, project
+from tabforge.frames import ROW_ID, SOURCE, SPLIT, TABLE, Tables, extend, local_table, project
 from tabforge.functions.sql import is_in, literal
 from tabforge.models.catalog import fit_models, load_version, model_folder, predict_all
 from tabforge.models.spec import ModelSpec
 from tabforge.operators.assembly import Assembly, assemble, union_sources
 from tabforge.operators.cleaning import (
     CleaningRules,
+    SourceGroup,
     SourcePlan,
     fit_cleaning,
+    group_sources,
     without_dropped_names,
 )
 from tabforge.operators.evaluation import MODEL_KEYS, Thresholds, duels, gate, model_scores
@@ -27,6 +29,7 @@ from tabforge.plans.recipe import Recipe
 from tabforge.plans.run import Output, StageResult
 from tabforge.sources.registry import ModelRegistry
 from tabforge.sources.storage import Folder, now
+from tabforge.sources.zones import replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -36,13 +39,20 @@ HEAVY_ROW_LOSS = 0.2
 def write_cleaned(tables: Tables, rules: CleaningRules, folder: Folder) -> StageResult:
     """Store every source cleaned, each with its own schema, and report what changed."""
 
-    def write(plan: SourcePlan) -> Output:
-        place = folder.partition("table_name", plan.table_name)
-        place = place.partition("source_file", plan.source_file)
-        return Output.write(plan.source_file, plan.clean(tables), place)
-
-    plans = fit_cleaning(tables, rules)
-    outputs = map_in_parallel(folder.spark, write, plans)
+    def write(group: SourceGroup) -> list[Output]:
+        place, cleaned = folder.partition(TABLE, group.plans[0].table_name), group.clean()
+        sources = [plan.source_file for plan in group.plans]
+        sizes = (F.count_if(F.col(SOURCE) == s).alias(f"n_{i}") for i, s in enumerate(sources))
+        observation = Observation()
+        replace_partitions(cleaned.observe(observation, *sizes), place, SOURCE)
+        return [
+            Output(source, place.partition(SOURCE, source), cleaned.drop(SOURCE).schema, n_rows)
+            for source, n_rows in zip(sources, observation.get.values())
+        ]
+
+    groups = group_sources(tables, fit_cleaning(tables, rules))
+    plans = [plan for group in groups for plan in group.plans]
+    outputs = [output for some in map_in_parallel(folder.spark, write, groups) for output in some]
     return StageResult(outputs, {"sources": list(map(_cleaning_report, plans, outputs))})
 
 
@@ -148,8 +158,8 @@ def evaluate_run(
 ) -> dict:
     """Gate and register a run's models, compare them with Production, and return the report.
 
-    The comparison is advice: a regression does not block registration. The run has failed if any
-    model has no usable metrics, or none passed.
+    The comparison is advice: a regression does not block registration, and if it cannot be made,
+    not_compared says why. The run has failed if any model has no usable metrics, or none passed.
     """
     listed = [
         (trained.recipe, trained.run_id, spec.name, i, model_folder(trained.folder, spec.name).path)
@@ -166,9 +176,11 @@ def evaluate_run(
     verdicts = register_passing(gate(scores, {trained.recipe: thresholds}), registry)
     rows = sorted(collect_summary(verdicts, "models"), key=lambda row: row.model_position)
     passed = [row for row in rows if row.status == "registered"]
-    compared = {}
-    if benchmark is not None:
-        compared = _against_production(passed, trained, registry, benchmark)
+    compared, skipped = _against_production(passed, trained, registry, benchmark)
+    advice = [
+        {"production": compared.get(row.model_name), "not_compared": skipped.get(row.model_name)}
+        for row in rows
+    ]
     return {
         "recipe": trained.recipe,
         "run_id": trained.run_id,
@@ -176,33 +188,51 @@ def evaluate_run(
         "thresholds": asdict(thresholds),
         "champion": next((row.model_name for row in rows if row.is_champion), None),
         "failed": not passed or any(row.status == "error" for row in rows),
-        "models": [row.asDict() | {"production": compared.get(row.model_name)} for row in rows],
+        "models": [row.asDict() | comparison for row, comparison in zip(rows, advice)],
     }
 
 
 def _against_production(
-    passed: list, trained: TrainedRun, registry: ModelRegistry, benchmark: DataFrame
-) -> dict[str, dict]:
-    """By name, each candidate's duel with its Production version, where both can be scored."""
+    passed: list, trained: TrainedRun, registry: ModelRegistry, benchmark: DataFrame | None
+) -> tuple[dict[str, dict], dict[str, str]]:
+    """By name, the candidates' duels with their Production versions, and why the others have none.
+
+    A stored model or benchmark can be damaged in any way, and none of them may cost the report.
+    """
+    if benchmark is None:
+        return {}, {row.model_name: "there is no benchmark" for row in passed}
     live = registry.versions().where(f"recipe = {literal(trained.recipe)} AND stage = 'Production'")
     rivals = {row.model_name: row for row in collect_summary(serving_versions(live), "models")}
-    pairs, needed = {}, {trained.target}
-    for candidate in (row for row in passed if row.model_name in rivals):
+    pairs, compared, skipped = {}, {}, {}
+    for candidate in passed:
         name = candidate.model_name
+        if name not in rivals:
+            skipped[name] = "there is no Production version"
+            continue
         try:
             pair = tuple(load_version(benchmark.sparkSession, v) for v in (candidate, rivals[name]))
-        except MissingInputError as error:
-            logger.warning("%s is not compared with Production: %s", name, error)
+            lacking = {trained.target, *pair[0].features, *pair[1].features} - set(benchmark.columns)
+        except Exception as error:
+            skipped[name] = f"a model cannot be loaded: {error!r}"
             continue
-        columns = {trained.target, *pair[0].features, *pair[1].features}
-        if columns <= set(benchmark.columns):
-            pairs[name], needed = pair, needed | columns
+        if lacking:
+            skipped[name] = f"the benchmark lacks {', '.join(sorted(lacking))}"
         else:
-            logger.warning("%s is not compared with Production: the benchmark lacks columns", name)
-    if not pairs:
-        return {}
-    results = duels(complete_rows(benchmark, sorted(needed)), trained.target, list(pairs.values()))
-    return {name: duel._asdict() for name, duel in zip(pairs, results) if duel}
+            pairs[name] = pair
+
+    needed = {name for pair in pairs.values() for model in pair for name in model.features}
+    try:
+        rows = complete_rows(benchmark, sorted({trained.target, *needed}))
+        for name, duel in zip(pairs, duels(rows, trained.target, list(pairs.values()))):
+            if duel and None not in duel:
+                compared[name] = duel._asdict()
+            else:
+                skipped[name] = "a prediction is not finite" if duel else "the benchmark is empty"
+    except Exception as error:
+        skipped |= dict.fromkeys(pairs, f"the benchmark cannot be scored: {error!r}")
+    for name in skipped.keys() & rivals.keys():
+        logger.warning("%s is not compared with Production: %s", name, skipped[name])
+    return compared, skipped
 
 
 def _cleaning_report(plan: SourcePlan, output: Output) -> dict:
@@ -219,5 +249,6 @@ def _cleaning_report(plan: SourcePlan, output: Output) -> dict:
         "sparse_dropped": sorted(plan.names("sparse")),
         "pattern_dropped": sorted(plan.names("pattern")),
         "cells_filled": sum(column.n_filled for column in plan.columns),
+        "fills": {column.name: column.fill for column in plan.columns if column.fill is not None},
         "heavy_row_loss": heavy_loss,
     }

@@ -5,14 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.execution import map_in_parallel
-from tabforge.frames import ROW_ID, SOURCE, align, extend, local_table, project, stack
+from tabforge.frames import ROW_ID, SOURCE, align, local_table, project, stack
 from tabforge.functions.cells import is_finite
-from tabforge.functions.sql import array, literal
+from tabforge.functions.sql import array
 from tabforge.operators.cleaning import (
     CleaningRules,
-    SourcePlan,
     column_decisions,
     fit_cleaning,
+    group_sources,
     without_dropped_names,
 )
 from tabforge.operators.counts import COLUMN_KEYS, melt
@@ -94,9 +94,6 @@ def _cleaned_rows(
 ) -> DataFrame:
     schema = f"row_id bigint, source_file string, {columns}"
     tables = without_dropped_names(read_tables(spark, data_dir, [name]), rules)
-
-    def cleaned(plan: SourcePlan) -> DataFrame:
-        return align(extend(plan.clean(tables), source_file=literal(plan.source_file)), schema)
-
-    sources = map_in_parallel(spark, cleaned, fit_cleaning(tables, rules))
+    groups = group_sources(tables, fit_cleaning(tables, rules))
+    sources = map_in_parallel(spark, lambda group: align(group.clean(), schema), groups)
     return stack(sources) if sources else local_table(spark, [], schema)

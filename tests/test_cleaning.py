@@ -8,7 +8,7 @@ import pytest
 
 from tabforge.frames import extend
 from tabforge.operators import imputation
-from tabforge.operators.cleaning import CleaningRules, fit_cleaning
+from tabforge.operators.cleaning import CleaningRules, fit_cleaning, group_sources
 from tabforge.operators.dedup import first_per_key
 from tabforge.plans.steps import write_cleaned
 from tests import brute_force
@@ -93,6 +93,48 @@ def test_sources_are_stored_apart_and_heavy_losses_flagged(table, folder):
     assert [source.count() for source in stored] == [o.n_rows for o in result.outputs] == [1, 4]
 
 
+def counting_scans(frame):
+    """The frame in one task, and a counter of how often that task has run."""
+    scans = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        scans.add(1)
+        return batches
+
+    return frame.coalesce(1).mapInArrow(count, frame.schema), scans
+
+
+def test_scans_do_not_grow_with_the_sources_and_each_keeps_its_own_fills(table, folder):
+    def scans_for(n_sources):
+        rows = [(f"s{i}", cell) for i in range(n_sources) for cell in (str(i), str(i), None, "99")]
+        counted, scans = counting_scans(table("source_file string, x string", rows))
+        result = write_cleaned({"t": counted}, CleaningRules(), folder / str(n_sources))
+        stored = {out.name: rows_of(out.folder.read_table(), "x") for out in result.outputs}
+        assert stored == {f"s{i}": [(i,), (99,)] for i in range(n_sources)}
+        return scans.value
+
+    assert scans_for(12) == scans_for(1) == 2
+
+
+def test_duplicates_are_judged_within_a_source_on_the_columns_that_it_has(table):
+    rows = [("a", "1", "x"), ("a", "1", "y"), ("b", "1", "x")]
+    tables = {"t": table("source_file string, id string, note string", rows)}
+    for subset, kept in ((("id", "absent"), [1, 3]), (("absent",), [1, 2, 3])):
+        (group,) = group_sources(tables, fit_cleaning(tables, CleaningRules(duplicates_subset=subset)))
+        assert [row_id for row_id, in rows_of(group.clean(), "row_id")] == kept
+
+
+def test_a_wide_imputation_does_not_read_its_source_for_each_regression(table):
+    random, names = np.random.default_rng(1), [f"x{i}" for i in range(40)]
+    truth = random.normal(size=(1500, 1)) + 0.1 * random.normal(size=(1500, 40))
+    values = np.where(random.random(truth.shape) < 0.15, np.nan, truth)
+    frame = table(", ".join(f"{name} double" for name in names), values.tolist())
+    counted, scans = counting_scans(frame)
+    imputer = imputation.fit_chained_imputer(counted, names, max_sweeps=2)
+    assert len(imputer.regressions) == 80 and scans.value <= 4
+    assert np.abs(np.array(rows_of(imputer.apply(frame)))[:, 1:] - truth).max() < 0.7
+
+
 @pytest.fixture
 def gappy() -> np.ndarray:
     random = np.random.default_rng(0)
