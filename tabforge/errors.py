@@ -2,7 +2,14 @@
 
 
 class TabforgeError(Exception):
-    """Base class of this package's own errors."""
+    """Base class of this package's own errors.
+
+    ``stop_reason`` is a short code, set when the delivered data leave a run no way to go on.
+    """
+
+    def __init__(self, message: str, stop_reason: str | None = None) -> None:
+        super().__init__(message)
+        self.stop_reason = stop_reason
 
 
 class RecipeError(TabforgeError, ValueError):

@@ -62,7 +62,9 @@ def union_gene_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def list_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and Parquet landing files that cannot be read, and why, for their senders."""
     files = read_table(spark, data_dir, "landing_files")
-    blocks = landing_records.decode_files(files, ["drop_id", "file_name"])
+    carried = ["drop_id", "file_name"]
+    parquet = landing_records.decode_parquet(files, carried, with_records=False)
+    blocks = landing_records.decode_csv(files, carried).unionByName(parquet)
     return landing_records.unreadable_files(materialize(blocks.drop("records", "header")))
 
 
@@ -96,11 +98,11 @@ def stage_lagged_sources(
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the hospital directory as CSV, and return it as read back."""
+    """Export the hospital directory as CSV, beside any earlier export, and read it back."""
     hospitals = read_table(spark, data_dir, "hospitals")
-    path = output_folder(spark, out_dir, "hospitals-csv").path
+    path = output_folder(spark, out_dir, "hospitals-csv").first_free().path
     write_csv(hospitals, path)
-    return read_csv(spark, path, hospitals.schema, line_end="\n")
+    return read_csv(spark, path, hospitals.schema, multi_line=True, line_end="\n")
 
 
 def rerun_overwrites_run(

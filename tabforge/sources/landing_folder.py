@@ -13,26 +13,21 @@ from tabforge.operators.ordering import running_totals
 from tabforge.sources.csv_files import infer_numbers, read_csv
 from tabforge.sources.storage import Folder
 
+# A file's bytes travel as one cell, which has to fit into a task's memory.
+MAX_KEPT_BYTES = 256 * 1024 * 1024
+
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
 def read_landing_folder(
-    folder: Folder, only: Collection[str] = (), multi_line: bool = True
+    folder: Folder, only: Collection[str] = (), multi_line: bool | None = None
 ) -> dict[str, DataFrame]:
     """Every ``.csv`` and ``.parquet`` entry, or ``only`` some, each as a table of one source.
 
     An entry may be a folder of part files. Row ids count from 1 through the entries in the order
     of their names, and through each in file order, however Spark divides the reading.
     """
-    names = [
-        name
-        for name in folder.names()
-        if name.lower().endswith((".csv", ".parquet")) and not name.startswith((".", "_"))
-    ]
-    names = [name for name in names if name in only or not only]
-    if not names:
-        raise MissingInputError(f"{folder.path} holds no CSV or Parquet file to read")
-
+    names = _entries(folder, only)
     scans = map_in_parallel(folder.spark, lambda name: _scan(folder, name, multi_line), names)
     splits = stack(
         summarize(scan, ["_split"], n="count(*)", first="min(_place)") for scan in scans
@@ -47,9 +42,47 @@ def read_landing_folder(
     return {name: numbered(scan) for name, scan in zip(names, scans)}
 
 
-def _scan(folder: Folder, name: str, multi_line: bool) -> DataFrame:
+def read_landing_bytes(folder: Folder, only: Collection[str] = ()) -> DataFrame:
+    """The files of the same entries, with file_name (the entry), path, size_bytes and file_bytes.
+
+    A file above ``MAX_KEPT_BYTES`` is listed without its bytes. Deliver such data as a folder of
+    parts to have it kept and checksummed too.
+    """
+
+    def files_of(name: str) -> DataFrame:
+        files = folder.spark.read.format("binaryFile").load(_path(folder, name))
+        kept, listed = (files.where(f"length {test} {MAX_KEPT_BYTES}") for test in ("<=", ">"))
+        return project(
+            stack([kept, listed.drop("content")]),
+            ["path"],
+            file_name=literal(name),
+            arrived_at="modificationTime",
+            size_bytes="length",
+            file_bytes="content",
+        )
+
+    return stack(map(files_of, _entries(folder, only)))
+
+
+def _entries(folder: Folder, only: Collection[str]) -> list[str]:
+    names = [
+        name
+        for name in folder.names()
+        if name.lower().endswith((".csv", ".parquet")) and not name.startswith((".", "_"))
+    ]
+    names = [name for name in names if name in only or not only]
+    if not names:
+        raise MissingInputError(f"{folder.path} holds no CSV or Parquet file to read", "no_files")
+    return names
+
+
+def _path(folder: Folder, name: str) -> str:
+    return (folder / name.translate(_GLOB_ESCAPES)).path
+
+
+def _scan(folder: Folder, name: str, multi_line: bool | None) -> DataFrame:
     """An entry's rows, with the file split they came from and a counter that rises within it."""
-    path = (folder / name.translate(_GLOB_ESCAPES)).path
+    path = _path(folder, name)
     if name.lower().endswith(".csv"):
         rows = infer_numbers(read_csv(folder.spark, path, multi_line=multi_line))
     else:

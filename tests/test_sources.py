@@ -187,3 +187,22 @@ def test_the_current_benchmark_is_the_one_refreshed_last(table, folder):
     replaced = store.refresh("1", rows.orderBy("x"))
     assert rows_of(store.read()) == rows_of(rows)
     assert (replaced["n_rows"], replaced["checksum"]) == (3, first["checksum"])
+
+
+def test_a_large_csv_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    plain = "id,note\n" + "".join(f'{i},"a ""b"", c"\n' for i in range(2000))
+    (tmp_path / "plain.csv").write_text(plain)
+    (tmp_path / "broken.csv").write_text(plain + '2000,"two\nlines"\n')
+    split, whole = (read_csv(session, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+    assert split.rdd.getNumPartitions() > 5 and set(rows_of(split, "note")) == {('a "b", c',)}
+    assert whole.count() == 2001 and max(rows_of(whole, "note")) == ("two\nlines",)
+
+
+def test_parquet_records_keep_their_numbers_across_uneven_row_groups(files):
+    sink = io.BytesIO()
+    pq.write_table(pa.table({"n": range(1, 2501)}), sink, row_group_size=700)
+    blocks = landing_records.decode_parquet(files(("x.parquet", sink.getvalue())))
+    numbered = rows_of(landing_records.named_cells(blocks, [], {"n": "n"}))
+    assert numbered == [(n, str(n)) for n in range(1, 2501)]
