@@ -11,11 +11,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tabforge.errors import TabforgeError
-from tabforge.frames import ROW_ID, Tables
+from tabforge.frames import ROW_ID
 from tabforge.operators.versions import STAGES, mark_serving
-from tabforge.plans.recipe import Recipe, builtin_recipe, load_recipe
+from tabforge.plans.recipe import builtin_recipe, load_recipe
 from tabforge.plans.run import Run
-from tabforge.plans.runner import model_summary, run_recipe
+from tabforge.plans.runner import model_summary, run_folder
 from tabforge.plans.serving import Scorer
 from tabforge.plans.steps import assemble_raw
 from tabforge.session import build_session
@@ -40,9 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     run = _open_run(spark, options)
-    is_ingested = run.manifest("ingest") and not options.start_over
-    tables = {} if is_ingested else _landing(spark, run.recipe, options)
-    report = run_recipe(run, tables, options.refresh_benchmark, options.start_over)
+    landing = Folder(spark, options.landing)
+    report = run_folder(
+        run, landing, options.refresh_benchmark, options.start_over, options.multi_line
+    )
     model_summary(run).show(_SHOWN_ROWS, truncate=False)
     if report["failed"]:
         raise TabforgeError(f"a model failed or none passed; see {run.zone('reports').path}")
@@ -66,7 +67,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     run = _open_run(spark, options)
     recipe = run.recipe
     scorer = Scorer.serving(run.registry, recipe.name, options.model)
-    assembled = assemble_raw(_landing(spark, recipe, options), recipe).table
+    tables = read_landing_folder(Folder(spark, options.landing), recipe.sources, options.multi_line)
+    assembled = assemble_raw(tables, recipe).table
     keys = [recipe.join_strategy.key_column] if recipe.join_strategy else []
     scorer.score_rows(assembled, [ROW_ID, *keys]).write.parquet(options.output)
 
@@ -91,11 +93,6 @@ def _open_run(spark: SparkSession, options: argparse.Namespace) -> Run:
     return Run(Folder(spark, options.workspace), recipe, options.run_id)
 
 
-def _landing(spark: SparkSession, recipe: Recipe, options: argparse.Namespace) -> Tables:
-    folder = Folder(spark, options.landing)
-    return read_landing_folder(folder, recipe.sources, multi_line=not options.one_line_records)
-
-
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("recipe", help="a recipe file or folder, or a built-in recipe's name")
@@ -105,8 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="the folder of CSV and Parquet files")
     landing.add_argument(
         "--one-line-records",
-        action="store_true",
-        help="no CSV cell holds a line break, so many tasks can share one large file",
+        action="store_const",
+        const=False,
+        dest="multi_line",
+        help="no CSV cell holds a line break, which spares the scan that looks for one",
     )
 
     parser = argparse.ArgumentParser(prog="tabforge", description=__doc__)

@@ -99,7 +99,7 @@ class Assembly:
 def with_key(frame: DataFrame, strategy: JoinStrategy) -> DataFrame:
     """Replace the id column by the integer join key, null for an id that has none."""
     if strategy.id_column not in frame.columns:
-        raise RecipeError(f"a joined source has no column {strategy.id_column!r}")
+        raise RecipeError(f"a joined source has no column {strategy.id_column!r}", "no_key")
     others = [name for name in frame.columns if name != strategy.id_column]
     return project(frame, others, **{strategy.key_column: integer_key(quote(strategy.id_column))})
 
@@ -173,9 +173,11 @@ def assemble(sources: Mapping[str, DataFrame], strategy: JoinStrategy) -> Assemb
     key = strategy.key_column
     spines = [name for name in sources if strategy.role(name) is strategy.spine]
     if not spines:
-        raise MissingInputError(f"no spine source matches {strategy.spine.file_pattern!r}")
+        pattern = strategy.spine.file_pattern
+        raise MissingInputError(f"no spine source matches {pattern!r}", "no_spine")
     if len(spines) > 1:
-        raise RecipeError(f"several sources match the spine: {', '.join(sorted(spines))}")
+        matching = ", ".join(sorted(spines))
+        raise RecipeError(f"several sources match the spine: {matching}", "several_spines")
     spine = spine_rows(sources[spines[0]], strategy.spine)
     wide = first_per_key(with_key(spine, strategy), [key])
 

@@ -140,7 +140,7 @@ class FeatureSet:
 def labelled_rows(frame: DataFrame, target: str) -> DataFrame:
     """The rows that have a label, as a double. A target that is not numeric labels nothing."""
     if target not in frame.columns:
-        raise ValidationError(f"the target column {target!r} is absent")
+        raise ValidationError(f"the target column {target!r} is absent", "no_target")
     label = f"double({quote(target)})" if target in numeric_columns(frame) else double(None)
     return extend(frame, **{target: label}).where(f"nanvl({quote(target)}, NULL) IS NOT NULL")
 

@@ -8,14 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from tabforge.errors import ValidationError
 from tabforge.execution import collect_summary
-from tabforge.frames import extend, project, summarize
+from tabforge.frames import extend, local_table, project, summarize
 from tabforge.functions.cells import number, without
 from tabforge.functions.sql import literal, sum_of
 from tabforge.operators.lookup import Lookup
 from tabforge.operators.validation import Bounds, RuleSet, ValidationRules
 from tabforge.sources.landing_records import decode_csv
 
+RULE_SETS = """rule_id bigint, recipe string, file_pattern string, min_rows bigint,
+    required_columns array<string>,
+    numeric_bounds array<struct<column_name: string, min_value: double, max_value: double>>"""
+
 
 def route_files(files: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Add each file's ``rule``: its recipe's first matching set, else the fallback, else null."""
@@ -30,11 +35,34 @@ def route_files(files: DataFrame, rule_sets: DataFrame) -> DataFrame:
 def validate_csv_files(
     files: DataFrame, rule_sets: DataFrame, sentinels: Sequence[str]
 ) -> DataFrame:
-    """One verdict per CSV file: 'unreadable', 'too_few_rows', 'failed' or 'passed'.
+    """:func:`file_verdicts` on the CSV files, each under the rules of its own recipe."""
+    blocks = decode_csv(route_files(files, rule_sets), carry=["file_name", "rule"])
+    return file_verdicts(blocks, sentinels)
+
+
+def validate_decoded(blocks: DataFrame, rules: ValidationRules) -> DataFrame:
+    """:func:`file_verdicts` on the decoded files of one recipe. rule_id counts its rule sets."""
+    rows = [
+        (number, "", each.file_pattern, each.min_rows, each.required_columns, _bound_rows(each))
+        for number, each in enumerate(rules.rule_sets, start=1)
+    ]
+    rule_sets = local_table(blocks.sparkSession, rows, RULE_SETS)
+    return file_verdicts(route_files(extend(blocks, recipe="''"), rule_sets), rules.sentinel_values)
+
+
+def raise_on_bad_files(verdicts: DataFrame) -> None:
+    """Fail once, naming every file that has not passed."""
+    bad = sorted(collect_summary(verdicts.where("status != 'passed'"), "bad files"))
+    lines = [f"{row.file_name} (file {row.file_id}): {row.problem or row.status}" for row in bad]
+    if lines:
+        raise ValidationError("validation failed for\n  " + "\n  ".join(lines), "validation")
+
+
+def file_verdicts(blocks: DataFrame, sentinels: Sequence[str]) -> DataFrame:
+    """One verdict per decoded and routed file: 'unreadable', 'too_few_rows', 'failed' or 'passed'.
 
     The four failure counts are null for the first two. A bounded column may be absent.
     """
-    blocks = decode_csv(route_files(files, rule_sets), carry=["file_name", "rule"])
     bounds = "filter(rule.numeric_bounds, b -> b.column_name = name)"
     demands = f"""transform(header, (name, i) -> named_struct(
         'place', i,
@@ -84,6 +112,10 @@ def rules_of_recipe(rule_sets: DataFrame, recipe: str, sentinels: Sequence[str])
     )
 
 
+def _bound_rows(rule_set: RuleSet) -> list[tuple]:
+    return [(name, bounds.min, bounds.max) for name, bounds in rule_set.numeric_bounds.items()]
+
+
 def _rule_set(row: Row) -> RuleSet:
     bounded = (bound for bound in row.numeric_bounds if bound and bound.column_name)
     return RuleSet(

@@ -105,7 +105,7 @@ def raise_on_failures(report: DataFrame) -> None:
         f"{row[SOURCE]}: {row.rule_name} on {row.column_name} ({row.n_failed})" for row in failed
     )
     if lines:
-        raise ValidationError("validation failed for\n  " + "\n  ".join(lines))
+        raise ValidationError("validation failed for\n  " + "\n  ".join(lines), "validation")
 
 
 def failure_cases(table: DataFrame, rules: ValidationRules) -> DataFrame:

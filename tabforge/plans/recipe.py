@@ -3,7 +3,7 @@
 import json
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, is_dataclass
+from dataclasses import dataclass, is_dataclass, replace
 from functools import cache
 from importlib import resources
 from pathlib import Path
@@ -71,6 +71,11 @@ class Recipe:
         """The model of that name."""
         return {spec.name: spec for spec in self.models}[name]
 
+    def with_stages(self, **options: bool | int | None) -> "Recipe":
+        """The recipe with other :class:`StageOptions`. None leaves an option as it is."""
+        given = {name: value for name, value in options.items() if value is not None}
+        return replace(self, stages=replace(self.stages, **given))
+
 
 def parse_recipe(settings: Mapping[str, Any]) -> Recipe:
     """A recipe from nested settings. Unknown keys and values of the wrong type are errors.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabforge.execution import work_folder
 from tabforge.frames import SOURCE, SPLIT, extreme_value
 from tabforge.functions.sql import is_in, literal
+from tabforge.operators.file_validation import RULE_SETS
 from tabforge.operators.moments import complete_rows
 from tabforge.operators.validation import Bounds, RuleSet, ValidationRules
 from tabforge.plans.recipe import builtin_recipe
@@ -77,6 +78,8 @@ def typed(names: Iterable[str], kind: str = "double") -> str:
     return ", ".join(f"{name} {kind}" for name in names)
 
 
+_DELIVERED_FILES = """file_id bigint, drop_id bigint, recipe string, run_id string,
+    file_name string, arrived_at timestamp, file_bytes binary"""
 SCHEMAS = {
     **{
         name: f"row_id bigint, source_file string, {typed(columns, 'string')}"
@@ -84,11 +87,22 @@ SCHEMAS = {
     },
     "gene_expression": f"""row_id bigint, source_file string, gene_id string, tissue string,
         {typed(GENE_NUMBERS)}""",
-    "landing_files": """file_id bigint, drop_id bigint, recipe string, run_id string,
-        file_name string, arrived_at timestamp, file_bytes binary""",
-    "validation_rules": """rule_id bigint, recipe string, file_pattern string, min_rows bigint,
-        required_columns array<string>,
-        numeric_bounds array<struct<column_name: string, min_value: double, max_value: double>>""",
+    "landing_files": _DELIVERED_FILES,
+    "validation_rules": RULE_SETS,
+    "recipe_files": _DELIVERED_FILES,
+    "recipe_rules": RULE_SETS,
+    "recipes": """recipe_id bigint, recipe string, run_id string, is_strict boolean,
+        optional_stages array<string>, target_column string, sentinels array<string>,
+        protect_columns array<string>, drop_patterns array<string>, impute_strategy string,
+        duplicate_columns array<string>, id_column string,
+        joins array<struct<role: string, file_pattern: string, measure_column: string,
+            measure_match: string, value_column: string, strip_suffix: string>>,
+        frequency_columns array<string>, label_columns array<string>, drop_columns array<string>,
+        nzv_threshold double, boxcox_target boolean, vif_threshold double, scale_features boolean,
+        train_ratio double, seed int,
+        models array<struct<model_name: string, model_type: string, alpha: double,
+            l1_ratio: double, n_trees: int, max_depth: int, learning_rate: double>>,
+        min_test_r2 double, max_test_rmse double""",
     "feature_rows": f"row_id bigint, run_id string, split_name string, {typed(VALUE_COLUMNS)}",
     "logged_predictions": """row_id bigint, recipe string, run_id string, model_name string,
         model_position int, split_name string, actual double, predicted double,

@@ -150,6 +150,20 @@ def test_too_few_training_rows_train_nothing(tables, folder):
     assert run.manifest("train") is None
 
 
+def test_a_damaged_production_model_still_leaves_the_report(tables, folder):
+    recipe = parse_recipe(PLAIN).with_stages(benchmark=True)
+    first, second = Run(folder, recipe, "1"), Run(folder, recipe, "2")
+    report = run_recipe(first, tables, refresh_benchmark=True)
+    assert report["models"][0]["not_compared"] == "there is no Production version"
+    first.registry.set_stage("plain", "line", 1, "Production")
+    replace(folder, path=report["models"][0]["model_path"]).write_json("model", {})
+
+    run_recipe(second, tables)
+    (model,) = second.zone("reports").read_json("evaluation")["models"]
+    assert (model["version_no"], model["production"]) == (2, None)
+    assert model["not_compared"].startswith("a model cannot be loaded")
+
+
 def test_a_registered_tree_model_scores_a_stream_of_requests(tables, table, folder):
     forest = {"name": "forest", "type": "random_forest", "hyperparameters": {"n_estimators": 3}}
     run = Run(folder, parse_recipe(PLAIN | {"models": [forest]}), "1")
