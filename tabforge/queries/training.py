@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.execution import collect_summary
 from tabforge.frames import ROW_ID, SPLIT, local_table
 from tabforge.models.catalog import Model, fit_models
+from tabforge.models.tuning import Candidate, best_candidates, cross_validate
 from tabforge.operators.metrics import regression_metrics
 from tabforge.plans.steps import train_and_predict
 from tabforge.queries.domain import CLINICAL, FEATURES, TARGET, latest_run, output_folder
 
+# By model: the hyperparameter that is tuned, its name in reports, and the values to try.
+TUNING_GRID = {
+    "ridge": ("alpha", "alpha", (1, 100, 10000)),
+    "lasso": ("alpha", "alpha", (0.0001, 0.001, 0.01)),
+    "elastic_net": ("alpha", "alpha", (0.0001, 0.001, 0.01)),
+    "gbm": ("max_depth", "depth", (3, 7)),
+}
+
 
 def fit_ols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients of the least-squares baseline."""
@@ -60,6 +70,47 @@ def train_model_ladder(spark: SparkSession, data_dir: str, out_dir: str | None =
     return metrics.selectExpr("model_name", SPLIT, *shape, "mse", "rmse", "r2")
 
 
+def tune_by_cross_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate every setting of the grid, then refit, save and test each model's best."""
+    folder, matrix = output_folder(spark, out_dir, "tuning"), latest_run(spark, data_dir)
+    candidates = [
+        Candidate.of(CLINICAL.model(name), f"{label}={value}", {hyperparameter: value})
+        for name, (hyperparameter, label, values) in TUNING_GRID.items()
+        for value in values
+    ]
+    trials = cross_validate(candidates, matrix.where(f"{SPLIT} = 'train'"), FEATURES, TARGET)
+    folds = [
+        (trial.candidate.spec.name, trial.candidate.setting, fold, *outcome)
+        for trial in trials
+        for fold, outcome in enumerate(zip(trial.fold_rows, trial.fold_rmse))
+    ]
+    schema = "model_name string, setting string, fold int, n_rows bigint, rmse double"
+    (folder / "folds").write_table(local_table(spark, folds, schema))
+
+    best, test_rmse = best_candidates(trials), {}
+    if best:
+        predictions = train_and_predict([c.spec for c in best], matrix, FEATURES, TARGET, folder)
+        tested = regression_metrics(predictions.where(f"{SPLIT} = 'test'"), ["model_name"])
+        test_rmse = dict(collect_summary(tested.select("model_name", "rmse"), "models"))
+    rows = [
+        {
+            "model_name": trial.candidate.spec.name,
+            "setting": trial.candidate.setting,
+            "n_rows": sum(trial.fold_rows),
+            "cv_rmse": trial.cv_rmse,
+            "worst_rmse": max(trial.fold_rmse),
+            "is_best": (is_best := trial.candidate in best),
+            "test_rmse": test_rmse.get(trial.candidate.spec.name) if is_best else None,
+        }
+        for trial in trials
+    ]
+    schema = """model_name string, setting string, n_rows bigint, cv_rmse double, worst_rmse double,
+        is_best boolean, test_rmse double"""
+    return local_table(spark, rows, schema)
+
+
 def _fit_and_save(
     spark: SparkSession, data_dir: str, out_dir: str | None, *names: str
 ) -> list[Model]:

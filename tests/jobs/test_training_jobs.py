@@ -1,11 +1,23 @@
 """Model fits and whole recipes: exact minimizers for linear models, held-out accuracy for trees."""
 
+import json
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabforge.queries import features, runs, scoring, scoring_sql, training
-from tabforge.queries.domain import FEATURES, REQUEST_FIELDS, TARGET
+from tabforge.queries import (
+    assembly,
+    deliveries,
+    extended,
+    features,
+    runs,
+    scoring,
+    scoring_sql,
+    training,
+)
+from tabforge.queries.domain import CLINICAL, FEATURES, REQUEST_FIELDS, TARGET
 from tests import brute_force
 
 LINEAR_JOBS = {
@@ -31,7 +43,13 @@ def started(given):
         training.train_model_ladder,
         training.feature_importance,
         scoring.score_requests_boosted,
-        runs.run_configured_recipe,
+        deliveries.run_configured_recipe,
+        deliveries.run_recipe_history,
+        deliveries.run_landing_recipes,
+        extended.run_extended_recipe,
+        scoring.score_promoted_version,
+        scoring.backtest_release_forecast,
+        training.tune_by_cross_validation,
     )
 
 
@@ -120,11 +138,122 @@ def test_a_recipe_trains_on_its_features_and_names_a_champion(given, recipe):
     assert list(models.index[models.is_champion]) == [models.test_rmse.idxmin()]
 
 
-def test_configured_recipes_train_where_enough_rows_have_landed(given):
-    models = given.frame(runs.run_configured_recipe, ["recipe", "model_name"])
-    assert set(models.run_id) == {given.table("landing_files").run_id.max()}
-    assert set(models.index.get_level_values("recipe")) == set(RECIPES)
-    assert set(models.status["gene"]) == {"registered"}
-    trained = models[models.status != "not_trained"]
-    assert (trained.n_train >= 100).all()
-    assert (trained.is_champion.groupby("recipe").sum() == 1).all()
+def test_configured_recipes_train_or_say_why_not(given):
+    models = given.frame(deliveries.run_configured_recipe, ["recipe", "model_name"])
+    recipes = given.table("recipes").set_index("recipe")
+    outcomes = models.groupby("recipe").first()
+    assert outcomes.run_id.to_dict() == recipes.run_id.to_dict()
+    assert len(models) == recipes.models.map(len).sum()
+    assert outcomes.stop_reason.dropna().to_dict() == {
+        "dormant": "no_files",
+        "orchard_audit": "validation",
+        "orchard_trial": "too_few_rows",
+        "survey_only": "no_spine",
+    }
+    assert (models.status == "not_trained").equals(models.stop_reason.notna())
+    champions = models[models.is_champion].droplevel("model_name")
+    assert list(champions.index) == ["clinical", "lagged", "orchard"]
+    assert champions.test_r2.min() > 0.1 and models.status["clinical", "lasso_blunt"] == "rejected"
+
+
+def test_landing_recipes_see_one_run_and_register_no_model_worse_than_the_mean(given):
+    models, files = given.frame(deliveries.run_landing_recipes), given.table("landing_files")
+    assert set(models.recipe) == set(RECIPES) and set(models.run_id) == {files.run_id.max()}
+    assert (models.query("recipe == 'gene' and status == 'registered'").test_r2 >= 0).all()
+    listings = given.stored(deliveries.run_landing_recipes).glob("*/reports/*/files")
+    received = set(pd.concat(map(pd.read_parquet, listings)).file_id)
+    assert set() < received <= set(files.file_id[files.run_id == files.run_id.max()])
+
+
+def test_a_history_compares_later_runs_with_the_first_and_steps_over_a_stopped_one(given):
+    models = given.frame(deliveries.run_recipe_history, ["run_id", "model_name"])
+    ridge = models.xs("ridge", level="model_name")
+    first, _, third, _ = ridge.index
+    assert list(ridge.stop_reason) == [None, "validation", None, None]
+    assert list(ridge.baseline_run_id) == [None, None, first, third]
+    assert list(ridge.version_no.fillna(0)) == [1, 0, 2, 3]
+    assert list(ridge.drift_detected.notna()) == [False, False, True, True]
+    assert list(ridge.production_rmse[2:]) == pytest.approx([ridge.train_rmse[first]] * 2)
+    compared = models[models.candidate_rmse.notna()]
+    assert set(compared.status) == {"registered"} and first not in compared.index
+    assert list(compared.is_regression) == list(compared.candidate_low > compared.production_high)
+    benchmarks = given.stored(deliveries.run_recipe_history).glob("*/benchmark/version=*")
+    assert [folder.name for folder in benchmarks] == [f"version={first}"]
+
+
+def test_an_added_imputer_and_model_type_give_the_exact_minimizer(given):
+    home, target = given.stored(extended.run_extended_recipe) / "recipe=gene", "expression_level"
+    genes = given.table("gene_expression").replace([np.inf, -np.inf], np.nan)
+    saved = json.loads(next(home.glob("models/*/*/transform/fills.json")).read_text())
+    fills = {source: by_column["log_fold_change"] for source, by_column in saved.items()}
+    assert fills == pytest.approx(genes.groupby("source_file").log_fold_change.mean().to_dict())
+
+    matrix = pd.read_parquet(next(home.glob("features/*/matrix"))).set_index("row_id").sort_index()
+    x, is_train = matrix.drop(columns=["split_name", target]), matrix.split_name == "train"
+    products = [x[a] * x[b] for a, b in combinations_with_replacement(x, 2)]
+    rows = given.frame(extended.run_extended_recipe, ["model_name", "row_id"])
+    for name, terms in (("ridge", x), ("quadratic", pd.concat([x, *products], axis=1))):
+        fitted = brute_force.linear_fit(terms[is_train], matrix[target][is_train], l2=1 / sum(is_train))
+        errors = rows.prediction[name] - (terms.to_numpy() @ fitted[0] + fitted[1])
+        assert errors.abs().max() < 1e-6 * matrix[target].std()
+    squared = (rows.prediction - rows.target_value)[rows.split_name == "test"] ** 2
+    champions = rows[rows.is_champion].index.unique("model_name")
+    assert list(champions) == [squared.groupby("model_name").mean().idxmin()]
+
+
+def test_a_production_tree_model_serves_ahead_of_a_newer_one_with_its_own_transform(given, spark):
+    scores = given.frame(scoring.score_promoted_version, ["model_name", "row_id"])
+    releases = {
+        year: assembly.assemble_clinical(spark, str(given.path), year).drop("facility_key").toPandas()
+        for year in (2024, 2025)
+    }
+    releases = {year: rows.set_index("row_id").sort_index() for year, rows in releases.items()}
+    for name, *serving in (("gbm", 1, "Production", 2024), ("ridge", 2, "Staging", 2025)):
+        own = scores.loc[name]
+        assert own.index.equals(releases[2025].index)
+        assert set(zip(own.version_no, own.stage, own.release_year)) == {tuple(serving)}
+        fitted = brute_force.FittedFeatures(releases[serving[-1]], CLINICAL.target, boxcox=True)
+        inputs, outputs = fitted.scaled(releases[2025]), own.prediction_transformed
+        assert own.scaled_state.to_numpy() == pytest.approx(inputs.state.to_numpy())
+        ratios = (outputs * fitted.power + 1) ** (1 / fitted.power) - fitted.shift
+        assert own.predicted_ratio.to_numpy() == pytest.approx(ratios.to_numpy())
+        weights, _ = exact_fit(fitted.matrix, "ridge", CLINICAL.target)
+        assert outputs.corr(inputs[weights.index] @ weights) > 0.7
+
+
+def test_a_backtest_judges_three_forecasts_on_the_same_facilities(given, spark):
+    earlier, later = (
+        assembly.assemble_clinical(spark, str(given.path), year).toPandas() for year in (2024, 2025)
+    )
+    known = earlier.set_index("facility_key")[CLINICAL.target]
+    forecasts = {
+        "model": later.row_id.map(given.frame(scoring.score_new_release, "row_id").predicted_ratio),
+        "persistence": later.facility_key.map(known[known.index.notna()]),
+        "mean": known[np.isfinite(known)].mean(),
+    }
+    errors = pd.DataFrame(forecasts).sub(later[CLINICAL.target], axis=0)
+    errors = errors[np.isfinite(errors).all(axis=1)]
+    rmse = (errors**2).mean() ** 0.5
+    methods = given.frame(scoring.backtest_release_forecast, "method_name")
+    assert set(zip(methods.n_rows, methods.n_left_out)) == {(len(errors), len(later) - len(errors))}
+    assert methods.rmse.to_dict() == pytest.approx(rmse.to_dict())
+    assert methods.mae.to_dict() == pytest.approx(errors.abs().mean().to_dict())
+    assert methods.improvement.to_dict() == pytest.approx((1 - rmse / rmse["mean"]).to_dict())
+    assert list(methods.index[methods.is_best]) == [rmse.idxmin()]
+
+
+def test_cross_validation_matches_exact_fits_and_tests_only_the_best(given):
+    train, tuned = given.complete_rows(), given.frame(training.tune_by_cross_validation)
+    assert len(tuned) == 11 and set(tuned.n_rows) == {len(train)}
+    for row in tuned[tuned.model_name != "gbm"].itertuples():
+        alpha, errors = float(row.setting.removeprefix("alpha=")), []
+        for fold in range(3):
+            fit, held = train[train.index % 3 != fold], train[train.index % 3 == fold]
+            penalties = {"ridge": (0, alpha / len(fit)), "lasso": (alpha, 0)}
+            l1, l2 = penalties.get(row.model_name, (alpha / 2, alpha / 2))
+            weights, intercept = brute_force.linear_fit(fit[list(FEATURES)], fit[TARGET], l1, l2)
+            residuals = held[TARGET] - held[list(FEATURES)] @ weights - intercept
+            errors.append(np.sqrt(np.mean(residuals**2)))
+        assert (row.cv_rmse, row.worst_rmse) == pytest.approx((np.mean(errors), max(errors)))
+    assert set(tuned.index[tuned.is_best]) == set(tuned.groupby("model_name").cv_rmse.idxmin())
+    assert tuned.test_rmse.notna().equals(tuned.is_best)
