@@ -144,14 +144,18 @@ def _forest(settings: dict) -> RandomForestRegressor:
 def _booster(settings: dict, notes: dict[str, str]) -> GBTRegressor:
     """Takes the settings that it understands out of ``settings``, and notes where MLlib differs."""
     feature_share = float(settings.pop("colsample_bytree", 1.0))
+    row_share, n_leaves = settings.pop("subsample", 1.0), settings.pop("num_leaves", None)
     notes["learning_rate"] = "the first tree has full weight; all later ones are shrunk"
     if feature_share < 1:
         notes["colsample_bytree"] = "features are drawn for each split, not for each tree"
+    if n_leaves:
+        notes["num_leaves"] = f"met by giving every leaf at least 1/{n_leaves} of the tree's rows"
     return GBTRegressor(
         maxIter=settings.pop("n_estimators", 100),
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         stepSize=settings.pop("learning_rate", 0.1) / 2,
-        subsamplingRate=settings.pop("subsample", 1.0),
+        subsamplingRate=row_share,
         featureSubsetStrategy=str(feature_share),
         minInstancesPerNode=settings.pop("min_child_samples", 20),
+        minWeightFractionPerNode=row_share * min(1 / n_leaves, 0.4) if n_leaves else 0.0,
     )

@@ -212,8 +212,13 @@ def test_a_production_tree_model_serves_ahead_of_a_newer_one_with_its_own_transf
         own = scores.loc[name]
         assert own.index.equals(releases[2025].index)
         assert set(zip(own.version_no, own.stage, own.release_year)) == {tuple(serving)}
-        fitted = brute_force.FittedFeatures(releases[serving[-1]], CLINICAL.target, boxcox=True)
-        inputs, outputs = fitted.scaled(releases[2025]), own.prediction_transformed
+        counts = releases[serving[-1]].state.value_counts()
+        known, new = (
+            releases[year].assign(state=releases[year].state.map(counts).fillna(0))
+            for year in (serving[-1], 2025)
+        )
+        fitted = brute_force.FittedFeatures(known, CLINICAL.target, boxcox=True)
+        inputs, outputs = fitted.scaled(new), own.prediction_transformed
         assert own.scaled_state.to_numpy() == pytest.approx(inputs.state.to_numpy())
         ratios = (outputs * fitted.power + 1) ** (1 / fitted.power) - fitted.shift
         assert own.predicted_ratio.to_numpy() == pytest.approx(ratios.to_numpy())
