@@ -90,7 +90,7 @@ class BpeCodec:
 
 
 def _encode(texts: pa.Array, vocabulary: WordBpe, lexicon: Lexicon) -> pa.ListArray:
-    """The ids of each text. Every distinct word is cut once, and every distinct piece coded once."""
+    """The ids of each text. Each distinct word is cut once, and each distinct piece coded once."""
     words, word_texts = split_words(texts, fold_case=False)
     words = words.dictionary_encode()
     pieces, piece_words = vocabulary.pieces(words.dictionary)

@@ -77,7 +77,7 @@ class Units:
     def bigrams(
         self, words: pa.Array, owners: np.ndarray, n_texts: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each token of some texts, the unit before it and its own. Texts start after an end."""
+        """For each token, the unit before it and its own. Texts start after an end."""
         units = np.full(1 + len(words) + n_texts, BOUNDARY)
         units[1 + np.arange(len(words)) + owners] = self.of(words)
         return units[:-1], units[1:]
@@ -85,7 +85,7 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. A word's emission probability is its smoothed count over its class's mass."""
+    """A trained model. A class emits a word by its smoothed count's share of the class mass."""
 
     word_counts: DataFrame
     frequent: pa.Table
@@ -120,7 +120,8 @@ class ClassModel:
         slots = types.copy()
         slots[1 : 1 + units.n_pools] += 1  # each pool keeps a place for the unknown word
         mass = np.bincount(classes, tokens + settings.smoothing * slots, settings.n_classes)
-        steps = group_bigrams(bigrams, classes, settings.n_classes) + settings.smoothing * (mass > 0)
+        steps = group_bigrams(bigrams, classes, settings.n_classes)
+        steps[:, mass > 0] += settings.smoothing
         return cls(
             word_counts=word_counts,
             frequent=frequent,

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         choice = f"min_by(other, xxhash64({len(passes)}, other))"
         passes.append(materialize(summarize(around, ["node"], label=choice)))
-        links, n_links = _distinct_links(_renamed(_renamed(links, "a", passes[-1]), "b", passes[-1]))
+        contracted = _renamed(_renamed(links, "a", passes[-1]), "b", passes[-1])
+        links, n_links = _distinct_links(contracted)
     if passes:
         labels = passes.pop()
     while passes:

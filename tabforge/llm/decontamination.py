@@ -85,7 +85,7 @@ class SpacedSeeds:
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """One row for each passage that a document shares with a benchmark item (``item_id``, ``text``).
+    """One row per passage that a document shares with a benchmark item (``item_id``, ``text``).
 
     Besides ``doc_id`` and ``item_id``, it has the passage's ``start_word`` and ``item_start_word``
     (from 0), its ``n_words`` and how many of them differ, ``n_substituted``.
@@ -174,7 +174,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     hits = Lookup.of_stored(item_seeds).attach(
         suspects.selectExpr("key", "inline(seeds)"), ["seed"], ["key", "position"]
     )
-    shifts = project(hits.where("item IS NOT NULL"), ["key", "item"], shift="position - item_position")
+    hits = hits.where("item IS NOT NULL")
+    shifts = project(hits, ["key", "item"], shift="position - item_position")
     item_words = Lookup.of_stored(project(items, ["item", "item_id"], item_words="words"))
     alignments = item_words.attach(shifts.distinct(), ["item"], ["key", "shift"])
     return _verify(alignments.join(suspects.drop("seeds"), "key"), seeds)

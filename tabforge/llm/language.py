@@ -61,7 +61,8 @@ class LanguageIdentifier:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for lang in batch["lang"].unique():
-                    for _, texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    own = batch["text"].filter(pc.equal(batch["lang"], lang))
+                    for _, texts in text_slices(own):
                         grams, n = np.unique(_ngrams(texts, settings.order)[0], return_counts=True)
                         langs = pa.repeat(lang, len(grams))
                         yield pa.record_batch({"lang": langs, "gram": grams, "n": n})

@@ -18,7 +18,7 @@ from tabforge.llm.arrays import byte_view, concatenated, owners_of
 END = 256
 N_LABELS = END + 1
 
-# An arc's key is its state times N_LABELS plus its label. Keys ascend, and the last state is the root.
+# An arc's key is its state times N_LABELS plus its label. Keys ascend; the root comes last.
 _ARCS = pa.schema({"key": pa.int64(), "target": pa.int32(), "ids": pa.list_(pa.int32())})
 
 
@@ -76,4 +76,5 @@ class Lexicon:
             at, states = at[goes_on] + 1, targets[arcs[goes_on]].astype(np.int64)
         known, owners = taken[offsets[1:] - 1] >= 0, owners_of(offsets)
         on_path = known[owners]
-        return known, concatenated(self.arcs["ids"].take(taken[on_path]), owners[on_path], len(words))
+        outputs = self.arcs["ids"].take(taken[on_path])
+        return known, concatenated(outputs, owners[on_path], len(words))

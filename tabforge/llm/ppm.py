@@ -50,7 +50,7 @@ class ContextTree:
         return cls(tuple(levels))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The exact bits for the last byte of each n-gram: its escapes, and then the byte itself."""
+        """The exact bits for the last byte of each n-gram: its escapes, then the byte itself."""
         bits, pending = np.zeros(len(grams)), np.arange(len(grams))
         for length, level in reversed(list(enumerate(self.levels))):
             wanted = _last_bytes(grams[pending], length + 1)

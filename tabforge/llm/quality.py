@@ -55,7 +55,7 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     ``base_failed`` marks texts with under 50 words, or with over half of them repeated. Null and
     empty texts count 0 throughout. The work grows as n log n with the words of a text.
     """
-    texts = project(docs, ["doc_id"], stratum=f"string({quote(stratum)})", text="coalesce(text, '')")
+    texts = project(docs, ["doc_id"], stratum=f"string({quote(stratum)})", text="nvl(text, '')")
     parts = extend(
         texts,
         words=f"array_remove(split(text, {literal(f'[{_SPACE}]+')}), '')",
@@ -138,7 +138,8 @@ class QualityFilter:
         holdout = levels.join(truth, "doc_id").select("worst.*", "is_good")
         factor = f"pow(2, cutoff / {LEVELS_PER_DOUBLING})"
         limits = (
-            f"{literal(name)}, {literal(rule.limit)} * {factor}" for name, rule in self.rules.items()
+            f"{literal(name)}, {literal(rule.limit)} * {factor}"
+            for name, rule in self.rules.items()
         )
         cutoffs = select_cutoffs(holdout, LEVELS, self.guarantee)
         return extend(cutoffs, limits=f"map({', '.join(limits)})")
@@ -152,7 +153,8 @@ class QualityFilter:
         key = "coalesce(concat('=', stratum), '')"
         by_stratum = Lookup.of(project(cutoffs, ["cutoff", "false_rejection_bound"], key=key))
         broken = (
-            f"if({_level(rule)} > cutoff, {literal(name)}, NULL)" for name, rule in self.rules.items()
+            f"if({_level(rule)} > cutoff, {literal(name)}, NULL)"
+            for name, rule in self.rules.items()
         )
         judged = project(
             by_stratum.attach(extend(measures, key=key), ["key"], ["doc_id"]),

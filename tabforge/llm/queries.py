@@ -71,7 +71,7 @@ def score_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every passage that a document shares with a benchmark item. Clean documents have none."""
+    """List each passage that a document shares with a benchmark item. A clean one has no row."""
     return find_overlaps(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 

@@ -77,10 +77,8 @@ def select_cutoffs(holdout: DataFrame, levels: range, guarantee: Guarantee) -> D
     error = literal((1 - guarantee.confidence) / max(n_strata, 1))
     rate = literal(guarantee.max_false_rejection)
 
-    rejected = {
-        f"{kind}_rejected": f"aggregate(by_level, 0L, (n, x) -> n + if(x.level > cutoff, x.{kind}, 0))"
-        for kind in ("good", "bad")
-    }
+    above = "aggregate(by_level, 0L, (n, x) -> n + if(x.level > cutoff, x.{}, 0))"
+    rejected = {f"{kind}_rejected": above.format(kind) for kind in ("good", "bad")}
     ladder = extend(strata, cutoff=f"explode(sequence({levels[0]}, {levels[-1]}))")
     trials = compute_once(ladder, ["stratum", "cutoff", "n_good", "n_bad"], **rejected)
     tested = compute_once(
@@ -89,10 +87,11 @@ def select_cutoffs(holdout: DataFrame, levels: range, guarantee: Guarantee) -> D
         p_value=f"exp({log_binomial_cdf('good_rejected', 'n_good', rate)})",
     )
     evidence = ", ".join(name for name in tested.columns if name != "stratum")
+    preference = "good_rejected - bad_rejected, abs(cutoff), -cutoff"
     best = summarize(
         tested.where(f"p_value <= {error}"),
         ["stratum"],
-        best=f"min_by(struct({evidence}), struct(good_rejected - bad_rejected, abs(cutoff), -cutoff))",
+        best=f"min_by(struct({evidence}), struct({preference}))",
     ).select("stratum", "best.*")
     bound = binomial_upper_bound("good_rejected", "n_good", error)
     return project(best, best.columns, false_rejection_bound=bound)

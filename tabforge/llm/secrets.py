@@ -116,7 +116,8 @@ class SecretScanner:
         found = [[] for _ in range(len(texts))]
         for kind, (pattern, group, shortest) in SHAPES.items():
             for index, _, matches in _search(texts, pattern):
-                found[index] += [Span(kind, *m.span()) for m in matches if len(m[group]) >= shortest]
+                long_enough = (match for match in matches if len(match[group]) >= shortest)
+                found[index] += [Span(kind, *match.span()) for match in long_enough]
         candidate = rf"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
         for index, text, matches in _search(texts, candidate):
             reported = np.zeros(len(text), bool)

@@ -75,7 +75,7 @@ class SimHash:
         return distinct.join(winners.select(key), key, "semi").drop(key)
 
     def _members(self, prints: DataFrame, first: str) -> DataFrame:
-        """Each ``fingerprint`` with its ``n`` rows, their least ``first`` and its group's ``label``."""
+        """Each ``fingerprint`` with its ``n`` rows, their least ``first`` and a group ``label``."""
         distinct = materialize(
             summarize(prints, ["fingerprint"], first=f"min({first})", n="count(*)")
         )
@@ -90,7 +90,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     for majority, text in zip(majorities, texts.cast(pa.large_binary()).to_pylist()):
         words = text.lower().split()
         columns = (words[offset:] for offset in range(min(shingle_words, len(words))))
-        digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, zip(*columns)), repeat(HASH_SEED)))
+        shingles = map(b" ".join, zip(*columns))
+        digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
         majority[:] = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
     return pa.array(np.packbits(majorities).view(">i8").astype(np.int64))

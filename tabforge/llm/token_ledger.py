@@ -147,9 +147,10 @@ class TokenLedger:
         return self.folder / "batches" / batch["attempt"]
 
     def _read(self, batches: list[dict], table: str, schema: str) -> DataFrame:
+        if not batches:
+            return local_table(self.folder.spark, [], schema)
         paths = [(self._place(batch) / table).path for batch in batches]
-        spark = self.folder.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
 
 def _new_entries(changes: DataFrame) -> DataFrame:

@@ -156,10 +156,11 @@ def _select_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndar
             for first, texts in text_slices(batch["text"]):
                 sentences = _Sentences.of(scanner.scan(texts))
                 codes, features = pd.factorize(sentences.features)
-                pairs = pd.unique(codes * len(texts) + sentences.owners[sentences.feature_sentences])
-                codes, owners = np.divmod(pairs, len(texts))
-                toxic = np.bincount(codes[is_toxic[first + owners]], minlength=len(features))
-                yield pa.record_batch({"feature": features, "toxic": toxic, "n": np.bincount(codes)})
+                owners = sentences.owners[sentences.feature_sentences]
+                codes, owners = np.divmod(pd.unique(codes * len(texts) + owners), len(texts))
+                n = np.bincount(codes)
+                toxic = np.bincount(codes[is_toxic[first + owners]], minlength=len(n))
+                yield pa.record_batch({"feature": features, "toxic": toxic, "n": n})
 
     partial = sample.mapInArrow(tally, "feature bigint, toxic bigint, n bigint")
     counts = materialize(summarize(partial, ["feature"], toxic="sum(toxic)", n="sum(n)"))
@@ -207,7 +208,7 @@ class _Bags:
         )
 
     def gradient(self, weights: np.ndarray, bias: float, log_leak: float) -> np.ndarray:
-        """The slope of the labels' negative log likelihood in each weight, the bias and the leak."""
+        """The slope of the negative log likelihood in each weight, the bias and the leak."""
         leak = np.exp(log_leak)
         evidence = np.bincount(self.cue_sentences, weights[self.cues], len(self.sentence_documents))
         sums = np.bincount(self.sentence_documents, _hazards(evidence, bias), len(self.is_toxic))

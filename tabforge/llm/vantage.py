@@ -100,7 +100,7 @@ class ShardTree:
         return cls(vantages, radii, overlap)
 
     def route(self, rows: DataFrame) -> DataFrame:
-        """Each ``fingerprint`` once for every leaf that it reaches, in a ``shard`` below its own."""
+        """Each ``fingerprint`` once per leaf that it reaches, in a ``shard`` below its own."""
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -61,8 +61,8 @@ class WordBpe:
             tokens=pa.array([tokenizer.id_to_token(n) for n in range(max(ids.values()) + 1)]),
             special_ids={token["content"]: token["id"] for token in settings["added_tokens"]},
             word_end=word_end,
-            byte_ids=np.array([ids[character] for character in _SPELLING], np.int32),
-            last_byte_ids=np.array([ids[character + word_end] for character in _SPELLING], np.int32),
+            byte_ids=np.array([ids[letter] for letter in _SPELLING], np.int32),
+            last_byte_ids=np.array([ids[letter + word_end] for letter in _SPELLING], np.int32),
             pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in model["merges"]]),
             merged=np.array([ids[left + right] for left, right in model["merges"]], np.int32),
             pattern=splitters[0]["pattern"]["Regex"],

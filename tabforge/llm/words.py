@@ -58,7 +58,7 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms of some texts. Positions count code points of the texts, each ended by a newline."""
+    """The terms of some texts. Positions count their code points, with a newline after each."""
 
     code_points: np.ndarray
     text_offsets: np.ndarray

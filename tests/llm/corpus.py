@@ -45,7 +45,7 @@ ODD_ROWS = [
 
 
 def documents(spark, rows, n_partitions: int = 2):
-    """A table of texts, numbered from 0, or of tuples of id, text and optionally lang and source."""
+    """A table of texts, numbered from 0, or of tuples of id, text and perhaps lang and source."""
     tuples = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]
     filled = [(*row, *("en", "web")[len(row) - 2 :]) for row in tuples]
     sized = [(*row, None if row[1] is None else len(row[1])) for row in filled]

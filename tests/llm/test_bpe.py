@@ -85,7 +85,8 @@ def test_decoding_restores_the_words_and_skips_unknown_ids(spark, codec, library
     text = " ".join(prose(3, 500, "de").replace(".", "").replace(",", "").split()) + " 漢字 😀"
     encoded = codec.encode(documents(spark, [text]))
     assert encoded.select(codec.decode("ids", as_words=True)).first()[0] == text
-    lists = local_table(spark, [([320, None, -1, 60_000, 49_407],), (None,), ([],)], "ids array<int>")
+    rows = [([320, None, -1, 60_000, 49_407],), (None,), ([],)]
+    lists = local_table(spark, rows, "ids array<int>")
     decoded = [row[0] for row in lists.select(codec.decode("ids")).collect()]
     assert decoded == [library.decode([320, 60_000, 49_407], skip_special_tokens=False), "", ""]
 

@@ -32,7 +32,8 @@ def likelihood(counts, classes, n_classes):
     members = np.eye(n_classes)[classes]
     pairs = members.T @ counts @ members
     sizes = pairs.sum(axis=1)
-    return sum(n * math.log(n) for n in pairs.flat if n) - 2 * sum(n * math.log(n) for n in sizes if n)
+    of_pairs, of_sizes = (sum(n * math.log(n) for n in each.flat if n) for each in (pairs, sizes))
+    return of_pairs - 2 * of_sizes
 
 
 def test_blocks_make_the_same_moves_as_recomputing_the_likelihood(spark, monkeypatch):
@@ -64,7 +65,7 @@ def test_a_planted_grammar_is_recovered_and_lowers_held_out_perplexity(spark):
 
 
 @pytest.mark.parametrize("broadcast_words", [20, 100_000])
-def test_scores_of_odd_rows_match_the_formula_however_the_work_is_divided(spark, odd, broadcast_words):
+def test_odd_rows_score_by_the_formula_however_the_work_is_divided(spark, odd, broadcast_words):
     settings = ClassModelSettings(5, 20, 2, 7, 1, 0.5, broadcast_words)
     model = ClassModel.train(odd.where("NOT doc_id <=> 909"), settings)
     training = [tokens_of(text) for doc_id, text, *_ in ODD_ROWS if doc_id != 909]

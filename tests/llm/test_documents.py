@@ -32,7 +32,8 @@ def test_a_sample_keeps_its_bound_for_each_label_and_all_of_a_small_one(spark):
 
 
 def test_word_counts_match_a_counter_and_ties_go_by_spelling(odd):
-    expected = Counter(w.decode() for row in ODD_ROWS for w in (row[1] or "").encode().lower().split())
+    texts = [(row[1] or "").encode() for row in ODD_ROWS]
+    expected = Counter(word.decode() for text in texts for word in text.lower().split())
     counts = count_words(odd).cache()
     assert dict(counts.collect()) == expected
     ranked = sorted(expected, key=lambda word: (-expected[word], word))

@@ -48,7 +48,8 @@ def identifier(spark):
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_match_a_byte_by_byte_coder(spark, order):
     trained = LanguageIdentifier.train(documents(spark, TRAINING), LanguageSettings(order))
-    texts = [prose(50, 40, "de"), f"  42 {prose(51, 30).upper()} мир, zebra!", "é", prose(52, 9, "fr")]
+    texts = [prose(50, 40, "de"), f"  42 {prose(51, 30).upper()} мир, zebra!"]
+    texts += ["é", prose(52, 9, "fr")]
     for text, row in zip(texts, sorted(trained.identify(documents(spark, texts)).collect())):
         bits = {
             lang: plain_bits([known for _, known, own in TRAINING if own == lang], text, order)

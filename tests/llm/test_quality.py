@@ -10,7 +10,12 @@ import pytest
 from tabforge.frames import local_table, project
 from tabforge.llm.quality import QualityFilter, measure_texts
 from tabforge.llm.queries import screen_quality
-from tabforge.llm.risk_control import Guarantee, binomial_upper_bound, log_binomial_cdf, select_cutoffs
+from tabforge.llm.risk_control import (
+    Guarantee,
+    binomial_upper_bound,
+    log_binomial_cdf,
+    select_cutoffs,
+)
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -23,7 +28,7 @@ def plain_counts(text):
     words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len({i + k for i, each in enumerate(windows) if seen[each] > 1 for k in range(3)})
     symbols, duplicates = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), sum(map(len, words)), symbols, duplicates, repeated, failed
@@ -37,7 +42,8 @@ def binomial_cdf(k, n, rate):
 
 
 def test_counts_match_plain_python(spark, odd):
-    draw, parts = random.Random(1), ["a", "b", "A", "é😀", "#<", " ", " ", "\n", "\r\n", "\x0b", "\xa0"]
+    draw = random.Random(1)
+    parts = ["a", "b", "A", "é😀", "#<", " ", " ", "\n", "\r\n", "\x0b", "\xa0"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 300))) for _ in range(300)]
     rows = [*enumerate(texts), (300, "a " * 50_000), (301, prose(5, 150_000))]
     both = odd.unionByName(documents(spark, rows), allowMissingColumns=True)

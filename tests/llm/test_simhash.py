@@ -88,7 +88,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     draw = random.Random(2)
     links = [(i, i + 1) for i in range(200)] + [(-1, -i) for i in range(2, 200)]
     links += [tuple(draw.sample(range(1000, 1400), 2)) for _ in range(200)]
-    rows = connected_components(local_table(spark, [*links, (500, 500)], "a long, b long")).collect()
+    with_loop = local_table(spark, [*links, (500, 500)], "a long, b long")
+    rows = connected_components(with_loop).collect()
     found = {node: frozenset(n for n, other in rows if other == label) for node, label in rows}
     assert found == plain_groups(links) and len(rows) == len(found)
 
@@ -96,7 +97,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
 def test_odd_rows_and_a_hot_group_match_brute_force(spark, odd, empty, monkeypatch):
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
     base = prose(1, 1500)
-    rows = [(i, base.upper()) for i in range(60)] + [(60, "two words"), (61, "just these four words")]
+    rows = [(i, base.upper()) for i in range(60)]
+    rows += [(60, "two words"), (61, "just these four words")]
     rows += [(100 + i, f"{base} {prose(i, i)}") for i in range(40)]
     both = odd.unionByName(documents(spark, rows), allowMissingColumns=True)
     found = [(i, value % 2**64, *rest) for i, value, *rest in SimHash().group(both).collect()]

@@ -36,11 +36,13 @@ def totals(ledger):
 def test_counts_match_another_library_with_the_same_vocabulary(spark, empty):
     long = ["ab" * 150_000, f"a{' ' * 1_200_000}b", "x <|endoftext|>"]
     rows = [*ODD_ROWS, *enumerate(long)]
-    counted = count_tokens(with_clashing_columns(documents(spark, rows)), vocabulary_path(RANK_FILE))
+    docs = with_clashing_columns(documents(spark, rows))
+    counted = count_tokens(docs, vocabulary_path(RANK_FILE))
     other = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     other.encode_special_tokens = True
     expected = [(row[0], len(other.encode(row[1] or "")), "byte_bpe_50k") for row in rows]
-    assert in_order(counted.select("doc_id", "n_tokens", "tokenizer").collect()) == in_order(expected)
+    found = counted.select("doc_id", "n_tokens", "tokenizer").collect()
+    assert in_order(found) == in_order(expected)
     assert count_tokens(empty, vocabulary_path(RANK_FILE)).isEmpty()
 
 
