@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every row stays, and those without any are unchanged."""
+    """Replace credentials by a placeholder. Every row stays; one without any is unchanged."""
     return SecretScanner(vocabulary_path(RANK_FILE)).redact(docs)
 
 
