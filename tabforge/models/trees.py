@@ -45,7 +45,8 @@ class TreeModel:
 
     def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction as a column."""
-        scored = self.ensemble.transform(frame.withColumn("_features", feature_vector(self.features)))
+        vectors = frame.withColumn("_features", feature_vector(self.features))
+        scored = self.ensemble.transform(vectors)
         shifted = extend(scored, **{output: f"_output + {double(self.offset)}"})
         return shifted.drop("_features", "_output")
 
@@ -126,7 +127,7 @@ def load_ensemble(
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an ML vector. Without any, a constant stands in and models predict the mean."""
+    """The features as an ML vector. Without any, a constant stands in for them."""
     return array_to_vector(F.expr(array([f"double({quote(name)})" for name in features] or ["0D"])))
 
 

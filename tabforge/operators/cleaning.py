@@ -162,7 +162,8 @@ def group_sources(tables: Tables, plans: Sequence[SourcePlan]) -> list[SourceGro
     tables, groups = dict(tables), defaultdict(list)
     for name in {plan.table_name for plan in plans if plan.regressed}:
         spark = tables[name].sparkSession
-        tables[name] = Folder(spark, work_folder(spark, "sources")).write_table(tables[name], SOURCE)
+        by_source = Folder(spark, work_folder(spark, "sources"))
+        tables[name] = by_source.write_table(tables[name], SOURCE)
     for plan in plans:
         groups[plan.table_name, plan.source_file if plan.regressed else plan.layout].append(plan)
     return [SourceGroup(tables[name], tuple(alike)) for (name, _), alike in groups.items()]

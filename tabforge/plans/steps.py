@@ -211,11 +211,11 @@ def _against_production(
             continue
         try:
             pair = tuple(load_version(benchmark.sparkSession, v) for v in (candidate, rivals[name]))
-            lacking = {trained.target, *pair[0].features, *pair[1].features} - set(benchmark.columns)
+            columns = {trained.target, *pair[0].features, *pair[1].features}
         except Exception as error:
             skipped[name] = f"a model cannot be loaded: {error!r}"
             continue
-        if lacking:
+        if lacking := columns - set(benchmark.columns):
             skipped[name] = f"the benchmark lacks {', '.join(sorted(lacking))}"
         else:
             pairs[name] = pair

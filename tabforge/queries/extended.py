@@ -37,7 +37,9 @@ def fit_quadratic(training: DataFrame, hyperparameters: Mapping[str, Any]) -> Pi
     # Spark ML averages the squared errors, and divides the penalty by the label's deviation.
     penalty = hyperparameters.get("alpha", 1.0) * deviation / n_rows
     terms = PolynomialExpansion(degree=2, inputCol="features", outputCol="terms")
-    ridge = LinearRegression(featuresCol="terms", regParam=penalty, standardization=False, tol=1e-12)
+    ridge = LinearRegression(
+        featuresCol="terms", regParam=penalty, standardization=False, tol=1e-12
+    )
     return Pipeline(stages=[terms, ridge]).fit(training)
 
 

@@ -72,7 +72,7 @@ class Folder:
         return self._file_system.exists(self._hadoop_path)
 
     def first_free(self) -> "Folder":
-        """This path if nothing is there yet, else the first free one of ``path-2``, ``path-3``..."""
+        """This path if it is free, else the first free one of ``path-2``, ``path-3``..."""
         numbered = (Folder(self.spark, f"{self.path.rstrip('/')}-{n}") for n in count(2))
         return next(folder for folder in chain([self], numbered) if not folder.exists())
 

@@ -193,8 +193,9 @@ def test_an_added_imputer_and_model_type_give_the_exact_minimizer(given):
     products = [x[a] * x[b] for a, b in combinations_with_replacement(x, 2)]
     rows = given.frame(extended.run_extended_recipe, ["model_name", "row_id"])
     for name, terms in (("ridge", x), ("quadratic", pd.concat([x, *products], axis=1))):
-        fitted = brute_force.linear_fit(terms[is_train], matrix[target][is_train], l2=1 / sum(is_train))
-        errors = rows.prediction[name] - (terms.to_numpy() @ fitted[0] + fitted[1])
+        labels = matrix[target][is_train]
+        weights, intercept = brute_force.linear_fit(terms[is_train], labels, l2=1 / len(labels))
+        errors = rows.prediction[name] - (terms.to_numpy() @ weights + intercept)
         assert errors.abs().max() < 1e-6 * matrix[target].std()
     squared = (rows.prediction - rows.target_value)[rows.split_name == "test"] ** 2
     champions = rows[rows.is_champion].index.unique("model_name")
@@ -203,11 +204,10 @@ def test_an_added_imputer_and_model_type_give_the_exact_minimizer(given):
 
 def test_a_production_tree_model_serves_ahead_of_a_newer_one_with_its_own_transform(given, spark):
     scores = given.frame(scoring.score_promoted_version, ["model_name", "row_id"])
-    releases = {
-        year: assembly.assemble_clinical(spark, str(given.path), year).drop("facility_key").toPandas()
-        for year in (2024, 2025)
-    }
-    releases = {year: rows.set_index("row_id").sort_index() for year, rows in releases.items()}
+    releases = {}
+    for year in (2024, 2025):
+        rows = assembly.assemble_clinical(spark, str(given.path), year).drop("facility_key")
+        releases[year] = rows.toPandas().set_index("row_id").sort_index()
     for name, *serving in (("gbm", 1, "Production", 2024), ("ridge", 2, "Staging", 2025)):
         own = scores.loc[name]
         assert own.index.equals(releases[2025].index)

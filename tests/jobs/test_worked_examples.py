@@ -56,13 +56,17 @@ def test_diagnostics_compare_with_the_mean_and_with_the_training_error(result_of
 
 
 def test_a_pivot_takes_the_first_number_of_each_facility_and_measure(result_of):
-    rows = [("01", "B", "high"), ("1.0", "B", "2"), ("1", "B", "3"), ("2", "A", "5"), ("3F", "C", "7")]
+    rows = [("01", "B", "high"), ("1.0", "B", "2"), ("1", "B", "3")]
+    rows += [("2", "A", "5"), ("3F", "C", "7")]
     source = "2024/timely_care.csv"
     found = result_of(
         assembly.pivot_care_measures,
         care_measures=records("facility_id measure_id score", *rows, source_file=source),
     )
-    assert rows_of(found) == [(source, 1, ["A", "B"], [None, 2]), (source, 2, ["A", "B"], [5, None])]
+    assert rows_of(found) == [
+        (source, 1, ["A", "B"], [None, 2]),
+        (source, 2, ["A", "B"], [5, None]),
+    ]
 
 
 def test_coverage_counts_keys_copies_and_matches(result_of):

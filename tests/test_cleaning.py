@@ -120,7 +120,8 @@ def test_duplicates_are_judged_within_a_source_on_the_columns_that_it_has(table)
     rows = [("a", "1", "x"), ("a", "1", "y"), ("b", "1", "x")]
     tables = {"t": table("source_file string, id string, note string", rows)}
     for subset, kept in ((("id", "absent"), [1, 3]), (("absent",), [1, 2, 3])):
-        (group,) = group_sources(tables, fit_cleaning(tables, CleaningRules(duplicates_subset=subset)))
+        plans = fit_cleaning(tables, CleaningRules(duplicates_subset=subset))
+        (group,) = group_sources(tables, plans)
         assert [row_id for row_id, in rows_of(group.clean(), "row_id")] == kept
 
 
