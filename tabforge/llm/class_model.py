@@ -215,13 +215,12 @@ def _count_bigrams(docs: DataFrame, units: Units) -> DataFrame:
     size = len(units)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
         for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                previous, current = units.bigrams(*split_words(texts), len(texts))
-                np.add.at(counts, previous * size + current, 1)
-        cells = np.flatnonzero(counts)
-        yield from pa.table({"cell": cells, "n": counts[cells]}).to_batches(1 << 18)
+            slices = (texts for _, texts in text_slices(batch["text"]))
+            pairs = (units.bigrams(*split_words(texts), len(texts)) for texts in slices)
+            cells = [np.zeros(0, np.int64), *(before * size + unit for before, unit in pairs)]
+            cell, n = np.unique(np.concatenate(cells), return_counts=True)
+            yield from pa.table({"cell": cell, "n": n}).to_batches(1 << 18)
 
     partial = docs.select("text").mapInArrow(tally, "cell bigint, n bigint")
     cells = summarize(partial, ["cell"], n="sum(n)")

@@ -10,7 +10,7 @@ Words are runs of letters and digits, so case, punctuation and spacing hide noth
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -194,23 +194,22 @@ def _verify(alignments: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         bounded,
         [*carried, "doc_from", "item_from"],
         item_size="size(item_words)",
-        equal="""zip_with(
-            slice(words, int(doc_from + 1), int(length)),
-            slice(item_words, int(item_from + 1), int(length)),
-            (ours, theirs) -> ours = theirs)""",
+        ours="slice(words, int(doc_from + 1), int(length))",
+        theirs="slice(item_words, int(item_from + 1), int(length))",
     )
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            equal = batch["ours"].values.to_numpy() == batch["theirs"].values.to_numpy()
+            bounds = pairwise(batch["ours"].offsets.to_pylist())
             found = [
-                (index, row["doc_from"] + start, row["item_from"] + start, length, substituted)
-                for index, row in enumerate(batch.drop_columns(carried).to_pylist())
-                for start, length, substituted in seeds.overlaps(
-                    np.array(row["equal"]), row["item_size"]
-                )
+                (row, *overlap)
+                for row, (item_size, span) in enumerate(zip(batch["item_size"].to_pylist(), bounds))
+                for overlap in seeds.overlaps(equal[slice(*span)], item_size)
             ]
-            rows, *measures = np.array(found, np.int64).reshape(-1, 1 + len(_MEASURES)).T
-            columns = [*batch.select(carried).take(rows).columns, *measures]
+            rows, starts, *sizes = np.array(found, np.int64).reshape(-1, 4).T
+            firsts = (batch[side].to_numpy()[rows] + starts for side in ("doc_from", "item_from"))
+            columns = [*batch.select(carried).take(rows).columns, *firsts, *sizes]
             yield pa.record_batch(columns, names=[*carried, *_MEASURES])
 
     schema = project(compared, carried, **dict.fromkeys(_MEASURES, "bigint(NULL)")).schema
