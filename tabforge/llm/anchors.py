@@ -8,6 +8,7 @@ only hashes are shuffled for the whole corpus, and text only for the segments th
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -101,18 +102,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The segments at the ``places`` of each text. Two copies in a batch are enough to expose each
     other and all that resemble them, so further copies travel without their bytes.
     """
-    for batch in batches:
+
+    def segments() -> Iterator[tuple]:
+        for batch in batches:
+            for key, text, places in zip(batch["key"].to_pylist(), batch["text"], batch["places"]):
+                data = (text.as_py() or "").encode()
+                for place in places.values.to_numpy().tolist():
+                    rest, anchor_at = divmod(place, 1 << FIELD_BITS)
+                    start, length = divmod(rest, 1 << FIELD_BITS)
+                    yield key, start, start + length, anchor_at, data[start : start + length]
+
+    for some in batched(segments(), _ROWS_PER_BATCH):
         copies, rows = Counter(), []
-        for key, text, places in zip(batch["key"].to_pylist(), batch["text"], batch["places"]):
-            data = (text.as_py() or "").encode()
-            for place in places.values.to_numpy().tolist():
-                rest, anchor_at = divmod(place, 1 << FIELD_BITS)
-                start, length = divmod(rest, 1 << FIELD_BITS)
-                segment = data[start : start + length]
-                copies[segment] += 1
-                sent = segment if copies[segment] <= 2 else None
-                rows.append((key, start, start + length, anchor_at, sent))
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, _SEGMENTS_TYPE))
-                rows = []
+        for row in some:
+            copies[row[-1]] += 1
+            rows.append(row if copies[row[-1]] <= 2 else (*row[:-1], None))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _SEGMENTS_TYPE))
