@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabforge.frames import project, summarize
 from tabforge.llm.arrays import SliceHasher, byte_view
-from tabforge.llm.documents import DOCUMENT_KEY, broadcast_if_small, text_slices
+from tabforge.llm.documents import DOCUMENT_KEY, broadcast_if_small
 
 # A stretch of a document. With ``segment`` it still has to be compared, from ``anchor_at`` in it.
 # Without, it is known to be repeated.
@@ -35,14 +35,16 @@ _SEGMENTS_TYPE = pa.struct(
 
 # A place packs a segment's start, length and anchor offset into one integer.
 FIELD_BITS = 14
-_SLICE_BYTES = 1 << 18
+_WINDOWS_AT_ONCE = 1 << 18
 _ROWS_PER_BATCH = 20_000
 
 
 def suspect_segments(docs: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """The ``SEGMENTS`` whose anchor occurs more than once."""
     texts = project(docs, ["text"], key=DOCUMENT_KEY, doc=f"xxhash64({DOCUMENT_KEY})")
-    elected = texts.select("doc", "text").mapInArrow(
+    # Where an anchor is sent depends on its batch, so a retried task has to form the same batches.
+    in_fixed_order = texts.select("doc", "text").sortWithinPartitions("doc")
+    elected = in_fixed_order.mapInArrow(
         lambda batches: _elect(batches, min_bytes, anchor_bytes),
         "doc bigint, place bigint, anchor bigint, is_shared boolean",
     )
@@ -60,14 +62,16 @@ def _elect(
     """
     hasher = SliceHasher()
     for batch in batches:
-        docs, parts = batch["doc"].to_numpy(), [np.zeros((3, 0), np.int64)]
-        for first, texts in text_slices(batch["text"], _SLICE_BYTES):
-            data, offsets = byte_view(texts)
-            if len(data) >= min_bytes:
-                hasher.load(data)
-                owners, places, anchors = _segments(hasher, offsets, min_bytes, anchor_bytes)
-                parts.append(np.stack([docs[first + owners], places, anchors]))
-        doc, place, anchor = np.concatenate(parts, axis=1)
+        data, offsets = byte_view(batch["text"].fill_null(""))
+        parts = [np.zeros((3, 0), np.int64)]
+        for begin in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
+            stretch = data[begin : begin + _WINDOWS_AT_ONCE + min_bytes - 1]
+            hasher.load(stretch)
+            n_anchors = len(stretch) - anchor_bytes + 1
+            hashes = hasher.between(slice(n_anchors), slice(anchor_bytes, None)).view(np.int64)
+            parts.append(_segments(hashes, offsets - begin, min_bytes, anchor_bytes))
+        owner, place, anchor = np.concatenate(parts, axis=1)
+        doc = batch["doc"].to_numpy()[owner]
         seen = pd.Series(anchor)
         scattered = np.where(seen.duplicated(), doc + np.arange(len(doc)), anchor)
         is_shared = seen.duplicated(keep=False).to_numpy()
@@ -76,26 +80,29 @@ def _elect(
 
 
 def _segments(
-    hasher: SliceHasher, offsets: np.ndarray, min_bytes: int, anchor_bytes: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the place and the anchor's hash of each segment in the loaded texts."""
-    n_anchors, n_choices = offsets[-1] - anchor_bytes + 1, min_bytes - anchor_bytes + 1
-    hashes = hasher.between(slice(n_anchors), slice(anchor_bytes, None)).view(np.int64)
+    hashes: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int
+) -> np.ndarray:
+    """The text, the place and the anchor's hash of each segment in a stretch of bytes.
+
+    ``hashes`` has each possible anchor of the stretch, and ``offsets`` count from its beginning.
+    """
+    n_choices = min_bytes - anchor_bytes + 1
     # With its position in the low half, the smallest hash of a window is also the leftmost one.
-    smallest, width = (hashes & -(1 << 32)) | np.arange(n_anchors), 1
+    smallest, width = (hashes & -(1 << 32)) | np.arange(len(hashes)), 1
     while width < n_choices:
         step = min(width, n_choices - width)
         smallest, width = np.minimum(smallest[:-step], smallest[step:]), width + step
 
     crossings = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
     changes = 1 + np.flatnonzero(smallest[1:] != smallest[:-1])
-    bounds = np.unique(np.minimum(np.concatenate([offsets, crossings, changes]), len(smallest)))
+    bounds = np.unique(np.concatenate([offsets, crossings, changes]).clip(0, len(smallest)))
     owners = np.searchsorted(offsets, bounds[:-1], "right") - 1
     inside = bounds[:-1] < crossings[owners]
     first, stop, owners = bounds[:-1][inside], bounds[1:][inside], owners[inside]
     anchors = smallest[first] & 0xFFFFFFFF
     start, length = first - offsets[owners], stop - first - 1 + min_bytes
-    return owners, (start << FIELD_BITS | length) << FIELD_BITS | (anchors - first), hashes[anchors]
+    places = (start << FIELD_BITS | length) << FIELD_BITS | (anchors - first)
+    return np.stack([owners, places, hashes[anchors]])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
