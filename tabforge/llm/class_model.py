@@ -26,9 +26,12 @@ from tabforge.llm.arrays import byte_view, grouped, records
 from tabforge.llm.documents import fields_of, text_function, text_slices
 from tabforge.llm.exchange import BOUNDARY, cluster_units, group_bigrams
 from tabforge.llm.words import count_words, most_frequent, split_words
+from tabforge.sources.storage import Folder
 
 ENDING_BYTES = 3
 _SLICE_BYTES = 4 << 20
+_NUMBERS = ("n_texts", "n_tokens", "n_types", "smoothing")
+_ARRAYS = ("classes", "transitions", "class_mass")
 _KNOWN_PART = (
     "n_tokens bigint, n_known bigint, unigram_sum double, score double, other_words array<string>"
 )
@@ -135,6 +138,27 @@ class ClassModel:
             smoothing=settings.smoothing,
         )
 
+    @classmethod
+    def load(cls, folder: Folder) -> "ClassModel":
+        """The model that :meth:`save` stored."""
+        saved, word_counts = folder.require_json("classes"), (folder / "words").read_table()
+        frequent = most_frequent(word_counts, saved.pop("n_frequent"))
+        units = Units(pa.array(saved.pop("single_words"), pa.string()), saved.pop("n_pools"))
+        arrays = {name: np.array(saved.pop(name)) for name in _ARRAYS}
+        return cls(word_counts, frequent, units=units, **arrays, **saved)
+
+    def save(self, folder: Folder) -> None:
+        """Store the model, to score other corpora with."""
+        (folder / "words").write_table(self.word_counts)
+        described = {
+            **{name: getattr(self, name) for name in _NUMBERS},
+            "n_frequent": len(self.frequent),
+            "n_pools": self.units.n_pools,
+            "single_words": self.units.single_words.to_pylist(),
+            **{name: getattr(self, name).tolist() for name in _ARRAYS},
+        }
+        folder.write_json("classes", described)
+
     def word_classes(self) -> DataFrame:
         """Every training ``word`` with its count ``n`` and its ``word_class``."""
         units, classes = self.units, self.classes

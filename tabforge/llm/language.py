@@ -7,7 +7,7 @@ with each run of ASCII digits, punctuation and spacing as one space, since those
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ from tabforge.frames import summarize
 from tabforge.llm.arrays import byte_view, owners_of, records
 from tabforge.llm.documents import bounded_sample, fields_of, text_function, text_slices
 from tabforge.llm.ppm import ContextTree
+from tabforge.sources.storage import Folder
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -47,9 +48,9 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The context tree of each language, in alphabetical order."""
+    """The frozen counts ``n`` of each ``lang`` and ``gram``, with ``order`` bytes of context."""
 
-    trees: Mapping[str, ContextTree]
+    counts: pa.Table
     order: int
 
     @classmethod
@@ -71,11 +72,26 @@ class LanguageIdentifier:
         tallies = sample.mapInArrow(tally, "lang string, gram bigint, n bigint")
         counts = summarize(tallies, ["lang", "gram"], n="sum(n)")
         kept = counts.orderBy(F.desc("n"), "lang", "gram").limit(settings.max_ngrams).toArrow()
-        trees = {
-            lang: ContextTree.of(rows["gram"].to_numpy(), rows["n"].to_numpy(), settings.order)
-            for lang, rows in kept.to_pandas().groupby("lang")
+        return cls(kept, settings.order)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "LanguageIdentifier":
+        """The identifier that :meth:`save` stored."""
+        order = folder.require_json("languages")["order"]
+        return cls((folder / "counts").read_table().toArrow(), order)
+
+    def save(self, folder: Folder) -> None:
+        """Store the counts, to identify the languages of unlabelled corpora with."""
+        (folder / "counts").write_table(folder.spark.createDataFrame(self.counts))
+        folder.write_json("languages", {"order": self.order, "languages": list(self.trees)})
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """The context tree of each language, in alphabetical order."""
+        return {
+            lang: ContextTree.of(rows["gram"].to_numpy(), rows["n"].to_numpy(), self.order)
+            for lang, rows in self.counts.to_pandas().groupby("lang")
         }
-        return cls(trees, settings.order)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``lang_pred``, its posterior probability ``score`` under equal

@@ -32,6 +32,7 @@ from tabforge.llm.documents import (
     text_slices,
 )
 from tabforge.llm.words import Terms, TermScanner
+from tabforge.sources.storage import Folder
 
 STEM_LENGTHS = (5, 6, 7)
 SENTENCE_ENDS = ".!?\n。！？"
@@ -82,6 +83,18 @@ class ToxicityModel:
         weights, bias, leak = _fit(_Bags.of(sample, cues), penalties, settings.n_steps)
         return cls(cues[weights > 0], weights[weights > 0], bias, leak)
 
+    @classmethod
+    def load(cls, folder: Folder) -> "ToxicityModel":
+        """The model that :meth:`save` stored."""
+        saved = folder.require_json("toxicity")
+        cues, weights = np.array(saved["cues"], np.int64), np.array(saved["weights"])
+        return cls(cues, weights, saved["bias"], saved["leak"])
+
+    def save(self, folder: Folder) -> None:
+        """Store the model, to score other corpora with."""
+        arrays = {"cues": self.cues.tolist(), "weights": self.weights.tolist()}
+        folder.write_json("toxicity", {"bias": self.bias, "leak": self.leak, **arrays})
+
     def score(self, docs: DataFrame, min_sentence_score: float = 0.1) -> DataFrame:
         """Per document: ``doc_id``, the probability ``score``, and the offending ``sentences``.
 

@@ -65,9 +65,10 @@ def test_a_planted_grammar_is_recovered_and_lowers_held_out_perplexity(spark):
 
 
 @pytest.mark.parametrize("broadcast_words", [20, 100_000])
-def test_odd_rows_score_by_the_formula_however_the_work_is_divided(spark, odd, broadcast_words):
+def test_odd_rows_score_by_the_formula_after_reloading(odd, folder, broadcast_words):
     settings = ClassModelSettings(5, 20, 2, 7, 1, 0.5, broadcast_words)
-    model = ClassModel.train(odd.where("NOT doc_id <=> 909"), settings)
+    ClassModel.train(odd.where("NOT doc_id <=> 909"), settings).save(folder)
+    model = ClassModel.load(folder)
     training = [tokens_of(text) for doc_id, text, *_ in ODD_ROWS if doc_id != 909]
     words = sorted({token for row in ODD_ROWS for token in tokens_of(row[1])} - {END})
     class_of = dict(zip(words, model.classes[model.units.of(pa.array(words))])) | {END: 0}

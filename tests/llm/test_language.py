@@ -69,6 +69,12 @@ def test_the_bytes_after_any_context_share_a_probability_of_one():
         assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_a_reloaded_identifier_judges_the_same(identifier, odd, folder):
+    identifier.save(folder)
+    reloaded = LanguageIdentifier.load(folder)
+    assert reloaded.identify(odd).collect() == identifier.identify(odd).collect()
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = documents(spark, [(1, "same text", "yy"), (2, "same text", "xx"), (3, None, "aa")])
     row = LanguageIdentifier.train(twins).identify(twins).first()

@@ -64,6 +64,12 @@ def test_the_gradient_is_that_of_the_noisy_or_likelihood():
     assert bags.gradient(point[:2], *point[2:]) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_reloaded_model_scores_the_same(spark, model, folder):
+    model.save(folder)
+    docs = documents(spark, ["you numskull", "you friend"])
+    assert ToxicityModel.load(folder).score(docs).collect() == model.score(docs).collect()
+
+
 def test_odd_rows_each_get_a_low_score(model, odd, empty):
     rows = model.score(odd).collect()
     assert in_order((r.doc_id, 0 < r.score < 0.5) for r in rows) == in_order(
