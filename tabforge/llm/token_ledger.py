@@ -10,6 +10,7 @@ follow the manifests only, so an attempt that died leaves no trace in the totals
 
 import uuid
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tabforge.errors import ValidationError
 from tabforge.execution import materialize
 from tabforge.frames import conform, extend, local_table, project, summarize
 from tabforge.functions.sql import is_in, literal
-from tabforge.llm.documents import text_function
+from tabforge.llm.documents import broadcast_if_small, text_function
 from tabforge.llm.vocabularies import BYTE_BPE_PATTERN, load_ranks
 from tabforge.sources.storage import Folder, now
 
@@ -29,6 +30,10 @@ INSERT, REVISE, DELETE = ACTIONS = ("insert", "revise", "delete")
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
 ENTRIES = f"doc_id bigint, {TOTALS}"
+MAX_PARTS = 32
+
+# The stored tables of entries by relative path, each with its least and greatest id, if it has any.
+Parts = dict[str, list[int]]
 
 # The pattern matcher in tiktoken overflows its stack on a million blanks in a row.
 _MAX_SPLIT_BY_TIKTOKEN = 500_000
@@ -68,15 +73,15 @@ class TokenLedger:
 
     def batch_ids(self) -> list[str]:
         """The committed batches, oldest first."""
-        return [batch["batch_id"] for batch in self._batches()]
+        return self._manifest()["batch_ids"]
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` of every source, lang and tokenizer that has documents."""
-        return self._read(self._batches()[-1:], "totals", TOTALS)
+        return self._read(self._manifest()["totals"], TOTALS)
 
     def entries(self) -> DataFrame:
-        """Every signed entry. Their sums are the totals."""
-        return self._read(self._batches(), "entries", ENTRIES)
+        """The signed entries, less those cancelled by a compaction. They sum to the totals."""
+        return self._read(self._manifest()["entries"], ENTRIES)
 
     def commit(self, changes: DataFrame, batch_id: str | int) -> bool:
         """Apply a batch, unless its id was committed before; say whether it was applied.
@@ -91,8 +96,8 @@ class TokenLedger:
         a null count is 0. Rows without an id each count when inserted and cannot be changed later.
         A null or unknown action is an error that commits nothing. Other columns are ignored.
         """
-        batches = self._batches()
-        if any(batch["batch_id"] == str(batch_id) for batch in batches):
+        before = self._manifest()
+        if str(batch_id) in before["batch_ids"]:
             return False
         fields = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint"
         changes = materialize(conform(changes, f"{fields}, action string"))
@@ -105,51 +110,53 @@ class TokenLedger:
         if extent.n_unknown:
             raise ValidationError(f"{extent.n_unknown} changes have none of the actions {ACTIONS}")
 
-        batch = {
-            "batch_id": str(batch_id),
-            "attempt": uuid.uuid4().hex,
-            "id_range": [] if extent.first_id is None else [extent.first_id, extent.last_id],
+        attempt, parts = f"batches/{uuid.uuid4().hex}", before["entries"]
+        id_range, signed = [], _new_entries(changes)
+        if extent.first_id is not None:
+            id_range = [extent.first_id, extent.last_id]
+            signed = signed.unionByName(self._reversals(changes, parts, *id_range))
+        place = self.folder / attempt
+        entries = (place / "entries").write_table(signed.sortWithinPartitions("doc_id"))
+        sums = self._read(before["totals"], TOTALS).unionByName(entries.drop("doc_id"))
+        (place / "totals").write_table(_balance(sums, GROUP))
+        parts = parts | {f"{attempt}/entries": id_range}
+        manifest = {
+            "batch_ids": [*before["batch_ids"], str(batch_id)],
+            "totals": [f"{attempt}/totals"],
+            "entries": parts if len(parts) <= MAX_PARTS else self._compact(parts, attempt),
             "committed_at": now(),
         }
-        signed = _new_entries(changes)
-        if batch["id_range"]:
-            signed = signed.unionByName(self._reversals(changes, batches, *batch["id_range"]))
-        place = self._place(batch)
-        entries = (place / "entries").write_table(signed.sortWithinPartitions("doc_id"))
-        before = self._read(batches[-1:], "totals", TOTALS)
-        (place / "totals").write_table(_balance(before.unionByName(entries.drop("doc_id")), GROUP))
-        manifest = {"batches": [*batches, batch]}
-        (self.folder / "commits").write_json(f"{len(batches):012d}", manifest, replace=False)
+        number = f"{len(before['batch_ids']):012d}"
+        (self.folder / "commits").write_json(number, manifest, replace=False)
         return True
 
-    def _reversals(
-        self, changes: DataFrame, batches: list[dict], first_id: int, last_id: int
-    ) -> DataFrame:
-        """Entries that cancel the standing counts. Batches of other id ranges are not opened."""
-        nearby = [
-            batch
-            for batch in batches
-            if (ids := batch["id_range"]) and ids[0] <= last_id and first_id <= ids[1]
-        ]
-        earlier = self._read(nearby, "entries", ENTRIES)
+    def _reversals(self, changes: DataFrame, parts: Parts, first: int, last: int) -> DataFrame:
+        """Entries that cancel the standing counts. Parts with other id ranges are not opened."""
+        nearby = [path for path, ids in parts.items() if ids and ids[0] <= last and first <= ids[1]]
+        earlier = self._read(nearby, ENTRIES).where(F.col("doc_id").between(first, last))
         named = project(changes, named_id="doc_id", named_tokenizer="tokenizer").distinct()
-        touched = earlier.where(F.col("doc_id").between(first_id, last_id)).join(
-            named, F.expr("doc_id = named_id AND tokenizer <=> named_tokenizer"), "semi"
-        )
+        is_named = F.expr("doc_id = named_id AND tokenizer <=> named_tokenizer")
+        touched = earlier.join(broadcast_if_small(named), is_named, "semi")
         return extend(_balance(touched, ("doc_id", *GROUP)), n_docs="-n_docs", n_tokens="-n_tokens")
 
-    def _batches(self) -> list[dict]:
+    def _compact(self, parts: Parts, attempt: str) -> Parts:
+        """One part, in id order, with only what stands. So lookups don't grow with the history."""
+        standing = _balance(self._read(parts, ENTRIES), ("doc_id", *GROUP))
+        (self.folder / attempt / "standing").write_table(standing.orderBy("doc_id"))
+        ids = sorted(doc_id for id_range in parts.values() for doc_id in id_range)
+        return {f"{attempt}/standing": ids[:1] + ids[-1:]}
+
+    def _manifest(self) -> dict:
         commits = self.folder / "commits"
         names = [name.removesuffix(".json") for name in commits.names() if name[0].isdigit()]
-        return commits.require_json(names[-1])["batches"] if names else []
-
-    def _place(self, batch: dict) -> Folder:
-        return self.folder / "batches" / batch["attempt"]
+        if not names:
+            return {"batch_ids": [], "totals": [], "entries": {}}
+        return commits.require_json(names[-1])
 
-    def _read(self, batches: list[dict], table: str, schema: str) -> DataFrame:
-        if not batches:
+    def _read(self, tables: Collection[str], schema: str) -> DataFrame:
+        if not tables:
             return local_table(self.folder.spark, [], schema)
-        paths = [(self._place(batch) / table).path for batch in batches]
+        paths = [(self.folder / table).path for table in tables]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
 

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tabforge.errors import ValidationError
 from tabforge.frames import local_table
+from tabforge.llm import token_ledger
 from tabforge.llm.queries import RANK_FILE
 from tabforge.llm.token_ledger import ACTIONS, TokenLedger, count_tokens
 from tabforge.llm.vocabularies import vocabulary_path
@@ -46,7 +47,8 @@ def test_counts_match_another_library_with_the_same_vocabulary(spark, empty):
     assert count_tokens(empty, vocabulary_path(RANK_FILE)).isEmpty()
 
 
-def test_totals_equal_a_recount_after_every_batch(ledger):
+def test_totals_equal_a_recount_after_every_batch_and_across_a_compaction(ledger, monkeypatch):
+    monkeypatch.setattr(token_ledger, "MAX_PARTS", 2)
     draw, standing = random.Random(1), {}
     keys = [(doc_id, version) for doc_id in range(30) for version in ("v1", "v2", None)]
     for batch_id in range(4):
@@ -61,6 +63,7 @@ def test_totals_equal_a_recount_after_every_batch(ledger):
             groups[row[1:4]].append(row[4])
         assert totals(ledger) == in_order((*key, len(n), sum(n)) for key, n in groups.items())
     assert sum(row.n_tokens for row in ledger.entries().collect()) == sum(map(sum, groups.values()))
+    assert len({file.rpartition("/")[0] for file in ledger.entries().inputFiles()}) == 2
 
 
 def test_a_batch_counts_once_however_often_it_is_delivered(ledger):
