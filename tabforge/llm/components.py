@@ -1,9 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020).
 
 Each pass names every node after the one with the smallest hash among itself and its neighbours,
-and drops the links that have become loops. A constant share of the nodes disappears every time,
-whatever the graph's shape. Neighbours are reduced by aggregates and never gathered, and adaptive
-execution splits the joins of a node with very many links.
+and drops the links that have become loops. Under a fresh hash, a constant share of the nodes
+disappears whatever the graph's shape. Each hash serves two passes, which is enough to close up a
+star. Neighbours are reduced by aggregates and never gathered, and adaptive execution splits the
+joins of a node with very many links.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels, passes = project(links.limit(0), node="a", label="b"), []
     while n_links:
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        choice = f"min_by(other, xxhash64({len(passes)}, other))"
+        choice = f"min_by(other, xxhash64({len(passes) // 2}, other))"
         passes.append(materialize(summarize(around, ["node"], label=choice)))
         contracted = _renamed(_renamed(links, "a", passes[-1]), "b", passes[-1])
         links, n_links = _distinct_links(contracted)
