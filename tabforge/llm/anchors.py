@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabforge.frames import project, summarize
 from tabforge.llm.arrays import SliceHasher, byte_view
-from tabforge.llm.documents import DOCUMENT_KEY, broadcast_if_small
+from tabforge.llm.documents import DOCUMENT_KEY
 
 # A stretch of a document. With ``segment`` it still has to be compared, from ``anchor_at`` in it.
 # Without, it is known to be repeated.
@@ -51,7 +51,7 @@ def suspect_segments(docs: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
     company = F.count("*").over(Window.partitionBy("anchor"))
     shared = elected.withColumn("company", company).where("is_shared OR company > 1")
     places = summarize(shared, ["doc"], places="sort_array(collect_set(place))")
-    return texts.join(broadcast_if_small(places), "doc").mapInArrow(_cut, SEGMENTS)
+    return texts.join(places, "doc").mapInArrow(_cut, SEGMENTS)
 
 
 def _elect(

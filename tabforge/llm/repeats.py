@@ -11,11 +11,12 @@ which tell different surroundings apart, until no bucket is crowded. So nothing
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ from tabforge.execution import materialize
 from tabforge.frames import extend, project, stack, summarize
 from tabforge.llm.anchors import suspect_segments
 from tabforge.llm.arrays import byte_view, grouped, owners_of, records
-from tabforge.llm.documents import DOCUMENT_KEY, broadcast_if_small, text_slices
+from tabforge.llm.documents import DOCUMENT_KEY, text_slices
 from tabforge.llm.suffix_sort import MAX_BYTES, Suffixes
 from tabforge.operators.lookup import Lookup
 
@@ -32,6 +33,7 @@ MAX_WINDOW_BYTES = 4096
 # Each pass cuts a segment into so many, for windows that start at different distances.
 _FAN_OUT = 5
 _SORTED_AT_ONCE_BYTES = 1 << 21
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULT = "n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 
 
@@ -60,11 +62,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     A null text is empty, and texts of any length are covered whole. Every row is a document of
     its own, whatever its id, so a repeated row loses its text. Other columns are ignored.
     """
-    found = summarize(
-        _repeated_stretches(docs, settings),
-        ["key"],
-        stretches="sort_array(collect_set(shiftleft(start, 32) | end))",
-    )
+    with _shuffles_cleaned_up(docs.sparkSession):
+        stretches = _repeated_stretches(docs, settings)
+    packed = "shiftleft(start, 32) | end"
+    found = summarize(stretches, ["key"], stretches=f"sort_array(collect_set({packed}))")
     texts = project(docs, ["doc_id", "text"], key=DOCUMENT_KEY)
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_RESULT)])
     arrow_schema = to_arrow_schema(schema)
@@ -76,7 +77,18 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
                 columns = [rows["doc_id"], *_without(some, rows["stretches"])]
                 yield pa.record_batch(columns, schema=arrow_schema)
 
-    return texts.join(broadcast_if_small(found), "key", "left").mapInArrow(cut_out, schema)
+    return texts.join(found, "key", "left").mapInArrow(cut_out, schema)
+
+
+@contextmanager
+def _shuffles_cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once it is checkpointed, so they don't pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _repeated_stretches(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
