@@ -7,7 +7,8 @@ word is counted and has a class. Frequent words are clustered one by one; the ra
 too few neighbours to go by, are clustered in pools of words with the same ending.
 
 The vocabulary stays on the cluster. Only a bounded number of the most frequent words is sent to
-the tasks. Those are the keys that would be hot in a join, so the join of the rest is even.
+the tasks. Those are the keys that would be hot in a join. The rest are joined, and adaptive
+execution splits that join if a word is common only in the texts that are scored.
 """
 
 from collections.abc import Iterator
