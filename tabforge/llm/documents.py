@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tabforge.execution import collect_summary
+from tabforge.execution import collect_summary, partitions_for
 from tabforge.frames import local_table
 from tabforge.llm.arrays import offsets_of
 from tabforge.operators.lookup import Lookup
 
 SLICE_BYTES = 1 << 20
+TEXT_BYTES = "64 + coalesce(octet_length(text), 0)"
 
 # Tells documents apart even if their ids are null or repeat. Only true copies of a row share it.
 DOCUMENT_KEY = "concat_ws(':', doc_id, hex(xxhash64(text)))"
@@ -59,6 +60,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(measured.table) if measured.is_small else measured.table
 
 
+def few_files(frame: DataFrame, max_rows: int) -> DataFrame:
+    """The frame in no more partitions than so many narrow rows need, to store no tiny files."""
+    return frame.coalesce(partitions_for(frame.sparkSession, max_rows, 100_000, 2_000_000))
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}
@@ -72,23 +78,21 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {n_folds} <=> {fold}")
 
 
-def bounded_sample(docs: DataFrame, label: str, max_bytes: int) -> DataFrame:
-    """A repeatable sample of whole documents, at most ``max_bytes`` for each non-null label.
+def bounded_sample(rows: DataFrame, label: str, budget: int, cost: str = TEXT_BYTES) -> DataFrame:
+    """A repeatable sample whose ``cost`` adds up to at most ``budget`` for each non-null label.
 
-    A hash deals the documents into lots of geometrically growing size, and every lot that still
-    fits is taken. So a label within the bound keeps all its documents.
+    A hash deals the rows into lots of geometrically growing size, and every lot that still fits is
+    taken. So a label within the budget keeps all its rows.
     """
-    draw = "(shiftrightunsigned(xxhash64(doc_id, octet_length(text)), 24) + 1)"
-    dealt = docs.where(F.col(label).isNotNull()).selectExpr(
-        "doc_id", "text", label, f"int(8 * log2({draw})) AS lot"
-    )
-    row_bytes = F.expr("sum(64 + coalesce(octet_length(text), 0))")
-    lots = collect_summary(dealt.groupBy(label, "lot").agg(row_bytes), "sampling lots")
-    used, taken = Counter(), []
-    for value, lot, size in sorted(lots):
-        if used[value] + size <= max_bytes:
-            used[value] += size
-            taken.append((value, lot))
-    schema = f"{label} {docs.schema[label].dataType.simpleString()}, lot int"
-    chosen = F.broadcast(local_table(docs.sparkSession, taken, schema))
-    return dealt.join(chosen, [label, "lot"], "semi").select("doc_id", "text", label)
+    lot = spare_name(rows, "lot")
+    draw = f"shiftrightunsigned(xxhash64(doc_id, {cost}), 24) + 1"
+    dealt = rows.where(F.col(label).isNotNull()).withColumn(lot, F.expr(f"int(8 * log2({draw}))"))
+    lots = collect_summary(dealt.groupBy(label, lot).agg(F.sum(F.expr(cost))), "sampling lots")
+    spent, taken = Counter(), []
+    for value, number, size in sorted(lots):
+        if spent[value] + size <= budget:
+            spent[value] += size
+            taken.append((value, number))
+    schema = f"{label} {rows.schema[label].dataType.simpleString()}, {lot} int"
+    chosen = F.broadcast(local_table(rows.sparkSession, taken, schema))
+    return dealt.join(chosen, [label, lot], "semi").drop(lot)

@@ -68,7 +68,8 @@ class LanguageIdentifier:
                         langs = pa.repeat(lang, len(grams))
                         yield pa.record_batch({"lang": langs, "gram": grams, "n": n})
 
-        sample = bounded_sample(docs, "lang", settings.sample_bytes)
+        labelled = docs.select("doc_id", "text", "lang")
+        sample = bounded_sample(labelled, "lang", settings.sample_bytes)
         tallies = sample.mapInArrow(tally, "lang string, gram bigint, n bigint")
         counts = summarize(tallies, ["lang", "gram"], n="sum(n)")
         kept = counts.orderBy(F.desc("n"), "lang", "gram").limit(settings.max_ngrams).toArrow()
