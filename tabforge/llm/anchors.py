@@ -41,17 +41,19 @@ _ROWS_PER_BATCH = 20_000
 
 def suspect_segments(docs: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """The ``SEGMENTS`` whose anchor occurs more than once."""
-    texts = project(docs, ["text"], key=DOCUMENT_KEY, doc=f"xxhash64({DOCUMENT_KEY})")
+    # Two integers stand for a document's key, which would double the size of an anchor's row.
+    doc = {"id": "bigint(nvl(doc_id, 0))", "digest": f"xxhash64({DOCUMENT_KEY})"}
+    texts = project(docs, ["text"], key=DOCUMENT_KEY, **doc)
     # Where an anchor is sent depends on its batch, so a retried task has to form the same batches.
-    in_fixed_order = texts.select("doc", "text").sortWithinPartitions("doc")
+    in_fixed_order = texts.select(*doc, "text").sortWithinPartitions(*doc)
     elected = in_fixed_order.mapInArrow(
         lambda batches: _elect(batches, min_bytes, anchor_bytes),
-        "doc bigint, place bigint, anchor bigint, is_shared boolean",
+        "id bigint, digest bigint, place bigint, anchor bigint, is_shared boolean",
     )
     company = F.count("*").over(Window.partitionBy("anchor"))
     shared = elected.withColumn("company", company).where("is_shared OR company > 1")
-    places = summarize(shared, ["doc"], places="sort_array(collect_set(place))")
-    return texts.join(places, "doc").mapInArrow(_cut, SEGMENTS)
+    places = summarize(shared, doc, places="sort_array(collect_set(place))")
+    return texts.join(places, list(doc)).mapInArrow(_cut, SEGMENTS)
 
 
 def _elect(
@@ -71,12 +73,14 @@ def _elect(
             hashes = hasher.between(slice(n_anchors), slice(anchor_bytes, None)).view(np.int64)
             parts.append(_segments(hashes, offsets - begin, min_bytes, anchor_bytes))
         owner, place, anchor = np.concatenate(parts, axis=1)
-        doc = batch["doc"].to_numpy()[owner]
         seen = pd.Series(anchor)
-        scattered = np.where(seen.duplicated(), doc + np.arange(len(doc)), anchor)
-        is_shared = seen.duplicated(keep=False).to_numpy()
-        rows = pa.table({"doc": doc, "place": place, "anchor": scattered, "is_shared": is_shared})
-        yield from rows.to_batches(_ROWS_PER_BATCH)
+        rows = {name: batch[name].to_numpy()[owner] for name in ("id", "digest")}
+        rows |= {
+            "place": place,
+            "anchor": np.where(seen.duplicated(), rows["digest"] + np.arange(len(owner)), anchor),
+            "is_shared": seen.duplicated(keep=False).to_numpy(),
+        }
+        yield from pa.table(rows).to_batches(_ROWS_PER_BATCH)
 
 
 def _segments(
