@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tabforge.execution import materialize, materialize_counted
 from tabforge.frames import project, summarize
+from tabforge.llm.documents import few_files
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,24 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
     """
-    links, n_links = _distinct_links(links)
+    links, n_links = materialize_counted(_distinct(links))
     labels, passes = project(links.limit(0), node="a", label="b"), []
+    max_nodes = 2 * n_links
     while n_links:
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         choice = f"min_by(other, xxhash64({len(passes) // 2}, other))"
-        passes.append(materialize(summarize(around, ["node"], label=choice)))
-        contracted = _renamed(_renamed(links, "a", passes[-1]), "b", passes[-1])
-        links, n_links = _distinct_links(contracted)
+        names = materialize(few_files(summarize(around, ["node"], label=choice), 2 * n_links))
+        contracted = _distinct(_renamed(_renamed(links, "a", names), "b", names))
+        links, n_links = materialize_counted(few_files(contracted, n_links))
+        passes.append(names)
     if passes:
         labels = passes.pop()
     while passes:
-        labels = materialize(_renamed(passes.pop(), "label", labels))
+        labels = materialize(few_files(_renamed(passes.pop(), "label", labels), max_nodes))
     return labels
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ordered = project(links.where("a != b"), a="least(a, b)", b="greatest(a, b)")
-    return materialize_counted(ordered.distinct())
+def _distinct(links: DataFrame) -> DataFrame:
+    return project(links.where("a != b"), a="least(a, b)", b="greatest(a, b)").distinct()
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
