@@ -24,13 +24,7 @@ from tabforge.execution import materialize
 from tabforge.frames import extend, summarize
 from tabforge.functions.sql import literal
 from tabforge.llm.arrays import grouped, records
-from tabforge.llm.documents import (
-    bounded_sample,
-    broadcast_if_small,
-    fields_of,
-    text_function,
-    text_slices,
-)
+from tabforge.llm.documents import bounded_sample, fields_of, text_function, text_slices
 from tabforge.llm.words import Terms, TermScanner
 from tabforge.sources.storage import Folder
 
@@ -42,13 +36,14 @@ _SCORES = "score double, sentences array<struct<start bigint, end bigint, score
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Training reads a sample of at most ``sample_bytes`` of whole documents for each label.
+    """For each label, training reads at most ``sample_documents`` ids and ``sample_bytes`` of text.
 
     Cues are the ``max_cues`` words and stems that lean most towards toxic documents, with a log
     likelihood ratio of at least ``min_evidence``. ``penalty`` is the L2 penalty on the weight of
     the weakest such cue. It falls with the square of a cue's evidence.
     """
 
+    sample_documents: int = 50_000
     sample_bytes: int = 48 << 20
     max_cues: int = 4096
     min_evidence: float = 5.0
@@ -76,7 +71,8 @@ class ToxicityModel:
         examples were toxic.
         """
         truth = summarize(labels.where("toxic IN (0, 1)"), ["doc_id"], toxic="max(toxic) = 1")
-        labelled = docs.select("doc_id", "text").join(broadcast_if_small(truth), "doc_id")
+        drawn = materialize(bounded_sample(truth, "toxic", settings.sample_documents, cost="1"))
+        labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         sample = materialize(bounded_sample(labelled, "toxic", settings.sample_bytes))
         cues, evidence = _select_cues(sample, settings)
         penalties = settings.penalty * (settings.min_evidence / evidence) ** 2
