@@ -42,7 +42,7 @@ class RepeatSettings:
     """Repeats have at least ``min_bytes``. ``bucket_size`` only divides the work."""
 
     min_bytes: int = 200
-    bucket_size: int = 512
+    bucket_size: int = 128
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_bytes <= MAX_WINDOW_BYTES:
