@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabforge.execution import materialize
+from tabforge.execution import materialize, materialize_counted
 from tabforge.frames import extend, project, stack, summarize
 from tabforge.llm.anchors import suspect_segments
 from tabforge.llm.arrays import byte_view, grouped, owners_of, records
-from tabforge.llm.documents import DOCUMENT_KEY, text_slices
+from tabforge.llm.documents import DOCUMENT_KEY, few_files, text_slices
 from tabforge.llm.suffix_sort import MAX_BYTES, Suffixes
 from tabforge.operators.lookup import Lookup
 
@@ -95,14 +95,14 @@ def _repeated_stretches(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Rows of ``key``, ``start`` and ``end`` that may overlap, and together cover the repeats."""
     window = settings.min_bytes
     anchor_bytes = math.ceil(0.4 * window)
-    stretches = materialize(suspect_segments(docs, window, anchor_bytes))
+    stretches, n_rows = materialize_counted(suspect_segments(docs, window, anchor_bytes))
     found = [stretches.where("segment IS NULL").select("key", "start", "end")]
     segments = stretches.where("segment IS NOT NULL").drop("end")
     while True:
         anchor = f"xxhash64({len(found)}, substring(segment, int(anchor_at + 1), {anchor_bytes}))"
         anchored = extend(segments, anchor=anchor)
         sizes = summarize(anchored, ["anchor"], n_parts=f"ceil(count(*) / {settings.bucket_size})")
-        crowded = Lookup.of(sizes.where("n_parts > 1"))
+        crowded = Lookup.of(few_files(sizes.where("n_parts > 1"), n_rows))
         dealt = extend(
             crowded.attach(anchored, ["anchor"], ["key", "start"]),
             bucket="anchor ^ pmod(xxhash64(key, start), coalesce(n_parts, 1))",
@@ -111,7 +111,7 @@ def _repeated_stretches(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
         if crowded.table.isEmpty():
             return stack(found)
         n_leads = math.ceil((window - anchor_bytes + 1) / _FAN_OUT)
-        segments = materialize(_split(dealt.where("n_parts > 1"), window, n_leads))
+        segments, n_rows = materialize_counted(_split(dealt.where("n_parts > 1"), window, n_leads))
         anchor_bytes = window - n_leads + 1
 
 
