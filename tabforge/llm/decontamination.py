@@ -23,6 +23,7 @@ from tabforge.llm.arrays import SliceHasher, grouped, records
 from tabforge.llm.documents import (
     DOCUMENT_KEY,
     broadcast_if_small,
+    few_files,
     fields_of,
     spare_name,
     text_function,
@@ -159,7 +160,9 @@ def _seeded(seeds: SpacedSeeds, wanted: _SeedFilter | None = None) -> Column:
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    items = benchmark.select("item_id", "text").distinct().select("item_id", _seeded(seeds))
+    n_characters = summarize(benchmark, n="coalesce(sum(length(text)), 0)").first().n
+    items = few_files(benchmark.select("item_id", "text").distinct(), n_characters)
+    items = items.select("item_id", _seeded(seeds))
     items, n_seeds = materialize_counted(
         items.withColumn("item", F.monotonically_increasing_id()), "size(seeds)"
     )
