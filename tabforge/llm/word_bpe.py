@@ -3,6 +3,7 @@
 import json
 import re
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ _UNSPELL = {ord(character): byte for byte, character in enumerate(_SPELLING)}
 _STABLE_WORD = r"^[\x{21}-\x{17F}\x{400}-\x{45F}\x{2010}-\x{2027}\x{4E00}-\x{9FA5}]*$"
 
 _NO_RANK = np.uint32(2**32 - 1)
+_ABSORBED = -1
+LONG_PIECE_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -93,28 +96,16 @@ class WordBpe:
         return found.filter(~is_break).take(order), owners[order]
 
     def merge(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of non-empty pieces. In each step, every piece merges its lowest-ranked pair."""
+        """The ids of non-empty pieces: pairs are merged by ascending rank, ties from the left."""
         data, offsets = byte_view(pieces)
         ids, last = self.byte_ids[data], offsets[1:] - 1
         ids[last] = self.last_byte_ids[data[last]]
-        all_owners = owners = owners_of(offsets).astype(np.int32)
-        places, final = np.arange(len(ids), dtype=np.int32), np.full(len(ids), -1, np.int32)
-        ranks = self._ranks(ids, places)
-        while len(ids):
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            best = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ids)))
-            stays = best != _NO_RANK
-            final[places[~stays]] = ids[~stays]
-            at = _every_other(np.flatnonzero(stays & (ranks == best)))
-            ids[at] = self.merged[ranks[at]]
-            stays[at + 1] = False
-            changed = np.zeros(len(ids), bool)
-            changed[at] = changed[at - 1] = True
-            stays = np.flatnonzero(stays)
-            ids, ranks, owners, places = ids[stays], ranks[stays], owners[stays], places[stays]
-            changed = np.flatnonzero(changed[stays])
-            ranks[changed] = self._ranks(ids, changed)
-        return grouped(final[final >= 0], all_owners[final >= 0], len(pieces))
+        owners = owners_of(offsets).astype(np.int32)
+        is_long = (np.diff(offsets) > LONG_PIECE_BYTES)[owners]
+        ids[~is_long] = self._merge_in_step(ids[~is_long], owners[~is_long])
+        ids[is_long] = self._merge_by_rank(ids[is_long])
+        remains = ids != _ABSORBED
+        return grouped(ids[remains], owners[remains], len(pieces))
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list with a space between them. Null and unknown ids are skipped."""
@@ -129,10 +120,65 @@ class WordBpe:
         spaced = pc.ascii_rtrim(pc.replace_substring(closed_up, self.word_end, " "), " ")
         return pa.array(map(_unspell, spaced.to_pylist()), pa.string())
 
-    def _ranks(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The rank of each symbol with its successor. No pair starts with a word end."""
-        pairs = ids[at].astype(np.int64) << 32 | ids.take(at + 1, mode="wrap")
-        return self.pairs.get_indexer(pairs).astype(np.uint32)
+    def _merge_in_step(self, ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The token that starts at each symbol. In a step, every piece merges its best pair.
+
+        Each step reads all unfinished pieces whole, which suits many short ones.
+        """
+        places, final = np.arange(len(ids), dtype=np.int32), np.full(len(ids), _ABSORBED, np.int32)
+        ranks = self._ranks(ids, np.roll(ids, -1))
+        while len(ids):
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ids)))
+            stays = best != _NO_RANK
+            final[places[~stays]] = ids[~stays]
+            at = np.flatnonzero(stays & (ranks == best))
+            at = _every_other(at, at + 1)
+            ids[at] = self.merged[ranks[at]]
+            stays[at + 1] = False
+            changed = np.zeros(len(ids), bool)
+            changed[at] = changed[at - 1] = True
+            stays = np.flatnonzero(stays)
+            ids, ranks, owners, places = ids[stays], ranks[stays], owners[stays], places[stays]
+            changed = np.flatnonzero(changed[stays])
+            ranks[changed] = self._ranks(ids[changed], ids.take(changed + 1, mode="wrap"))
+        return final
+
+    def _merge_by_rank(self, ids: np.ndarray) -> np.ndarray:
+        """The same for long pieces, in n log n: symbols form a linked list, and pairs wait by rank.
+
+        A step touches only the places of one rank and their neighbours.
+        """
+        places = np.arange(len(ids), dtype=np.int32)
+        before, after = np.roll(places, 1), np.roll(places, -1)
+        queue, waiting = [], {}
+
+        def enqueue(at: np.ndarray) -> None:
+            ranks = self._ranks(ids[at], ids[after[at]])
+            order = np.argsort(ranks)[: np.count_nonzero(ranks != _NO_RANK)]
+            distinct, firsts = np.unique(ranks[order], return_index=True)
+            for rank, some in zip(distinct.tolist(), np.split(at[order], firsts[1:])):
+                if rank not in waiting:
+                    heappush(queue, rank)
+                waiting.setdefault(rank, []).append(some)
+
+        enqueue(places)
+        while queue:
+            rank = heappop(queue)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            at = at[_pair_keys(ids[at], ids[after[at]]) == self.pairs[rank]]
+            if len(at):
+                at = _every_other(at, after[at])
+                absorbed = after[at]
+                ids[at], ids[absorbed] = self.merged[rank], _ABSORBED
+                after[at] = after[absorbed]
+                before[after[at]] = at
+                enqueue(np.concatenate([before[at], at]))
+        return ids
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair. None starts with a word end, so none joins two pieces."""
+        return self.pairs.get_indexer(_pair_keys(left, right)).astype(np.uint32)
 
     def _split_exactly(self, text: str) -> list[str]:
         spelled = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))
@@ -143,7 +189,12 @@ def _unspell(spelled: str) -> str:
     return spelled.translate(_UNSPELL).encode("latin-1").decode(errors="replace")
 
 
-def _every_other(positions: np.ndarray) -> np.ndarray:
-    """Overlapping pairs, as in a run of one symbol, are merged from the left."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
-    return positions[(positions - run_starts) % 2 == 0]
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+def _every_other(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """Which pairs merge, by their left places. In a run of one symbol, the leftmost goes first."""
+    numbers = np.arange(len(lefts))
+    run_starts = np.maximum.accumulate(np.where(lefts == np.roll(rights, 1), 0, numbers))
+    return lefts[(numbers - run_starts) % 2 == 0]
