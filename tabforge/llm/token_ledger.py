@@ -5,10 +5,14 @@ takes back what stands for the documents that it names, enters their new counts,
 these entries to the previous totals. Only the batch's texts are ever tokenized.
 
 A commit writes to a folder of its own and then publishes a numbered manifest by a rename. Readers
-follow the manifests only, so an attempt that died leaves no trace in the totals.
+follow the manifests only, so an attempt that died leaves no trace in the totals. The last manifest
+names its own batch, and every earlier batch has a receipt under the digest of its id. So a commit
+neither lists nor rewrites the history.
 """
 
+import hashlib
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -73,15 +77,15 @@ class TokenLedger:
 
     def batch_ids(self) -> list[str]:
         """The committed batches, oldest first."""
-        return self._manifest()["batch_ids"]
+        return [self._manifest(n)["batch_id"] for n in range(1, self._n_commits() + 1)]
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` of every source, lang and tokenizer that has documents."""
-        return self._read(self._manifest()["totals"], TOTALS)
+        return self._read(self._manifest(self._n_commits())["totals"], TOTALS)
 
     def entries(self) -> DataFrame:
         """The signed entries, less those cancelled by a compaction. They sum to the totals."""
-        return self._read(self._manifest()["entries"], ENTRIES)
+        return self._read(self._manifest(self._n_commits())["entries"], ENTRIES)
 
     def commit(self, changes: DataFrame, batch_id: str | int) -> bool:
         """Apply a batch, unless its id was committed before; say whether it was applied.
@@ -96,8 +100,9 @@ class TokenLedger:
         a null count is 0. Rows without an id each count when inserted and cannot be changed later.
         A null or unknown action is an error that commits nothing. Other columns are ignored.
         """
-        before = self._manifest()
-        if str(batch_id) in before["batch_ids"]:
+        batch_id, n_commits = str(batch_id), self._n_commits()
+        before, receipts = self._manifest(n_commits), self.folder / "receipts"
+        if batch_id == before["batch_id"] or (receipts / f"{_digest(batch_id)}.json").exists():
             return False
         fields = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint"
         changes = materialize(conform(changes, f"{fields}, action string"))
@@ -121,13 +126,14 @@ class TokenLedger:
         (place / "totals").write_table(_balance(sums, GROUP))
         parts = parts | {f"{attempt}/entries": id_range}
         manifest = {
-            "batch_ids": [*before["batch_ids"], str(batch_id)],
+            "batch_id": batch_id,
             "totals": [f"{attempt}/totals"],
             "entries": parts if len(parts) <= MAX_PARTS else self._compact(parts, attempt),
             "committed_at": now(),
         }
-        number = f"{len(before['batch_ids']):012d}"
-        (self.folder / "commits").write_json(number, manifest, replace=False)
+        if n_commits:
+            receipts.write_json(_digest(before["batch_id"]), {"batch_id": before["batch_id"]})
+        (self.folder / "commits").write_json(f"{n_commits:012d}", manifest, replace=False)
         return True
 
     def _reversals(self, changes: DataFrame, parts: Parts, first: int, last: int) -> DataFrame:
@@ -146,12 +152,22 @@ class TokenLedger:
         ids = sorted(doc_id for id_range in parts.values() for doc_id in id_range)
         return {f"{attempt}/standing": ids[:1] + ids[-1:]}
 
-    def _manifest(self) -> dict:
-        commits = self.folder / "commits"
-        names = [name.removesuffix(".json") for name in commits.names() if name[0].isdigit()]
-        if not names:
-            return {"batch_ids": [], "totals": [], "entries": {}}
-        return commits.require_json(names[-1])
+    def _n_commits(self) -> int:
+        """Manifests are numbered from 0 without gaps, so doubling and bisection find the last."""
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / "commits" / f"{number:012d}.json").exists()
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=is_free)
+
+    def _manifest(self, n_commits: int) -> dict:
+        """The state after so many commits."""
+        if not n_commits:
+            return {"batch_id": None, "totals": [], "entries": {}}
+        return (self.folder / "commits").require_json(f"{n_commits - 1:012d}")
 
     def _read(self, tables: Collection[str], schema: str) -> DataFrame:
         if not tables:
@@ -160,6 +176,10 @@ class TokenLedger:
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
 
+def _digest(batch_id: str) -> str:
+    return hashlib.sha256(batch_id.encode()).hexdigest()
+
+
 def _new_entries(changes: DataFrame) -> DataFrame:
     """One positive entry for each count that stands after the batch."""
     changes = extend(
