@@ -14,10 +14,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.execution import materialize
-from tabforge.frames import extend, project, summarize
+from tabforge.execution import materialize, materialize_counted
+from tabforge.frames import extend, project, stack, summarize
 from tabforge.llm.components import connected_components
-from tabforge.llm.documents import DOCUMENT_KEY, spare_name, text_function
+from tabforge.llm.documents import DOCUMENT_KEY, few_files, spare_name, text_function
 from tabforge.llm.vantage import MAX_SHARD_SIZE, hamming_links
 from tabforge.operators.lookup import Lookup
 
@@ -63,16 +63,17 @@ class SimHash:
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: that with the smallest id, nulls last.
 
-        Of rows that tie in both id and text, any one stays.
+        Of rows that tie in both id and text, any one stays. Null and empty texts are copies of
+        each other, and an empty table stays empty.
         """
-        prints = docs.select(
-            F.expr(f"struct(doc_id IS NULL, doc_id, {DOCUMENT_KEY} AS key)").alias("rank"),
-            self.fingerprint("text").alias("fingerprint"),
+        prints, n_rows = materialize_counted(
+            docs.select(
+                F.expr(f"struct(doc_id IS NULL, doc_id, {DOCUMENT_KEY} AS key)").alias("rank"),
+                self.fingerprint("text").alias("fingerprint"),
+            )
         )
-        key = spare_name(docs, "key")
-        winners = summarize(self._members(prints, "rank"), ["label"], **{key: "min(first).key"})
-        distinct = docs.withColumn(key, F.expr(DOCUMENT_KEY)).dropDuplicates([key])
-        return distinct.join(winners.select(key), key, "semi").drop(key)
+        winners = summarize(self._members(prints, "rank"), ["label"], key="min(first).key")
+        return _keep_winners(docs, prints.select("rank.key"), winners.select("key"), n_rows)
 
     def _members(self, prints: DataFrame, first: str) -> DataFrame:
         """Each ``fingerprint`` with its ``n`` rows, their least ``first`` and a group ``label``."""
@@ -85,6 +86,30 @@ class SimHash:
         return materialize(extend(labelled, label="coalesce(label, fingerprint)"))
 
 
+def _keep_winners(docs: DataFrame, keys: DataFrame, winners: DataFrame, n_rows: int) -> DataFrame:
+    """One row of each winning ``key``, given the keys of all ``n_rows`` rows.
+
+    Most documents have no copy, so the exceptions are listed: keys that lose or that repeat. If
+    that list is measured as small, it goes to the texts. Otherwise the texts are shuffled once.
+    """
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, F.expr(DOCUMENT_KEY))
+    marks = stack([extend(keys, won="false"), extend(winners, won="true")])
+    fates = summarize(marks, ["key"], stays="max(won)", repeats="count_if(NOT won) > 1")
+    exceptions = Lookup.of(few_files(fates.where("repeats OR NOT stays").drop("repeats"), n_rows))
+
+    def named(table: DataFrame) -> DataFrame:
+        return table.select(F.col("key").alias(key))
+
+    if not exceptions.is_small:
+        return keyed.dropDuplicates([key]).join(named(winners), key, "semi").drop(key)
+    kept = keyed.join(F.broadcast(named(exceptions.table)), key, "anti")
+    repeated = named(exceptions.table.where("stays"))
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(F.broadcast(repeated), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     majorities = np.zeros((len(texts), 64), bool)
     for majority, text in zip(majorities, texts.cast(pa.large_binary()).to_pylist()):

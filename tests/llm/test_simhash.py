@@ -107,13 +107,22 @@ def test_odd_rows_and_a_hot_group_match_brute_force(spark, odd, empty, monkeypat
     assert SimHash().group(empty).isEmpty()
 
 
-def test_one_row_of_each_group_stays(odd, empty):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays(odd, empty, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     dropped = {(902, ""), (903, ODD_ROWS[2][1]), (None, None)}
     wanted = {row for row in odd.collect() if row[:2] not in dropped}
     assert in_order(SimHash().drop_duplicates(odd).collect()) == in_order(wanted)
     assert SimHash().drop_duplicates(empty).isEmpty()
 
 
+def test_a_few_copies_are_dropped_without_shuffling_any_text(spark, capsys):
+    kept = SimHash().drop_duplicates(documents(spark, [prose(i % 20, 60) for i in range(30)]))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_the_job_matches_brute_force(spark, tables, delivered):
     rows = [(doc_id, row["text"]) for doc_id, row in delivered.items()]
     expected = [(i, f"{value:016x}", *rest) for i, value, *rest in plain_result(rows)]
