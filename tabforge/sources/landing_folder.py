@@ -11,10 +11,11 @@ from tabforge.functions.sql import literal
 from tabforge.operators.lookup import Lookup
 from tabforge.operators.ordering import running_totals
 from tabforge.sources.csv_files import infer_numbers, read_csv
+from tabforge.sources.large_files import read_pieces
 from tabforge.sources.storage import Folder
 
-# A file's bytes travel as one cell, which has to fit into a task's memory.
-MAX_KEPT_BYTES = 256 * 1024 * 1024
+# Up to this size a file's bytes travel as one cell, which has to fit into a task's memory.
+MAX_CELL_BYTES = 256 * 1024 * 1024
 
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
@@ -45,13 +46,13 @@ def read_landing_folder(
 def read_landing_bytes(folder: Folder, only: Collection[str] = ()) -> DataFrame:
     """The files of the same entries, with file_name (the entry), path, size_bytes and file_bytes.
 
-    A file above ``MAX_KEPT_BYTES`` is listed without its bytes. Deliver such data as a folder of
-    parts to have it kept and checksummed too.
+    A file above ``MAX_CELL_BYTES`` is only listed here; :func:`read_landing_pieces` has its bytes.
     """
 
     def files_of(name: str) -> DataFrame:
         files = folder.spark.read.format("binaryFile").load(_path(folder, name))
-        kept, listed = (files.where(f"length {test} {MAX_KEPT_BYTES}") for test in ("<=", ">"))
+        files = extend(files, path="_metadata.file_path")
+        kept, listed = (files.where(f"length {test} {MAX_CELL_BYTES}") for test in ("<=", ">"))
         return project(
             stack([kept, listed.drop("content")]),
             ["path"],
@@ -64,6 +65,14 @@ def read_landing_bytes(folder: Folder, only: Collection[str] = ()) -> DataFrame:
     return stack(map(files_of, _entries(folder, only)))
 
 
+def read_landing_pieces(folder: Folder, only: Collection[str] = ()) -> DataFrame | None:
+    """The files above ``MAX_CELL_BYTES`` in pieces, or None if no entry is that large."""
+    large = [n for n in _entries(folder, only) if (folder / n).size_bytes() > MAX_CELL_BYTES]
+    if not large:
+        return None
+    return stack(read_pieces(folder.spark, _path(folder, name), MAX_CELL_BYTES) for name in large)
+
+
 def _entries(folder: Folder, only: Collection[str]) -> list[str]:
     names = [
         name
