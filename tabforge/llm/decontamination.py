@@ -4,11 +4,16 @@ A seed is the hash of the words under the ones of a mask, so a replaced word und
 alone. Seeds of documents are joined to seeds of benchmark items. Each hit lines a document up with
 an item, and the words along that alignment are then compared one by one.
 
+A seed is crowded if the benchmark has it in many places, as it has the instruction that opens every
+item. Joining on it would pair each document that has the phrase with each of those items. So the
+windows around it are hashed again, under masks that ignore only as many words as may differ. A hit
+of those is an overlap, and the work grows with what is found.
+
 A Bloom filter of the benchmark's seeds, 16 MB at most, keeps nearly all documents out of the join.
 Words are runs of letters and digits, so case, punctuation and spacing hide nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabforge.execution import materialize, materialize_counted
 from tabforge.frames import extend, project, summarize
-from tabforge.llm.arrays import SliceHasher, grouped, records
+from tabforge.llm.arrays import SliceHasher, grouped, owners_of, records
 from tabforge.llm.documents import (
     DOCUMENT_KEY,
     broadcast_if_small,
@@ -32,6 +37,7 @@ from tabforge.llm.words import TermScanner
 from tabforge.operators.lookup import Lookup
 
 MAX_FILTER_ADDRESS_BITS = 27
+_WINDOWS_AT_ONCE = 1 << 10
 _SEEDED = "words array<bigint>, seeds array<struct<seed bigint, position bigint>>"
 _MEASURES = ("start_word", "item_start_word", "n_words", "n_substituted")
 
@@ -41,12 +47,14 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     Wherever those differences lie, one of the masks must fit between them, so that no overlap is
-    missed. Masks that cannot promise this are refused.
+    missed. Masks that cannot promise this are refused. A seed is crowded beyond ``max_places``
+    in the benchmark, which only divides the work.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
     window: int = 13
     substitutions: int = 2
+    max_places: int = 8
 
     def __post_init__(self) -> None:
         placed = [
@@ -68,6 +76,28 @@ class SpacedSeeds:
                     seeds *= np.uint64(SliceHasher.BASE)
             yield len(mask), seeds
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words that give a seed."""
+        return min(map(len, self.masks))
+
+    def hash_windows(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column of lengths, and for each a row with a hash of the words from every start.
+
+        A full window has one row for each choice of words to ignore. The lengths of shorter items
+        have one row each, which ignores none.
+        """
+        offsets = np.arange(self.window)[:, None]
+        terms = words.take(starts + offsets, mode="clip") + offsets.astype(np.uint64)
+        for _ in range(2):
+            terms *= np.uint64(SliceHasher.BASE)
+            terms ^= terms >> np.uint64(29)
+        sums = terms.cumsum(axis=0)
+        ignored = np.array([*combinations(range(self.window), self.substitutions)], int)
+        lengths = [*range(self.shortest, self.window), *[self.window] * len(ignored)]
+        hashes = [sums[self.shortest - 1 : -1], sums[-1] - terms[ignored].sum(axis=1)]
+        return np.array(lengths)[:, None], np.concatenate(hashes)
+
     def overlaps(self, equal: np.ndarray, item_words: int) -> Iterator[tuple[int, int, int]]:
         """Start, length and substitutions of each run of good windows along one alignment."""
         window = min(self.window, item_words)
@@ -95,7 +125,7 @@ def find_overlaps(
     is no evidence and matches nothing, like a null or empty text on either side. Copies of a row
     are reported once, null ids are carried along, and other columns are ignored.
     """
-    return _overlaps(docs, benchmark, seeds).distinct().drop("key")
+    return _overlaps(docs, benchmark, seeds, _every_alignment).distinct().drop("key")
 
 
 def drop_contaminated(
@@ -103,7 +133,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_overlaps` finds nothing, with all their columns."""
     key = spare_name(docs, "key")
-    found = _overlaps(docs, benchmark, seeds).select(F.col("key").alias(key)).distinct()
+    evidence = _overlaps(docs, benchmark, seeds, _one_alignment)
+    found = evidence.select(F.col("key").alias(key)).distinct()
     return docs.join(broadcast_if_small(found), F.expr(f"{DOCUMENT_KEY} = {key}"), "anti")
 
 
@@ -159,7 +190,13 @@ def _seeded(seeds: SpacedSeeds, wanted: _SeedFilter | None = None) -> Column:
     return fields_of(text_function(hash_texts, _SEEDED)("text"))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _overlaps(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds,
+    align_crowded: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Verified overlaps. ``align_crowded`` chooses among those that only crowded seeds lead to."""
     n_characters = summarize(benchmark, n="coalesce(sum(length(text)), 0)").first().n
     items = few_files(benchmark.select("item_id", "text").distinct(), n_characters)
     items = items.select("item_id", _seeded(seeds))
@@ -174,16 +211,97 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         _seeded(seeds, _SeedFilter.of(item_seeds, n_seeds)),
     )
     suspects = materialize(scanned.where("size(seeds) > 0"))
-    hits = Lookup.of_stored(item_seeds).attach(
-        suspects.selectExpr("key", "inline(seeds)"), ["seed"], ["key", "position"]
+    places = summarize(item_seeds, ["seed"], n="count(*)")
+    crowded, n_crowded = materialize_counted(
+        few_files(places.where(f"n > {seeds.max_places}"), n_seeds // (seeds.max_places + 1))
     )
-    hits = hits.where("item IS NOT NULL")
-    shifts = project(hits, ["key", "item"], shift="position - item_position")
+    rare = item_seeds.join(crowded, "seed", "anti") if n_crowded else item_seeds
+    shifts = _aligned(suspects.selectExpr("key", "inline(seeds)"), Lookup.of_stored(rare))
+    if n_crowded:
+        around = _SeedFilter.of(crowded, n_crowded)
+        item_windows, n_windows = materialize_counted(_windows(items, "item", seeds, around))
+        shifts = shifts.unionByName(
+            align_crowded(
+                _windows(suspects, "key", seeds, around, _SeedFilter.of(item_windows, n_windows)),
+                item_windows.toDF("item", "seed", "item_position", "item_previous"),
+            )
+        )
     item_words = Lookup.of_stored(project(items, ["item", "item_id"], item_words="words"))
     alignments = item_words.attach(shifts.distinct(), ["item"], ["key", "shift"])
     return _verify(alignments.join(suspects.drop("seeds"), "key"), seeds)
 
 
+def _aligned(ours: DataFrame, theirs: Lookup, keys: tuple[str, ...] = ("seed",)) -> DataFrame:
+    """The ``key``, ``item`` and ``shift`` of every hit of a document's seed on an item's."""
+    hits = theirs.attach(ours, keys, ["key", "position"]).where("item IS NOT NULL")
+    return project(hits, ["key", "item"], shift="position - item_position")
+
+
+def _windows(
+    texts: DataFrame,
+    key: str,
+    seeds: SpacedSeeds,
+    around: _SeedFilter,
+    wanted: _SeedFilter | None = None,
+) -> DataFrame:
+    """The window hashes ``around`` crowded seeds: all those of items, or documents' ``wanted``.
+
+    Each ``seed`` comes with its ``position`` and the hash of the ``previous`` window under the
+    same mask, which is 0 at the start of a text.
+    """
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["words"].values.to_numpy().view(np.uint64)
+            offsets, found = batch["words"].offsets.to_numpy(), batch["seeds"].values
+            crowded = around.positions(found.field("seed").to_numpy().view(np.uint64))
+            firsts = offsets[owners_of(batch["seeds"].offsets.to_numpy())[crowded]]
+            positions = found.field("position").to_numpy()[crowded]
+            is_start = np.zeros(len(words), bool)
+            for back in range(seeds.window - seeds.shortest + 1):
+                is_start[firsts + np.maximum(positions - back, 0)] = True
+            every_start = np.flatnonzero(is_start)
+            for first in range(0, len(every_start), _WINDOWS_AT_ONCE):
+                starts = every_start[first : first + _WINDOWS_AT_ONCE]
+                yield hash_from(starts, words, offsets, batch[key])
+
+    def hash_from(
+        starts: np.ndarray, words: np.ndarray, offsets: np.ndarray, keys: pa.Array
+    ) -> pa.RecordBatch:
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        positions, room = starts - offsets[owners], offsets[owners + 1] - starts
+        lengths, hashes = seeds.hash_windows(words, starts)
+        fits = lengths <= room
+        if wanted:
+            cells = np.flatnonzero(fits)
+            cells = cells[wanted.positions(hashes.take(cells))]
+        else:
+            cells = np.flatnonzero(fits & (lengths == np.minimum(positions + room, seeds.window)))
+        previous = seeds.hash_windows(words, starts - 1)[1] * (positions > 0)
+        at = cells % len(starts)
+        seed, before = (each.take(cells).view(np.int64) for each in (hashes, previous))
+        return pa.record_batch([keys.take(owners[at]), seed, positions[at], before], schema.names)
+
+    numbers = dict.fromkeys(("seed", "position", "previous"), "bigint(NULL)")
+    schema = project(texts, [key], **numbers).schema
+    return texts.select(key, "words", "seeds").mapInArrow(hash_texts, schema)
+
+
+def _every_alignment(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """All alignments with equal windows. A hit that only continues another one is never made."""
+    contexts = Lookup.of(item_windows.select("seed", "item_previous").distinct())
+    opening = contexts.attach(windows, ["seed"], ["key", "position"])
+    opening = opening.where("previous != item_previous OR position = 0")
+    return _aligned(opening, Lookup.of_stored(item_windows), ("seed", "item_previous"))
+
+
+def _one_alignment(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """One such alignment for each document that has any, which is all that a verdict needs."""
+    firsts = summarize(item_windows, ["seed"], place="min(struct(item, item_position))")
+    shifts = _aligned(windows, Lookup.of(firsts.select("seed", "place.*")))
+    return shifts.dropDuplicates(["key"])
+
+
 def _verify(alignments: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The overlaps along alignments in which item word ``i`` faces document word ``i + shift``."""
     bounded = extend(
