@@ -4,6 +4,9 @@ Every window of ``min_bytes`` elects an anchor: its substring of ``anchor_bytes`
 hash (a minimizer). Equal windows elect the same anchor at the same offset. Consecutive windows with
 one anchor form a segment, and a segment whose anchor occurs nowhere else cannot hold a repeat. So
 only hashes are shuffled for the whole corpus, and text only for the segments that remain.
+
+A run of one short pattern, such as padding, elects a new anchor at every period. Its segments only
+echo the bytes just before them, so they are settled on the spot and joined into long stretches.
 """
 
 from collections import Counter
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.frames import project, summarize
-from tabforge.llm.arrays import SliceHasher, byte_view
+from tabforge.llm.arrays import SliceHasher, byte_view, offsets_of
 from tabforge.llm.documents import DOCUMENT_KEY
 
 # A stretch of a document. With ``segment`` it still has to be compared, from ``anchor_at`` in it.
@@ -35,6 +38,9 @@ _SEGMENTS_TYPE = pa.struct(
 
 # A place packs a segment's start, length and anchor offset into one integer.
 FIELD_BITS = 14
+_SETTLED = (1 << FIELD_BITS) - 1
+_JOINED_WINDOWS = 4096
+_FEWEST_ECHOES = 256
 _WINDOWS_AT_ONCE = 1 << 18
 _ROWS_PER_BATCH = 20_000
 
@@ -71,7 +77,7 @@ def _elect(
             hasher.load(stretch)
             n_anchors = len(stretch) - anchor_bytes + 1
             hashes = hasher.between(slice(n_anchors), slice(anchor_bytes, None)).view(np.int64)
-            parts.append(_segments(hashes, offsets - begin, min_bytes, anchor_bytes))
+            parts.append(_segments(stretch, hashes, offsets - begin, min_bytes, anchor_bytes))
         owner, place, anchor = np.concatenate(parts, axis=1)
         seen = pd.Series(anchor)
         rows = {name: batch[name].to_numpy()[owner] for name in ("id", "digest")}
@@ -84,7 +90,7 @@ def _elect(
 
 
 def _segments(
-    hashes: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int
+    stretch: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int
 ) -> np.ndarray:
     """The text, the place and the anchor's hash of each segment in a stretch of bytes.
 
@@ -104,9 +110,33 @@ def _segments(
     inside = bounds[:-1] < crossings[owners]
     first, stop, owners = bounds[:-1][inside], bounds[1:][inside], owners[inside]
     anchors = smallest[first] & 0xFFFFFFFF
-    start, length = first - offsets[owners], stop - first - 1 + min_bytes
-    places = (start << FIELD_BITS | length) << FIELD_BITS | (anchors - first)
-    return np.stack([owners, places, hashes[anchors]])
+    end, steps = stop - 1 + min_bytes, anchors - np.roll(anchors, 1)
+    recurs = (np.diff(owners, prepend=-1) == 0) & (hashes[anchors] == np.roll(hashes[anchors], 1))
+    in_reach = first - steps >= offsets[owners].clip(0)
+    periods = _periods(stretch, first, end, steps * (recurs & in_reach))
+
+    echoes = periods > 0
+    goes_on = echoes & np.roll(echoes, 1) & (np.diff(first // _JOINED_WINDOWS, prepend=-1) == 0)
+    opens = np.flatnonzero(~goes_on)
+    owners, anchor_at = owners[opens], np.where(echoes, _SETTLED, anchors - first)[opens]
+    first, end = np.minimum.reduceat(first - periods, opens), np.maximum.reduceat(end, opens)
+    places = ((first - offsets[owners]) << FIELD_BITS | (end - first)) << FIELD_BITS | anchor_at
+    return np.stack([owners, places, hashes[anchors[opens]]])
+
+
+def _periods(
+    stretch: np.ndarray, starts: np.ndarray, ends: np.ndarray, guesses: np.ndarray
+) -> np.ndarray:
+    """The guessed distances at which the same bytes really precede a segment, and 0 elsewhere.
+
+    Checking a distance costs a pass over the stretch, so rare ones are left to the suffix sort.
+    """
+    periods = np.zeros_like(guesses)
+    for period in np.flatnonzero(np.bincount(guesses[guesses > 0]) >= _FEWEST_ECHOES):
+        n_unequal = offsets_of(stretch[period:] != stretch[:-period])
+        at = np.flatnonzero(guesses == period)
+        periods[at[n_unequal[starts[at] - period] == n_unequal[ends[at] - period]]] = period
+    return periods
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +151,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for place in places.values.to_numpy().tolist():
                     rest, anchor_at = divmod(place, 1 << FIELD_BITS)
                     start, length = divmod(rest, 1 << FIELD_BITS)
-                    yield key, start, start + length, anchor_at, data[start : start + length]
+                    segment = None if anchor_at == _SETTLED else data[start : start + length]
+                    yield key, start, start + length, anchor_at, segment
 
     for some in batched(segments(), _ROWS_PER_BATCH):
         copies, rows = Counter(), []
