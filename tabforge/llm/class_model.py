@@ -3,8 +3,8 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text. Every
-word is counted and has a class. Frequent words are clustered one by one; the rare ones, which have
-too few neighbours to go by, are clustered in pools of words with the same ending.
+word is counted and has a class. All words seen ``min_count`` times are clustered one by one; the
+rare ones, which have too few neighbours to go by, in pools of words with the same ending.
 
 The vocabulary stays on the cluster. Only a bounded number of the most frequent words is sent to
 the tasks. Those are the keys that would be hot in a join. The rest are joined, and adaptive
@@ -12,7 +12,7 @@ execution splits that join if a word is common only in the texts that are scored
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.execution import materialize, materialize_counted, partitions_for
+from tabforge.execution import collect_summary, materialize
 from tabforge.frames import extend, project, summarize
-from tabforge.functions.sql import literal
-from tabforge.llm.arrays import byte_view, grouped, records
+from tabforge.functions.sql import literal, pick
+from tabforge.llm.arrays import byte_view, grouped, offsets_of, records
+from tabforge.llm.bigrams import Bigrams
 from tabforge.llm.documents import fields_of, text_function, text_slices
-from tabforge.llm.exchange import BOUNDARY, cluster_units, group_bigrams
-from tabforge.llm.words import count_words, most_frequent, split_words
+from tabforge.llm.exchange import BOUNDARY, cluster
+from tabforge.llm.words import MAX_FREQUENT_WORD_BYTES, count_words, most_frequent, split_words
 from tabforge.sources.storage import Folder
 
 ENDING_BYTES = 3
 _SLICE_BYTES = 4 << 20
-_NUMBERS = ("n_texts", "n_tokens", "n_types", "smoothing")
+_NUMBERS = ("n_texts", "n_tokens", "n_types", "min_count", "smoothing")
 _ARRAYS = ("classes", "transitions", "class_mass")
 _KNOWN_PART = (
     "n_tokens bigint, n_known bigint, unigram_sum double, score double, other_words array<string>"
@@ -40,13 +41,12 @@ _KNOWN_PART = (
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """Up to ``single_words`` words seen ``min_count`` times are clustered one by one, and all
-    others in ``n_pools`` pools. ``smoothing`` is added to every transition and emission count.
+    """Every word seen ``min_count`` times is clustered on its own, and all others in ``n_pools``
+    pools. ``smoothing`` is added to every transition and emission count.
     ``broadcast_words`` only divides the work, and changes no score.
     """
 
     n_classes: int = 64
-    single_words: int = 2560
     min_count: int = 30
     n_pools: int = 512
     max_sweeps: int = 3
@@ -60,23 +60,37 @@ class ClassModelSettings:
 
 @dataclass(frozen=True)
 class Units:
-    """Numbers what is clustered: the end of text, then the pools, then the single words."""
+    """Numbers what is clustered: the end of text, then the pools, then the single words.
 
-    single_words: pa.Array
+    It holds the ``numbers`` of those single ``words`` that are sent to the tasks. Any others are
+    joined to the texts that have them, and :meth:`slices` adds them.
+    """
+
+    words: pa.Array
+    numbers: pa.Array
     n_pools: int
+    n_singles: int
 
     def __len__(self) -> int:
-        return 1 + self.n_pools + len(self.single_words)
+        return 1 + self.n_pools + self.n_singles
+
+    def slices(self, texts: pa.Array, joined: pa.Array) -> Iterator[tuple[pa.Array, "Units"]]:
+        """Runs of texts, each with units that hold all of its single words."""
+        for first, part in text_slices(texts, _SLICE_BYTES):
+            words, numbers = joined[first : first + len(part)].flatten().flatten()
+            words = pa.concat_arrays([self.words, words.cast(self.words.type)])
+            numbers = pa.concat_arrays([self.numbers, numbers])
+            yield part, replace(self, words=words, numbers=numbers)
 
     def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
+        """The unit of each word: its own if that is held here, or else its pool."""
         data, offsets = byte_view(words)
         ending = np.zeros(len(words), np.uint32)
         for back in range(1, ENDING_BYTES + 1):
             ending += data[np.maximum(offsets[1:] - back, offsets[:-1])]
             ending *= np.uint32(2654435761)
-        single = pc.index_in(words, self.single_words).fill_null(-1).to_numpy()
-        return 1 + np.where(single >= 0, self.n_pools + single, (ending >> 12) % self.n_pools)
+        single = self.numbers.take(pc.index_in(words, self.words)).fill_null(-1).to_numpy()
+        return np.where(single >= 0, single, 1 + (ending >> 12) % self.n_pools)
 
     def bigrams(
         self, words: pa.Array, owners: np.ndarray, n_texts: int
@@ -96,7 +110,9 @@ class ClassModel:
     n_texts: int
     n_tokens: int
     n_types: int
+    min_count: int
     units: Units
+    joined_units: DataFrame | None
     classes: np.ndarray
     transitions: np.ndarray
     class_mass: np.ndarray
@@ -112,19 +128,21 @@ class ClassModel:
         """
         n_texts = docs.count()
         word_counts = materialize(count_words(docs))
-        frequent = most_frequent(word_counts, max(settings.broadcast_words, settings.single_words))
-        singles = frequent[: settings.single_words].filter(pc.field("n") >= settings.min_count)
-        units = Units(pa.array(singles["word"].to_pylist(), pa.string()), settings.n_pools)
-        types, tokens = _unit_totals(word_counts, units)
+        frequent = most_frequent(word_counts, settings.broadcast_words)
+        units, joined = _number_words(word_counts, frequent, settings.min_count, settings.n_pools)
+        types, tokens = _unit_totals(_word_units(word_counts, units, joined), len(units))
         types[BOUNDARY], tokens[BOUNDARY] = 1, n_texts
 
-        bigrams = _count_bigrams(docs, units)
-        classes = cluster_units(bigrams, tokens, settings.n_classes, settings.max_sweeps)
+        def read(batch: pa.RecordBatch) -> Iterator[Bigrams]:
+            for texts, known in units.slices(batch["text"], batch["joined"]):
+                yield *known.bigrams(*split_words(texts), len(texts)), None
+
+        texts = _with_joined_units(docs.select("text"), units, joined)
+        classes, steps = cluster(texts, read, tokens, settings.n_classes, settings.max_sweeps)
 
         slots = types.copy()
         slots[1 : 1 + units.n_pools] += 1  # each pool keeps a place for the unknown word
         mass = np.bincount(classes, tokens + settings.smoothing * slots, settings.n_classes)
-        steps = group_bigrams(bigrams, classes, settings.n_classes)
         steps[:, mass > 0] += settings.smoothing
         return cls(
             word_counts=word_counts,
@@ -132,7 +150,9 @@ class ClassModel:
             n_texts=n_texts,
             n_tokens=int(tokens.sum()),
             n_types=int(types[tokens > 0].sum()),
+            min_count=settings.min_count,
             units=units,
+            joined_units=joined,
             classes=classes,
             transitions=steps / steps.sum(axis=1, keepdims=True),
             class_mass=mass,
@@ -144,9 +164,10 @@ class ClassModel:
         """The model that :meth:`save` stored."""
         saved, word_counts = folder.require_json("classes"), (folder / "words").read_table()
         frequent = most_frequent(word_counts, saved.pop("n_frequent"))
-        units = Units(pa.array(saved.pop("single_words"), pa.string()), saved.pop("n_pools"))
+        n_pools = saved.pop("n_pools")
+        units, joined = _number_words(word_counts, frequent, saved["min_count"], n_pools)
         arrays = {name: np.array(saved.pop(name)) for name in _ARRAYS}
-        return cls(word_counts, frequent, units=units, **arrays, **saved)
+        return cls(word_counts, frequent, units=units, joined_units=joined, **arrays, **saved)
 
     def save(self, folder: Folder) -> None:
         """Store the model, to score other corpora with."""
@@ -155,16 +176,19 @@ class ClassModel:
             **{name: getattr(self, name) for name in _NUMBERS},
             "n_frequent": len(self.frequent),
             "n_pools": self.units.n_pools,
-            "single_words": self.units.single_words.to_pylist(),
             **{name: getattr(self, name).tolist() for name in _ARRAYS},
         }
         folder.write_json("classes", described)
 
     def word_classes(self) -> DataFrame:
         """Every training ``word`` with its count ``n`` and its ``word_class``."""
-        units, classes = self.units, self.classes
-        class_of = text_function(lambda words: pa.array(classes[units.of(words)]), "int")
-        return self.word_counts.withColumn("word_class", class_of("word"))
+        classes = pa.array(self.classes, pa.int32())
+
+        def class_of(units: pa.Array) -> pa.Array:
+            return classes.take(units)
+
+        words = _word_units(self.word_counts, self.units, self.joined_units)
+        return words.select("word", "n", F.arrow_udf(class_of, "int")("unit").alias("word_class"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``score``
@@ -174,7 +198,8 @@ class ClassModel:
         A null or empty text is a single end token, and a text of any length is scored whole. Rows
         with null or repeated ids are each scored on their own. Other columns are ignored.
         """
-        parts = docs.select("doc_id", fields_of(self._score_frequent_words()))
+        texts = _with_joined_units(docs.select("doc_id", "text"), self.units, self.joined_units)
+        parts = texts.select("doc_id", fields_of(self._score_frequent_words()))
         parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()))
         others = parts.select("row", F.explode("other_words").alias("word"))
         credit = summarize(
@@ -203,12 +228,12 @@ class ClassModel:
         step_scores = np.zeros_like(self.transitions)
         step_scores[:, used] = np.log10(self.transitions[:, used] / self.class_mass[used])
 
-        def sums(texts: pa.Array) -> pa.Array:
+        def sums(texts: pa.Array, known: Units) -> pa.Array:
             size = len(texts)
             words, owners = split_words(texts)
             seen = counts[pc.index_in(words, frequent).fill_null(-1).to_numpy()]
             n_tokens = np.bincount(owners, minlength=size) + 1
-            previous, current = units.bigrams(words, owners, size)
+            previous, current = known.bigrams(words, owners, size)
             steps = step_scores[classes[previous], classes[current]]
 
             def log_counts(added: float) -> np.ndarray:
@@ -222,34 +247,77 @@ class ClassModel:
                 other_words=grouped(words.filter(seen == 0), owners[seen == 0], size),
             )
 
-        return text_function(sums, _KNOWN_PART, _SLICE_BYTES)("text")
+        def per_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for texts, known in units.slices(*batch):
+                    yield sums(texts, known)
 
+        return F.arrow_udf(per_text, _KNOWN_PART)("text", "joined")
 
-def _unit_totals(word_counts: DataFrame, units: Units) -> tuple[np.ndarray, np.ndarray]:
+
+def _number_words(
+    word_counts: DataFrame, frequent: pa.Table, min_count: int, n_pools: int
+) -> tuple[Units, DataFrame | None]:
+    """A unit for every word seen ``min_count`` times, by falling count and then by spelling.
+
+    Tasks get them all if they need no more room than the frequent words may. Otherwise those that
+    are not frequent stay in a table of ``word`` and ``unit``.
+    """
+    singles = word_counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word")
+    singles = materialize(
+        extend(singles, part="spark_partition_id()", place="monotonically_increasing_id()")
+    )
+    parts = summarize(
+        singles, ["part"], first="min(place)", n="count(*)", size="sum(octet_length(word))"
+    )
+    parts = sorted(collect_summary(parts, "partitions of the vocabulary"))
+    starts = offsets_of([part.n for part in parts] or [0]).tolist()
+    shifts = [0] * (parts[-1].part + 1 if parts else 1)
+    for part, start in zip(parts, starts):
+        shifts[part.part] = 1 + n_pools + start - part.first
+    held, joined = project(singles, ["word"], unit=f"place + {pick(shifts, 'part')}"), None
+
+    n_singles, size = starts[-1], sum(part.size for part in parts)
+    if n_singles > len(frequent) or size > len(frequent) * MAX_FREQUENT_WORD_BYTES:
+        is_short = F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES
+        is_sent = is_short & (F.col("unit") <= n_pools + len(frequent))
+        held, joined = held.where(is_sent), held.where(~is_sent)
+    words, numbers = (column.combine_chunks() for column in held.toArrow().columns)
+    return Units(words, numbers, n_pools, n_singles), joined
+
+
+def _word_units(word_counts: DataFrame, units: Units, joined: DataFrame | None) -> DataFrame:
+    """Every ``word`` with its count ``n`` and its ``unit``."""
+    unit = text_function(lambda words: pa.array(units.of(words)), "bigint")("word")
+    if joined is None:
+        return word_counts.withColumn("unit", unit)
+    return word_counts.join(joined, "word", "left").withColumn("unit", F.coalesce("unit", unit))
+
+
+def _unit_totals(word_units: DataFrame, n_units: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words and the tokens of each unit."""
-    unit_of = text_function(lambda words: pa.array(units.of(words)), "int")
-    by_unit = word_counts.select(unit_of("word").alias("unit"), "n")
-    rows = summarize(by_unit, ["unit"], types="count(*)", tokens="sum(n)").toArrow()
-    totals = np.zeros((2, len(units)), np.int64)
+    rows = summarize(word_units, ["unit"], types="count(*)", tokens="sum(n)").toArrow()
+    totals = np.zeros((2, n_units), np.int64)
     totals[:, rows["unit"].to_numpy()] = rows["types"].to_numpy(), rows["tokens"].to_numpy()
     return totals[0], totals[1]
 
 
-def _count_bigrams(docs: DataFrame, units: Units) -> DataFrame:
-    """A stored table of ``previous`` unit, ``unit`` and count ``n``."""
-    size = len(units)
+def _with_joined_units(docs: DataFrame, units: Units, joined: DataFrame | None) -> DataFrame:
+    """The rows with ``joined``: the single words of their text that ``units`` does not hold."""
+    if joined is None:
+        return extend(docs, joined="CAST(NULL AS array<struct<word string, unit bigint>>)")
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slices = (texts for _, texts in text_slices(batch["text"]))
-            pairs = (units.bigrams(*split_words(texts), len(texts)) for texts in slices)
-            cells = [np.zeros(0, np.int64), *(before * size + unit for before, unit in pairs)]
-            cell, n = np.unique(np.concatenate(cells), return_counts=True)
-            yield from pa.table({"cell": cell, "n": n}).to_batches(1 << 18)
+    def not_held(texts: pa.Array) -> pa.Array:
+        words, owners = split_words(texts)
+        lacking = ~pc.is_in(words, units.words).to_numpy(zero_copy_only=False)
+        return records(words=grouped(words.filter(lacking), owners[lacking], len(texts)))
 
-    partial = docs.select("text").mapInArrow(tally, "cell bigint, n bigint")
-    cells = summarize(partial, ["cell"], n="sum(n)")
-    bigrams, n_rows = materialize_counted(
-        project(cells, ["n"], previous=f"int(cell div {size})", unit=f"int(cell % {size})")
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+    listed = text_function(not_held, "words array<string>", _SLICE_BYTES)("text")
+    words = project(
+        rows.select("row", fields_of(listed)), ["row"], word="explode(array_distinct(words))"
+    )
+    found = summarize(
+        words.join(joined, "word"), ["row"], joined="collect_list(struct(word, unit))"
     )
-    return bigrams.coalesce(partitions_for(docs.sparkSession, n_rows, 250_000, 4_000_000))
+    return rows.join(found, "row", "left").drop("row")

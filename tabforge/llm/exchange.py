@@ -1,97 +1,139 @@
 """Exchange clustering (Kneser and Ney 1993) over a distributed table of bigram counts.
 
 Each unit in turn moves to the class that most raises the likelihood of the class bigram model.
-Units take their turns in blocks. For one block, Spark adds up all other units by class, which
-leaves a small matrix on which the block's moves are exact. So the likelihood never falls, and the
-bigram table itself stays on the cluster.
+Units take their turns in blocks. Tasks add up each unit's neighbours by class, and list singly the
+few that may still move before its turn, so every move is exact. So the likelihood never falls, and
+the bigram table itself stays on the cluster. Spark prepares a block while the one before it moves.
 """
 
+from collections.abc import Callable, Iterable
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabforge.frames import project, summarize
-from tabforge.functions.sql import pick
+from tabforge.execution import in_parallel
+from tabforge.llm.arrays import offsets_of
+from tabforge.llm.bigrams import Bigrams, BigramTable
 
+# A block has up to 16 times BLOCK_UNITS units if they have no more than BLOCK_TOKENS tokens. That
+# bounds what is collected at once, and changes no move.
 BLOCK_UNITS = 1024
+BLOCK_TOKENS = 1 << 22
 BOUNDARY = 0
 _LEAST_GAIN = 1e-6
+_NEAR_ZERO = 1e-100
+_CORRECTION_SIGNS = np.array([1.0, 1, -1, -1, -2, 2])
 
 
 def cluster_units(
     bigrams: DataFrame, unit_counts: np.ndarray, n_classes: int, max_sweeps: int
 ) -> np.ndarray:
-    """The class of each unit, from stored rows of ``previous`` unit, ``unit`` and count ``n``.
-
-    The unit ``BOUNDARY`` keeps the class of that number to itself. The others are first dealt out
-    by falling count. A unit that never occurs, or that gains nothing by moving, stays where it is.
-    """
-    by_count = 1 + np.argsort(-unit_counts[1:], kind="stable")
-    classes = np.full(len(unit_counts), BOUNDARY)
-    classes[by_count] = 1 + np.arange(len(by_count)) % (n_classes - 1)
-    movable = by_count[unit_counts[by_count] > 0]
-    for _ in range(max_sweeps):
-        before = classes.copy()
-        for first in range(0, len(movable), BLOCK_UNITS):
-            block = movable[first : first + BLOCK_UNITS]
-            groups = classes.copy()
-            groups[block] = n_classes + np.arange(len(block))
-            counts = group_bigrams(bigrams, groups, n_classes + len(block))
-            classes[block] = exchange(counts, classes[block], n_classes)
-        if np.array_equal(before, classes):
-            break
-    return classes
+    """The classes of :func:`cluster`, from rows of ``previous`` unit, ``unit`` and count ``n``."""
 
+    def read(batch: pa.RecordBatch) -> Iterable[Bigrams]:
+        yield tuple(batch[name].to_numpy() for name in ("previous", "unit", "n"))
 
-def group_bigrams(bigrams: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """How often each group of units is followed by each other, as a square matrix."""
-    row, column = (pick(groups.tolist(), unit) for unit in ("previous", "unit"))
-    cells = project(bigrams, ["n"], cell=f"{row} * {n_groups} + {column}")
-    sums = summarize(cells, ["cell"], n="sum(n)").toArrow()
-    matrix = np.zeros(n_groups * n_groups)
-    matrix[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return matrix.reshape(n_groups, n_groups)
+    return cluster(bigrams, read, unit_counts, n_classes, max_sweeps)[0]
 
 
-def exchange(counts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """The classes of a block's units after one turn each.
+def cluster(
+    rows: DataFrame,
+    read: Callable[[pa.RecordBatch], Iterable[Bigrams]],
+    unit_counts: np.ndarray,
+    n_classes: int,
+    max_sweeps: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class is followed by each other.
 
-    ``counts`` has a row and a column for what is fixed in each class, then for each unit.
+    ``read`` finds the bigrams in a batch of ``rows``. The unit ``BOUNDARY`` keeps the class of that
+    number to itself. The others are first dealt out by falling count. A unit that never occurs, or
+    that gains nothing by moving, stays where it is.
     """
-    homes = np.concatenate([np.arange(n_classes), classes])
-    members = np.eye(n_classes)[homes]
-    pairs = members.T @ counts @ members
-    for unit in range(n_classes, len(homes)):
-        home, repeats = homes[unit], counts[unit, unit]
-        after = np.bincount(homes, counts[unit], n_classes)
-        before = np.bincount(homes, counts[:, unit], n_classes)
-        after[home] -= repeats
-        before[home] -= repeats
-        _add_unit(pairs, home, -before, -after, -repeats)
-        gains = _gains(pairs, before, after, repeats)
-        gains[BOUNDARY] = -np.inf
-        if gains.max() > gains[home] + _LEAST_GAIN:
-            homes[unit] = gains.argmax()
-        _add_unit(pairs, homes[unit], before, after, repeats)
-    return homes[n_classes:]
+    order = np.append(BOUNDARY, 1 + np.argsort(-unit_counts[1:], kind="stable"))
+    bounds = _block_bounds(unit_counts[order])
+    table = BigramTable.count(rows, read, order, bounds, int(unit_counts.sum()))
+    classes = np.full(len(order), BOUNDARY, np.min_scalar_type(n_classes))
+    classes[1:] = 1 + np.arange(len(order) - 1) % (n_classes - 1)
+    pairs = table.by_class(classes, n_classes)
+    for _ in range(max_sweeps):
+        before = classes.copy()
+        ready = table.neighbours(0, before, n_classes, 0)
+        for block in range(1, len(bounds) - 1):
+            ready, _ = in_parallel(
+                rows.sparkSession,
+                partial(table.neighbours, block, classes.copy(), n_classes, bounds[block - 1]),
+                partial(exchange, ready, classes, pairs),
+            )
+        exchange(ready, classes, pairs)
+        if np.array_equal(before, classes):
+            break
+    return classes[np.argsort(order)].astype(int), pairs
+
+
+def exchange(block: pa.Table, classes: np.ndarray, pairs: np.ndarray) -> None:
+    """Give each row of :meth:`BigramTable.neighbours` a turn. Updates ``classes`` and ``pairs``."""
+    n_classes, terms = len(pairs), _xlogx(pairs)
+    for batch in block.to_batches():
+        settled = batch["by_class"].flatten().to_numpy().reshape(-1, 2 * n_classes)
+        links, counts = (batch[name].flatten().to_numpy() for name in ("links", "n"))
+        linked, sides = links >> 1, (links & 1) * n_classes
+        offsets = offsets_of(batch["links"].value_lengths().to_numpy()).tolist()
+        turns = zip(batch["rank"].to_pylist(), batch["repeats"].to_pylist())
+        for row, (rank, repeats) in enumerate(turns):
+            home, own = int(classes[rank]), slice(offsets[row], offsets[row + 1])
+            if home == BOUNDARY:
+                continue
+            slots = sides[own] + classes[linked[own]]
+            around = settled[row] + np.bincount(slots, counts[own], 2 * n_classes)
+            before, after = around[:n_classes], around[n_classes:]
+            _add_unit(pairs, terms, home, -before, -after, -repeats)
+            gains = _gains(pairs, terms, before, after, repeats)
+            gains[BOUNDARY] = -np.inf
+            best = gains.argmax()
+            if gains[best] > gains[home] + _LEAST_GAIN:
+                classes[rank] = home = best
+            _add_unit(pairs, terms, home, before, after, repeats)
+
+
+def _block_bounds(counts: np.ndarray) -> np.ndarray:
+    """The ranks between which each block lies, from the count of every rank."""
+    totals, bounds = offsets_of(counts), [0]
+    while (first := bounds[-1]) < len(counts):
+        fitting = np.searchsorted(totals, totals[first] + BLOCK_TOKENS, "right") - 1 - first
+        bounds.append(min(first + np.clip(fitting, BLOCK_UNITS, 16 * BLOCK_UNITS), len(counts)))
+    return np.array(bounds)
 
 
 def _add_unit(
-    pairs: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, repeats: float
+    pairs: np.ndarray,
+    terms: np.ndarray,
+    home: int,
+    before: np.ndarray,
+    after: np.ndarray,
+    repeats: float,
 ) -> None:
-    pairs[home] += after
-    pairs[:, home] += before
-    pairs[home, home] += repeats
+    """Count a unit in a class, and keep ``terms`` equal to ``_xlogx(pairs)``."""
+    row, column = pairs[home], pairs[:, home]
+    row += after
+    column += before
+    row[home] += repeats
+    terms[home], terms[:, home] = _xlogx(row), _xlogx(column)
 
 
-def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: float) -> np.ndarray:
+def _gains(
+    pairs: np.ndarray, terms: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: float
+) -> np.ndarray:
     """What the log likelihood gains if a unit that is in no class joins each class."""
-    now, inner, sizes = _xlogx(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
-    rows = (_xlogx(pairs + after) - now).sum(axis=1)
-    columns = (_xlogx(pairs + before[:, None]) - now).sum(axis=0)
-    counted_apart = _xlogx(inner + after) + _xlogx(inner + before) - _xlogx(inner)
-    diagonal = _xlogx(inner + after + before + repeats) - counted_apart
-    return rows + columns + diagonal - 2 * (_xlogx(sizes + after.sum() + repeats) - _xlogx(sizes))
+    ones, inner = np.ones(len(pairs)), pairs.diagonal()
+    rows = (_xlogx(pairs + after) - terms) @ ones
+    columns = ones @ (_xlogx(pairs + before[:, None]) - terms)
+    sizes, leaving, entering = pairs @ ones + before, inner + after, inner + before
+    joined, grown = leaving + before + repeats, sizes + (after @ ones + repeats)
+    corrections = _xlogx(np.array([joined, inner, leaving, entering, grown, sizes]))
+    return rows + columns + _CORRECTION_SIGNS @ corrections
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    return counts * np.log(counts + _NEAR_ZERO)

@@ -64,14 +64,27 @@ def test_a_planted_grammar_is_recovered_and_lowers_held_out_perplexity(spark):
     assert proper.score > proper.unigram_score == pytest.approx(wrong.unigram_score)
 
 
+def test_every_word_with_enough_tokens_is_clustered_on_its_own(spark):
+    # All these words end alike, so a pool could not tell nouns from verbs.
+    nouns, verbs = ([f"{role}{n}ing" for n in (*range(1500), "o" * 70)] for role in "nv")
+    docs = documents(spark, [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs)] * 30)
+    found = []
+    for settings in (ClassModelSettings(), ClassModelSettings(broadcast_words=100)):
+        rows = ClassModel.train(docs, settings).word_classes().collect()
+        found.append({row.word: row.word_class for row in rows})
+    assert set(map(found[0].get, nouns)).isdisjoint(map(found[0].get, verbs))
+    assert found[0] == found[1]
+
+
 @pytest.mark.parametrize("broadcast_words", [20, 100_000])
 def test_odd_rows_score_by_the_formula_after_reloading(odd, folder, broadcast_words):
-    settings = ClassModelSettings(5, 20, 2, 7, 1, 0.5, broadcast_words)
+    settings = ClassModelSettings(5, 2, 7, 1, 0.5, broadcast_words)
     ClassModel.train(odd.where("NOT doc_id <=> 909"), settings).save(folder)
     model = ClassModel.load(folder)
     training = [tokens_of(text) for doc_id, text, *_ in ODD_ROWS if doc_id != 909]
     words = sorted({token for row in ODD_ROWS for token in tokens_of(row[1])} - {END})
     class_of = dict(zip(words, model.classes[model.units.of(pa.array(words))])) | {END: 0}
+    class_of |= {row.word: row.word_class for row in model.word_classes().collect()}
     counts = Counter(token for tokens in training for token in tokens)
     steps = Counter(p for tokens in training for p in pairwise(map(class_of.get, [END, *tokens])))
     mass = Counter()
