@@ -46,6 +46,7 @@ KNOWN_IDENTIFIERS = (
 _KNOWN = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(KNOWN_IDENTIFIERS)})(?![A-Za-z0-9])")
 _NAME_PART = re.compile(r"(?:[A-Z]?[a-z]{0,30}|[A-Z]{1,31})[0-9]*")
 _SEPARATORS = re.compile(r"[+/_=-]+")
+_WORD = re.compile(r"[a-z]{2,}")
 _MEASURED_AT_ONCE = 512
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -66,9 +67,10 @@ class SecretScanner:
     """Scans with the tiktoken rank file at ``vocabulary``.
 
     A run of at least ``min_length`` base64 characters is random if it has fewer than
-    ``max_chars_per_token`` characters per token, unless it is made of words, numbers and known
-    identifiers, as paths and variable names are. A run inside one of the fixed shapes is not
-    reported a second time.
+    ``max_chars_per_token`` characters per token, known identifiers aside. A run shaped like a path
+    or a variable name is measured by its words in lower case, since separators, numbers, initials
+    and capitals cost tokens in real names too; with under half of ``min_length`` letters in words,
+    it is a number or a date. A run inside one of the fixed shapes is not reported a second time.
     """
 
     vocabulary: str
@@ -132,11 +134,15 @@ class SecretScanner:
 
     def _is_random(self, run: str, encoding: tiktoken.Encoding) -> bool:
         rest = _KNOWN.sub("", run)
-        if len(rest) < self.min_length or all(map(_NAME_PART.fullmatch, _SEPARATORS.split(rest))):
+        if len(rest) < self.min_length:
             return False
-        pieces = (rest[i : i + _MEASURED_AT_ONCE] for i in range(0, len(rest), _MEASURED_AT_ONCE))
+        if all(map(_NAME_PART.fullmatch, _SEPARATORS.split(rest))):
+            pieces = _WORD.findall(rest.lower())
+        else:
+            starts = range(0, len(rest), _MEASURED_AT_ONCE)
+            pieces = [rest[start : start + _MEASURED_AT_ONCE] for start in starts]
         n_tokens = sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
-        return len(rest) < self.max_chars_per_token * n_tokens
+        return self.min_length / 2 <= sum(map(len, pieces)) < self.max_chars_per_token * n_tokens
 
     def _without(self, text: str, spans: list[Span]) -> str:
         kept, position = [text[: spans[0].start]], spans[0].end

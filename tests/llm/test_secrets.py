@@ -51,6 +51,16 @@ def test_random_strings_are_exposed_by_their_tokens(spark, scanner):
     assert sum(spans == [("random", 6, 6 + len(key))] for key, spans in zip(keys, found)) >= 198
 
 
+def test_random_keys_in_the_shape_of_names_are_redacted(spark, scanner):
+    # Made-up keys, for the test only.
+    keys = ["qzxkvjwpfhgmtrbdlcnsqzxk", "qzxkvjwpfhgmtrbdlc2048", "qzxk-vjwp-fhgm-trbd-lcns"]
+    draw = random.Random(4)
+    keys.append("-".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(200)))
+    keys += [key.upper() for key in keys]
+    rows = scanner.redact(documents(spark, [f"use {key} here" for key in keys])).collect()
+    assert [row.text for row in rows] == ["use [REDACTED] here"] * len(keys)
+
+
 def test_digests_identifiers_and_long_names_are_not_random(spark, scanner):
     harmless = [
         "3f2b8c1e-9a4d-4e7f-b6c5-1d0e9f8a7b6c",
@@ -62,6 +72,8 @@ def test_digests_identifiers_and_long_names_are_not_random(spark, scanner):
         "Donaudampfschifffahrtskapitaen",
         "usr/local/lib/python3/site-packages",
         "31415926535897932384626433",
+        "SPARK_EXECUTOR_MEMORY_OVERHEAD",
+        "v2/2024-01-02/03-04-05",
     ]
     assert spans_of(scanner, spark, harmless) == [[]] * len(harmless)
 
