@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabforge.execution import materialize, materialize_counted
 from tabforge.frames import extend, project, summarize
-from tabforge.llm.arrays import SliceHasher, grouped, owners_of, records
+from tabforge.llm.arrays import SliceHasher, grouped, offsets_of, owners_of, records
 from tabforge.llm.documents import (
     DOCUMENT_KEY,
     broadcast_if_small,
@@ -49,6 +49,8 @@ class SpacedSeeds:
     Wherever those differences lie, one of the masks must fit between them, so that no overlap is
     missed. Masks that cannot promise this are refused. A seed is crowded beyond ``max_places``
     in the benchmark, which only divides the work.
+
+    An item shorter than the window is compared whole, and one of its words may differ.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
@@ -66,9 +68,10 @@ class SpacedSeeds:
             if not any(read.isdisjoint(replaced) for read in placed):
                 raise ValueError(f"no mask survives substitutions at positions {replaced}")
 
-    def hash_words(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def hash_words(self, words: np.ndarray, short_items: bool) -> Iterator[tuple[int, np.ndarray]]:
         """For each mask, its length and its seed at every position where it fits."""
-        for number, mask in enumerate(self.masks, start=1):
+        masks = [*self.masks, *self.opening_masks] if short_items else self.masks
+        for number, mask in enumerate(masks, start=1):
             seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
             for offset, bit in enumerate(mask):
                 if bit == "1":
@@ -81,11 +84,29 @@ class SpacedSeeds:
         """The fewest words that give a seed."""
         return min(map(len, self.masks))
 
+    @property
+    def opening_masks(self) -> list[str]:
+        """Masks for the first words of a short item, of which one fits whichever is replaced."""
+        return [
+            "".join("0" if offset in ignored else "1" for offset in range(self.shortest))
+            for ignored in self._ignorable(self.shortest)
+        ]
+
+    def tolerance(self, length: int) -> int:
+        """How many words may differ in a full window, or in a shorter item."""
+        if length == self.window:
+            return self.substitutions
+        return min(1, self.substitutions, self.shortest - 1)
+
+    def _ignorable(self, length: int) -> np.ndarray:
+        """A row for each choice of the words that may differ among so many."""
+        return np.array([*combinations(range(length), self.tolerance(length))], int)
+
     def hash_windows(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A column of lengths, and for each a row with a hash of the words from every start.
 
-        A full window has one row for each choice of words to ignore. The lengths of shorter items
-        have one row each, which ignores none.
+        A full window, and each length of a shorter item, has one row for each choice of words to
+        ignore. The length is hashed too, so that an ignored last word is not taken for none.
         """
         offsets = np.arange(self.window)[:, None]
         terms = words.take(starts + offsets, mode="clip") + offsets.astype(np.uint64)
@@ -93,15 +114,17 @@ class SpacedSeeds:
             terms *= np.uint64(SliceHasher.BASE)
             terms ^= terms >> np.uint64(29)
         sums = terms.cumsum(axis=0)
-        ignored = np.array([*combinations(range(self.window), self.substitutions)], int)
-        lengths = [*range(self.shortest, self.window), *[self.window] * len(ignored)]
-        hashes = [sums[self.shortest - 1 : -1], sums[-1] - terms[ignored].sum(axis=1)]
+        lengths, hashes = [], []
+        for length in range(self.shortest, self.window + 1):
+            ignored = self._ignorable(length)
+            lengths += [length] * len(ignored)
+            hashes.append(sums[length - 1] + np.uint64(length) - terms[ignored].sum(axis=1))
         return np.array(lengths)[:, None], np.concatenate(hashes)
 
     def overlaps(self, equal: np.ndarray, item_words: int) -> Iterator[tuple[int, int, int]]:
         """Start, length and substitutions of each run of good windows along one alignment."""
         window = min(self.window, item_words)
-        needed = window - self.substitutions if window == self.window else window
+        needed = window - self.tolerance(window)
         if len(equal) < window:
             return
         ones = np.ones(window, int)
@@ -121,9 +144,9 @@ def find_overlaps(
     Besides ``doc_id`` and ``item_id``, it has the passage's ``start_word`` and ``item_start_word``
     (from 0), its ``n_words`` and how many of them differ, ``n_substituted``.
 
-    An item shorter than the window has to occur whole and unchanged. One shorter than every mask
-    is no evidence and matches nothing, like a null or empty text on either side. Copies of a row
-    are reported once, null ids are carried along, and other columns are ignored.
+    An item shorter than the window has to occur whole, with at most one word replaced. One shorter
+    than every mask is no evidence and matches nothing, like a null or empty text on either side.
+    Copies of a row are reported once, null ids are carried along, and other columns are ignored.
     """
     return _overlaps(docs, benchmark, seeds, _every_alignment).distinct().drop("key")
 
@@ -166,16 +189,26 @@ class _SeedFilter:
         return (self.cells[addresses >> 6] >> (addresses & 63)) & 1 == 1
 
 
-def _seeded(seeds: SpacedSeeds, wanted: _SeedFilter | None = None) -> Column:
-    """The ``seeds`` of ``text`` that pass a filter, and its hashed ``words`` if any does."""
+def _seeded(
+    seeds: SpacedSeeds, wanted: _SeedFilter | None = None, short_items: bool = True
+) -> Column:
+    """The ``seeds`` of ``text`` that pass a filter, and its hashed ``words`` if any does.
+
+    Without a filter the texts are items, of which only the short ones get opening seeds.
+    """
     scanner = TermScanner()
 
     def hash_texts(texts: pa.Array) -> pa.Array:
         terms = scanner.scan(texts)
         words, owners = terms.hashes(), terms.owners
+        sizes = np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
+        openings = offsets_of(sizes)[:-1][(sizes >= seeds.shortest) & (sizes < seeds.window)]
         found = []
-        for length, hashes in seeds.hash_words(words):
-            at = wanted.positions(hashes) if wanted else np.arange(len(hashes))
+        for number, (length, hashes) in enumerate(seeds.hash_words(words, short_items)):
+            if wanted:
+                at = wanted.positions(hashes)
+            else:
+                at = np.arange(len(hashes)) if number < len(seeds.masks) else openings
             at = at[owners[at] == owners[at + length - 1]]
             found.append(np.stack([at, hashes[at].view(np.int64)]))
         found = np.concatenate(found, axis=1)
@@ -204,11 +237,12 @@ def _overlaps(
         items.withColumn("item", F.monotonically_increasing_id()), "size(seeds)"
     )
     item_seeds = items.selectExpr("item", "inline(seeds) AS (seed, item_position)")
+    has_short = not items.where(f"size(words) BETWEEN 1 AND {seeds.window - 1}").isEmpty()
 
     scanned = docs.select(
         "doc_id",
         F.expr(DOCUMENT_KEY).alias("key"),
-        _seeded(seeds, _SeedFilter.of(item_seeds, n_seeds)),
+        _seeded(seeds, _SeedFilter.of(item_seeds, n_seeds), has_short),
     )
     suspects = materialize(scanned.where("size(seeds) > 0"))
     places = summarize(item_seeds, ["seed"], n="count(*)")
