@@ -9,6 +9,7 @@ from tabforge.execution import materialize
 from tabforge.frames import SOURCE, TABLE, Tables, extend, project, stack, stack_tables, summarize
 from tabforge.functions.cells import integer_key, is_number
 from tabforge.functions.sql import literal, quote
+from tabforge.operators.spreading import spread_by_key
 
 
 def key_spellings(tables: Iterable[DataFrame], id_column: str, strict: bool = False) -> DataFrame:
@@ -50,9 +51,14 @@ def key_coverage(
         measure = quote(measure_columns[name]) if name in measure_columns else "NULL"
         return project(sides[name], [SOURCE], join_key=join_key, measure=f"string({measure})")
 
-    rows = stack_tables({name: cells(name) for name in sides})
-    per_measure = summarize(rows, [TABLE, SOURCE, "join_key", "measure"], n="count(*)")
-    per_key = summarize(per_measure, [TABLE, SOURCE, "join_key"], n="sum(n)", n_first="count(*)")
+    def count_keys(some: DataFrame) -> DataFrame:
+        keys = [TABLE, SOURCE, "join_key"]
+        per_measure = summarize(some, [*keys, "measure"], n="sum(n)", n_first="max(n_first)")
+        counted = summarize(per_measure, keys, n="sum(n)", n_first="sum(n_first)")
+        return extend(counted, measure="string(NULL)")
+
+    rows = extend(stack_tables({name: cells(name) for name in sides}), n="1L", n_first="1L")
+    per_key = count_keys(spread_by_key(rows, ["join_key"], combine=count_keys))
     return summarize(
         per_key.join(spine_keys, "join_key", "left"),
         [TABLE, SOURCE],
