@@ -4,8 +4,10 @@ Functions that take ``counts`` expect the result of ``cell_counts``, so that one
 can feed all of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tabforge.execution import materialize_counted
@@ -87,9 +89,14 @@ def top_values(counts: DataFrame, size: int = 10) -> DataFrame:
         """stack(3, 'frequent', double(-n), 'smallest', number + 0D, 'largest', 0D - number)
             AS (list_name, sort_key)""",
     )
-    # Spark plans a filtered row_number as a top-k in every task, ahead of the shuffle.
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_leading_entries(batch, size) for batch in batches)
+
+    # Spark's own top-k sorts all rows of a task first, so each batch is cut to its leaders.
+    entries = entries.where("sort_key IS NOT NULL").mapInArrow(leaders, entries.schema)
     window = f"PARTITION BY {', '.join(COLUMN_KEYS)}, list_name ORDER BY sort_key, cell_text"
-    placed = extend(entries.where("sort_key IS NOT NULL"), place=f"row_number() OVER ({window})")
+    placed = extend(entries, place=f"row_number() OVER ({window})")
     return placed.where(f"place <= {size}").drop("sort_key")
 
 
@@ -291,6 +298,16 @@ def alerts(
     return project(columns, keys, alert=f"explode(array_compact({raised}))")
 
 
+def _leading_entries(entries: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """The first ``size`` entries of each list. Arrow, like Spark, orders texts by their bytes."""
+    lists = [*COLUMN_KEYS, "list_name"]
+    order = pc.sort_indices(entries, [("sort_key", "ascending"), ("cell_text", "ascending")])
+    ranked = pa.table(entries.select(lists)).take(order).append_column("entry", order)
+    listed = ranked.group_by(lists, use_threads=False).aggregate([("entry", "list")])
+    leading = pc.list_flatten(pc.list_slice(listed["entry_list"], 0, max(size, 1)))
+    return entries.take(leading.combine_chunks())
+
+
 def _row_groups(table: DataFrame) -> DataFrame:
     high, low = fingerprint(data_columns(table))
     return summarize(
