@@ -10,25 +10,37 @@ from pyspark.sql import DataFrame
 
 from tabforge.frames import ROW_ID, extend, project, summarize
 from tabforge.functions.sql import quote
+from tabforge.operators.spreading import spread_by_key
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], count_as: str | None = None, max_rows: int | None = None
+) -> DataFrame:
     """The whole first row of each key; null keys are equal. ``count_as`` adds the group's size.
 
     Spark sorts each task's rows by the keys, which is fastest with the most varied key first.
+    ``max_rows`` is as in :func:`spread_by_key`, which bounds the rows of a task.
     """
     others = [name for name in frame.columns if name != ROW_ID and name not in keys]
-    counted = {count_as: "count(*)"} if count_as else {}
+    rows = extend(frame, **{count_as: "1L"}) if count_as else frame
+    counted = {count_as: f"coalesce(sum({quote(count_as)}), 0)"} if count_as else {}
     measures = {ROW_ID: f"min({ROW_ID})", **counted}
     if others:
         measures["_first"] = f"min_by(struct({', '.join(map(quote, others))}), {ROW_ID})"
-    groups = summarize(frame, keys, **measures)
-    unpacked = extend(groups, **{name: f"_first.{quote(name)}" for name in others})
-    return project(unpacked, [*frame.columns, *counted])
+
+    def firsts(some: DataFrame) -> DataFrame:
+        groups = summarize(some, keys, **measures)
+        unpacked = extend(groups, **{name: f"_first.{quote(name)}" for name in others})
+        return project(unpacked, rows.columns)
+
+    return firsts(spread_by_key(rows, keys, firsts, max_rows))
 
 
 def drop_duplicates(
-    frame: DataFrame, subset: Sequence[str] | None = None, within: Sequence[str] = ()
+    frame: DataFrame,
+    subset: Sequence[str] | None = None,
+    within: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """The first of the rows that are equal in ``subset``, by default in all but the row id.
 
@@ -36,4 +48,4 @@ def drop_duplicates(
     """
     columns = [name for name in frame.columns if name not in (ROW_ID, *within)]
     present = [name for name in subset or () if name in columns]
-    return first_per_key(frame, [*(present or columns), *within])
+    return first_per_key(frame, [*(present or columns), *within], max_rows=max_rows)

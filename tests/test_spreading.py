@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabforge.operators.dedup import first_per_key
 from tabforge.operators.keys import key_coverage
 from tests.compare import rows_of
 from tests.metrics import most_rows_received, stages_of
@@ -36,3 +37,12 @@ def test_key_coverage(in_bounded_tasks, answers, table):
     spine = table("id string", [("0",), ("007",), ("9999",)])
     coverage = key_coverage(spine, {"t": answers}, "id", {"t": "question"})
     assert in_bounded_tasks(coverage) == [("t", "s", 3000, 600, 1501, 897, 2, 1)]
+
+
+def test_first_per_key(in_bounded_tasks, answers):
+    firsts = in_bounded_tasks(first_per_key(answers, ["id"], count_as="n"))
+    assert firsts[:1500] == [(i, "s", str(i), "q", "first", 1) for i in range(1, 1501)]
+    assert firsts[1500:] == [
+        (1501, "s", "0", "q0", "first", 900),
+        (2401, "s", None, "q", None, 600),
+    ]
