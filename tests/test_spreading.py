@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabforge.operators.cleaning import CleaningRules, fit_cleaning, group_sources
 from tabforge.operators.dedup import first_per_key
 from tabforge.operators.keys import key_coverage
 from tests.compare import rows_of
@@ -46,3 +47,10 @@ def test_first_per_key(in_bounded_tasks, answers):
         (1501, "s", "0", "q0", "first", 900),
         (2401, "s", None, "q", None, 600),
     ]
+
+
+def test_cleaning(in_bounded_tasks, answers):
+    tables = {"t": answers}
+    (group,) = group_sources(tables, fit_cleaning(tables, CleaningRules(protect_columns=("id",))))
+    kept = [row[0] for row in in_bounded_tasks(group.clean())]
+    assert kept == [*range(1, 1507), 2401]
