@@ -3,7 +3,7 @@
 import pytest
 
 from tabforge.operators.cleaning import CleaningRules, fit_cleaning, group_sources
-from tabforge.operators.dedup import first_per_key
+from tabforge.operators.dedup import drop_duplicates, first_per_key
 from tabforge.operators.keys import key_coverage
 from tests.compare import rows_of
 from tests.metrics import most_rows_received, stages_of
@@ -54,3 +54,13 @@ def test_cleaning(in_bounded_tasks, answers):
     (group,) = group_sources(tables, fit_cleaning(tables, CleaningRules(protect_columns=("id",))))
     kept = [row[0] for row in in_bounded_tasks(group.clean())]
     assert kept == [*range(1, 1507), 2401]
+
+
+def test_the_rows_of_an_id_stay_together_unless_it_is_hot(in_bounded_tasks, table):
+    usual = [(str(i), f"q{j}") for i in range(500) for j in range(3)]
+    keyless = [(None, f"q{j}") for j in range(900)]
+    rows = table("id string, question string", usual + keyless + usual[3:60] + usual[:1] * 600)
+    kept = drop_duplicates(rows, together="id")
+    assert in_bounded_tasks(kept) == [(i, *row) for i, row in enumerate(usual + keyless, start=1)]
+    tasks = set(kept.selectExpr("id", "spark_partition_id()").collect())
+    assert sum(task.id not in (None, "0") for task in tasks) == 499
