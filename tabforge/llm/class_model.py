@@ -84,13 +84,16 @@ class Units:
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each word: its own if that is held here, or else its pool."""
-        data, offsets = byte_view(words)
-        ending = np.zeros(len(words), np.uint32)
+        encoded = pc.dictionary_encode(words)
+        distinct = encoded.dictionary
+        data, offsets = byte_view(distinct)
+        ending = np.zeros(len(distinct), np.uint32)
         for back in range(1, ENDING_BYTES + 1):
             ending += data[np.maximum(offsets[1:] - back, offsets[:-1])]
             ending *= np.uint32(2654435761)
-        single = self.numbers.take(pc.index_in(words, self.words)).fill_null(-1).to_numpy()
-        return np.where(single >= 0, single, 1 + (ending >> 12) % self.n_pools)
+        single = _look_up(distinct, self.words, self.numbers)
+        units = np.where(single > 0, single, 1 + (ending >> 12) % self.n_pools)
+        return units[encoded.indices.to_numpy()]
 
     def bigrams(
         self, words: pa.Array, owners: np.ndarray, n_texts: int
@@ -222,8 +225,7 @@ class ClassModel:
     def _score_frequent_words(self) -> Column:
         """Sums for ``text`` as if only the frequent words were known, and its other words."""
         units, classes, smoothing, n_ends = self.units, self.classes, self.smoothing, self.n_texts
-        frequent = self.frequent["word"].combine_chunks()
-        counts = np.append(self.frequent["n"].to_numpy(), 0)
+        frequent, counts = (self.frequent[name].combine_chunks() for name in ("word", "n"))
         used = self.class_mass > 0
         step_scores = np.zeros_like(self.transitions)
         step_scores[:, used] = np.log10(self.transitions[:, used] / self.class_mass[used])
@@ -231,9 +233,10 @@ class ClassModel:
         def sums(texts: pa.Array, known: Units) -> pa.Array:
             size = len(texts)
             words, owners = split_words(texts)
-            seen = counts[pc.index_in(words, frequent).fill_null(-1).to_numpy()]
+            encoded = pc.dictionary_encode(words)
+            seen = _look_up(encoded.dictionary, frequent, counts)[encoded.indices.to_numpy()]
             n_tokens = np.bincount(owners, minlength=size) + 1
-            previous, current = known.bigrams(words, owners, size)
+            previous, current = known.bigrams(encoded, owners, size)
             steps = step_scores[classes[previous], classes[current]]
 
             def log_counts(added: float) -> np.ndarray:
@@ -255,6 +258,17 @@ class ClassModel:
         return F.arrow_udf(per_text, _KNOWN_PART)("text", "joined")
 
 
+def _look_up(distinct: pa.Array, vocabulary: pa.Array, numbers: pa.Array) -> np.ndarray:
+    """The number that the vocabulary has for each of some distinct words, or 0 if it has none.
+
+    Arrow builds a hash table in every call, so it gets the words at hand, not the whole vocabulary.
+    """
+    places = pc.index_in(vocabulary, value_set=distinct)
+    found = np.zeros(len(distinct), np.int64)
+    found[places.drop_null().to_numpy()] = numbers.filter(places.is_valid()).to_numpy()
+    return found
+
+
 def _number_words(
     word_counts: DataFrame, frequent: pa.Table, min_count: int, n_pools: int
 ) -> tuple[Units, DataFrame | None]:

@@ -8,11 +8,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tabforge.frames import local_table
 from tabforge.llm import exchange
-from tabforge.llm.class_model import ClassModel, ClassModelSettings
+from tabforge.llm.class_model import ClassModel, ClassModelSettings, Units
 from tabforge.llm.queries import score_perplexity
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -76,6 +77,22 @@ def test_every_word_with_enough_tokens_is_clustered_on_its_own(spark):
     assert found[0] == found[1]
 
 
+def test_a_lookup_hashes_the_distinct_words_at_hand_and_not_the_vocabulary(monkeypatch):
+    hashed, index_in = [], pc.index_in
+
+    def recorded(values, value_set):
+        hashed.append(len(value_set))
+        return index_in(values, value_set)
+
+    monkeypatch.setattr(pc, "index_in", recorded)
+    # A word that is joined to several texts of a slice is held several times.
+    places = [*range(5000), 7]
+    units = Units(pa.array([f"w{n}" for n in places]), pa.array([2 + n for n in places]), 1, 5000)
+    assert units.of(pa.array(["w7", "rare", "w0", "w7"] * 50)).tolist() == [9, 1, 2, 9] * 50
+    assert hashed == [3]
+    assert units.of(pa.array([], pa.string())).tolist() == []
+
+
 @pytest.mark.parametrize("broadcast_words", [20, 100_000])
 def test_odd_rows_score_by_the_formula_after_reloading(odd, folder, broadcast_words):
     settings = ClassModelSettings(5, 2, 7, 1, 0.5, broadcast_words)
