@@ -152,7 +152,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack(stripe: int, cells: np.ndarray, n: np.ndarray) -> dict:
     """Gaps and counts are small, so with like bytes side by side most compress to nothing."""
     numbers = np.concatenate([cells[:1], cells[1:] - cells[:-1], n], dtype=np.int64)
-    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    # ``tobytes`` would copy the transposed view one byte at a time.
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.ravel()
     packed = pa.compress(planes, "zstd", asbytes=True)
     return {"stripe": int(stripe), "size": len(planes), "cells": packed}
 
